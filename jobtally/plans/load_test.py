@@ -1,0 +1,87 @@
+"""Make tracking events from the warehouse's real ids, to try a deployment out under load."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta, timezone
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobtally.audits.gates import dimension_keys, require_dimensions
+from jobtally.operators.events import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
+from jobtally.operators.skew import lookup
+from jobtally.operators.timeline import with_row_number
+from jobtally.sources.scratch import materialize
+from jobtally.sources.tables import read_tables
+
+# The share of each kind in the traffic, in percent, and the highest bid.
+KIND_MIX = {CLICK: 70, CONVERSION: 10, QUALIFIED: 10, UNQUALIFIED: 10}
+HIGHEST_BID = 1
+
+# Version 1 UUIDs count tenths of a microsecond from 1582-10-15; this is that count at 1970.
+_UUID_TICKS_AT_EPOCH = 122_192_928_000_000_000
+
+
+def synthetic_events(
+    jobs: DataFrame,
+    publishers: DataFrame,
+    events_per_job: int,
+    start: datetime,
+    span: timedelta = timedelta(days=1),
+    seed: int = 0,
+) -> DataFrame:
+    """Tracking rows with times within ``span`` of ``start``, ``events_per_job`` on average.
+
+    Job, campaign, group and publisher are drawn independently from the usable keys. Every draw is
+    a hash of the seed and the row's number, so a retried task makes the same rows again.
+    """
+    key_counts = require_dimensions(jobs, publishers)
+    keys = dimension_keys(jobs, publishers).where(F.col("key").isNotNull())
+    pools = materialize(with_row_number(keys, "ticket", ["dimension"], ["row_id"]))
+
+    def draw(what: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(what), "id"), F.lit(choices))
+
+    events = jobs.sparkSession.range(key_counts["job"] * events_per_job)
+    for dimension, count in key_counts.items():
+        pool = pools.where(F.col("dimension") == dimension).select(
+            "ticket", F.col("key").alias(f"{dimension}_id")
+        )
+        drawn = events.withColumn("ticket", draw(dimension, count) + 1)
+        events = lookup(drawn, pool, ["ticket"]).drop("ticket")
+
+    second = int(start.timestamp()) + draw("time", int(span.total_seconds()))
+    kinds = [
+        F.when(draw("kind", sum(KIND_MIX.values())) < limit, kind)
+        for kind, limit in zip(KIND_MIX, accumulate(KIND_MIX.values()))
+    ]
+    return events.select(
+        _time_uuid(second, F.col("id"), seed).alias("create_time"),
+        F.date_format(F.timestamp_seconds(second), "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        "job_id",
+        F.coalesce(*kinds).alias("custom_track"),
+        draw("bid", HIGHEST_BID + 1).cast("int").alias("bid"),
+        "campaign_id",
+        "group_id",
+        "publisher_id",
+    )
+
+
+def _time_uuid(second: Column, row_number: Column, seed: int) -> Column:
+    """A time-based UUID that is unique because the row's number stands in for the host."""
+    ticks = second * 10_000_000 + _UUID_TICKS_AT_EPOCH
+    return F.format_string(
+        f"%08x-%04x-1%03x-{0x8000 | seed & 0x3FFF:04x}-%012x",
+        ticks.bitwiseAND(0xFFFFFFFF),
+        F.shiftright(ticks, 32).bitwiseAND(0xFFFF),
+        F.shiftright(ticks, 48),
+        row_number,
+    )
+
+
+def synth_events(spark: SparkSession, data_dir: str, events_per_job: int = 30) -> DataFrame:
+    """Make a repeatable day of traffic for the dataset's jobs and publishers."""
+    jobs, publishers = read_tables(spark, data_dir, "jobs", "publishers")
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    return synthetic_events(jobs, publishers, events_per_job, start)
