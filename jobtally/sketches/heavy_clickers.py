@@ -29,6 +29,8 @@ def heavy_clickers(tracking: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(uid, {counters})").alias("summary"),
             F.count("*").alias("clicks"),
         )
+        # With a key, no clicks give no row; Spark cannot combine zero summaries.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
             F.sum("clicks").alias("total_clicks"),
