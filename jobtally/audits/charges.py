@@ -20,7 +20,7 @@ from jobtally.operators.events import (
 )
 from jobtally.operators.skew import lookup
 from jobtally.operators.spacing import keep_spaced
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.datasets import read_table, read_tables
 
 
 def off_range_bids(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -99,6 +99,29 @@ def repeat_charges(tracking: DataFrame, free_for: timedelta = timedelta(minutes=
     )
 
 
+def retry_charges(tracking: DataFrame) -> DataFrame:
+    """Per campaign and day, the clicks that were stored again under a new key, and their price.
+
+    Rows are compared by their time, job, campaign and bid, and by a hash of all other columns, so
+    the long texts are never shuffled. The hash skips nulls, so it is also told where they stand.
+    """
+    others = tracking.drop("create_time").columns
+    content = F.xxhash64(*others, *map(F.isnull, others))
+    retries = F.col("count") - 1
+    return (
+        valid_clicks(tracking)
+        .groupBy("event_time", "job_id", "campaign_id", "bid", content)
+        .count()
+        .groupBy(or_zero("campaign_id"), event_day())
+        .agg(
+            F.sum("count").alias("clicks"),
+            F.sum(retries).alias("retried_clicks"),
+            F.sum(retries * price()).alias("retried_spend"),
+        )
+        .where(F.col("retried_clicks") > 0)
+    )
+
+
 def bids_outside_publisher_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clicks priced below or above what their publisher accepts."""
     return off_range_bids(*read_tables(spark, data_dir, "tracking", "publishers"))
@@ -109,6 +132,11 @@ def spend_outside_job_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return off_schedule_spend(*read_tables(spark, data_dir, "tracking", "jobs"))
 
 
+def retried_click_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what advertisers paid twice because a retry stored the same click again."""
+    return retry_charges(read_table(spark, data_dir, "tracking"))
+
+
 def repeat_click_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge a visitor's clicks on a job once per half hour, and total the refunds."""
     return repeat_charges(read_table(spark, data_dir, "tracking"))

@@ -13,8 +13,8 @@ from jobtally.functions.times import FIRST_MARK, loose_time
 from jobtally.operators.events import is_event_after
 from jobtally.operators.messages import decode_messages
 from jobtally.operators.once import with_computed_once
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.fact_tables import mark_of
-from jobtally.sources.tables import read_tables
 
 DIMENSIONS = ("job", "campaign", "group", "publisher")
 

@@ -12,8 +12,9 @@ from jobtally.functions.times import period_start
 from jobtally.operators.events import CLICK, event_day, is_kind, spend_where
 from jobtally.operators.messages import message_events
 from jobtally.operators.skew import lookup
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table
+from jobtally.sources.sizes import store_sized
 
 
 def late_losses(
@@ -31,7 +32,7 @@ def late_losses(
     time, mark = F.col("event_time"), F.col("mark")
     lost = time <= mark
     return (
-        lookup(events, materialize(_marks_by_run(events)), ["run"])
+        lookup(events, store_sized(_marks_by_run(events)), ["run"])
         .groupBy(event_day())
         .agg(
             F.count("*").alias("events"),

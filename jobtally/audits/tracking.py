@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.functions.text import read_flag, read_id
-from jobtally.functions.times import from_micros, loose_time
+from jobtally.functions.times import FIRST_MARK, from_micros, loose_time, strict_time
 from jobtally.operators.events import (
     CONVERSION,
     KNOWN_KINDS,
@@ -18,18 +18,38 @@ from jobtally.operators.events import (
     valid_clicks,
     valid_events,
 )
+from jobtally.operators.once import with_computed_once
 from jobtally.operators.profile import as_cells, profile_cells
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.scratch import materialize_measured
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.sizes import spread_small
 
 
 def daily_column_profile(tracking: DataFrame) -> DataFrame:
     """Nulls, empty texts, distinct values and greatest length of every column, per event day."""
     day = F.coalesce(F.to_date(loose_time("ts")).cast("string"), F.lit("unreadable"))
-    cells = as_cells(tracking.withColumn("event_day", day), "event_day", tracking.columns)
+    dated = spread_small(tracking).withColumn("event_day", day)
+    cells = as_cells(dated, "event_day", tracking.columns)
     return profile_cells(cells, "event_day").drop("total_chars")
 
 
+def time_formats(tracking: DataFrame) -> DataFrame:
+    """Per publisher, how many rows have a time that loads as it is, only if rewritten, or never.
+
+    The plain publisher sends ISO variants as they are, and the loader then drops them silently.
+    """
+    strict = strict_time("ts")
+    rows = with_computed_once(tracking, strict=strict, time=F.coalesce(strict, loose_time("ts")))
+    recent = F.col("time") > F.lit(FIRST_MARK)
+    return rows.groupBy(or_zero("publisher_id")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(recent & F.col("strict").isNotNull()).alias("loadable"),
+        F.count_if(recent & F.col("strict").isNull()).alias("needs_normalizing"),
+        F.count_if(~recent).alias("too_old"),
+        F.count_if(F.col("time").isNull()).alias("unreadable"),
+    )
+
+
 def hierarchy_mismatches(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     """The jobs whose events name another campaign or group, and the spend booked there."""
     reported = (
@@ -120,6 +140,11 @@ def tracking_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_column_profile(read_table(spark, data_dir, "tracking"))
 
 
+def time_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which publishers send event times that the loader cannot read."""
+    return time_formats(read_table(spark, data_dir, "tracking"))
+
+
 def event_hierarchy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where events book spend to another campaign or group than their job has."""
     return hierarchy_mismatches(*read_tables(spark, data_dir, "tracking", "jobs"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.functions.numbers import or_zero
+from jobtally.functions.numbers import or_zero, sums
 from jobtally.functions.text import read_id
 from jobtally.functions.times import real_day
 from jobtally.operators.events import (
@@ -22,10 +22,11 @@ from jobtally.operators.events import (
     valid_events,
 )
 from jobtally.operators.facts import dated_facts
-from jobtally.operators.rollup import MEASURES
+from jobtally.operators.rollup import MEASURES, PLACEMENT
 from jobtally.operators.skew import lookup
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.sizes import store_sized
 
 # Amounts that differ by less than half a cent are the same.
 SPEND_TOLERANCE = 0.005
@@ -114,12 +115,44 @@ def _double_loads(facts: DataFrame) -> DataFrame:
         .drop("copies")
     )
     return (
-        lookup(rows, materialize(repeated), ["content"])
+        lookup(rows, store_sized(repeated), ["content"])
         .where(F.col("id") > F.col("first_id"))
         .select("id", F.lit("double_load").alias("rule_name"), "content.job_id")
     )
 
 
+def past_loads(facts: DataFrame) -> DataFrame:
+    """What each load wrote, going by its stamp.
+
+    A sound load has no hour that starts after its stamp: the next one would take it again.
+    """
+    hour = F.col("hour_start")
+    return (
+        dated_facts(facts)
+        .groupBy("updated_at")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min(hour).alias("first_hour"),
+            F.max(hour).alias("last_hour"),
+            *sums("clicks", "conversions", "spend"),
+            F.count_if(hour > F.col("updated_at")).alias("rows_after_stamp"),
+        )
+    )
+
+
+def fragmentation(facts: DataFrame) -> DataFrame:
+    """Per day, the stored rows against the grains that folding them would leave."""
+    return (
+        dated_facts(facts)
+        .groupBy("event_day")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("job_id", "hour_start", *PLACEMENT).alias("grains"),
+        )
+        .withColumn("rows_per_grain", F.col("fact_rows") / F.col("grains"))
+    )
+
+
 def missing_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids in ``ID_COLUMNS`` that their target table lacks; null and 0 point at nothing."""
     used = reduce(DataFrame.unionByName, [_used_ids(tables[name], name) for name in ID_COLUMNS])
@@ -158,6 +191,16 @@ def fact_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(read_table(spark, data_dir, "hourly_facts"))
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List past loads with the hours and totals that each one wrote."""
+    return past_loads(read_table(spark, data_dir, "hourly_facts"))
+
+
+def fact_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which days of the fact table are worth folding."""
+    return fragmentation(read_table(spark, data_dir, "hourly_facts"))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids that events, facts and back-office rows use but that no dimension holds."""
     names = {*ID_COLUMNS, *ID_TARGETS.values()}

@@ -9,8 +9,8 @@ from jobtally.functions.text import email_key, phone_key, read_id
 from jobtally.functions.times import loose_time
 from jobtally.operators.components import connected_components
 from jobtally.operators.skew import lookup
-from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
+from jobtally.sources.sizes import store_sized
 
 
 def latest_applications(applications: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def people(applications: DataFrame) -> DataFrame:
         .where(F.col("uses") > 1)
         .drop("uses")
     )
-    links = lookup(details, materialize(shared), ["sort", "detail"]).select("id", "first_id")
+    links = lookup(details, store_sized(shared), ["sort", "detail"]).select("id", "first_id")
     components = connected_components(applications.select("id").toDF("node"), links.toDF("a", "b"))
     return components.select(
         F.col("node").alias("application_id"),

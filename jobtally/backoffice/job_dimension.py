@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from jobtally.functions.text import read_amount, read_flag, read_id
 from jobtally.functions.times import loose_time
 from jobtally.operators.skew import lookup
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import read_tables
 
 JOB_DIMENSION = declare(
     """job_id bigint, title, active boolean, company_id bigint, company_name, campaign_id bigint,

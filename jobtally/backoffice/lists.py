@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.numbers import or_zero
 from jobtally.functions.strict_json import array_elements
 from jobtally.functions.text import null_if_empty, read_id
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.datasets import read_table, read_tables
 
 LIST_SEPARATOR = "&&"
 

@@ -16,7 +16,7 @@ from jobtally.functions.times import millis
 from jobtally.journeys.funnel import JOURNEY, JOURNEY_ORDER, journey_events
 from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, price, valid_events
 from jobtally.operators.timeline import Timeline, along_timelines
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 LOOKBACK = timedelta(days=7)
 

@@ -16,8 +16,8 @@ from jobtally.operators.events import (
 )
 from jobtally.operators.median import median_of_counts
 from jobtally.operators.timeline import Timeline, along_timelines
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table
 
 JOURNEY = ("uid", "job_id")
 

@@ -17,8 +17,8 @@ from jobtally.functions.numbers import or_zero, sums
 from jobtally.journeys.funnel import JOURNEY_ORDER
 from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, valid_events
 from jobtally.operators.timeline import Timeline, along_timelines
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize, materialize_measured
-from jobtally.sources.tables import read_table
 
 # Publishers are states under their id as text, beside these three.
 START, SUCCESS, FAILURE = "start", "success", "failure"

@@ -19,7 +19,7 @@ from jobtally.operators.events import (
     valid_events,
 )
 from jobtally.operators.timeline import Timeline, along_timelines
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 
 def sessions(tracking: DataFrame, timeout: timedelta = timedelta(minutes=30)) -> DataFrame:

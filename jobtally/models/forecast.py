@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.facts import dated_facts
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table
 
 HISTORY_WEEKS = 26
 

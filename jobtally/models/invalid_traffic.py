@@ -27,8 +27,9 @@ from jobtally.operators.events import (
     valid_events,
 )
 from jobtally.operators.skew import lookup
-from jobtally.sources.scratch import materialize, materialize_measured
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
+from jobtally.sources.scratch import materialize_measured
+from jobtally.sources.sizes import Sized, store_sized
 
 HURRIED_CLICKS_PER_MINUTE = 6
 USUAL_DEVICES = 2
@@ -57,9 +58,9 @@ def traffic_scores(tracking: DataFrame) -> DataFrame:
         ),
         rate=or_zero(F.try_divide(F.sum("conversions"), F.sum("clicks"))),
     )
-    visitors = materialize(_score_visitors(activity, _hurried_clicks(events), seen["rate"]))
+    visitors = store_sized(_score_visitors(activity, _hurried_clicks(events), seen["rate"]))
     publishers = _score_publishers(activity, visitors)
-    return _labelled(visitors, "visitor", "uid").unionByName(
+    return _labelled(visitors.rows, "visitor", "uid").unionByName(
         _labelled(publishers, "publisher", "publisher_id")
     )
 
@@ -106,7 +107,7 @@ def _shortfall(observed: Column, expected: Column) -> Column:
     return F.when(observed < expected, clamp(1 - F.exp(-surprise), 0, 1)).otherwise(0.0)
 
 
-def _score_publishers(activity: DataFrame, visitors: DataFrame) -> DataFrame:
+def _score_publishers(activity: DataFrame, visitors: Sized) -> DataFrame:
     def per_click(value: Column) -> Column:
         return F.sum(value * F.col("clicks")) / F.sum("clicks")
 

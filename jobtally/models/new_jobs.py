@@ -12,8 +12,9 @@ from jobtally.functions.text import folded, read_id
 from jobtally.functions.times import loose_time
 from jobtally.models.rate_model import named_tokens, train_rate_model, with_rate
 from jobtally.operators.events import CLICK, CONVERSION, count_kind, is_kind, valid_events
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import read_tables
+from jobtally.sources.sizes import spread_small
 
 # Jobs with the same advert still differ, so no job counts for more than this many clicks.
 MOST_CLICKS_PER_JOB = 100
@@ -36,7 +37,8 @@ def advert_tokens(jobs: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", "title", F.regexp_replace("description", "<[^<>]*>", " "))
     words = F.array_remove(F.array_distinct(F.split(F.lower(text), r"\P{L}+")), "")
     fields = named_tokens(occupation=read_id("minor_id"), schedule=folded("work_schedule"))
-    return jobs.select(F.col("id").alias("job_id"), F.concat(fields, words).alias("tokens"))
+    tokens = F.concat(fields, words).alias("tokens")
+    return spread_small(jobs).select(F.col("id").alias("job_id"), tokens)
 
 
 def train(jobs: DataFrame, results: DataFrame, model_path: str) -> None:

@@ -16,8 +16,8 @@ from jobtally.models.rate_model import named_tokens, train_rate_model, with_rate
 from jobtally.operators.events import CLICK, CONVERSION, is_kind, valid_events
 from jobtally.operators.skew import lookup
 from jobtally.operators.timeline import Timeline, along_timelines
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 

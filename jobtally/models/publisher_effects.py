@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import sums
 from jobtally.operators.facts import dated_facts
-from jobtally.operators.skew import fits_broadcast
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize, materialize_measured
-from jobtally.sources.tables import read_table
+from jobtally.sources.sizes import sized
 
 # A line is fitted only to this many points or more, and only if their bids vary.
 MIN_POINTS = 10
@@ -33,7 +33,7 @@ def conversion_lift(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     totals = materialize(cells.groupBy("publisher_id").agg(*sums("clicks", "conversions")))
     factors = totals.select("publisher_id", F.lit(1.0).alias("adjusted_lift"))
     # Every sweep's factors have this same size, and a job has one cell per publisher at most.
-    small = fits_broadcast(factors)
+    small = sized(factors).small
     by_job, same_job = cells.repartition("job_id"), Window.partitionBy("job_id")
     for _ in range(sweeps):
         job_factor = _smoothed_ratio(

@@ -20,8 +20,9 @@ from jobtally.operators.facts import dated_facts
 from jobtally.operators.once import with_computed_once
 from jobtally.operators.skew import lookup
 from jobtally.reports.budgets import campaign_terms
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_tables
+from jobtally.sources.sizes import store_sized
 
 RECENT_WEEKS = 4
 
@@ -108,7 +109,7 @@ def _offers(history: DataFrame, response: DataFrame, publishers: DataFrame) -> D
     )
     bid, lowest, highest = F.col("spend") / F.col("clicks"), F.col("min_bid"), F.col("max_bid")
     return (
-        lookup(used, materialize(terms), ["publisher_id"])
+        lookup(used, store_sized(terms), ["publisher_id"])
         .where(highest.isNull() | ((highest > 0) & (highest >= or_zero(lowest))))
         .select(
             "campaign_id",

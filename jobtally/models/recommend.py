@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from jobtally.operators.events import has_visitor, valid_clicks
 from jobtally.operators.skew import lookup
 from jobtally.operators.timeline import Timeline, along_timelines, with_row_number
+from jobtally.sources.datasets import read_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import read_table
+from jobtally.sources.sizes import Sized, store_sized
 
 CIRCLES = 16
 RECOMMENDATION = declare("uid, place int, job_id bigint")
@@ -44,17 +45,17 @@ def recommend(tracking: DataFrame, until: datetime, places: int = 5) -> DataFram
         members = _best_circles(visits, _job_audiences(visits, members))
     ranking = _rank_jobs(_job_audiences(visits, members))
     clicked = lookup(lookup(visits, members, ["uid"]), ranking, ["circle", "job_id"])
-    list_heads = members.withColumn("rank", F.lit(0))
+    list_heads = members.rows.withColumn("rank", F.lit(0))
     taken = clicked.select("uid", "circle", "rank").unionByName(list_heads)
     free = _first_free_ranks(materialize(taken), places)
     return lookup(materialize(free), ranking, ["circle", "rank"]).select(RECOMMENDATION.names)
 
 
-def _founding_members(visits: DataFrame) -> DataFrame:
+def _founding_members(visits: DataFrame) -> Sized:
     """The visitors of the most visited jobs; of several, the least common one decides."""
     top = visits.groupBy("job_id").count().orderBy(F.desc("count"), "job_id").take(CIRCLES)
     founders = F.lit([row.job_id for row in top]).cast("array<bigint>")
-    return materialize(
+    return store_sized(
         visits.select("uid", (F.array_position(founders, F.col("job_id")) - 1).alias("circle"))
         .where(F.col("circle") >= 0)
         .groupBy("uid")
@@ -62,7 +63,7 @@ def _founding_members(visits: DataFrame) -> DataFrame:
     )
 
 
-def _job_audiences(visits: DataFrame, members: DataFrame) -> DataFrame:
+def _job_audiences(visits: DataFrame, members: Sized) -> DataFrame:
     """Each job's ``visitors``, and how many of them belong to each circle (``by_circle``)."""
     by_circle = F.array(*[F.count_if(F.col("circle") == n) for n in range(CIRCLES)])
     return materialize(
@@ -72,13 +73,13 @@ def _job_audiences(visits: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _best_circles(visits: DataFrame, audiences: DataFrame) -> DataFrame:
+def _best_circles(visits: DataFrame, audiences: DataFrame) -> Sized:
     """Put each visitor in the circle in which their jobs are the most likely ones."""
     weights = [F.col("by_circle")[n] + _SMOOTHING * F.col("visitors") for n in range(CIRCLES)]
     totals = audiences.agg(*map(F.sum, weights)).first()
     chances = F.array(*[F.log(weight / F.lit(total)) for weight, total in zip(weights, totals)])
     fits = F.array(*[F.sum(F.col("log_chance")[n]) for n in range(CIRCLES)])
-    return materialize(
+    return store_sized(
         lookup(visits, audiences.select("job_id", chances.alias("log_chance")), ["job_id"])
         .groupBy("uid")
         .agg(fits.alias("fits"))
@@ -86,13 +87,13 @@ def _best_circles(visits: DataFrame, audiences: DataFrame) -> DataFrame:
     )
 
 
-def _rank_jobs(audiences: DataFrame) -> DataFrame:
+def _rank_jobs(audiences: DataFrame) -> Sized:
     """Rank all jobs within each circle: by its members' visits, then by everyone's."""
     entries = audiences.select(
         "job_id", "visitors", F.posexplode("by_circle").alias("circle", "members")
     ).withColumns({"members": -F.col("members"), "visitors": -F.col("visitors")})
     ranked = with_row_number(entries, "rank", ["circle"], ["members", "visitors", "job_id"])
-    return materialize(ranked.select(F.col("circle").cast("bigint"), "job_id", "rank"))
+    return store_sized(ranked.select(F.col("circle").cast("bigint"), "job_id", "rank"))
 
 
 def _first_free_ranks(taken: DataFrame, places: int) -> DataFrame:

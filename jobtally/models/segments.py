@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators.events import valid_clicks
+from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize_measured
-from jobtally.sources.tables import read_table
 
 # The quarters of the UTC day, from midnight on.
 DAYPARTS = ("night", "morning", "afternoon", "evening")

@@ -1,20 +1,26 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node joins the neighbour that ranks lowest in a fresh random order. That shrinks the
-graph by a constant factor whatever its shape, so even one long chain takes only a logarithmic
-number of passes, each on less data than the one before.
+pass every node joins the node that ranks lowest, in a fresh random order, among those it is known
+to be connected to. Knowing only its neighbours already shrinks the graph by a constant factor
+whatever its shape, so even one long chain takes only a logarithmic number of passes. Here a node
+also knows all that it reaches within one chunk of edges, which saves the many small last passes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtally.operators.skew import lookup
-from jobtally.sources.scratch import materialize, materialize_measured
+from jobtally.operators.skew import heavy_rows, lookup
+from jobtally.sources.scratch import materialize_measured
+from jobtally.sources.sizes import Sized, store_sized
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -30,37 +36,62 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, seen = materialize_measured(distinct.distinct(), edges=F.count("*"))
         if not seen["edges"]:
             break
-        merges.append(materialize(_choose_leaders(edges, number)))
+        merges.append(store_sized(_choose_leaders(edges, seen["edges"], number)))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     # Later merges are smaller, so they are composed first and the nodes are joined only once.
     while len(merges) > 1:
         later = merges.pop()
-        merges[-1] = materialize(_relabel(merges[-1], "leader", later))
+        merges[-1] = store_sized(_relabel(merges[-1].rows, "leader", later))
     labelled = nodes.select("node", F.col("node").alias("label"))
     if merges:
         labelled = _relabel(labelled, "label", merges[0])
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labelled, materialize(components), ["label"]).drop("label")
+    return lookup(labelled, store_sized(components), ["label"]).drop("label")
 
 
-def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
-    def rank(name: str) -> Column:
-        # Ranking by id first settles, in one pass, every star that is centred on its least id.
-        return F.xxhash64(F.lit(pass_number), name) if pass_number else F.col(name)
+def _choose_leaders(edges: DataFrame, edge_count: int, pass_number: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the lowest in rank that any chunk connects it to."""
+    chunk_size = heavy_rows(edges.sparkSession)
 
-    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
-    leader = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
+    # Nested functions travel to the executors whole, so these need no installed package there.
+    def contract(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in chunk.columns)
+        node, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        rank = np.r_[rank_a, rank_b][first]
+        by_rank = np.argsort(rank)
+        node, rank, ends = node[by_rank], rank[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+        parent = np.arange(len(node))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+            ends = parent[ends]
+        return pa.record_batch({"node": node, "leader": node[parent], "rank": rank[parent]})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_size:
+                yield contract(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
+
+    ranks = [F.xxhash64(F.lit(pass_number), end).alias(f"rank_{end}") for end in "ab"]
     return (
-        edges.select(F.inline(F.array(*ends)))
+        edges.select("a", "b", *ranks)
+        .coalesce(math.ceil(edge_count / chunk_size))
+        .mapInArrow(in_chunks, "node bigint, leader bigint, rank bigint")
         .groupBy("node")
-        .agg(F.min_by("other", rank("other")).alias("other"))
-        .select("node", leader.alias("leader"))
+        .agg(F.min_by("leader", "rank").alias("leader"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = lookup(rows, leaders.select("node", "leader").toDF(column, "new"), [column], "left")
+def _relabel(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("new"))
+    joined = lookup(rows, renamed, [column], "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")

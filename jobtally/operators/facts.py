@@ -44,6 +44,7 @@ def dated_facts(facts: DataFrame) -> DataFrame:
             or_zero(F.col("qualified_application")).cast("bigint").alias("qualified"),
             or_zero(F.col("disqualified_application")).cast("bigint").alias("disqualified"),
             or_zero(F.col("spend_hour")).alias("spend"),
+            "updated_at",
         )
     )
 

@@ -15,6 +15,7 @@ from jobtally.operators.events import KNOWN_KINDS, is_event_after, is_kind, pric
 from jobtally.operators.once import with_computed_once
 from jobtally.operators.rollup import ROLLUP_INPUT
 from jobtally.sources.schemas import EVENT_PAYLOAD, KEYED_EVENT_PAYLOAD
+from jobtally.sources.sizes import spread_small
 
 # The origin label that consumers expect in every message.
 MESSAGE_SOURCE = "cassandra"
@@ -66,7 +67,7 @@ def with_payload(messages: DataFrame, payload: StructType = EVENT_PAYLOAD) -> Da
     """
     value, parsed = F.col("msg_value"), F.col("parsed")
     checked = with_computed_once(
-        messages.withColumn("parsed", parse_object(value, payload)),
+        spread_small(messages).withColumn("parsed", parse_object(value, payload)),
         payload=F.when(is_one_object(value, parsed), parsed),
     )
     return checked.select(

@@ -8,16 +8,14 @@ are exact, so the split decides only how fast a job is, never what it returns.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from jobtally.functions.numbers import or_zero
-from jobtally.sources.scratch import materialize, materialize_measured
+from jobtally.sources.scratch import materialize_measured
+from jobtally.sources.sizes import Sized, sized, store_sized
 
 HEAVY_ROWS_SETTING = "spark.jobtally.heavyKeyRows"
 
@@ -70,53 +68,23 @@ def find_heavy_keys(
     return HeavyKeys(keys, hashes) if seen["keys"] else None
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
-def _bytes_of(value: Column, data_type: DataType) -> Column:
-    slot = F.lit(_BYTES_PER_VALUE).cast("bigint")
-    if isinstance(data_type, (StringType, BinaryType)):
-        return slot + or_zero(F.octet_length(value))
-    if isinstance(data_type, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), slot)
-    if isinstance(data_type, ArrayType):
-        inner = data_type.elementType
-        return or_zero(F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, inner)))
-    return slot
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured uncompressed, are within Spark's own broadcast threshold."""
-    limit = _broadcast_limit(rows.sparkSession)
-    size = or_zero(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema)))
-    return limit > 0 and rows.agg(size).first()[0] <= limit
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast only if their measured size allows it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, dimension: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner or left join of many ``rows`` to a ``dimension`` that has one row per key.
 
     A small dimension is broadcast whole. Of a large one, only the entries of heavy keys are, so
     their rows stay where they are while the rest is shuffled evenly. The dimension is read more
-    than once: store it first if it is costly to compute.
+    than once: pass it through ``store_sized`` if it is costly to compute.
     """
     keys = list(keys)
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), keys, how)
-    heavy = find_heavy_keys(rows, keys)
+    if isinstance(dimension, DataFrame):
+        dimension = sized(dimension)
+    heavy = None if dimension.small else find_heavy_keys(rows, keys)
     if heavy is None:
-        return rows.join(dimension, keys, how)
-    heavy_entries = broadcast_if_small(materialize(heavy.only(dimension)))
-    ordinary = heavy.without(rows).join(dimension, keys, how)
+        return rows.join(dimension.for_join(), keys, how)
+    heavy_entries = store_sized(heavy.only(dimension.rows)).for_join()
+    ordinary = heavy.without(rows).join(dimension.rows, keys, how)
     return ordinary.unionByName(heavy.only(rows).join(heavy_entries, keys, how))
 
 

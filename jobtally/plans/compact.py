@@ -12,11 +12,12 @@ from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.facts import compact_facts, undated_facts
 from jobtally.operators.messages import message_events
 from jobtally.operators.rollup import ADDITIVE_MEASURES, GRAIN, mean_bid, stage_facts
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.fact_tables import STORED_FACT, mark_of
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import FACT, declare
 from jobtally.sources.scratch import staging_folder, work_folder
-from jobtally.sources.tables import as_declared, read_table, read_tables
+from jobtally.sources.tables import as_declared
 
 COMPACTED_FACT = declare(FACT, "merged_rows bigint")
 MERGED_FACT = declare(FACT, "merge_action")

@@ -76,9 +76,7 @@ def import_tracking(
     archive = FolderTable(spark, archive_path, ARCHIVED_TRACKING, partition_by="event_day")
     set_aside = FolderTable(spark, set_aside_path, TRACKING)
     rows = with_computed_once(read_extracts(spark, extracts, TRACKING), event_time=loose_time("ts"))
-    readable = F.col("event_time").isNotNull()
-    set_aside.append(rows.where(~readable).drop("event_time"))
-    archive.append(rows.where(readable).select("*", event_day()))
+    archive.append_or_set_aside(rows.select("*", event_day()), set_aside)
     return archive
 
 

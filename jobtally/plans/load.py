@@ -9,25 +9,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import PLAIN, MessageFormat, drop_copies, message_events
 from jobtally.operators.rollup import FactBatch, stage_facts
 from jobtally.plans.publish import PublishReport, publish, publish_new
+from jobtally.sources.datasets import dataset_table, read_table, table_path
 from jobtally.sources.fact_tables import FactFolder, FactTable
-from jobtally.sources.schemas import FACT, KEYED_EVENT_PAYLOAD, TABLES
+from jobtally.sources.folder_table import FolderTable
+from jobtally.sources.schemas import FACT, KEYED_EVENT_PAYLOAD, TABLES, declare
 from jobtally.sources.scratch import staging_folder, work_folder
-from jobtally.sources.tables import (
-    MissingTableError,
-    ParquetTable,
-    Table,
-    dataset_table,
-    no_rows,
-    read_table,
-    table_path,
-)
+from jobtally.sources.tables import MissingTableError, ParquetTable, Table, no_rows
 from jobtally.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
+RELOADED_FACT = declare(FACT, "copies_dropped bigint")
+
 
 class LoadReport(NamedTuple):
     """The mark before and after a load, the rows it appended, and whether it lacked the jobs."""
@@ -59,21 +56,32 @@ def load(
     job_rows, jobs_missing = _read_jobs(jobs, jobs_optional)
     with staging_folder(facts.spark) as staging:
         if once_per_key:
-            batch = stage_facts_once_per_key(messages, job_rows, mark, staging)
+            batch = _stage_once_per_key(messages, job_rows, mark, staging)
         else:
             batch = stage_facts(message_events(messages, mark), job_rows, staging)
         if not batch.size:
             log.info("nothing to load after %s", mark)
             return LoadReport(mark, mark, 0, jobs_missing)
-        facts.append(batch.rows.select(FACT.names))
+        facts.append_load(batch.rows.select(FACT.names), batch.updated_at)
     log.info("appended %d facts up to %s", batch.size, batch.updated_at)
     return LoadReport(mark, batch.updated_at, batch.size, jobs_missing)
 
 
-def stage_facts_once_per_key(
-    messages: DataFrame, jobs: DataFrame, mark: datetime, folder: str | None = None
+def reload_once_per_key(messages: DataFrame, jobs: DataFrame, target_path: str) -> FolderTable:
+    """Replace the table in ``target_path`` by the facts of a whole topic of keyed messages.
+
+    However often history was sent again, each event counts once; ``copies_dropped`` tells per fact
+    how many repeats were left out.
+    """
+    target = FolderTable(messages.sparkSession, target_path, RELOADED_FACT)
+    with staging_folder(target.spark) as staging:
+        target.replace(_stage_once_per_key(messages, jobs, FIRST_MARK, staging).rows)
+    return target
+
+
+def _stage_once_per_key(
+    messages: DataFrame, jobs: DataFrame, mark: datetime, folder: str
 ) -> FactBatch:
-    """The facts of the events after ``mark``, each key counted once, with ``copies_dropped``."""
     events = drop_copies(message_events(messages, mark, KEYED_EVENT_PAYLOAD))
     return stage_facts(events, jobs, folder, F.col("weight"), also_sum=["copies_dropped"])
 

@@ -18,9 +18,10 @@ from jobtally.operators.messages import (
     encode_events,
     with_payload,
 )
+from jobtally.sources.datasets import read_table
 from jobtally.sources.journal import Journal
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import read_table
+from jobtally.sources.sizes import spread_small
 from jobtally.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,9 @@ def publish(
         log.info("nothing to publish after %s", mark)
         return PublishReport(mark, 0, None)
     sent = Observation()
-    counted = events.select("event_time", *_carried(events, message_format)).observe(
+    carried = [name for name in message_format.payload.names if name in events.columns]
+    narrow = spread_small(events).select("event_time", *carried)
+    counted = narrow.observe(
         sent, F.count("*").alias("messages"), F.max(F.unix_micros("event_time")).alias("latest")
     )
     topic.send(encode_events(counted, message_format))
@@ -64,12 +67,12 @@ def publish(
     return report
 
 
-def _carried(events: DataFrame, message_format: MessageFormat) -> list[str]:
-    return [name for name in message_format.payload.names if name in events.columns]
-
-
 def publish_new(
-    tracking: DataFrame, topic: Topic, state_folder: str, message_format: MessageFormat = PLAIN
+    tracking: DataFrame,
+    topic: Topic,
+    state_folder: str,
+    message_format: MessageFormat = PLAIN,
+    first_mark: datetime = FIRST_MARK,
 ) -> PublishReport:
     """Publish from the mark saved in ``state_folder``, and save the latest time that was sent.
 
@@ -78,7 +81,7 @@ def publish_new(
     """
     journal = Journal(topic.spark, state_folder)
     saved = journal.state.get("mark")
-    mark = datetime.fromisoformat(saved) if saved else FIRST_MARK
+    mark = datetime.fromisoformat(saved) if saved else first_mark
     report = publish(tracking, topic, mark, message_format)
     if report.latest:
         journal.save(mark=report.latest.isoformat())
@@ -91,6 +94,20 @@ def read_back(topic: Topic, message_format: MessageFormat = PLAIN) -> DataFrame:
     return with_payload(topic.read(), payload).select("msg_key", *payload.names)
 
 
+def sent_per_job(messages: DataFrame, *also_by: str) -> DataFrame:
+    """The number of ``messages`` and their span of event times per job, to check a run against."""
+    return (
+        with_payload(messages)
+        .withColumn("event_time", loose_time("ts"))
+        .groupBy(*also_by, "job_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("event_time").alias("first_ts"),
+            F.max("event_time").alias("last_ts"),
+        )
+    )
+
+
 def _publish_dataset(
     spark: SparkSession, data_dir: str, message_format: MessageFormat
 ) -> DataFrame:

@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero
 from jobtally.operators.events import valid_events
-from jobtally.operators.facts import control_totals
+from jobtally.operators.facts import compact_facts, control_totals, undated_facts
 from jobtally.operators.rollup import as_facts, hourly_rollup, job_companies
 from jobtally.operators.skew import lookup
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.fact_tables import STORED_FACT, FactFolder
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import as_declared, read_table, read_tables
+from jobtally.sources.tables import as_declared
+
+
+def copy_facts(rows: DataFrame, path: str) -> FactFolder:
+    """Start a fact table that is split by day from the ``rows`` of another one."""
+    facts = FactFolder(rows.sparkSession, path)
+    if not facts.is_empty():
+        raise ValueError(f"{path} already holds facts")
+    facts.append(as_declared(rows, STORED_FACT))
+    return facts
+
+
+def _days(first_day: date, last_day: date) -> list[str]:
+    if first_day > last_day:
+        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
+    return [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
 
 
 def backfill(
@@ -25,16 +41,25 @@ def backfill(
     This recovers the late events that incremental loads skipped. The loader's mark stays where it
     is, so choose days that it has passed: it would load later events a second time.
     """
-    if first_day > last_day:
-        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
-    end = last_day + timedelta(days=1)
-    days = [str(first_day + timedelta(days=n)) for n in range((end - first_day).days)]
+    days, end = _days(first_day, last_day), last_day + timedelta(days=1)
     # Times start with their day, so comparing the text is exact and reaches the scan.
     in_range = tracking.where((F.col("ts") >= str(first_day)) & (F.col("ts") < str(end)))
     mark = facts.mark()
     facts.replace(as_facts(hourly_rollup(valid_events(in_range)), jobs, mark), days, mark=mark)
 
 
+def fold_days(facts: FactFolder, first_day: date, last_day: date) -> None:
+    """Fold the partial rows of the given days in place, and with them the loads' many small files.
+
+    Totals and the mark stay as they are, and so do rows without a usable hour.
+    """
+    days = _days(first_day, last_day)
+    stored = facts.read(days)
+    folded = compact_facts(stored).drop("merged_rows")
+    rows = undated_facts(stored).unionByName(folded, allowMissingColumns=True)
+    facts.replace(rows, days, mark=facts.mark())
+
+
 def restate_companies(facts: FactFolder, jobs: DataFrame) -> DataFrame:
     """Give every fact the company that its job has now, and return the rows that changed.
 
@@ -62,9 +87,7 @@ def _is_stale() -> Column:
 
 
 def _work_copy(spark: SparkSession, data_dir: str) -> FactFolder:
-    facts = FactFolder(spark, f"{work_folder(spark)}/facts")
-    facts.append(as_declared(read_table(spark, data_dir, "hourly_facts"), STORED_FACT))
-    return facts
+    return copy_facts(read_table(spark, data_dir, "hourly_facts"), f"{work_folder(spark)}/facts")
 
 
 def backfill_fact_days(

@@ -12,8 +12,8 @@ from jobtally.audits.gates import dimension_keys, require_dimensions
 from jobtally.operators.events import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from jobtally.operators.skew import lookup
 from jobtally.operators.timeline import with_row_number
+from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_tables
 
 # The share of each kind in the traffic, in percent, and the highest bid.
 KIND_MIX = {CLICK: 70, CONVERSION: 10, QUALIFIED: 10, UNQUALIFIED: 10}

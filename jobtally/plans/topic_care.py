@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators.messages import ACCEPTED, decode_messages, message_outcome
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.fact_tables import mark_of
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize_measured, staging_folder, work_folder
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +42,14 @@ def with_reason(messages: DataFrame, mark: datetime) -> DataFrame:
 
 
 def quarantine(
-    messages: DataFrame, mark: datetime, clean: FolderTable, rejected: FolderTable
+    messages: DataFrame, mark: datetime, clean_path: str, rejected_path: str
 ) -> dict[str, int]:
     """Split ``messages`` into loadable events and rejects, and return the count per reason.
 
-    ``clean`` has the layout ``DECODED_EVENT`` and ``rejected`` the layout ``QUARANTINED_MESSAGE``;
-    both are replaced. The topic is read once, so the two always add up to the same input.
+    Both tables are replaced. The topic is read once, so the two always add up to the same input.
     """
+    clean = FolderTable(messages.sparkSession, clean_path, DECODED_EVENT)
+    rejected = FolderTable(messages.sparkSession, rejected_path, QUARANTINED_MESSAGE)
     accepted = F.col("reason") == ACCEPTED
     sorted_out = with_reason(messages, mark).select(
         *DECODED_EVENT.names,
@@ -87,6 +89,12 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
+def write_without_repeats(messages: DataFrame, folder: str) -> DataFrame:
+    """Write the first arrivals to a new ``folder`` that can be read as a topic, and return them."""
+    first_arrivals(messages).select(FIRST_ARRIVAL.names).write.parquet(folder)
+    return ParquetTable(messages.sparkSession, folder, FIRST_ARRIVAL).read()
+
+
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw topic into typed events for inspection and replay, dropping nothing."""
     return typed_messages(read_table(spark, data_dir, "topic_messages"))
@@ -96,10 +104,8 @@ def quarantine_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that the next load would skip, each with the reason."""
     messages, facts = read_tables(spark, data_dir, "topic_messages", "hourly_facts")
     folder = work_folder(spark)
-    clean = FolderTable(spark, f"{folder}/clean", DECODED_EVENT)
-    rejected = FolderTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE)
-    quarantine(messages, mark_of(facts), clean, rejected)
-    return rejected.read()
+    quarantine(messages, mark_of(facts), f"{folder}/clean", f"{folder}/quarantine")
+    return FolderTable(spark, f"{folder}/quarantine", QUARANTINED_MESSAGE).read()
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +117,6 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the topic again without re-sent and redelivered messages."""
-    kept = FolderTable(spark, f"{work_folder(spark)}/topic", FIRST_ARRIVAL)
-    kept.replace(first_arrivals(read_table(spark, data_dir, "topic_messages")))
-    return kept.read().select("msg_partition", "msg_offset", *FIRST_ARRIVAL.names[2:])
+    messages = read_table(spark, data_dir, "topic_messages")
+    kept = write_without_repeats(messages, f"{work_folder(spark)}/topic")
+    return kept.select("msg_partition", "msg_offset", *FIRST_ARRIVAL.names[2:])

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from jobtally.plans.side_by_side import for_each_table
 from jobtally.sources.database import DatabaseTable
+from jobtally.sources.datasets import read_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TABLES, conform
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import read_table
 
 WarehouseTable = FolderTable | DatabaseTable
 Warehouse = Callable[[str], WarehouseTable]

@@ -10,8 +10,9 @@ from jobtally.functions.text import read_id
 from jobtally.functions.times import week_start
 from jobtally.operators.facts import dated_facts
 from jobtally.operators.skew import lookup
+from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.scratch import materialize
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.sizes import store_sized
 
 HIERARCHY = ("company_id", "campaign_id", "group_id", "job_id")
 
@@ -104,13 +105,13 @@ def spend_by_city(facts: DataFrame, locations: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    shares = materialize(
+    shares = store_sized(
         dated_facts(facts)
         .groupBy("job_id")
         .agg(*sums("spend", "conversions"))
         .join(cities.groupBy("job_id").agg(F.count("*").alias("cities")), "job_id", "left")
     )
-    nowhere = shares.where(F.col("cities").isNull()).withColumns(
+    nowhere = shares.rows.where(F.col("cities").isNull()).withColumns(
         {"city_id": F.lit(0), "cities": F.lit(1)}
     )
     return (

@@ -9,7 +9,7 @@ from jobtally.functions.numbers import clamp, or_zero, sums
 from jobtally.functions.text import read_amount, read_flag
 from jobtally.functions.times import loose_time
 from jobtally.operators.facts import dated_facts
-from jobtally.sources.tables import read_tables
+from jobtally.sources.datasets import read_tables
 
 
 def campaign_terms(campaigns: DataFrame) -> DataFrame:

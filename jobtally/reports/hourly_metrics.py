@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.functions.numbers import or_zero
 from jobtally.operators.events import (
     CLICK,
     CONVERSION,
@@ -14,10 +15,11 @@ from jobtally.operators.events import (
     QUALIFIED,
     UNQUALIFIED,
     is_kind,
+    price,
     valid_events,
 )
 from jobtally.operators.rollup import COUNT_COLUMNS, PLACEMENT, hourly_rollup, with_company
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 METRIC_KEY = ("job_id", "event_date", "event_hour", *PLACEMENT)
 
@@ -46,8 +48,12 @@ def combined_metrics(events: DataFrame) -> DataFrame:
 
 def kind_metric(events: DataFrame, kind: str) -> DataFrame:
     """The hourly count of one kind, with mean bid and spend for clicks. Reads only that kind."""
-    measures = ("bid_set", "clicks", "spend_hour") if kind == CLICK else (METRIC_NAMES[kind],)
-    return combined_metrics(events.where(is_kind(kind))).select(*METRIC_KEY, *measures)
+    measures = [F.count("*").alias(METRIC_NAMES[kind])]
+    if kind == CLICK:
+        measures = [F.avg(price()).alias("bid_set"), *measures, F.sum(price()).alias("spend_hour")]
+    hour = [F.to_date("event_time").alias("event_date"), F.hour("event_time").alias("event_hour")]
+    of_kind = events.where(is_kind(kind))
+    return of_kind.groupBy("job_id", *hour, *map(or_zero, PLACEMENT)).agg(*measures)
 
 
 def join_metrics(*metrics: DataFrame) -> DataFrame:

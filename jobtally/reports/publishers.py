@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.facts import dated_facts
-from jobtally.sources.tables import read_table, read_tables
+from jobtally.sources.datasets import read_table, read_tables
 
 _HOUR = 3600
 _WEEK = 7 * 24 * _HOUR

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.facts import dated_facts
 from jobtally.operators.once import with_computed_once
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 BASELINE_DAYS = 14
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _TIME_ZONE = "spark.sql.session.timeZone"
 
 # Applied only where neither the cluster nor the caller has chosen a value.
-_TUNING = {
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,14 +26,14 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    chosen = {"spark.app.name": app_name, **(settings or {})}
     if master:
-        builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return use_utc(spark)
+        chosen["spark.master"] = master
+    # What the cluster has set can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    of_cluster = SparkConf()
+    defaults = {name: value for name, value in _DEFAULTS.items() if not of_cluster.contains(name)}
+    return use_utc(SparkSession.builder.config(map=defaults | chosen).getOrCreate())
 
 
 def use_utc(spark: SparkSession) -> SparkSession:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators.messages import message_events
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 PERCENTILES = (50, 95, 99)
 

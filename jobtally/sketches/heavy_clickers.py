@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators.events import has_visitor, valid_clicks
-from jobtally.sources.tables import read_table
+from jobtally.sources.datasets import read_table
 
 _MERGE_GROUPS = 32
 

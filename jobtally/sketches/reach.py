@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.events import event_day, has_visitor, valid_clicks, valid_events
+from jobtally.sources.datasets import read_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import read_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 %, and 2^13 theta entries one of 1.1 %.
 HLL_BITS = 14

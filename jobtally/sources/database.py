@@ -10,11 +10,12 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtally.session import use_utc
 from jobtally.sources.schemas import conform
-from jobtally.sources.tables import MissingTableError, as_declared
+from jobtally.sources.tables import Batch, MissingTableError, as_declared, no_rows
 
 # SQL states for "no such table": MySQL and MariaDB, PostgreSQL, Derby.
 _NO_SUCH_TABLE = {"42S02", "42P01", "42X05"}
@@ -49,59 +50,85 @@ class DatabaseTable:
             "url": url,
         }
         self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        self._table, self._ledger = self._quote(name), self._quote(f"{name}_batches")
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of ``id``."""
         low, high = self.aggregate("id", "MIN", "MAX").first()
         ranges = {"partitionColumn": "id", "lowerBound": low, "upperBound": high}
-        rows = self._load(self._quote(self.name), **({} if low is None else ranges))
+        rows = self._load(self._table, **({} if low is None else ranges))
         return as_declared(rows, self.schema)
 
     def aggregate(self, column: str, *functions: str) -> DataFrame:
         """One row of SQL aggregates of ``column``; the database computes them and sends no rows."""
         values = ", ".join(f"{name}({self._quote(column)}) AS {name}_value" for name in functions)
-        return self._load(f"(SELECT {values} FROM {self._quote(self.name)}) totals")
+        return self._load(f"(SELECT {values} FROM {self._table}) totals")
 
     def create(self) -> DatabaseTable:
         """Make the table, empty, unless it exists. Keys and indexes are left to its owner."""
-        self._save(self.spark.createDataFrame([], self.schema), self.name, "ignore")
+        self._save(no_rows(self.spark, self.schema), self._table, "ignore")
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, all or none."""
-        self._move_in(conform(rows, self.schema, self._optional), replacing=())
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether ``batch`` is in the table, going by ``NAME_batches``, which is made if absent."""
+        try:
+            ledger = self._load(self._ledger).toDF("stream", "number")
+        except MissingTableError:
+            self._execute(f"CREATE TABLE {self._ledger} (stream_id VARCHAR(64), last_batch BIGINT)")
+            return False
+        same_stream = ledger.where(F.col("stream") == batch.stream)
+        return not same_stream.where(F.col("number") >= batch.number).isEmpty()
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows``, all or none, and record ``batch`` in the same transaction."""
+        with self._moving_in(conform(rows, self.schema, self._optional)) as (statement, _):
+            if batch:
+                stream = statement.enquoteLiteral(batch.stream)
+                statement.execute(f"DELETE FROM {self._ledger} WHERE stream_id = {stream}")
+                statement.execute(f"INSERT INTO {self._ledger} VALUES ({stream}, {batch.number:d})")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the ``rows`` with new ``keys``, and let the others replace their stored row."""
-        self._move_in(conform(rows, self.schema), replacing=keys)
+        with self._moving_in(conform(rows, self.schema)) as (statement, staging):
+            same_key = " AND ".join(
+                f"{staging}.{key} = {self._table}.{key}" for key in map(self._quote, keys)
+            )
+            statement.execute(
+                f"DELETE FROM {self._table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+            )
+
+    @contextmanager
+    def _moving_in(self, rows: DataFrame) -> Iterator[tuple[Any, str]]:
+        """Tasks commit one by one, so they fill a staging table that one transaction takes over.
 
-    def _move_in(self, rows: DataFrame, replacing: Sequence[str]) -> None:
-        """Tasks commit one by one, so they fill a staging table that one transaction takes over."""
-        staging_name = f"staging_{uuid.uuid4().hex}"
-        table, staging = self._quote(self.name), self._quote(staging_name)
+        The ``with`` block runs first in that transaction, given a statement and the staging table.
+        """
+        self._require_table()
+        staging = self._quote(f"staging_{uuid.uuid4().hex}")
         columns = ", ".join(map(self._quote, rows.columns))
-        same_key = " AND ".join(
-            f"{staging}.{key} = {table}.{key}" for key in map(self._quote, replacing)
-        )
         expected = rows.count()
-        self._save(rows.limit(0), staging_name, "error")
+        # Copying the column types keeps fractions of a second, which a default type may drop.
+        no_data = "WITH NO DATA" if self._options["url"].startswith("jdbc:derby") else "WHERE 1 = 0"
+        self._execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {self._table} {no_data}")
         try:
-            self._save(rows, staging_name, "append")
+            self._save(rows, staging, "append")
             with self._transaction() as statement:
-                if replacing:
-                    statement.executeUpdate(
-                        f"DELETE FROM {table} "
-                        f"WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
-                    )
+                yield statement, staging
                 moved = statement.executeLargeUpdate(
-                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+                    f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
                 )
                 # A task that is lost just after its commit runs again and stages its rows twice.
                 if moved != expected:
                     raise RuntimeError(f"staged {moved} rows for {self.name}, not {expected}")
         finally:
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
+
+    def _require_table(self) -> None:
+        self._load(self._table)
+
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as statement:
+            statement.execute(sql)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -120,8 +147,8 @@ class DatabaseTable:
         finally:
             connection.close()
 
-    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, dbtable=self._quote(name), **self._options)
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.save(format="jdbc", mode=mode, dbtable=table, **self._options)
 
     def _load(self, source: str, **options: Any) -> DataFrame:
         try:

@@ -7,6 +7,7 @@ so a large extract should come as many files.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -14,11 +15,12 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobtally.session import use_utc
-from jobtally.sources.schemas import SchemaMismatchError, conform
+from jobtally.sources.files import Files
+from jobtally.sources.schemas import conform
+from jobtally.sources.sizes import spread_small
 from jobtally.sources.tables import no_rows
 
 _DIALECT = {
@@ -28,8 +30,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_COLUMN_NAME = r'"?[A-Za-z_]\w*+"?'
-_HEADER_LINE = rf"\A\uFEFF?{_COLUMN_NAME}(?:,{_COLUMN_NAME})++\r?\z"
+_HEADER_BYTES = 4096
 
 
 class ExtractFiles(NamedTuple):
@@ -40,40 +41,31 @@ class ExtractFiles(NamedTuple):
     paths: Sequence[str]
 
 
-def write_extract(rows: DataFrame, folder: str) -> None:
+def write_extract(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """Add ``rows`` to ``folder`` as CSV files; times keep their microseconds."""
-    rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        folder, mode="append", lineSep="\n", quoteAll=True
+    spread_small(rows).write.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        folder, mode, lineSep="\n", quoteAll=True
     )
 
 
 def group_by_header(spark: SparkSession, folder: str) -> list[ExtractFiles]:
-    """Sort the files of ``folder`` by their header; the executors read each file's first block."""
-    line = F.col("value")
-    headers = (
-        spark.read.text(folder, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.when(line.rlike(_HEADER_LINE), line).alias("header"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        .groupBy("path", "header")
-        .agg(F.min(F.when(F.col("header").isNotNull(), F.col("position"))).alias("position"))
-        .groupBy("path")
-        .agg(F.min_by("header", "position").alias("header"))
-    )
-    paths: dict[str, list[str]] = {}
-    for path, header in headers.collect():
-        if header is None:
-            raise SchemaMismatchError(f"{path} has no header")
-        paths.setdefault(header, []).append(re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(path)))
+    """Sort the files of ``folder`` by their header, without a pass over their rows."""
+    paths = sorted(map(unquote, spark.read.text(folder).inputFiles()))
+    groups: dict[str, list[str]] = {}
+    for path, start in zip(paths, Files(spark, folder).first_bytes(paths, _HEADER_BYTES)):
+        if start:
+            header = start.partition(b"\n")[0].decode("utf-8-sig", "replace")
+            groups.setdefault(header, []).append(_as_literal_path(path))
     return [
-        ExtractFiles(re.findall(r"\w+", header), "\r\n" if header.endswith("\r") else "\n", files)
-        for header, files in sorted(paths.items())
+        ExtractFiles(next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n", files)
+        for header, files in groups.items()
     ]
 
 
+def _as_literal_path(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def read_extract(
     spark: SparkSession,
     files: ExtractFiles,

@@ -43,9 +43,18 @@ class FactFolder(FolderTable):
         self.create()
 
     def mark(self) -> datetime:
-        """The greatest stamp, including one whose rows a repair has since replaced."""
-        stamped = None if self.is_empty() else greatest_time(self.read(), "updated_at")
-        return max(filter(None, [stamped, self.saved_mark()]), default=FIRST_MARK)
+        """The greatest stamp, including one whose rows a repair has since replaced.
+
+        A load records its stamp together with its rows, so the next one need not scan the table.
+        """
+        stamps = [self.saved_mark()]
+        if self.changed_since_mark() and not self.is_empty():
+            stamps.append(greatest_time(self.read(), "updated_at"))
+        return max(filter(None, stamps), default=FIRST_MARK)
+
+    def append_load(self, rows: DataFrame, stamp: datetime) -> None:
+        """Add, all or none, the ``rows`` of a load whose ``stamp`` is after the mark."""
+        self.append(rows, mark=stamp)
 
 
 class FactDatabase(DatabaseTable):
@@ -63,5 +72,9 @@ class FactDatabase(DatabaseTable):
         """The greatest stamp."""
         return mark_of(self.aggregate("updated_at", "MAX").toDF("updated_at"))
 
+    def append_load(self, rows: DataFrame, stamp: datetime) -> None:
+        """Add, all or none, the ``rows`` of a load; they carry its ``stamp`` themselves."""
+        self.append(rows)
+
 
 FactTable = FactFolder | FactDatabase

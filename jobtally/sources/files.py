@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_REQUESTS_AT_ONCE = 32
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
         self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -29,21 +35,28 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """Contents of a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_bytes(self, paths: Sequence[str], length: int) -> list[bytes]:
+        """The start of each file, decompressed as its name says; many are fetched at a time."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+
+        def fetch(name: str) -> bytes:
+            path = self._path(name)
+            codec, stored = codecs.getCodec(path), self._fs.open(path)
+            with closing(codec.createInputStream(stored) if codec else stored) as stream:
+                return bytes(stream.readNBytes(length))
+
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            return list(pool.map(fetch, paths))
 
     def write_once(self, folder: str, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all; false if the name is already taken."""
         target = self._path(f"{folder}/{name}")
         draft = self._path(f"{folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         return not self._fs.exists(target) and self._fs.rename(draft, target)
 
     def make_temporary(self, parent: str, label: str) -> str:

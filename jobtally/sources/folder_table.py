@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,11 @@ from jobtally.sources.files import Files
 from jobtally.sources.journal import Journal
 from jobtally.sources.schemas import SchemaMismatchError, conform
 from jobtally.sources.scratch import materialize_measured, staging_folder
-from jobtally.sources.tables import MissingTableError, no_rows
+from jobtally.sources.sizes import tasks_for_small
+from jobtally.sources.tables import Batch, MissingTableError, no_rows
 
-
-class Batch(NamedTuple):
-    """Names one micro-batch of one stream, so that a table can recognise its replay."""
-
-    stream: str
-    number: int
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FolderTable:
@@ -82,13 +78,7 @@ class FolderTable:
         """All rows, or those of the given partitions."""
         if not self._journal.number:
             raise MissingTableError(self.path)
-        folders = self._folders(partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._locate, folders)).select(self.schema.names)
+        return self._read_folders(self._folders(partitions))
 
     def is_empty(self) -> bool:
         """Whether the table is known to have no rows without reading any."""
@@ -99,14 +89,27 @@ class FolderTable:
         text = self._journal.state.get("mark")
         return datetime.fromisoformat(text) if text else None
 
+    def changed_since_mark(self) -> bool:
+        """Whether the latest change came without a ``mark``."""
+        return not self._journal.state.get("marked")
+
     def has_applied(self, batch: Batch) -> bool:
         """Catch up with other writers, then tell whether ``batch`` is already in the table."""
         self._journal.refresh()
         return self._journal.state.get("batches", {}).get(batch.stream, -1) >= batch.number
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, mark: datetime | None = None
+    ) -> None:
         """Add ``rows``."""
-        self._commit(self._folders() + self.write_hidden(rows), batch)
+        self._commit(self._folders() + self.write_hidden(rows), batch, mark)
+
+    def append_or_set_aside(self, rows: DataFrame, set_aside: FolderTable) -> None:
+        """Add the ``rows`` that have a partition, and the others to ``set_aside``, in one pass."""
+        written = self.write_hidden(rows)
+        strays = [folder for folder in written if _partition_of(folder) == _NULL_PARTITION]
+        set_aside.append(self._read_folders(strays).select(set_aside.schema.names))
+        self._commit(self._folders() + [folder for folder in written if folder not in strays])
 
     def link(self, parquet_path: str) -> None:
         """Add the rows of existing Parquet files, which must stay in place, without copying."""
@@ -171,17 +174,33 @@ class FolderTable:
         if not self.partition_by:
             rows.write.parquet(target)
             return [folder]
-        # Rebalancing gives a quiet day one file, and spreads a busy day over many tasks.
-        by_day = rows.withColumn(self.partition_by, self._partition())
-        by_day.hint("rebalance", self.partition_by).write.parquet(
-            target, partitionBy=self.partition_by
-        )
-        names = Files(self.spark, target).names(target)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        by_day = _gather(rows.withColumn(self.partition_by, self._partition()), self.partition_by)
+        by_day.write.parquet(target, partitionBy=self.partition_by)
+        return self._partitions_in(folder)
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table; whatever else lies under ``data`` is superseded."""
-        return [self._locate(folder) for folder in self._folders()]
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of unfinished changes, for a retention tool to remove.
+
+        A change that is being written right now is among them, and so is what a reader that
+        started earlier may still need: remove only what two lists, some hours apart, both name.
+        """
+        files, data = Files(self.spark, self.path), f"{self.path}/data"
+        written = [f"data/{name}" for name in files.names(data)] if files.exists(data) else []
+        if self.partition_by:
+            written = [folder for change in written for folder in self._partitions_in(change)]
+        return sorted(map(self._locate, set(written) - set(self._folders())))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._locate, folders)).select(self.schema.names)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = Files(self.spark, self.path).names(self._locate(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _partition(self) -> Column:
         return F.col(self.partition_by) if self._partition_value is None else self._partition_value
@@ -201,7 +220,7 @@ class FolderTable:
     def _commit(
         self, folders: list[str], batch: Batch | None = None, mark: datetime | None = None
     ) -> None:
-        changes = {"layout": self._layout, "folders": folders}
+        changes = {"layout": self._layout, "folders": folders, "marked": mark is not None}
         if batch:
             changes["batches"] = {
                 **self._journal.state.get("batches", {}),
@@ -212,5 +231,14 @@ class FolderTable:
         self._journal.save(**changes)
 
 
+def _gather(rows: DataFrame, day: str) -> DataFrame:
+    """Give a quiet day one file, and spread a busy day over many tasks.
+
+    Rebalancing would leave all days of a small change to one task, which opens its files in turn.
+    """
+    tasks = tasks_for_small(rows)
+    return rows.repartition(tasks, day) if tasks else rows.hint("rebalance", day)
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -1,23 +1,28 @@
-"""Read-only tables: plain Parquet, the raw event store, and datasets of ``NAME.parquet`` tables."""
+"""Tables that other systems own: plain Parquet, and the raw event store."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from jobtally.session import use_utc
-from jobtally.sources.schemas import TABLES
+from jobtally.sources.files import Files
 
 
 class MissingTableError(LookupError):
     """The table does not exist, as opposed to being unreachable or unreadable."""
 
 
+class Batch(NamedTuple):
+    """Names one micro-batch of one stream, so that a table can recognise its replay."""
+
+    stream: str
+    number: int
+
+
 class Table(Protocol):
     """Anything that jobs can read rows from."""
 
@@ -27,15 +32,18 @@ class Table(Protocol):
         """All rows, or :class:`MissingTableError`."""
 
 
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-    return spark.range(1).selectExpr(*columns).where("false")
+    return spark.range(1).selectExpr(*[_cast("NULL", field) for field in schema]).where("false")
 
 
 def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns of an external table, whose own integer types may be narrower."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.selectExpr(*[_cast(f"`{field.name}`", field) for field in schema])
 
 
 class ParquetTable:
@@ -48,12 +56,17 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingTableError(self.path) from error
-            raise
+        if not self.exists():
+            raise MissingTableError(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def exists(self) -> bool:
+        """Whether anything is at the path; a file system that cannot be reached is an error."""
+        return Files(self.spark, self.path).exists(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files; the columns that they leave out read as null."""
+        rows.write.parquet(self.path, mode="append")
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of each file as it appears; ``options`` such as ``maxBytesPerTrigger``."""
@@ -66,6 +79,8 @@ class ParquetTable:
 class CassandraTable:
     """A table of the raw event store; needs the Spark Cassandra connector on the class path."""
 
+    FORMAT = "org.apache.spark.sql.cassandra"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,30 +95,8 @@ class CassandraTable:
 
     def read(self) -> DataFrame:
         """All rows, split by token range; only the columns that a job uses are fetched."""
-        reader = self.spark.read.format("org.apache.spark.sql.cassandra")
-        return as_declared(reader.options(**self._options).load(), self.schema)
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where the dataset in ``data_dir`` keeps the table ``name``."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def dataset_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
-    """The table ``name`` of the dataset in ``data_dir``, under its declared schema."""
-    return ParquetTable(spark, table_path(data_dir, name), TABLES[name])
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of the table ``name`` of the dataset in ``data_dir``."""
-    return dataset_table(spark, data_dir, name).read()
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """:func:`read_table` for each of ``names``."""
-    return [read_table(spark, data_dir, name) for name in names]
-
+        return as_declared(self.spark.read.load(format=self.FORMAT, **self._options), self.schema)
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the dataset in ``data_dir`` as a stream of its files."""
-    return dataset_table(spark, data_dir, name).read_stream()
+    def append(self, rows: DataFrame) -> None:
+        """Write ``rows`` by their primary key, so a retried task adds nothing twice."""
+        rows.write.save(format=self.FORMAT, mode="append", **self._options)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobtally.session import use_utc
-from jobtally.sources.files import Files
 from jobtally.sources.schemas import TOPIC_MESSAGE
 from jobtally.sources.tables import ParquetTable, no_rows
 
@@ -50,7 +49,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Every message; a topic that nothing was sent to yet is empty."""
-        if not Files(self.spark, self.path).exists(self.path):
+        if not self._table.exists():
             return no_rows(self.spark, TOPIC_MESSAGE)
         return self._table.read()
 
@@ -75,9 +74,11 @@ class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     Kafka delivers at least once: a retried task sends its messages again. Publish with event keys
-    and load with ``drop_copies`` where that must not count twice.
+    and load with ``once_per_key`` where that must not count twice.
     """
 
+    FORMAT = "kafka"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,20 +100,20 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """Every retained message."""
-        return _from_records(self.spark.read.format("kafka").options(**self._read_options).load())
+        return _from_records(self.spark.read.load(format=self.FORMAT, **self._read_options))
 
     def read_stream(self, **options: str) -> DataFrame:
         """Messages as they arrive; ``options`` such as ``maxOffsetsPerTrigger``."""
-        reader = self.spark.readStream.format("kafka")
+        reader = self.spark.readStream.format(self.FORMAT)
         return _from_records(reader.options(**{**self._read_options, **options}).load())
 
     def send(self, messages: DataFrame) -> None:
         """Append ``messages``."""
-        _to_records(messages).write.save(format="kafka", mode="append", **self._write_options)
+        _to_records(messages).write.save(format=self.FORMAT, mode="append", **self._write_options)
 
     def send_stream(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of ``messages``."""
-        return _to_records(messages).writeStream.format("kafka").options(**self._write_options)
+        return _to_records(messages).writeStream.format(self.FORMAT).options(**self._write_options)
 
 
 def _from_records(records: DataFrame) -> DataFrame:

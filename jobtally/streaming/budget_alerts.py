@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtally.operators.events import CLICK, is_kind
 from jobtally.operators.messages import message_events
 from jobtally.reports.budgets import campaign_terms
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.datasets import dataset_table, stream_table
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import Table, dataset_table, stream_table
+from jobtally.sources.tables import Batch, Table
 from jobtally.streaming.runner import drain, for_each_batch
 
 THRESHOLDS_PCT = (50, 80, 100)

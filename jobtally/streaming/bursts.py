@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtally.functions.numbers import sums
 from jobtally.functions.times import period_start
 from jobtally.operators.events import has_visitor, price, valid_clicks
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.datasets import stream_table
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import stream_table
+from jobtally.sources.tables import Batch
 from jobtally.streaming.runner import drain, for_each_batch
 
 # A burst is at least this many clicks, each at most this long after the one before.

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtally.functions.numbers import sums
 from jobtally.functions.times import FIRST_MARK, hour_start
 from jobtally.operators.messages import ACCEPTED, decode_messages, message_events, message_outcome
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.datasets import stream_table
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import stream_table
+from jobtally.sources.tables import Batch
 from jobtally.streaming.runner import drain, for_each_batch
 
 CLEAN_EVENT = declare(
@@ -61,23 +62,15 @@ class RejectMonitor:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Watch a stream of topic messages."""
-        judged = decode_messages(messages).withColumn(
-            "outcome", message_outcome(FIRST_MARK, "too_old")
-        )
-        outcomes = judged.select(
-            hour_start("msg_time").alias("arrival_hour"),
-            "outcome",
-            F.when(F.col("outcome") != ACCEPTED, F.struct(*TOPIC_MESSAGE.names)).alias("rejected"),
-        )
-        return for_each_batch(outcomes, self._record)
+        return for_each_batch(messages, self._record)
 
     def read(self) -> DataFrame:
         """The messages per hour and outcome, and their share of that hour."""
         in_hour = F.sum("messages").over(Window.partitionBy("arrival_hour"))
         return self._counts.read().withColumn("hour_share", F.col("messages") / in_hour)
 
-    def _record(self, outcomes: DataFrame, batch: Batch, staging: str) -> None:
-        outcomes = materialize(outcomes, staging)
+    def _record(self, messages: DataFrame, batch: Batch, staging: str) -> None:
+        outcomes = materialize(_outcomes(messages), staging)
         if not self.dead_letters.has_applied(batch):
             rejected = outcomes.where(F.col("outcome") != ACCEPTED)
             self.dead_letters.append(rejected.select("rejected.*", "outcome"), batch)
@@ -86,6 +79,16 @@ class RejectMonitor:
             self._counts.merge(counts, _add_counts, batch)
 
 
+def _outcomes(messages: DataFrame) -> DataFrame:
+    """Each message's hour and outcome; only a rejected one is carried along in full."""
+    judged = decode_messages(messages).withColumn("outcome", message_outcome(FIRST_MARK, "too_old"))
+    return judged.select(
+        hour_start("msg_time").alias("arrival_hour"),
+        "outcome",
+        F.when(F.col("outcome") != ACCEPTED, F.struct(*TOPIC_MESSAGE.names)).alias("rejected"),
+    )
+
+
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy("arrival_hour", "outcome").agg(*sums("messages"))
 

@@ -16,16 +16,16 @@ from jobtally.operators.rollup import (
     FACT_SOURCE,
     GRAIN,
     MEASURES,
-    ROLLUP_INPUT,
     add_up,
     measure_hours,
     with_company,
 )
+from jobtally.sources.datasets import dataset_table, stream_table
 from jobtally.sources.fact_tables import FactFolder
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import FACT
 from jobtally.sources.scratch import materialize_measured, work_folder
-from jobtally.sources.tables import Table, dataset_table, stream_table
+from jobtally.sources.tables import Batch, Table
 from jobtally.streaming.runner import drain, for_each_batch
 
 
@@ -53,13 +53,7 @@ class HourCloser:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Feed the three tables from a stream of topic messages."""
-        since_start = F.col("msg_time") - hour_start("event_time")
-        on_time = (since_start >= F.lit(-self._allowance)) & (
-            since_start < F.lit(timedelta(hours=1) + self._allowance)
-        )
-        events = message_events(messages).where(is_kind(*KNOWN_KINDS))
-        narrow = events.select(*ROLLUP_INPUT, "msg_time", on_time.alias("on_time"))
-        return for_each_batch(narrow, self._advance)
+        return for_each_batch(messages.select("msg_time", "msg_value"), self._advance)
 
     def read(self) -> DataFrame:
         """The facts of all three tables, with the table as ``status``."""
@@ -71,10 +65,17 @@ class HourCloser:
         ]
         return reduce(DataFrame.unionByName, labelled)
 
-    def _advance(self, events: DataFrame, batch: Batch, staging: str) -> None:
+    def _on_time(self) -> Column:
+        since_start = F.col("msg_time") - hour_start("event_time")
+        closes_after = timedelta(hours=1) + self._allowance
+        return (since_start >= F.lit(-self._allowance)) & (since_start < F.lit(closes_after))
+
+    def _advance(self, messages: DataFrame, batch: Batch, staging: str) -> None:
         # The open hours change last, so a replay starts from the state that the first try saw.
         if self.open.has_applied(batch):
             return
+        counted = message_events(messages).where(is_kind(*KNOWN_KINDS))
+        events = counted.withColumn("on_time", self._on_time())
         hours = measure_hours(
             events, also_by=["on_time"], updated_at=F.max("event_time"), arrival=F.max("msg_time")
         )

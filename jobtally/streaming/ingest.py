@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobtally.operators.facts import compact_facts
 from jobtally.operators.messages import KEYED, MessageFormat, encode_events, message_events
-from jobtally.operators.rollup import GRAIN, MEASURES, ROLLUP_INPUT, stage_facts
+from jobtally.operators.rollup import GRAIN, MEASURES, stage_facts
 from jobtally.plans.publish import publishable, read_back
-from jobtally.sources.fact_tables import FactFolder
-from jobtally.sources.folder_table import Batch
+from jobtally.sources.datasets import dataset_table, stream_table
+from jobtally.sources.fact_tables import FactFolder, FactTable
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import Table, dataset_table, stream_table
+from jobtally.sources.tables import Batch, Table
 from jobtally.sources.topics import FolderTopic, Topic
 from jobtally.streaming.runner import drain, for_each_batch
 
@@ -24,17 +24,17 @@ def publish_stream(
     return topic.send_stream(encode_events(publishable(tracking), message_format))
 
 
-def load_stream(messages: DataFrame, facts: FactFolder, jobs: Table) -> DataStreamWriter:
+def load_stream(messages: DataFrame, facts: FactTable, jobs: Table) -> DataStreamWriter:
     """Append the partial hourly facts of every batch, with the companies of that moment."""
 
-    def append(events: DataFrame, batch: Batch, staging: str) -> None:
+    def append(arrived: DataFrame, batch: Batch, staging: str) -> None:
         if facts.has_applied(batch):
             return
-        staged = stage_facts(events, jobs.read(), staging)
+        staged = stage_facts(message_events(arrived), jobs.read(), staging)
         if staged.size:
             facts.append(staged.rows, batch)
 
-    return for_each_batch(message_events(messages).select(*ROLLUP_INPUT), append)
+    return for_each_batch(messages.select("msg_value"), append)
 
 
 def stream_publish_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

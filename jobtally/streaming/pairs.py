@@ -13,10 +13,11 @@ from jobtally.functions.numbers import or_zero
 from jobtally.functions.times import millis
 from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, valid_events
 from jobtally.operators.skew import salted_join
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.datasets import stream_table
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import stream_table
+from jobtally.sources.tables import Batch
 from jobtally.streaming.runner import drain, for_each_batch
 
 MATCH_WITHIN = timedelta(hours=1)

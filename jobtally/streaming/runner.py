@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtally.functions.times import millis
-from jobtally.sources.folder_table import Batch
 from jobtally.sources.scratch import staging_folder
+from jobtally.sources.tables import Batch
 
 BatchHandler = Callable[[DataFrame, Batch, str], None]
 

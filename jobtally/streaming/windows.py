@@ -21,10 +21,11 @@ from jobtally.operators.events import (
     is_kind,
 )
 from jobtally.operators.messages import message_events
-from jobtally.sources.folder_table import Batch, FolderTable
+from jobtally.sources.datasets import stream_table
+from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.tables import stream_table
+from jobtally.sources.tables import Batch
 from jobtally.streaming.runner import drain, for_each_batch
 
 JOB_HOUR = declare(
@@ -54,17 +55,16 @@ class JobHours:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Keep the table up to date from a stream of topic messages."""
-        events = message_events(messages).where(is_kind(*KNOWN_KINDS))
-        narrow = events.select("job_id", "event_time", "custom_track", "bid")
-        return for_each_batch(narrow, self._add)
+        return for_each_batch(messages.select("msg_value"), self._add)
 
     def read(self) -> DataFrame:
         """One row per job and hour, the unfinished hour included."""
         return self._hours.read()
 
-    def _add(self, events: DataFrame, batch: Batch, staging: str) -> None:
+    def _add(self, messages: DataFrame, batch: Batch, staging: str) -> None:
         if self._hours.has_applied(batch):
             return
+        events = message_events(messages).where(is_kind(*KNOWN_KINDS))
         changes = events.groupBy("job_id", F.window("event_time", "1 hour")).agg(
             *[count_kind(kind).alias(name) for kind, name in METRIC_NAMES.items()],
             click_spend().alias("spend"),

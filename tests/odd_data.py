@@ -37,7 +37,8 @@ ODD_VALUES = [
     *[f'{SOUND},"source":"a\n}}', f'{SOUND},"source":"}}"}}', f'{SOUND},"x":{{"job_id":5}}}}'],
     *[f'{SOUND},"source":12,"group_id":"7"}}', f'{SOUND},"source":true,"group_id":7.0}}'],
     *[f'{SOUND},"group_id":{BIG + 1},"campaign_id":[1],"publisher_id":2}}'],
-    *[SOUND.replace(":2", ':"2"').replace('"ts"', '"TS"') + "}", SOUND.replace(":1,", ':"1",') + "}"],
+    SOUND.replace(":2", ':"2"').replace('"ts"', '"TS"') + "}",
+    SOUND.replace(":1,", ':"1",') + "}",
 ]
 
 _ANCHORS = [datetime(2024, 2, 19) + timedelta(weeks=week) for week in range(6)]
@@ -84,7 +85,7 @@ def _tracking(pick: random.Random) -> list[dict]:
         }
         for _ in range(1200)
     ]
-    rows += [{**rows[0], "uid": "robot", "ts": "2024-03-04 00:00:00", "job_id": 1} for _ in range(30)]
+    rows += [{**rows[0], "uid": "robot", "ts": "2024-03-04 00:00:00", "job_id": 1}] * 30
     for uid, gaps in {"fast": [10_000] * 24, "nearly": [10_000] * 8 + [10_001] + [500] * 9}.items():
         time = datetime(2024, 3, 5, 23, 59)
         for gap in [0, *gaps]:
