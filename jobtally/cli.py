@@ -71,6 +71,8 @@ _OPTIONS = {
     "jobs": {"help": "location of the job table"},
     "campaigns": {"help": "location of the campaign table"},
     "publishers": {"help": "location of the publisher table"},
+    "source": {"help": "location of the table"},
+    "layout": {"choices": list(TABLES), "metavar": "TABLE", "help": "which declared table it is"},
     "data_dir": {"help": "folder of tables, each in NAME.parquet or NAME"},
     "extracts": {"help": "folder of CSV files"},
     "folder": {"help": "folder of a table that these jobs keep"},

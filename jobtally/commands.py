@@ -220,6 +220,11 @@ def set_up(
         warehouse.fill_warehouse(at.spark, target, inputs)
 
 
+def export(at: Locations, source: str, layout: str, into: str) -> None:
+    """Write a table to a new folder as CSV files that the import commands read."""
+    write_extract(at.table(source, layout).read(), folder_only(into), mode="error")
+
+
 def import_dimensions(at: Locations, extracts: str, into: str, tables: Sequence[str]) -> None:
     """Replace back-office tables by the CSV files in EXTRACTS/TABLE, and print control totals."""
     totals = imports.import_dimensions(at.spark, extracts, folder_only(into), tables)
@@ -294,6 +299,7 @@ COMMANDS = (
     quarantine,
     dedup_topic,
     set_up,
+    export,
     import_dimensions,
     import_tracking,
     import_facts,

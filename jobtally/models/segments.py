@@ -28,10 +28,14 @@ def click_shares(tracking: DataFrame, min_clicks: int) -> DataFrame:
 
 def traffic_segments(tracking: DataFrame, segments: int = 4, min_clicks: int = 20) -> DataFrame:
     """The jobs' shares with their k-means ``segment``, numbered from 0."""
-    jobs, seen = materialize_measured(click_shares(tracking, min_clicks), jobs=F.count("*"))
-    if not seen["jobs"]:
+    point = F.array(*SHARES)
+    jobs, seen = materialize_measured(
+        click_shares(tracking, min_clicks), varied=F.min(point) != F.max(point)
+    )
+    # Spark's k-means fails on fewer than two different points.
+    if not seen["varied"]:
         return jobs.withColumn("segment", F.lit(0))
-    points = jobs.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = jobs.withColumn("features", array_to_vector(point))
     model = KMeans(k=segments, seed=1, predictionCol="segment", tol=1e-3).fit(points)
     return model.transform(points).drop("features")
 

@@ -72,10 +72,10 @@ def control_totals(facts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def compact_facts(facts: DataFrame) -> DataFrame:
-    """One row per grain of the dated facts, in the fact layout plus ``merged_rows``.
+    """One row per grain of the dated facts, in the stored layout plus ``merged_rows``.
 
-    Company and origin are those of the newest row: the one with the greatest id, where rows that
-    have no id yet are newer than all that have one.
+    Id, company and origin are those of the newest row: the one with the greatest id, where rows
+    that have no id yet are newer than all that have one.
     """
     newest = F.struct(F.col("id").isNull(), "id", "updated_at", "company_id", "sources")
     folded = add_up(
@@ -84,5 +84,5 @@ def compact_facts(facts: DataFrame) -> DataFrame:
         F.max("updated_at").alias("updated_at"),
         F.count("*").alias("merged_rows"),
     )
-    labels = {name: F.col("newest")[name] for name in ("company_id", "sources")}
-    return folded.withColumns(labels).select(*FACT.names, "merged_rows")
+    labels = {name: F.col("newest")[name] for name in ("id", "company_id", "sources")}
+    return folded.withColumns(labels).select("id", *FACT.names, "merged_rows")

@@ -19,7 +19,7 @@ from jobtally.sources.schemas import FACT, declare
 from jobtally.sources.scratch import staging_folder, work_folder
 from jobtally.sources.tables import as_declared
 
-COMPACTED_FACT = declare(FACT, "merged_rows bigint")
+COMPACTED_FACT = declare(STORED_FACT, "merged_rows bigint")
 MERGED_FACT = declare(FACT, "merge_action")
 
 
@@ -44,7 +44,7 @@ def merged_table(spark: SparkSession, path: str) -> FolderTable:
 
 def seed_merged_table(target: FolderTable, facts: DataFrame) -> None:
     """Fill ``target`` from an append-only fact table, and take over that table's mark."""
-    rows = compact_facts(facts).drop("merged_rows").withColumn("merge_action", F.lit("kept"))
+    rows = compact_facts(facts).drop("id", "merged_rows").withColumn("merge_action", F.lit("kept"))
     target.replace(rows, mark=max(mark_of(facts), FIRST_MARK))
 
 
@@ -86,7 +86,7 @@ def compact_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the partial rows that frequent loads leave into one row per grain."""
     folder = work_folder(spark)
     facts = read_table(spark, data_dir, "hourly_facts")
-    return compact(facts, f"{folder}/compacted", f"{folder}/undated").read()
+    return compact(facts, f"{folder}/compacted", f"{folder}/undated").read().drop("id")
 
 
 def upsert_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:

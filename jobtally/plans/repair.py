@@ -55,8 +55,7 @@ def fold_days(facts: FactFolder, first_day: date, last_day: date) -> None:
     """
     days = _days(first_day, last_day)
     stored = facts.read(days)
-    folded = compact_facts(stored).drop("merged_rows")
-    rows = undated_facts(stored).unionByName(folded, allowMissingColumns=True)
+    rows = compact_facts(stored).drop("merged_rows").unionByName(undated_facts(stored))
     facts.replace(rows, days, mark=facts.mark())
 
 

@@ -83,7 +83,7 @@ class DatabaseTable:
         """Add ``rows``, all or none, and record ``batch`` in the same transaction."""
         with self._moving_in(conform(rows, self.schema, self._optional)) as (statement, _):
             if batch:
-                stream = statement.enquoteLiteral(batch.stream)
+                stream = "'" + batch.stream.replace("'", "''") + "'"
                 statement.execute(f"DELETE FROM {self._ledger} WHERE stream_id = {stream}")
                 statement.execute(f"INSERT INTO {self._ledger} VALUES ({stream}, {batch.number:d})")
 

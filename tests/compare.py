@@ -29,7 +29,8 @@ def select(statement: str, data_dir: str) -> list[tuple]:
     return rows_of(run_sql(complete_sql(statement), data_dir))
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
@@ -42,7 +43,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as naive UTC values."""
-    table = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
+    table = _without_zones(result)
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
@@ -61,9 +62,13 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, types and order, and the same rows."""
-    got = _without_zones(actual.toArrow())
-    wanted = _without_zones(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _without_zones(actual), _without_zones(expected)
     assert got.schema == wanted.schema, f"got {list(got.schema)}, expected {list(wanted.schema)}"
     assert_rows(got, rows_of(wanted))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

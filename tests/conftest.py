@@ -1,16 +1,15 @@
-"""The shared session and datasets. ``TEST_DATA_DIR`` names the folder of the sample datasets."""
+"""The shared sessions and datasets. ``TEST_DATA_DIR`` names the folder of the sample datasets."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from jobtally.operators.skew import HEAVY_ROWS_SETTING
-from jobtally.session import build_session
+from jobtally.session import build_session, use_utc
 from tests.odd_data import null_tables, odd_tables
 from tests.rows import write_dataset
 
@@ -18,29 +17,36 @@ from tests.rows import write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 {java_options}",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("jobtally-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the routes of huge ones: keys are heavy, and nothing is broadcast."""
-    settings = {HEAVY_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def huge_spark(spark: SparkSession) -> SparkSession:
+    """Small inputs take the routes of huge ones here: keys are heavy, and nothing is broadcast."""
+    session = use_utc(spark.newSession())
+    session.conf.set(HEAVY_ROWS_SETTING, "12")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    return session
+
+
+@pytest.fixture(params=["spark", "huge_spark"])
+def any_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -1,21 +1,57 @@
-"""Every query against its plain SQL statement, on realistic, odd, null and empty datasets."""
+"""Every query on realistic, odd, null and empty datasets, against its SQL where it has one."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobtally.catalog import all_queries
 from jobtally.specs import spec_sql
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, plan_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if spec_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+RUNS = [
+    ("spark", "sample_dir"),
+    ("spark", "odd_dir"),
+    ("huge_spark", "odd_dir"),
+    ("spark", "null_dir"),
+    ("spark", "empty_dir"),
+]
+
+
+@pytest.fixture(scope="module")
+def started(request):
+    """Start all selected cases at once: one small query leaves most cores idle."""
+
+    def run(name, session, data_dir):
+        rows = QUERIES[name](session, data_dir)
+        return rows.toArrow(), plan_of(rows)
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "null_dir", "empty_dir"])
+    selected = [item for item in request.session.items if "started" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        runs = {}
+        for item in selected:
+            case = item.callspec.params
+            inputs = map(request.getfixturevalue, (case["session"], case["dataset"]))
+            runs[item.nodeid] = pool.submit(run, case["name"], *inputs)
+        yield runs
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("session", "dataset"), RUNS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    query = QUERIES[name]
-    assert_same(query(spark, data_dir), run_sql(spec_sql(query), data_dir))
+def test_query_matches_its_sql_without_pairing_all_rows(request, started, name, session, dataset):
+    rows, plan = started[request.node.nodeid].result()
+    assert_same(rows, run_sql(spec_sql(QUERIES[name]), request.getfixturevalue(dataset)))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize(("session", "dataset"), RUNS[-2:])
+@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "synth_events"])
+def test_query_without_usable_input_gives_no_rows(request, started, name, session, dataset):
+    rows, _ = started[request.node.nodeid].result()
+    assert rows.num_rows == 0

@@ -1,0 +1,36 @@
+"""Made-up traffic for load tests."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timedelta
+
+import pytest
+
+from jobtally.audits.gates import EmptyDimensionError
+from jobtally.plans.synthetic import KIND_MIX, synth_events
+from tests.compare import assert_same, select
+
+
+def test_events_have_real_ids_unique_keys_and_the_usual_mix(spark, sample_dir):
+    rows = synth_events(spark, sample_dir).toPandas()
+    keys = "SELECT id, read_id(campaign_id) AS campaign, read_id(group_id) AS grp FROM jobs"
+    jobs, campaigns, groups = zip(*select(keys, sample_dir))
+    assert len(rows) == rows.create_time.nunique() == 30 * len(jobs)
+    assert set(rows.job_id) == set(jobs) and set(rows.bid) == {0, 1}
+    assert set(rows.campaign_id) == set(campaigns) - {None}
+    assert set(rows.group_id) == set(groups) - {None}
+    percents = 100 * rows.custom_track.value_counts(normalize=True)
+    assert percents.to_dict() == pytest.approx(KIND_MIX, abs=2)
+    key = uuid.UUID(rows.create_time[0])
+    assert key.version == 1
+    assert str(datetime(1582, 10, 15) + timedelta(microseconds=key.time // 10)) == rows.ts[0]
+
+
+def test_the_events_do_not_depend_on_how_the_work_is_split(spark, huge_spark, odd_dir):
+    assert_same(synth_events(huge_spark, odd_dir), synth_events(spark, odd_dir))
+
+
+def test_dimensions_without_a_usable_key_are_named(spark, null_dir):
+    with pytest.raises(EmptyDimensionError, match="for: campaign, group$"):
+        synth_events(spark, null_dir)
