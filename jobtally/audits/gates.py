@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtally.errors import EmptyDimensionError
 from jobtally.functions.numbers import or_zero
 from jobtally.functions.text import read_id
 from jobtally.functions.times import FIRST_MARK, loose_time
@@ -19,10 +20,6 @@ from jobtally.sources.fact_tables import mark_of
 DIMENSIONS = ("job", "campaign", "group", "publisher")
 
 
-class EmptyDimensionError(RuntimeError):
-    """A dimension that a job depends on has no usable key."""
-
-
 def freshness(tracking: DataFrame, messages: DataFrame, load_mark: datetime) -> DataFrame:
     """One row for the publisher and one for the loader: latest source time and pending rows."""
     to_publish = with_computed_once(tracking, event_time=loose_time("ts"))

@@ -8,28 +8,15 @@ import logging
 import sys
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
-from jobtally.audits.gates import EmptyDimensionError
 from jobtally.catalog import all_queries
 from jobtally.commands import COMMANDS, LIVE_TABLES
-from jobtally.plans.warehouse import PrimaryKeyError
+from jobtally.errors import JobError
 from jobtally.session import build_session
-from jobtally.sources.journal import ConcurrentWriteError
-from jobtally.sources.locations import LocationError, Locations
-from jobtally.sources.schemas import TABLES, SchemaMismatchError
-from jobtally.sources.tables import MissingTableError
-
-# Trouble that its message explains in full; anything else keeps its traceback.
-_REFUSALS = (
-    ConcurrentWriteError,
-    EmptyDimensionError,
-    LocationError,
-    MissingTableError,
-    PrimaryKeyError,
-    SchemaMismatchError,
-)
+from jobtally.sources.locations import Locations
+from jobtally.sources.schemas import TABLES
 
 
 def utc_time(text: str) -> datetime:
@@ -38,6 +25,11 @@ def utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def hours(text: str) -> timedelta:
+    """A span of time given in hours."""
+    return timedelta(hours=float(text))
+
+
 def setting(text: str) -> tuple[str, str]:
     """A ``NAME=VALUE`` pair."""
     name, value = text.split("=", 1)
@@ -85,6 +77,7 @@ _OPTIONS = {
     "jobs_optional": {"help": "load with unknown companies if the job table does not exist"},
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "every": {"type": float, "help": "seconds between batches; without it, drain and stop"},
+    "lateness": {"type": hours, "help": "hours to wait for late events; this bounds the state"},
     "first_day": {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
     "last_day": {"type": date.fromisoformat, "help": "last day, included"},
     "tables": {"nargs": "+", "choices": list(TABLES), "metavar": "TABLE", "help": "table names"},
@@ -136,7 +129,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(app_name, options.pop("master"), dict(options.pop("conf")))
     try:
         command(Locations(spark, options.pop("connections")), **options)
-    except _REFUSALS as error:
+    except JobError as error:
         print(f"jobtally: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

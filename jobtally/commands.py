@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobtally.backoffice.job_dimension import rebuild_job_dimension
 from jobtally.catalog import all_queries
+from jobtally.errors import MissingTableError, UsageError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import MessageFormat
 from jobtally.plans import imports, repair, synthetic, topic_care, warehouse
@@ -19,9 +21,9 @@ from jobtally.sources.datasets import read_table
 from jobtally.sources.extracts import write_extract
 from jobtally.sources.fact_tables import mark_of
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.locations import LocationError, Locations, folder_only
+from jobtally.sources.locations import Locations, folder_only
 from jobtally.sources.schemas import TRACKING
-from jobtally.sources.tables import MissingTableError, ParquetTable
+from jobtally.sources.tables import ParquetTable
 from jobtally.streaming import ingest
 from jobtally.streaming.budget_alerts import BudgetAlerts
 from jobtally.streaming.bursts import BurstDetector
@@ -75,7 +77,7 @@ def load(
     event_keys: bool = False,
 ) -> None:
     """Append the hourly facts of the topic's new events to the fact table."""
-    messages, job_table = at.topic(topic).read(), at.table(jobs, "jobs")
+    messages, job_table = at.messages(topic), at.table(jobs, "jobs")
     loading.load(messages, at.facts(facts), job_table, jobs_optional, once_per_key=event_keys)
 
 
@@ -145,15 +147,20 @@ def keep_live(
     tracking: str | None = None,
     jobs: str | None = None,
     campaigns: str | None = None,
+    lateness: timedelta | None = None,
 ) -> None:
     """Keep one of the live tables up to date from the topic or from tracking files."""
     job, source, *dimensions = LIVE_TABLES[table]
     given = {"topic": topic, "tracking": tracking, "jobs": jobs, "campaigns": campaigns}
     missing = [f"--{name}" for name in (source, *dimensions) if not given[name]]
     if missing:
-        raise LocationError(f"{table} needs {' and '.join(missing)}")
+        raise UsageError(f"{table} needs {' and '.join(missing)}")
+    limits = {} if lateness is None else {"lateness": lateness}
+    if limits and "lateness" not in inspect.signature(job).parameters:
+        raise UsageError(f"{table} takes no --lateness")
     feed = at.topic(topic) if source == "topic" else _tracking_files(at, tracking)
-    live = job(at.spark, folder_only(into), *[at.table(given[name], name) for name in dimensions])
+    lookups = [at.table(given[name], name) for name in dimensions]
+    live = job(at.spark, folder_only(into), *lookups, **limits)
     _run(live.writer(feed.read_stream()), checkpoint, every)
 
 
@@ -190,18 +197,18 @@ def merge(at: Locations, topic: str, into: str, jobs: str, facts: str | None = N
     target = compacting.merged_table(at.spark, folder_only(into))
     if facts and target.is_empty():
         compacting.seed_merged_table(target, at.table(facts, "hourly_facts").read())
-    compacting.merge_new_events(at.topic(topic).read(), target, at.table(jobs, "jobs").read())
+    compacting.merge_new_events(at.messages(topic), target, at.table(jobs, "jobs").read())
 
 
 def quarantine(at: Locations, topic: str, facts: str, into: str, set_aside: str) -> None:
     """Split the topic into the events that the next load takes and the messages that it skips."""
     mark = mark_of(at.table(facts, "hourly_facts").read())
-    topic_care.quarantine(at.topic(topic).read(), mark, folder_only(into), set_aside)
+    topic_care.quarantine(at.messages(topic), mark, folder_only(into), set_aside)
 
 
 def dedup_topic(at: Locations, topic: str, into: str) -> None:
     """Write the topic to a new folder without its re-sent and redelivered messages."""
-    topic_care.write_without_repeats(at.topic(topic).read(), folder_only(into))
+    topic_care.write_without_repeats(at.messages(topic), folder_only(into))
 
 
 def set_up(

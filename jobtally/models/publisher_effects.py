@@ -9,7 +9,7 @@ from jobtally.functions.numbers import sums
 from jobtally.operators.facts import dated_facts
 from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize, materialize_measured
-from jobtally.sources.sizes import sized
+from jobtally.sources.sizes import Sized, sized
 
 # A line is fitted only to this many points or more, and only if their bids vary.
 MIN_POINTS = 10
@@ -33,7 +33,7 @@ def conversion_lift(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     totals = materialize(cells.groupBy("publisher_id").agg(*sums("clicks", "conversions")))
     factors = totals.select("publisher_id", F.lit(1.0).alias("adjusted_lift"))
     # Every sweep's factors have this same size, and a job has one cell per publisher at most.
-    small = sized(factors).small
+    size = sized(factors).size
     by_job, same_job = cells.repartition("job_id"), Window.partitionBy("job_id")
     for _ in range(sweeps):
         job_factor = _smoothed_ratio(
@@ -42,7 +42,7 @@ def conversion_lift(facts: DataFrame, sweeps: int = 10) -> DataFrame:
         )
         lift = _smoothed_ratio(F.sum("conversions"), F.sum(expected * F.col("job_factor")))
         factors = (
-            by_job.join(F.broadcast(factors) if small else factors, "publisher_id")
+            by_job.join(Sized(factors, size).for_join(), "publisher_id")
             .withColumn("job_factor", job_factor)
             .groupBy("publisher_id")
             .agg(lift.alias("adjusted_lift"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import clamp, or_zero, sums
@@ -92,8 +92,7 @@ def _offers(history: DataFrame, response: DataFrame, publishers: DataFrame) -> D
         return (qualified + PRIOR_CLICKS * wider_rate) / (F.col("clicks") + PRIOR_CLICKS)
 
     used = history.where((F.col("clicks") > 0) & (F.col("spend") > 0))
-    everyone = Window.partitionBy()
-    overall_rate = (F.abs(F.sum("qualified").over(everyone)) + 1) / F.sum("clicks").over(everyone)
+    overall_rate = used.agg((F.abs(F.sum("qualified")) + 1) / F.sum("clicks")).scalar()
     limits = publishers.where(read_flag("is_active")).select(
         F.col("id").alias("publisher_id"),
         read_amount("min_bid").alias("min_bid"),

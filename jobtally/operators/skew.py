@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.sources.scratch import materialize_measured
 from jobtally.sources.sizes import Sized, sized, store_sized
 
 HEAVY_ROWS_SETTING = "spark.jobtally.heavyKeyRows"
@@ -36,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Hashes of the heavy values of ``keys``, stored, so that Spark knows how few they are."""
+    """Hashes of the heavy values of ``keys``."""
 
     keys: Sequence[str]
     hashes: DataFrame
@@ -50,9 +49,7 @@ class HeavyKeys:
         return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("heavy_hash"), "left_anti")
 
 
-def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], folder: str | None = None
-) -> HeavyKeys | None:
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     """Estimate which keys are heavy from a thin probe of the key columns; None if none is."""
     limit = heavy_rows(rows.sparkSession)
     share = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
@@ -64,8 +61,8 @@ def find_heavy_keys(
         .where(F.col("count") > limit * share)
         .select("heavy_hash")
     )
-    hashes, seen = materialize_measured(heavy, folder, keys=F.count("*"))
-    return HeavyKeys(keys, hashes) if seen["keys"] else None
+    hashes = store_sized(heavy)
+    return HeavyKeys(keys, hashes.for_join()) if hashes.size else None
 
 
 def lookup(
@@ -86,25 +83,3 @@ def lookup(
     heavy_entries = store_sized(heavy.only(dimension.rows)).for_join()
     ordinary = heavy.without(rows).join(dimension.rows, keys, how)
     return ordinary.unionByName(heavy.only(rows).join(heavy_entries, keys, how))
-
-
-def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], unique: str, folder: str | None = None
-) -> DataFrame:
-    """Inner join in which both sides may repeat a key.
-
-    The rows of a key that is heavy in ``many`` are dealt out by their ``unique`` column, and its
-    rows in ``few`` are copied to every share.
-    """
-    heavy = find_heavy_keys(many, keys, folder)
-    if heavy is None:
-        return many.join(few, list(keys))
-    shares = shuffle_partitions(many.sparkSession)
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        ordinary = heavy.without(rows).withColumn("salt", F.lit(0))
-        return ordinary.unionByName(heavy.only(rows).withColumn("salt", salt))
-
-    dealt = with_salt(many, F.pmod(F.hash(unique), F.lit(shares)))
-    copied = with_salt(few, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    return dealt.join(copied, [*keys, "salt"]).drop("salt")

@@ -42,7 +42,9 @@ def _walk(packed: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
     items = F.sort_array(F.collect_list(F.struct("at", "row"))).alias("items")
     kept = F.aggregate("items", F.slice("items", 1, 1), step)
-    return packed.groupBy(*keys).agg(items).select(*keys, F.explode(kept).alias("kept"))
+    # Lists do not shrink by being started before the shuffle, so the rows are shuffled as they are.
+    lists = packed.repartition(*keys).groupBy(*keys).agg(items)
+    return lists.select(*keys, F.explode(kept).alias("kept"))
 
 
 def _thin_out(packed: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

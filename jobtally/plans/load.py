@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.errors import MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import PLAIN, MessageFormat, drop_copies, message_events
 from jobtally.operators.rollup import FactBatch, stage_facts
@@ -18,7 +19,7 @@ from jobtally.sources.fact_tables import FactFolder, FactTable
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import FACT, KEYED_EVENT_PAYLOAD, TABLES, declare
 from jobtally.sources.scratch import staging_folder, work_folder
-from jobtally.sources.tables import MissingTableError, ParquetTable, Table, no_rows
+from jobtally.sources.tables import ParquetTable, Table, no_rows
 from jobtally.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.errors import UsageError
 from jobtally.functions.numbers import or_zero
 from jobtally.operators.events import valid_events
 from jobtally.operators.facts import compact_facts, control_totals, undated_facts
@@ -22,14 +23,14 @@ def copy_facts(rows: DataFrame, path: str) -> FactFolder:
     """Start a fact table that is split by day from the ``rows`` of another one."""
     facts = FactFolder(rows.sparkSession, path)
     if not facts.is_empty():
-        raise ValueError(f"{path} already holds facts")
+        raise UsageError(f"{path} already holds facts")
     facts.append(as_declared(rows, STORED_FACT))
     return facts
 
 
 def _days(first_day: date, last_day: date) -> list[str]:
     if first_day > last_day:
-        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
+        raise UsageError(f"the first day {first_day} is after the last day {last_day}")
     return [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
 
 

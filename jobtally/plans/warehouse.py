@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.errors import PrimaryKeyError
 from jobtally.plans.side_by_side import for_each_table
 from jobtally.sources.database import DatabaseTable
 from jobtally.sources.datasets import read_table
@@ -32,10 +33,6 @@ CORE_TABLES = (
 ACCOUNT_TABLES = ("users", "user_companies", "user_roles")
 
 
-class PrimaryKeyError(ValueError):
-    """Input rows have a null or repeated id."""
-
-
 def folder_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse that keeps each table in a subfolder of ``folder``."""
     return lambda name: FolderTable(spark, f"{folder}/{name}", TABLES[name])

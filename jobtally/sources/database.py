@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobtally.errors import MissingTableError
 from jobtally.session import use_utc
 from jobtally.sources.schemas import conform
-from jobtally.sources.tables import Batch, MissingTableError, as_declared, no_rows
+from jobtally.sources.tables import Batch, as_declared, no_rows
 
 # SQL states for "no such table": MySQL and MariaDB, PostgreSQL, Derby.
 _NO_SUCH_TABLE = {"42S02", "42P01", "42X05"}

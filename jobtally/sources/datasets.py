@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TABLES
+from jobtally.sources.sizes import spread_small
 from jobtally.sources.tables import ParquetTable, Table
 
 
@@ -35,6 +36,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The plain Parquet table ``name`` of the dataset in ``data_dir`` as a stream of its files."""
-    return ParquetTable(spark, table_path(data_dir, name), TABLES[name]).read_stream()
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The plain Parquet table ``name`` of the dataset in ``data_dir`` as a stream of its files.
+
+    ``spread`` is for jobs that parse ahead of a state store, and so never see a batch's size.
+    """
+    table = ParquetTable(spark, table_path(data_dir, name), TABLES[name])
+    return spread_small(table.read_stream(), like=table.read()) if spread else table.read_stream()

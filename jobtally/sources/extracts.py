@@ -43,9 +43,8 @@ class ExtractFiles(NamedTuple):
 
 def write_extract(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """Add ``rows`` to ``folder`` as CSV files; times keep their microseconds."""
-    spread_small(rows).write.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        folder, mode, lineSep="\n", quoteAll=True
-    )
+    writer = spread_small(rows).write.options(**_DIALECT, lineSep="\n", quoteAll=True)
+    writer.csv(folder, mode, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def group_by_header(spark: SparkSession, folder: str) -> list[ExtractFiles]:

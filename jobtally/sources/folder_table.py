@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobtally.errors import MissingTableError, SchemaMismatchError, UsageError
 from jobtally.session import use_utc
 from jobtally.sources.files import Files
 from jobtally.sources.journal import Journal
-from jobtally.sources.schemas import SchemaMismatchError, conform
+from jobtally.sources.schemas import conform
 from jobtally.sources.scratch import materialize_measured, staging_folder
 from jobtally.sources.sizes import tasks_for_small
-from jobtally.sources.tables import Batch, MissingTableError, no_rows
+from jobtally.sources.tables import Batch, no_rows
 
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,6 +59,8 @@ class FolderTable:
         self._layout = {"schema": schema.jsonValue(), "partition_by": partition_by}
         if self._journal.state.get("layout", self._layout) != self._layout:
             raise SchemaMismatchError(f"{self.path} was created with another layout")
+        if not self._journal.number:
+            self._require_own_folder()
 
     @staticmethod
     def find(spark: SparkSession, path: str) -> FolderTable | None:
@@ -190,6 +193,12 @@ class FolderTable:
             written = [folder for change in written for folder in self._partitions_in(change)]
         return sorted(map(self._locate, set(written) - set(self._folders())))
 
+    def _require_own_folder(self) -> None:
+        """A new table among other files would hide them, and its loader would start all over."""
+        files = Files(self.spark, self.path)
+        if files.exists(self.path) and set(files.names(self.path)) - {"data", "_journal"}:
+            raise UsageError(f"{self.path} holds other files; a new table needs its own folder")
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)

@@ -8,13 +8,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from jobtally.errors import ConcurrentWriteError
 from jobtally.sources.files import Files
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the state after this one read it. Nothing was saved; run again."""
-
-
 class Journal:
     """State that changes in one step, and only from the entry that was last read."""
 

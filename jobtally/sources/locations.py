@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from jobtally.errors import UsageError
 from jobtally.sources.database import DatabaseTable
 from jobtally.sources.fact_tables import FactDatabase, FactFolder, FactTable
 from jobtally.sources.folder_table import FolderTable
@@ -27,10 +28,6 @@ _FORMS = {
 }
 
 
-class LocationError(ValueError):
-    """A location is incomplete, or of a sort that cannot hold what it should."""
-
-
 class Locations:
     """Opens locations. ``connections`` has the options, credentials included, of each system."""
 
@@ -59,6 +56,11 @@ class Locations:
             return KafkaTopic(self.spark, *parts, self.connections.get(system))
         return FolderTopic(self.spark, location)
 
+    def messages(self, location: str) -> DataFrame:
+        """All messages at ``location``. A mistyped folder is an error, and not an empty topic."""
+        system, _ = _split(location, "kafka")
+        return (self.topic(location) if system else self.table(location, "topic_messages")).read()
+
     def facts(self, location: str) -> FactTable:
         """The writable fact table at ``location``; a folder is created if absent."""
         system, parts = _split(location, "jdbc")
@@ -69,7 +71,7 @@ class Locations:
     def fact_folder(self, location: str) -> FactFolder:
         """The existing fact table in the folder ``location``, for jobs that rewrite days."""
         if FolderTable.find(self.spark, folder_only(location)) is None:
-            raise LocationError(f"{location} holds no fact table")
+            raise UsageError(f"{location} holds no fact table")
         return FactFolder(self.spark, location)
 
 
@@ -85,9 +87,9 @@ def _split(location: str, *allowed: str) -> tuple[str | None, tuple[str, ...]]:
     if system not in _FORMS:
         return None, ()
     if system not in allowed:
-        raise LocationError(f"expected {' or '.join(['a folder', *allowed])} here, not {system}")
+        raise UsageError(f"expected {' or '.join(['a folder', *allowed])} here, not {system}")
     pattern, form = _FORMS[system]
     found = re.fullmatch(pattern, location)
     if not found:
-        raise LocationError(f"a {system} location has the form {form}")
+        raise UsageError(f"a {system} location has the form {form}")
     return system, found.groups()

@@ -10,6 +10,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from jobtally.errors import SchemaMismatchError
+
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
@@ -22,10 +24,6 @@ _TYPES = {
 }
 
 
-class SchemaMismatchError(ValueError):
-    """Rows do not have the columns that their table declares."""
-
-
 def declare(*parts: str | T.StructType) -> T.StructType:
     """Join schemas and ``"name type, ..."`` lists into one schema; the default type is string."""
     fields = []

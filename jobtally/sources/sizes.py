@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -12,8 +13,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from jobtally.functions.numbers import or_zero
 from jobtally.sources.scratch import materialize_measured
 
+BROADCAST_SETTING = "spark.jobtally.broadcastLimit"
+
+_DEFAULT_BROADCAST_LIMIT = "32m"
 _BYTES_PER_VALUE = 8
 _LEAST_BYTES_PER_TASK = 128 * 1024
+_ROWS_PER_BLOCK = 128
 
 # A few columns of a wide table may be small enough, so a frame is measured even if its input is
 # this many times too large.
@@ -21,14 +26,19 @@ _INPUT_SLACK = 100
 
 
 class Sized(NamedTuple):
-    """``rows``, and whether their measured, uncompressed size is within the broadcast threshold."""
+    """``rows``, and a measured upper bound of their uncompressed ``size`` in bytes."""
 
     rows: DataFrame
-    small: bool
+    size: float
+
+    @property
+    def small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size <= _broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: Column | str) -> Sized:
         """Fewer or renamed columns, which cannot be larger."""
-        return Sized(self.rows.select(*columns), self.small)
+        return Sized(self.rows.select(*columns), self.size)
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast only if they are small."""
@@ -37,15 +47,15 @@ class Sized(NamedTuple):
 
 def sized(rows: DataFrame) -> Sized:
     """Measure ``rows`` by reading them, unless they are plainly too large to broadcast."""
-    limit = _broadcast_limit(rows.sparkSession)
-    worth_measuring = _input_bytes(rows) <= _INPUT_SLACK * limit
-    return Sized(rows, worth_measuring and rows.agg(_total_bytes(rows)).first()[0] <= limit)
+    if _input_bytes(rows) > _INPUT_SLACK * _broadcast_limit(rows.sparkSession):
+        return Sized(rows, math.inf)
+    return Sized(rows, rows.agg(_total_bytes(rows)).first()[0])
 
 
-def store_sized(rows: DataFrame, folder: str | None = None) -> Sized:
+def store_sized(rows: DataFrame) -> Sized:
     """Compute ``rows`` once, and measure them while they are written."""
-    stored, seen = materialize_measured(rows, folder, size=_total_bytes(rows))
-    return Sized(stored, seen["size"] <= _broadcast_limit(rows.sparkSession))
+    stored, seen = materialize_measured(rows, size=_total_bytes(rows))
+    return Sized(stored, seen["size"])
 
 
 def tasks_for_small(rows: DataFrame) -> int | None:
@@ -53,19 +63,35 @@ def tasks_for_small(rows: DataFrame) -> int | None:
     if rows.isStreaming:
         return None
     spark, size = rows.sparkSession, _input_bytes(rows)
-    if size > _bytes_setting(spark, "spark.sql.files.maxPartitionBytes"):
+    if size > _as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")):
         return None
     return min(spark.sparkContext.defaultParallelism, 1 + size // _LEAST_BYTES_PER_TASK)
 
 
-def spread_small(rows: DataFrame) -> DataFrame:
+def spread_small(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out over the cores, ahead of costly work on each row.
 
     A small Parquet file is a single row group, which one task would have to work through alone.
     Large inputs and those of unknown size already come in many tasks, and are never shuffled here.
+    A stream has no size, but can be judged by a batch that it is ``like``.
+    """
+    judged = rows if like is None else like
+    tasks = tasks_for_small(judged) or 0
+    if tasks < 2 or tasks <= 2 * len(judged.inputFiles()):
+        return rows
+    return rows.repartition(tasks, *_blocks_of_neighbours(rows))
+
+
+def _blocks_of_neighbours(rows: DataFrame) -> list[Column]:
+    """A key made from the position in the file, where rows still have one.
+
+    Neighbours stay together, so they still add up early, and unlike dealing rows out one by one
+    it needs no sort to be repeatable.
     """
-    tasks = tasks_for_small(rows) or 0
-    return rows.repartition(tasks) if tasks > 1 and tasks > 2 * len(rows.inputFiles()) else rows
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() != 1 or "row_index" not in hidden.head().dataType().catalogString():
+        return []
+    return [F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK)]
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -74,14 +100,13 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def _bytes_setting(spark: SparkSession, name: str) -> int:
-    setting = spark.conf.get(name).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+def _as_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return _as_bytes(spark.conf.get(BROADCAST_SETTING, _DEFAULT_BROADCAST_LIMIT))
 
 
 def _total_bytes(rows: DataFrame) -> Column:

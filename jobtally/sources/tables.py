@@ -8,12 +8,11 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from jobtally.errors import MissingTableError
 from jobtally.session import use_utc
 from jobtally.sources.files import Files
 
-
-class MissingTableError(LookupError):
-    """The table does not exist, as opposed to being unreachable or unreadable."""
+_BYTES_PER_BATCH = 256 * 1024**3
 
 
 class Batch(NamedTuple):
@@ -69,7 +68,9 @@ class ParquetTable:
         rows.write.parquet(self.path, mode="append")
 
     def read_stream(self, **options: str) -> DataFrame:
-        """The rows of each file as it appears; ``options`` such as ``maxBytesPerTrigger``."""
+        """The rows of each file as it appears. A backlog is taken in batches of bounded size."""
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", str(_BYTES_PER_BATCH))
         # The file source takes a single file only when it is named by a pattern.
         parent, slash, name = self.path.rpartition("/")
         reader = self.spark.readStream.schema(self.schema).options(**options)

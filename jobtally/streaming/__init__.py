@@ -1,7 +1,8 @@
 """The same work as the scheduled jobs, as checkpointed streams that lose no late event.
 
 Each job returns a writer that is not started yet; ``runner.drain`` runs it over what has arrived,
-and ``runner.keep_running`` runs it for good. State that grows with the traffic lives in tables
-split by day and not in Spark's state store: a batch reads only the days that it touches, so an
-event may be any number of weeks late without that history being held in memory.
+and ``runner.keep_running`` runs it for good.
+
+An event may be weeks late, so by default no job forgets anything, and state is kept on disk. The
+jobs whose state keeps growing take a ``lateness`` that bounds it, at the price of later events.
 """

@@ -73,5 +73,6 @@ def stream_campaign_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and alert at half, four fifths and all of each campaign's budget."""
     folder = work_folder(spark)
     job = BudgetAlerts(spark, f"{folder}/budgets", dataset_table(spark, data_dir, "campaigns"))
-    drain(job.writer(stream_table(spark, data_dir, "topic_messages")), f"{folder}/checkpoint")
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    drain(job.writer(messages), f"{folder}/checkpoint")
     return job.read()

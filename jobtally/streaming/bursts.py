@@ -28,7 +28,7 @@ CLICK_RUN = declare("uid, started timestamp, ended timestamp, clicks bigint, spe
 class BurstDetector:
     """Keeps a table of bursts, which late clicks may create, extend or join.
 
-    Runs of any length are stored cut at midnight, so a batch touches only its own days, and a task
+    Runs of any length are stored cut at midnight, so a batch rewrites only its own days, and a task
     sees at most one row per ten seconds of one visitor's day. The few runs that are long or lie
     next to midnight are kept apart as candidates; bursts are put together from those.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
-from jobtally.streaming.runner import drain, for_each_batch
+from jobtally.streaming.runner import drain, for_each_batch, forget_after
 
 CLEAN_EVENT = declare(
     """msg_value, event_time timestamp, job_id bigint, custom_track, bid double,
@@ -27,30 +29,36 @@ OUTCOME_COUNT = declare("arrival_hour timestamp, outcome, messages bigint")
 class Deduplicator:
     """Passes on each distinct message value once, however far apart its copies arrive.
 
-    Copies have the same event time, so a batch is compared only with the output of its own event
-    days. Copies within a batch collapse before the shuffle, which the state store cannot do.
+    The state store remembers when each value was first and last seen. Unlike ``dropDuplicates``,
+    such an aggregation collapses a flood of copies before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        day = F.to_date("event_time")
-        self._clean = FolderTable(spark, folder, CLEAN_EVENT, "day", day).create()
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta | None = None):
+        self._clean = FolderTable(spark, folder, CLEAN_EVENT).create()
+        self._lateness = lateness
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append the valid events of a stream of topic messages when they are first seen."""
-        return for_each_batch(messages.select("msg_value"), self._append_unseen)
+        values = messages.select("msg_value")
+        if self._lateness is not None:
+            timed = message_events(values).select("msg_value", "event_time")
+            values = forget_after(timed, self._lateness)
+        # In a stream this is the time of the batch, and the same again if the batch is replayed.
+        sightings = values.withColumn("at", F.current_timestamp()).groupBy(values.columns)
+        seen = sightings.agg((F.min("at") == F.max("at")).alias("is_new"))
+        events = message_events(seen.where("is_new").select("msg_value"))
+        return for_each_batch(events.select(CLEAN_EVENT.names), self._append).outputMode("update")
 
     def read(self) -> DataFrame:
         """The clean events."""
         return self._clean.read()
 
-    def _append_unseen(self, values: DataFrame, batch: Batch, staging: str) -> None:
+    def _append(self, events: DataFrame, batch: Batch, staging: str) -> None:
         if self._clean.has_applied(batch):
-            return
-        events = message_events(values.distinct()).select(CLEAN_EVENT.names)
-        if not self._clean.is_empty():
-            events, days = self._clean.stage(events, staging)
-            events = events.join(self._clean.read(days), "msg_value", "left_anti")
-        self._clean.append(events, batch)
+            # A replayed batch must be computed too, or the state store would miss it.
+            materialize(events, staging)
+        else:
+            self._clean.append(events, batch)
 
 
 class RejectMonitor:

@@ -30,10 +30,10 @@ from jobtally.streaming.runner import drain, for_each_batch
 
 
 class HourCloser:
-    """Holds each hour open until ``allowance`` after its end, then appends it to ``final``.
+    """Holds each hour open until ``lateness`` after its end, then appends it to ``final``.
 
     Time is the broker's arrival time, because one event with a wrong date must not close every
-    hour. An event that arrives after its hour has closed, or more than ``allowance`` before it
+    hour. An event that arrives after its hour has closed, or more than ``lateness`` before it
     begins, goes to ``corrections``. So ``open`` holds a few hours at most, and the three tables
     always add up to all events.
     """
@@ -43,13 +43,13 @@ class HourCloser:
         spark: SparkSession,
         folder: str,
         jobs: Table,
-        allowance: timedelta = timedelta(hours=2),
+        lateness: timedelta = timedelta(hours=2),
     ):
         self.open = FolderTable(spark, f"{folder}/open", FACT).create()
         self.final = FactFolder(spark, f"{folder}/final", by_day=False)
         self.corrections = FactFolder(spark, f"{folder}/corrections", by_day=False)
         self._jobs = jobs
-        self._allowance = allowance
+        self._lateness = lateness
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Feed the three tables from a stream of topic messages."""
@@ -67,8 +67,8 @@ class HourCloser:
 
     def _on_time(self) -> Column:
         since_start = F.col("msg_time") - hour_start("event_time")
-        closes_after = timedelta(hours=1) + self._allowance
-        return (since_start >= F.lit(-self._allowance)) & (since_start < F.lit(closes_after))
+        closes_after = timedelta(hours=1) + self._lateness
+        return (since_start >= F.lit(-self._lateness)) & (since_start < F.lit(closes_after))
 
     def _advance(self, messages: DataFrame, batch: Batch, staging: str) -> None:
         # The open hours change last, so a replay starts from the state that the first try saw.
@@ -82,7 +82,7 @@ class HourCloser:
         new, seen = materialize_measured(
             with_company(hours, self._jobs.read()).withColumn("sources", F.lit(FACT_SOURCE)),
             staging,
-            cut=F.unix_micros(hour_start(F.max("arrival") - F.lit(self._allowance))),
+            cut=F.unix_micros(hour_start(F.max("arrival") - F.lit(self._lateness))),
         )
         old_cut = self.open.saved_mark() or FIRST_MARK
         new_cut = max(old_cut, from_micros(seen["cut"]) or old_cut)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,92 +11,68 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtally.functions.numbers import or_zero
 from jobtally.functions.times import millis
 from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, valid_events
-from jobtally.operators.skew import salted_join
 from jobtally.sources.datasets import stream_table
-from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
-from jobtally.sources.tables import Batch
-from jobtally.streaming.runner import drain, for_each_batch
+from jobtally.sources.tables import ParquetTable
+from jobtally.streaming.runner import drain, forget_after
 
 MATCH_WITHIN = timedelta(hours=1)
 
-SEEN_EVENT = declare(
-    "create_time, event_time timestamp, custom_track, uid, job_id bigint, publisher_id bigint"
-)
 PAIR = declare("click_key, conversion_key, uid, job_id bigint, publisher_id bigint, lag_ms bigint")
 
 
 class ClickConversionMatcher:
     """Appends each match once, in the batch that brings its second event.
 
-    A stream-to-stream join would need a watermark and lose late events. Here earlier events wait
-    in a table, of which a batch reads its own days and their neighbours.
+    The two streams are joined by visitor, job and hour, so an event meets only those of two hours
+    and not a visitor's whole history. Within that, clicks are dealt into ``shares`` and the rarer
+    applications are copied to each share, so that a robot's hour is not one task's work. The number
+    of shares must stay the same for the life of a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        day = F.to_date("event_time")
-        self._seen = FolderTable(spark, f"{folder}/seen", SEEN_EVENT, "day", day).create()
-        self._pairs = FolderTable(spark, f"{folder}/pairs", PAIR).create()
+    def __init__(
+        self, spark: SparkSession, folder: str, lateness: timedelta | None = None, shares: int = 4
+    ):
+        self._pairs = ParquetTable(spark, folder, PAIR)
+        self._lateness = lateness
+        self._shares = shares
 
     def writer(self, tracking: DataFrame) -> DataStreamWriter:
         """Match within a stream of tracking rows."""
-        events = valid_events(tracking).where(has_visitor() & is_kind(CLICK, CONVERSION))
-        return for_each_batch(events.select(SEEN_EVENT.names), self._match_batch)
+        events = forget_after(valid_events(tracking).where(has_visitor()), self._lateness)
+        return self._match(events).writeStream.format("parquet").option("path", self._pairs.path)
 
     def read(self) -> DataFrame:
         """All matches so far."""
         return self._pairs.read()
 
-    def _match_batch(self, events: DataFrame, batch: Batch, staging: str) -> None:
-        # The events are stored last, so a replay never finds its own batch among the earlier ones.
-        if self._seen.has_applied(batch):
-            return
-        new, days = self._seen.stage(events, staging)
-        if not self._pairs.has_applied(batch):
-            earlier = self._seen.read(_with_neighbours(days))
-            matches = match(new, earlier.unionByName(new), staging)
-            if not self._seen.is_empty():
-                matches = matches.unionByName(match(earlier, new, staging))
-            self._pairs.append(matches, batch)
-        self._seen.append(new, batch)
-
-
-def _with_neighbours(days: Iterable[str]) -> set[str]:
-    numbers = {date.fromisoformat(day).toordinal() + step for day in days for step in (-1, 0, 1)}
-    return {str(date.fromordinal(n)) for n in numbers if n <= date.max.toordinal()}
-
-
-def match(clicks_from: DataFrame, conversions_from: DataFrame, staging: str) -> DataFrame:
-    """The clicks of one frame with the conversions of the other that follow within the hour.
-
-    The join includes the hour, so an event meets only those of two hours and not a visitor's whole
-    history.
-    """
-    span = millis(MATCH_WITHIN)
-    time = F.unix_millis("event_time")
-    slot = F.floor(time / span)
-    clicks = clicks_from.where(is_kind(CLICK)).select(
-        "uid",
-        "job_id",
-        slot.alias("slot"),
-        F.col("create_time").alias("click_key"),
-        time.alias("clicked"),
-        or_zero("publisher_id"),
-    )
-    conversions = conversions_from.where(is_kind(CONVERSION)).select(
-        "uid",
-        "job_id",
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.col("create_time").alias("conversion_key"),
-        time.alias("converted"),
-    )
-    return (
-        salted_join(clicks, conversions, ["uid", "job_id", "slot"], "click_key", staging)
-        .withColumn("lag_ms", F.col("converted") - F.col("clicked"))
-        .where(F.col("lag_ms").between(0, span))
-        .select(PAIR.names)
-    )
+    def _match(self, events: DataFrame) -> DataFrame:
+        slot = F.floor(F.unix_millis("event_time") / millis(MATCH_WITHIN))
+        clicks = events.where(is_kind(CLICK)).select(
+            "uid",
+            "job_id",
+            slot.alias("slot"),
+            F.pmod(F.hash("create_time"), F.lit(self._shares)).alias("share"),
+            F.col("create_time").alias("click_key"),
+            F.col("event_time").alias("clicked"),
+            or_zero("publisher_id"),
+        )
+        conversions = events.where(is_kind(CONVERSION)).select(
+            "uid",
+            "job_id",
+            F.explode(F.array(slot - 1, slot)).alias("slot"),
+            F.explode(F.lit(list(range(self._shares)))).alias("share"),
+            F.col("create_time").alias("conversion_key"),
+            F.col("event_time").alias("converted"),
+        )
+        clicked, converted = F.col("clicked"), F.col("converted")
+        return (
+            clicks.join(conversions, ["uid", "job_id", "slot", "share"])
+            .where(converted.between(clicked, clicked + F.lit(MATCH_WITHIN)))
+            .withColumn("lag_ms", F.unix_millis(converted) - F.unix_millis(clicked))
+            .select(PAIR.names)
+        )
 
 
 def stream_click_conversion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtally.functions.times import millis
+from jobtally.session import default_settings
 from jobtally.sources.scratch import staging_folder
 from jobtally.sources.tables import Batch
 
 BatchHandler = Callable[[DataFrame, Batch, str], None]
 
+# State outgrows the executors' memory, so it is kept on their disks and checkpointed as changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def forget_after(events: DataFrame, lateness: timedelta | None) -> DataFrame:
+    """With a ``lateness``, drop the state and the events that are further behind the latest."""
+    if lateness is None:
+        return events
+    return events.withWatermark("event_time", f"{millis(lateness)} milliseconds")
+
 
 def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """A writer that calls ``handle(rows, batch, staging folder)`` for every micro-batch.
@@ -33,7 +50,7 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since ``checkpoint`` was last used, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True), checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -42,5 +59,10 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def keep_running(writer: DataStreamWriter, checkpoint: str, every: timedelta) -> StreamingQuery:
     """Resume from ``checkpoint`` and process new input at the given interval until stopped."""
-    timed = writer.trigger(processingTime=f"{millis(every)} milliseconds")
-    return timed.option("checkpointLocation", checkpoint).start()
+    return _start(writer.trigger(processingTime=f"{millis(every)} milliseconds"), checkpoint)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    # A stream takes its own copy of the settings as it starts.
+    with default_settings(writer._spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()

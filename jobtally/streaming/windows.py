@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jobtally.functions.numbers import or_zero, sums
-from jobtally.functions.times import millis
 from jobtally.operators.events import (
     CLICK,
     CONVERSION,
@@ -26,7 +25,7 @@ from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
-from jobtally.streaming.runner import drain, for_each_batch
+from jobtally.streaming.runner import drain, for_each_batch, forget_after
 
 JOB_HOUR = declare(
     """job_id bigint, window_start timestamp, window_end timestamp, clicks bigint,
@@ -48,7 +47,11 @@ def _with_bounds(windowed: DataFrame) -> DataFrame:
 
 
 class JobHours:
-    """Each job's results per clock hour. The table is the only state: a batch is added to it."""
+    """Each job's results per clock hour.
+
+    The table is the only state. A batch is added to it by rewriting the days that it touches, so
+    run it less often where late events touch many days.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._hours = _window_table(spark, folder, JOB_HOUR)
@@ -94,9 +97,8 @@ class PublisherTraffic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Keep the table up to date from a stream of topic messages."""
-        events = message_events(messages).where(is_kind(CLICK, CONVERSION))
-        if self._lateness is not None:
-            events = events.withWatermark("event_time", f"{millis(self._lateness)} milliseconds")
+        counted = message_events(messages).where(is_kind(CLICK, CONVERSION))
+        events = forget_after(counted, self._lateness)
         sliding = F.window("event_time", "1 hour", "15 minutes")
         windows = events.groupBy(or_zero("publisher_id"), sliding).agg(
             count_kind(CLICK).alias("clicks"),
@@ -128,5 +130,6 @@ def stream_sliding_publisher_traffic(spark: SparkSession, data_dir: str) -> Data
     """Stream the topic into each publisher's traffic per sliding hour."""
     folder = work_folder(spark)
     job = PublisherTraffic(spark, f"{folder}/windows")
-    drain(job.writer(stream_table(spark, data_dir, "topic_messages")), f"{folder}/checkpoint")
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    drain(job.writer(messages), f"{folder}/checkpoint")
     return job.read()

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from jobtally.operators.skew import HEAVY_ROWS_SETTING
 from jobtally.session import build_session, use_utc
+from jobtally.sources.sizes import BROADCAST_SETTING
 from tests.odd_data import null_tables, odd_tables
 from tests.rows import write_dataset
 
@@ -39,6 +40,7 @@ def huge_spark(spark: SparkSession) -> SparkSession:
     """Small inputs take the routes of huge ones here: keys are heavy, and nothing is broadcast."""
     session = use_utc(spark.newSession())
     session.conf.set(HEAVY_ROWS_SETTING, "12")
+    session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     return session

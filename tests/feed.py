@@ -30,6 +30,13 @@ class Feed:
         draft.rename(self._folder / f"{uuid.uuid4().hex}.parquet")
         return self
 
+    def lose_last_commit(self) -> None:
+        """Leave the checkpoint as after a crash between a batch's output and its commit."""
+        commits = Path(self.checkpoint) / "commits"
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
     def stream(self) -> DataFrame:
         return self._table.read_stream()
 

@@ -79,6 +79,23 @@ def test_publishing_from_a_given_time_and_loading_without_jobs(run, table, capsy
     assert_rows(table("facts").select("dates", "company_id"), [("2024-03-02", 0)])
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("load --topic ~/mistyped --facts ~/facts --jobs {jobs}", "mistyped"),
+        ("load --topic {topic_messages} --facts ~/data --jobs {jobs}", "holds other files"),
+        ("load --topic {topic_messages} --facts {hourly_facts} --jobs {jobs}", "holds other files"),
+        (f"fold-days --facts ~/mistyped {DAY}", "holds no fact table"),
+        ("keep-live --table bursts --tracking ~ --into ~ --checkpoint ~ --lateness 1", "takes no"),
+    ],
+)
+def test_mistakes_are_refused_before_anything_is_written(run, tmp_path, capsys, line, complaint):
+    before = set(tmp_path.rglob("*"))
+    run(line, status=1)
+    assert complaint in capsys.readouterr().err
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_topic_care_and_tables_with_one_row_per_grain(run, table, capsys):
     run("dedup-topic --topic {topic_messages} --into ~/topic")
     run("quarantine --topic ~/topic --facts {hourly_facts} --into ~/clean --set-aside ~/rejects")

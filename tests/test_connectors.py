@@ -17,8 +17,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from jobtally.errors import UsageError
 from jobtally.plans.publish import publish
-from jobtally.sources.locations import LocationError, Locations
+from jobtally.sources.locations import Locations
 from jobtally.sources.schemas import TOPIC_MESSAGE, TRACKING
 from jobtally.sources.tables import CassandraTable
 from jobtally.sources.topics import KafkaTopic
@@ -101,6 +102,6 @@ def test_from_the_event_store_to_the_broker_and_back(spark, tmp_path, monkeypatc
     "location", ["jdbc:mysql://host/db?password=secret", "cassandra://host/raw", "kafka://a/b"]
 )
 def test_unfit_locations_are_refused_without_repeating_them(spark, location):
-    with pytest.raises(LocationError) as refusal:
+    with pytest.raises(UsageError) as refusal:
         Locations(spark).table(location, "jobs")
     assert "secret" not in str(refusal.value)

@@ -7,11 +7,12 @@ from contextlib import closing
 
 import pytest
 
+from jobtally.errors import MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.plans.load import load
 from jobtally.plans.warehouse import database_warehouse, fill_warehouse
 from jobtally.sources.locations import Locations
-from jobtally.sources.tables import Batch, MissingTableError
+from jobtally.sources.tables import Batch
 from jobtally.streaming.ingest import load_stream
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.faults import crash

@@ -8,12 +8,13 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from jobtally.errors import SchemaMismatchError
 from jobtally.functions.times import loose_time
 from jobtally.plans.imports import import_dimensions, import_facts, import_tracking
 from jobtally.sources.datasets import read_table
 from jobtally.sources.extracts import read_extracts, write_extract
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.schemas import TRACKING, SchemaMismatchError, declare
+from jobtally.sources.schemas import TRACKING, declare
 from tests.compare import assert_rows, assert_same
 from tests.odd_data import TEXTS
 from tests.rows import fact, frame, utc

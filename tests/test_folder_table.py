@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from jobtally.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.journal import ConcurrentWriteError, Journal
-from jobtally.sources.schemas import SchemaMismatchError, declare
+from jobtally.sources.journal import Journal
+from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, shared_folder, staging_folder
-from jobtally.sources.tables import Batch, MissingTableError
+from jobtally.sources.tables import Batch
 from tests.compare import assert_rows
 
 ROW = declare("day, key int, value int")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from jobtally.errors import ConcurrentWriteError, MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import KEYED, NORMALIZED, PLAIN, with_payload
 from jobtally.plans.load import load, load_hourly_facts, publish_and_load, reload_once_per_key
@@ -17,8 +18,6 @@ from jobtally.sources import fact_tables
 from jobtally.sources.datasets import dataset_table, read_table
 from jobtally.sources.fact_tables import FactFolder
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.journal import ConcurrentWriteError
-from jobtally.sources.tables import MissingTableError
 from jobtally.sources.topics import FolderTopic
 from tests.compare import assert_rows, assert_same, rows_of
 from tests.faults import Crash, crash, crash_at_commit

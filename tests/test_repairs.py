@@ -6,12 +6,12 @@ from datetime import date
 
 import pytest
 
+from jobtally.errors import PrimaryKeyError, SchemaMismatchError
 from jobtally.operators.facts import control_totals
 from jobtally.plans.compact import compact, merge_new_events, merged_table, seed_merged_table
 from jobtally.plans.repair import backfill, copy_facts, fold_days, restate_companies
-from jobtally.plans.warehouse import PrimaryKeyError, fill_warehouse, folder_warehouse
+from jobtally.plans.warehouse import fill_warehouse, folder_warehouse
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.schemas import SchemaMismatchError
 from tests.compare import assert_rows, rows_of
 from tests.faults import Crash, crash_at_commit
 from tests.rows import event, fact, frame, message, utc

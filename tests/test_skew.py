@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from jobtally.operators.components import connected_components
 from jobtally.operators.median import median_of_counts
-from jobtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, lookup, salted_join
+from jobtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, lookup
 from jobtally.operators.spacing import keep_spaced
 from jobtally.operators.timeline import along_timelines
 from jobtally.sources.datasets import read_table, stream_table
-from jobtally.sources.sizes import sized, spread_small, store_sized
+from jobtally.sources.sizes import BROADCAST_SETTING, sized, spread_small, store_sized
 from tests.compare import assert_rows, assert_same, plan_of
 
 KEYS = ["heavy"] * 20 + ["second"] * 4 + [f"light{n}" for n in range(36)]
@@ -32,7 +32,8 @@ def unmerged_spark(spark):
     """A session that keeps every shuffle partition apart, so that their sizes can be seen."""
     session = spark.newSession()
     session.conf.set(HEAVY_ROWS_SETTING, "1000")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set(BROADCAST_SETTING, "4k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
     return session
@@ -109,12 +110,6 @@ def test_lookup_in_a_large_dimension_does_not_gather_the_heavy_key(unmerged_spar
     assert largest_task_share(joined) < 1 / 4
 
 
-def test_salted_join_equals_a_plain_join(any_spark):
-    many = any_spark.createDataFrame(list(enumerate(KEYS * 3)), "id int, key string")
-    few = any_spark.createDataFrame(list(enumerate(KEYS[17:40])), "other int, key string")
-    assert_same(salted_join(many, few, ["key"], "id"), many.join(few, "key"))
-
-
 def test_ordinary_keys_are_not_taken_for_heavy_ones(spark):
     assert find_heavy_keys(spark.range(300_000).select(F.col("id") % 50).toDF("k"), ["k"]) is None
 
@@ -129,12 +124,20 @@ def test_components_of_a_chain_a_star_and_loose_nodes(any_spark):
 
 
 def test_broadcast_goes_by_the_uncompressed_size(spark):
-    repetitive = spark.range(20_000).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    repetitive = spark.range(50_000).select(F.repeat(F.lit("x"), 1000).alias("text"))
     stored = store_sized(repetitive)
     assert not stored.small and not sized(stored.rows).small
     assert sized(stored.rows.limit(100)).small
 
 
+def test_spreading_keeps_the_rows_and_shares_out_even_equal_ones(spark, large_sample_dir):
+    messages = read_table(spark, large_sample_dir, "topic_messages")
+    assert_same(spread_small(messages), messages)
+    all_alike = spread_small(messages.select(F.lit("same")))
+    share = largest_task_share(all_alike.withColumn("task", F.spark_partition_id()))
+    assert share < 1 / 2 or spark.sparkContext.defaultParallelism <= 2
+
+
 def test_only_small_inputs_are_spread(spark, huge_spark, large_sample_dir):
     def spread(session):
         return plan_of(spread_small(read_table(session, large_sample_dir, "topic_messages")))

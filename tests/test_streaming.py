@@ -63,7 +63,6 @@ def feed_with_crashes(feed, data_dir, start, commits):
         (RejectMonitor, "topic_messages", 2, "stream_reject_monitor"),
         (HourCloser, "topic_messages", 3, "stream_close_hours"),
         (BurstDetector, "tracking", 3, "stream_click_bursts"),
-        (ClickConversionMatcher, "tracking", 2, "stream_click_conversion_pairs"),
     ],
 )
 def test_batches_and_crashes_do_not_change_a_live_table(
@@ -93,9 +92,35 @@ def test_the_streaming_publisher_sends_each_row_once(spark, odd_dir, tmp_path):
     feed, topic = Feed(spark, tmp_path, "tracking"), FolderTopic(spark, str(tmp_path / "topic"))
     for part in [*parts_of(odd_dir, "tracking", 2), []]:
         feed.add(part).drain(lambda rows: publish_stream(rows, topic))
+        feed.lose_last_commit()
     assert_as_in_one_batch(read_back(topic, KEYED), "stream_publish_tracking", odd_dir)
 
 
+def test_matches_are_found_across_batches_and_replays(spark, odd_dir, tmp_path):
+    feed, job = Feed(spark, tmp_path, "tracking"), ClickConversionMatcher(spark, f"{tmp_path}/out")
+    for part in parts_of(odd_dir, "tracking", 2):
+        feed.add(part).drain(job.writer)
+        feed.lose_last_commit()
+    assert_as_in_one_batch(job.read(), "stream_click_conversion_pairs", odd_dir)
+
+
+def test_with_a_lateness_only_recent_events_are_matched(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "tracking")
+    job = ClickConversionMatcher(spark, str(tmp_path / "out"), lateness=timedelta(days=1))
+    for kind, minute in [("click", 10), ("conversion", 11)]:
+        rows = [event(f"2024-03-0{n} 10:{minute}:00", kind, uid=f"day {n}") for n in (1, 9)]
+        feed.add(rows).drain(job.writer)
+    assert_rows(job.read().select("uid", "lag_ms"), [("day 9", 60_000)])
+
+
+def test_with_a_lateness_only_recent_events_are_passed_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    job = Deduplicator(spark, str(tmp_path / "out"), lateness=timedelta(days=2))
+    for days in ([9], [1, 8, 9]):
+        feed.add([message(f"2024-03-0{n} 10:00:00", job_id=n) for n in days]).drain(job.writer)
+    assert_rows(job.read().select("job_id"), [(8,), (9,)])
+
+
 def test_each_alert_is_raised_once_in_the_batch_that_reaches_it(spark, tmp_path):
     data_dir = write_dataset(tmp_path / "data", campaigns=[{"id": 5, "budget_total": "10"}])
     feed = Feed(spark, tmp_path, "topic_messages")

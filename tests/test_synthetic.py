@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from jobtally.audits.gates import EmptyDimensionError
+from jobtally.errors import EmptyDimensionError
 from jobtally.plans.synthetic import KIND_MIX, synth_events
 from tests.compare import assert_same, select
 
