@@ -25,7 +25,7 @@ from jobtally.operators.facts import dated_facts
 from jobtally.operators.rollup import MEASURES, PLACEMENT
 from jobtally.operators.skew import lookup
 from jobtally.sources.datasets import read_table, read_tables
-from jobtally.sources.scratch import materialize
+from jobtally.sources.scratch import materialize_measured
 from jobtally.sources.sizes import store_sized
 
 # Amounts that differ by less than half a cent are the same.
@@ -59,17 +59,16 @@ def reconcile(facts: DataFrame, tracking: DataFrame) -> DataFrame:
             click_spend().alias("raw_spend"),
         )
     )
-    measures = ("clicks", "conversions", "spend")
+    sides, measures = ("raw", "fact"), ("clicks", "conversions", "spend")
     stored = (
         dated_facts(facts)
         .groupBy("event_day", "job_id")
         .agg(*[F.sum(name).alias(f"fact_{name}") for name in measures])
     )
-    totals = materialize(raw.join(stored, ["event_day", "job_id"], "full"))
-    shared_days = (
-        totals.groupBy("event_day")
-        .agg(F.least(F.count("raw_clicks"), F.count("fact_clicks")).alias("fewer"))
-        .where(F.col("fewer") > 0)
+    day = F.unix_date("event_day")
+    covered = [F.collect_set(F.when(F.isnotnull(f"{side}_clicks"), day)) for side in sides]
+    totals, seen = materialize_measured(
+        raw.join(stored, ["event_day", "job_id"], "full"), shared_days=F.array_intersect(*covered)
     )
     agree = (
         (F.col("raw_clicks") == F.col("fact_clicks"))
@@ -82,10 +81,10 @@ def reconcile(facts: DataFrame, tracking: DataFrame) -> DataFrame:
         .when(agree, "match")
         .otherwise("differs")
     )
-    return totals.join(shared_days, "event_day", "left_semi").select(
+    return totals.where(day.isin(list(seen["shared_days"]))).select(
         "event_day",
         "job_id",
-        *[or_zero(f"{side}_{name}") for name in measures for side in ("raw", "fact")],
+        *[or_zero(f"{side}_{name}") for name in measures for side in sides],
         outcome.alias("outcome"),
     )
 

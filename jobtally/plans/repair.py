@@ -24,7 +24,7 @@ def copy_facts(rows: DataFrame, path: str) -> FactFolder:
     facts = FactFolder(rows.sparkSession, path)
     if not facts.is_empty():
         raise UsageError(f"{path} already holds facts")
-    facts.append(as_declared(rows, STORED_FACT))
+    facts.replace(as_declared(rows, STORED_FACT))
     return facts
 
 

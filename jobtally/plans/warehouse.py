@@ -42,7 +42,9 @@ def database_warehouse(
     spark: SparkSession, url: str, options: Mapping[str, str] | None = None
 ) -> Warehouse:
     """A warehouse that keeps its tables in the database at ``url``."""
-    return lambda name: DatabaseTable(spark, url, name, TABLES[name], options)
+    return lambda name: DatabaseTable(
+        spark, url, name, TABLES[name], options, numbered=name == "hourly_facts"
+    )
 
 
 def require_primary_key(rows: DataFrame, name: str) -> None:

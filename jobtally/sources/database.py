@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
@@ -16,17 +16,35 @@ from pyspark.sql.types import StructType
 from jobtally.errors import MissingTableError
 from jobtally.session import use_utc
 from jobtally.sources.schemas import conform
-from jobtally.sources.tables import Batch, as_declared, no_rows
+from jobtally.sources.tables import Batch, as_declared
 
 # SQL states for "no such table": MySQL and MariaDB, PostgreSQL, Derby.
 _NO_SUCH_TABLE = {"42S02", "42P01", "42X05"}
 
 
+class _Dialect(NamedTuple):
+    """The few words in which databases differ here. Times must keep their microseconds."""
+
+    text: str = "TEXT"
+    time: str = "TIMESTAMP(6)"
+    numbering: str = "GENERATED BY DEFAULT AS IDENTITY"
+    numbering_skips_given_ids: bool = False
+    without_rows: str = "WHERE 1 = 0"
+
+
+_MYSQL = _Dialect("LONGTEXT", "DATETIME(6)", "AUTO_INCREMENT", numbering_skips_given_ids=True)
+_DIALECTS = {
+    "mysql": _MYSQL,
+    "mariadb": _MYSQL,
+    "derby": _Dialect("CLOB", "TIMESTAMP", without_rows="WITH NO DATA"),
+}
+
+
 class DatabaseTable:
     """The table ``name``, with a numeric primary key ``id``, in the database at ``url``.
 
     ``options`` are Spark's JDBC options, credentials included. At most ``connections`` tasks talk
-    to the database at a time. Writers may leave out the ``optional`` columns.
+    to the database at a time. A ``numbered`` table gives appended rows their id itself.
     """
 
     def __init__(
@@ -37,12 +55,13 @@ class DatabaseTable:
         schema: StructType,
         options: Mapping[str, str] | None = None,
         connections: int = 16,
-        optional: Collection[str] = (),
+        numbered: bool = False,
     ):
         self.spark = use_utc(spark)
         self.name = name
         self.schema = schema
-        self._optional = optional
+        self._numbered = numbered
+        self._dialect = _DIALECTS.get(url.split(":")[1], _Dialect())
         self._options = {
             "fetchsize": "10000",
             "batchsize": "10000",
@@ -66,8 +85,11 @@ class DatabaseTable:
         return self._load(f"(SELECT {values} FROM {self._table}) totals")
 
     def create(self) -> DatabaseTable:
-        """Make the table, empty, unless it exists. Keys and indexes are left to its owner."""
-        self._save(no_rows(self.spark, self.schema), self._table, "ignore")
+        """Make the table, empty, unless it exists."""
+        try:
+            self._require_table()
+        except MissingTableError:
+            self._execute(f"CREATE TABLE {self._table} ({', '.join(self._column_definitions())})")
         return self
 
     def has_applied(self, batch: Batch) -> bool:
@@ -82,7 +104,8 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, all or none, and record ``batch`` in the same transaction."""
-        with self._moving_in(conform(rows, self.schema, self._optional)) as (statement, _):
+        optional = ["id"] if self._numbered else []
+        with self._moving_in(conform(rows, self.schema, optional)) as (statement, _):
             if batch:
                 stream = "'" + batch.stream.replace("'", "''") + "'"
                 statement.execute(f"DELETE FROM {self._ledger} WHERE stream_id = {stream}")
@@ -97,6 +120,10 @@ class DatabaseTable:
             statement.execute(
                 f"DELETE FROM {self._table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
             )
+        if self._numbered and not self._dialect.numbering_skips_given_ids:
+            key, highest = self._quote("id"), self.aggregate("id", "MAX").first()[0]
+            next_id = max(highest or 0, 0) + 1
+            self._execute(f"ALTER TABLE {self._table} ALTER COLUMN {key} RESTART WITH {next_id}")
 
     @contextmanager
     def _moving_in(self, rows: DataFrame) -> Iterator[tuple[Any, str]]:
@@ -109,8 +136,8 @@ class DatabaseTable:
         columns = ", ".join(map(self._quote, rows.columns))
         expected = rows.count()
         # Copying the column types keeps fractions of a second, which a default type may drop.
-        no_data = "WITH NO DATA" if self._options["url"].startswith("jdbc:derby") else "WHERE 1 = 0"
-        self._execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {self._table} {no_data}")
+        layout = f"SELECT {columns} FROM {self._table} {self._dialect.without_rows}"
+        self._execute(f"CREATE TABLE {staging} AS {layout}")
         try:
             self._save(rows, staging, "append")
             with self._transaction() as statement:
@@ -124,6 +151,15 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _column_definitions(self) -> Iterator[str]:
+        dialect = self._dialect
+        types = {"string": dialect.text, "timestamp": dialect.time, "double": "DOUBLE PRECISION"}
+        key = f"NOT NULL {dialect.numbering if self._numbered else ''} PRIMARY KEY"
+        for field in self.schema:
+            declared = field.dataType.simpleString()
+            constraint = key if field.name == "id" else ""
+            yield f"{self._quote(field.name)} {types.get(declared, declared)} {constraint}"
+
     def _require_table(self) -> None:
         self._load(self._table)
 

@@ -66,7 +66,7 @@ class FactDatabase(DatabaseTable):
     def __init__(
         self, spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
     ):
-        super().__init__(spark, url, name, STORED_FACT, options, optional=["id"])
+        super().__init__(spark, url, name, STORED_FACT, options, numbered=True)
 
     def mark(self) -> datetime:
         """The greatest stamp."""

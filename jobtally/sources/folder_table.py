@@ -25,6 +25,10 @@ from jobtally.sources.scratch import materialize_measured, staging_folder
 from jobtally.sources.sizes import tasks_for_small
 from jobtally.sources.tables import Batch, no_rows
 
+APPENDS_PER_PACK = 100
+
+_APPENDED, _WRITTEN = "data/change=appended-", "data/change=written-"
+
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -104,8 +108,13 @@ class FolderTable:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, mark: datetime | None = None
     ) -> None:
-        """Add ``rows``."""
-        self._commit(self._folders() + self.write_hidden(rows), batch, mark)
+        """Add ``rows``. Now and then, the small folders of many appends are rewritten as one."""
+        folders = self._folders() + self.write_hidden(rows, _APPENDED)
+        loose = [folder for folder in folders if folder.startswith(_APPENDED)]
+        if len({folder.split("/")[1] for folder in loose}) >= APPENDS_PER_PACK:
+            packed = self.write_hidden(self._read_folders(loose))
+            folders = [folder for folder in folders if not folder.startswith(_APPENDED)] + packed
+        self._commit(folders, batch, mark)
 
     def append_or_set_aside(self, rows: DataFrame, set_aside: FolderTable) -> None:
         """Add the ``rows`` that have a partition, and the others to ``set_aside``, in one pass."""
@@ -169,9 +178,9 @@ class FolderTable:
         staged, seen = materialize_measured(rows, folder, partitions=days)
         return staged, list(seen["partitions"])
 
-    def write_hidden(self, rows: DataFrame) -> list[str]:
+    def write_hidden(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
         """First half of every change: write ``rows`` to new folders that no reader knows yet."""
-        folder = f"data/change=c{uuid.uuid4().hex}"
+        folder = prefix + uuid.uuid4().hex
         target = f"{self.path}/{folder}"
         rows = conform(rows, self.schema, self._optional)
         if not self.partition_by:

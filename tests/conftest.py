@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("jobtally-tests", "local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = build_session("jobtally-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from jobtally.sources.journal import Journal
 
 
@@ -18,6 +21,17 @@ def crash(*_: object) -> None:
     raise Crash("injected crash")
 
 
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """``rows``, but the first attempt of every task dies after it has passed its rows on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("injected loss")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 @contextmanager
 def crash_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Die just before, or just ``after``, the block's commit with this number, counted from 1."""

@@ -17,7 +17,7 @@ from jobtally.streaming.ingest import load_stream
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.faults import crash
 from tests.feed import Feed
-from tests.rows import frame, message, utc
+from tests.rows import fact, frame, message, utc
 
 TEN = "2024-03-01 10:00:00.123"
 
@@ -60,6 +60,15 @@ def test_a_load_resumes_from_the_mark_in_the_database(spark, facts, jobs):
     assert_rows(stored, [(1, 7, 2.0), (2, 0, 3.0)])
 
 
+def test_a_load_continues_a_fact_table_that_set_up_made_and_filled(spark, url, jobs):
+    earlier = fact("2024-02-01", id=40, updated_at=utc("2024-02-01 10:00:00.000001"))
+    inputs = {"hourly_facts": frame(spark, "hourly_facts", [earlier])}
+    fill_warehouse(spark, database_warehouse(spark, url), inputs)
+    facts = Locations(spark).facts(f"{url}#hourly_facts")
+    assert load(messages(spark, 2), facts, jobs).mark == earlier["updated_at"]
+    assert_rows(facts.read().select("id", "dates"), [(40, "2024-02-01"), (41, "2024-03-01")])
+
+
 def test_one_refused_row_undoes_the_append_and_leaves_no_staging_table(spark, url, facts, jobs):
     with pytest.raises(Exception, match="constraint"):
         load(messages(spark, 2, -1, 3), facts, jobs)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtally.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from jobtally.sources import folder_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.journal import Journal
 from jobtally.sources.schemas import declare
@@ -44,6 +45,17 @@ def test_an_upsert_rewrites_only_its_own_days(open_table):
     assert unused.endswith("day=2024-03-02") and Path(unused).exists()
 
 
+def test_many_appends_are_packed_and_packed_rows_are_left_alone(open_table, monkeypatch):
+    monkeypatch.setattr(folder_table, "APPENDS_PER_PACK", 3)
+    table, added = open_table(), [("2024-03-01", key, 0) for key in range(3, 8)]
+    file_counts = []
+    for row in added:
+        table.append(rows(table, row))
+        file_counts.append(len(table.read(["2024-03-01"]).inputFiles()))
+    assert file_counts == [2, 1, 2, 3, 2]
+    assert_rows(open_table().read(), FIRST_ROWS + added)
+
+
 def test_a_write_that_fails_leaves_the_earlier_table(open_table):
     table = open_table()
     failing = table.read().withColumn("value", F.raise_error("lost").cast("int"))

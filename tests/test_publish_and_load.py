@@ -10,7 +10,13 @@ import pytest
 from jobtally.errors import ConcurrentWriteError, MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import KEYED, NORMALIZED, PLAIN, with_payload
-from jobtally.plans.load import load, load_hourly_facts, publish_and_load, reload_once_per_key
+from jobtally.plans.load import (
+    load,
+    load_hourly_facts,
+    publish_and_load,
+    reload_once_per_key,
+    tracking_to_warehouse,
+)
 from jobtally.plans.preview import facts_to_load, messages_to_publish
 from jobtally.plans.publish import publish, publish_new, publish_tracking_events, sent_per_job
 from jobtally.plans.topic_care import quarantine, write_without_repeats
@@ -20,7 +26,7 @@ from jobtally.sources.fact_tables import FactFolder
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.topics import FolderTopic
 from tests.compare import assert_rows, assert_same, rows_of
-from tests.faults import Crash, crash, crash_at_commit
+from tests.faults import Crash, crash, crash_at_commit, with_lost_tasks
 from tests.rows import event, frame, message, utc, write_dataset
 
 NINE, TEN, ELEVEN = (f"2024-03-01 {hour:02d}:00:00" for hour in (9, 10, 11))
@@ -114,6 +120,15 @@ def test_a_crashed_load_shows_nothing_and_is_simply_run_again(spark, open_facts,
     assert_rows(open_facts().read().select("hours", "clicks"), [(9, 1), (10, 1), (11, 1)])
 
 
+def test_retried_tasks_double_neither_rows_nor_reported_counts(spark, odd_dir, topic, open_facts):
+    published = publish(with_lost_tasks(read_table(spark, odd_dir, "tracking")), topic)
+    job_table = dataset_table(spark, odd_dir, "jobs")
+    loaded = load(with_lost_tasks(topic.read()), open_facts(), job_table)
+    facts = open_facts().read().drop("id")
+    assert (published.messages, loaded.appended) == (topic.read().count(), facts.count())
+    assert_same(facts, tracking_to_warehouse(spark, odd_dir))
+
+
 def test_two_loads_from_one_mark_cannot_both_append(spark, open_facts, jobs):
     first, second = open_facts(), open_facts()
     load(messages(spark, TEN), first, jobs)
