@@ -96,7 +96,8 @@ def with_company(rollup: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the job's ``company_id``, or 0. The campaign and group stay those of the events.
 
     The job table grows with the business, so there is no broadcast hint: Spark broadcasts it
-    while it is small, and beyond that shuffles the rollup, never the events.
+    while it is small. Beyond that it shuffles the rollup, never the events, and its adaptive
+    execution splits the partition of a busy job.
     """
     others = [name for name in rollup.columns if name not in GRAIN]
     joined = rollup.join(job_companies(jobs), "job_id", "left")

@@ -9,9 +9,8 @@ are exact, so the split decides only how fast a job is, never what it returns.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.sources.sizes import Sized, sized, store_sized
@@ -20,11 +19,14 @@ HEAVY_ROWS_SETTING = "spark.jobtally.heavyKeyRows"
 
 _DEFAULT_HEAVY_ROWS = 100_000
 _PROBES_PER_HEAVY_KEY = 100
-_BYTES_PER_VALUE = 8
+_MOST_LISTED_KEYS = 4096
+
+# A key is heavy from this share of an average shuffle task's rows on.
+_SHARE_OF_TASK = 0.25
 
 
 def heavy_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is too heavy for one task."""
+    """The number of rows that one task can always take, and hold in memory, for one key."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
 
 
@@ -33,36 +35,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
-class HeavyKeys:
-    """Hashes of the heavy values of ``keys``."""
-
-    keys: Sequence[str]
-    hashes: DataFrame
-
-    def only(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of heavy keys."""
-        return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("heavy_hash"), "left_semi")
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], in_memory: bool = False) -> Column | None:
+    """The condition that a row's key is heavy, from a thin probe of the keys; None if none is.
 
-    def without(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of all other keys."""
-        return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("heavy_hash"), "left_anti")
-
-
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """Estimate which keys are heavy from a thin probe of the key columns; None if none is."""
-    limit = heavy_rows(rows.sparkSession)
+    A heavy key has more than ``heavy_rows`` and would also hold its task up noticeably, which only
+    a bounded number of keys can. Where a key's rows are to be held ``in_memory``, the first is
+    enough, and if those keys are too many to list, all keys count as heavy.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    limit = heavy_rows(spark)
     share = min(1.0, _PROBES_PER_HEAVY_KEY / limit)
-    heavy = (
-        rows.select(F.xxhash64(*keys).alias("heavy_hash"))
-        .sample(share, seed=1)
-        .groupBy("heavy_hash")
-        .count()
-        .where(F.col("count") > limit * share)
-        .select("heavy_hash")
-    )
-    hashes = store_sized(heavy)
-    return HeavyKeys(keys, hashes.for_join()) if hashes.size else None
+    counts = rows.select(key.alias("key")).sample(share, seed=1).rollup("key").count()
+    large = counts.where(F.col("count") > limit * share).orderBy(F.desc("count"))
+    probes = dict(large.take(_MOST_LISTED_KEYS + 1))
+    total = probes.pop(None, 0)
+    noticeable = total * max(_SHARE_OF_TASK / shuffle_partitions(spark), 1 / _MOST_LISTED_KEYS)
+    heavy = [value for value, count in probes.items() if in_memory or count > noticeable]
+    if len(heavy) == _MOST_LISTED_KEYS:
+        return F.lit(True)
+    return key.isin(heavy) if heavy else None
 
 
 def lookup(
@@ -80,6 +71,6 @@ def lookup(
     heavy = None if dimension.small else find_heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(dimension.for_join(), keys, how)
-    heavy_entries = store_sized(heavy.only(dimension.rows)).for_join()
-    ordinary = heavy.without(rows).join(dimension.rows, keys, how)
-    return ordinary.unionByName(heavy.only(rows).join(heavy_entries, keys, how))
+    heavy_entries = store_sized(dimension.rows.where(heavy)).for_join()
+    ordinary = rows.where(~heavy).join(dimension.rows, keys, how)
+    return ordinary.unionByName(rows.where(heavy).join(heavy_entries, keys, how))

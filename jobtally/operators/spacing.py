@@ -1,9 +1,9 @@
 """Keep each key's first row, then each row that comes at least a gap after the last one kept.
 
-Whether a row is kept depends on every earlier choice, so no window can say it. For an ordinary
-key, one task walks the key's rows. A heavy key is first thinned out across the cluster by pointer
-jumping, until few enough candidates remain for the same walk. Thinning never removes a row that
-the walk would keep, and the walk ignores all others, so the result is exact.
+A window settles most rows: one after a pause of a whole gap is kept, and those right behind it are
+not. For the others it depends on every earlier choice, so one task walks them. A heavy key is first
+thinned out across the cluster by pointer jumping, until few enough candidates remain. Thinning
+never removes a row that would be kept, and only kept rows matter, so the result is exact.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtally.functions.times import millis
@@ -28,23 +28,48 @@ def keep_spaced(
     packed = rows.select(
         *keys, F.unix_millis(order[0]).alias("at"), F.struct(*order, *others).alias("row")
     )
-    heavy = find_heavy_keys(packed, keys)
+    heavy = find_heavy_keys(packed, keys, in_memory=True)
     if heavy is not None:
-        thinned = _thin_out(heavy.only(packed), keys, millis(gap))
-        packed = heavy.without(packed).unionByName(thinned)
-    return _walk(packed, keys, millis(gap)).select(*keys, "kept.row.*").select(rows.columns)
+        thinned = _thin_out(packed.where(heavy), keys, millis(gap))
+        packed = packed.where(~heavy).unionByName(thinned)
+    sure, doubtful = _settle(packed, keys, millis(gap))
+    kept = sure.unionByName(_walk(doubtful, keys, millis(gap)))
+    return kept.select(*keys, "row.*").select(rows.columns)
+
+
+def _settle(packed: DataFrame, keys: Sequence[str], gap: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that end a pause, and those that come a gap or more after the last such row."""
+    in_order, at = Window.partitionBy(*keys).orderBy("at", "row"), F.col("at")
+    resumed = F.max(F.when(F.col("ends_pause"), at))
+    marked = packed.withColumn(
+        "ends_pause", F.coalesce(at - F.lag(at).over(in_order) >= gap, F.lit(True))
+    ).withColumn("resumed", resumed.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    sure = marked.where("ends_pause").select(*keys, "row")
+    return sure, marked.where(at - F.col("resumed") >= gap).select(packed.columns)
 
 
 def _walk(packed: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    def step(kept: Column, item: Column) -> Column:
-        due = item["at"] - F.element_at(kept, -1)["at"] >= gap
-        return F.when(due, F.concat(kept, F.array(item))).otherwise(kept)
-
-    items = F.sort_array(F.collect_list(F.struct("at", "row"))).alias("items")
-    kept = F.aggregate("items", F.slice("items", 1, 1), step)
-    # Lists do not shrink by being started before the shuffle, so the rows are shuffled as they are.
-    lists = packed.repartition(*keys).groupBy(*keys).agg(items)
-    return lists.select(*keys, F.explode(kept).alias("kept"))
+    """Give each row the position of the first one due after it, and jump along those positions."""
+    not_yet_due = (
+        Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, gap - 1)
+    )
+    items = F.col("items")
+
+    def jump(positions: Column, _: Column) -> Column:
+        due = items[F.element_at(positions, -1)]["due"]
+        return F.when(due < F.size(items), F.array_append(positions, due)).otherwise(positions)
+
+    positions = F.aggregate(F.array_repeat(F.lit(0), "most_jumps"), F.array(F.lit(0)), jump)
+    most_jumps = F.least(F.count("*") - 1, F.floor((F.max("at") - F.min("at")) / gap))
+    return (
+        packed.withColumn("due", F.count("*").over(not_yet_due).cast("int"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("row", "due"))).alias("items"),
+            most_jumps.cast("int").alias("most_jumps"),
+        )
+        .select(*keys, F.explode(F.transform(positions, lambda n: items[n]["row"])).alias("row"))
+    )
 
 
 def _thin_out(packed: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

@@ -103,11 +103,11 @@ def along_timelines(
     slice_count = _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
     # Storing the slices fixes their borders: every later read must see the same ones.
     slices = materialize(
-        heavy.only(rows)
+        rows.where(heavy)
         .repartitionByRange(slice_count, *keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
     )
-    ordinary = passes(Timeline(heavy.without(rows), keys, order))
+    ordinary = passes(Timeline(rows.where(~heavy), keys, order))
     return ordinary.unionByName(passes(Timeline(slices, keys, order, sliced=True)).drop(_SLICE))
 
 

@@ -10,6 +10,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from jobtally.operators import skew
 from jobtally.operators.components import connected_components
 from jobtally.operators.median import median_of_counts
 from jobtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, lookup
@@ -110,8 +111,18 @@ def test_lookup_in_a_large_dimension_does_not_gather_the_heavy_key(unmerged_spar
     assert largest_task_share(joined) < 1 / 4
 
 
-def test_ordinary_keys_are_not_taken_for_heavy_ones(spark):
-    assert find_heavy_keys(spark.range(300_000).select(F.col("id") % 50).toDF("k"), ["k"]) is None
+def test_a_key_is_heavy_only_if_it_is_large_and_stands_out(unmerged_spark):
+    key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 100).alias("key")
+    rows = unmerged_spark.range(400_000).select(key)
+    assert_rows(rows.where(find_heavy_keys(rows, ["key"])).distinct(), [(-1,)])
+    assert find_heavy_keys(rows.where("key >= 0"), ["key"]) is None
+    assert find_heavy_keys(rows.limit(300), ["key"]) is None
+
+
+def test_no_large_key_is_held_in_memory_however_many_there_are(unmerged_spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_LISTED_KEYS", 10)
+    rows = unmerged_spark.range(300_000).select((F.col("id") % 100).alias("key"))
+    assert rows.where(~find_heavy_keys(rows, ["key"], in_memory=True)).isEmpty()
 
 
 def test_components_of_a_chain_a_star_and_loose_nodes(any_spark):
