@@ -22,7 +22,6 @@ from jobtally.sources.extracts import write_extract
 from jobtally.sources.fact_tables import mark_of
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.locations import Locations, folder_only
-from jobtally.sources.schemas import TRACKING
 from jobtally.sources.tables import ParquetTable
 from jobtally.streaming import ingest
 from jobtally.streaming.budget_alerts import BudgetAlerts
@@ -112,7 +111,10 @@ def _run(writer: DataStreamWriter, checkpoint: str, every: float | None) -> None
 
 
 def _tracking_files(at: Locations, tracking: str) -> ParquetTable:
-    return ParquetTable(at.spark, folder_only(tracking), TRACKING)
+    table = at.table(folder_only(tracking), "tracking")
+    if not isinstance(table, ParquetTable):
+        raise UsageError(f"{tracking} is not a plain folder of Parquet files, which a stream needs")
+    return table
 
 
 def stream_publish(
@@ -130,11 +132,17 @@ def stream_publish(
 
 
 def stream_load(
-    at: Locations, topic: str, facts: str, jobs: str, checkpoint: str, every: float | None = None
+    at: Locations,
+    topic: str,
+    facts: str,
+    jobs: str,
+    checkpoint: str,
+    every: float | None = None,
+    event_keys: bool = False,
 ) -> None:
     """Load the topic by position instead of by time, so that no late event is lost."""
-    messages = at.topic(topic).read_stream()
-    _run(ingest.load_stream(messages, at.facts(facts), at.table(jobs, "jobs")), checkpoint, every)
+    messages, job_table = at.topic(topic).read_stream(), at.table(jobs, "jobs")
+    _run(ingest.load_stream(messages, at.facts(facts), job_table, event_keys), checkpoint, every)
 
 
 def keep_live(

@@ -63,7 +63,7 @@ def load(
         if not batch.size:
             log.info("nothing to load after %s", mark)
             return LoadReport(mark, mark, 0, jobs_missing)
-        facts.append_load(batch.rows.select(FACT.names), batch.updated_at)
+        facts.append_load(batch.rows.select(FACT.names), mark, batch.updated_at)
     log.info("appended %d facts up to %s", batch.size, batch.updated_at)
     return LoadReport(mark, batch.updated_at, batch.size, jobs_missing)
 

@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtally.errors import ConcurrentWriteError
 from jobtally.functions.times import FIRST_MARK, from_micros, real_day
 from jobtally.sources.database import DatabaseTable
 from jobtally.sources.folder_table import FolderTable
-from jobtally.sources.schemas import FACT, declare
+from jobtally.sources.schemas import FACT, conform, declare
 
 STORED_FACT = declare("id bigint", FACT)
 
@@ -52,9 +53,9 @@ class FactFolder(FolderTable):
             stamps.append(greatest_time(self.read(), "updated_at"))
         return max(filter(None, stamps), default=FIRST_MARK)
 
-    def append_load(self, rows: DataFrame, stamp: datetime) -> None:
-        """Add, all or none, the ``rows`` of a load whose ``stamp`` is after the mark."""
-        self.append(rows, mark=stamp)
+    def append_load(self, rows: DataFrame, mark: datetime, stamp: datetime) -> None:
+        """Add the ``rows`` of a load from ``mark`` to ``stamp``, unless another load came first."""
+        self.append(rows, mark=max(mark, stamp))
 
 
 class FactDatabase(DatabaseTable):
@@ -72,9 +73,14 @@ class FactDatabase(DatabaseTable):
         """The greatest stamp."""
         return mark_of(self.aggregate("updated_at", "MAX").toDF("updated_at"))
 
-    def append_load(self, rows: DataFrame, stamp: datetime) -> None:
-        """Add, all or none, the ``rows`` of a load; they carry its ``stamp`` themselves."""
-        self.append(rows)
+    def append_load(self, rows: DataFrame, mark: datetime, stamp: datetime) -> None:
+        """Add the ``rows`` of a load from ``mark`` to ``stamp``, unless another load came first.
+
+        The check takes no lock, so it misses a load that is committing at the same time.
+        """
+        with self._moving_in(conform(rows, FACT)):
+            if self.mark() != mark:
+                raise ConcurrentWriteError(f"{self.name} was loaded past {mark} in the meantime")
 
 
 FactTable = FactFolder | FactDatabase

@@ -25,6 +25,10 @@ class Files:
         """Whether a file or folder is at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the existing ``path`` is a folder."""
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """Names of the entries of ``folder``."""
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))

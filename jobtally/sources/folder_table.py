@@ -68,12 +68,12 @@ class FolderTable:
 
     @staticmethod
     def find(spark: SparkSession, path: str) -> FolderTable | None:
-        """The table in ``path`` under its stored layout, for reading; None if there is none."""
+        """The table in ``path``, for reading its latest rows; None if there is none."""
         layout = Journal(spark, f"{path.rstrip('/')}/_journal").state.get("layout")
         if layout is None:
             return None
         schema = StructType.fromJson(layout["schema"])
-        return FolderTable(spark, path, schema, layout["partition_by"])
+        return _LatestRows(spark, path, schema, layout["partition_by"])
 
     def create(self) -> FolderTable:
         """Make the table, empty, unless it exists."""
@@ -249,6 +249,14 @@ class FolderTable:
         self._journal.save(**changes)
 
 
+class _LatestRows(FolderTable):
+    """A handle that follows other writers, as a stream that looks things up for weeks needs."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        self._journal.refresh()
+        return super().read(partitions)
+
+
 def _gather(rows: DataFrame, day: str) -> DataFrame:
     """Give a quiet day one file, and spread a busy day over many tasks.
 

@@ -71,9 +71,14 @@ class ParquetTable:
         """The rows of each file as it appears. A backlog is taken in batches of bounded size."""
         if "maxFilesPerTrigger" not in options:
             options.setdefault("maxBytesPerTrigger", str(_BYTES_PER_BATCH))
-        # The file source takes a single file only when it is named by a pattern.
-        parent, slash, name = self.path.rpartition("/")
         reader = self.spark.readStream.schema(self.schema).options(**options)
+        if not self.exists():
+            raise MissingTableError(self.path)
+        if Files(self.spark, self.path).is_folder(self.path):
+            return reader.parquet(self.path)
+        # A single file is taken only when it is named by a pattern. A folder must not be: Spark
+        # would then ignore the list of finished files that a writing stream keeps there.
+        parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

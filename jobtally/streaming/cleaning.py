@@ -16,7 +16,7 @@ from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
-from jobtally.streaming.runner import drain, for_each_batch, forget_after
+from jobtally.streaming.runner import catch_state_up, drain, for_each_batch, forget_after
 
 CLEAN_EVENT = declare(
     """msg_value, event_time timestamp, job_id bigint, custom_track, bid double,
@@ -26,12 +26,23 @@ DEAD_LETTER = declare(TOPIC_MESSAGE, "outcome")
 OUTCOME_COUNT = declare("arrival_hour timestamp, outcome, messages bigint")
 
 
-class Deduplicator:
-    """Passes on each distinct message value once, however far apart its copies arrive.
+def first_sightings(messages: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+    """Each distinct ``msg_value`` of a stream, in the batch that first brings it; for update mode.
 
     The state store remembers when each value was first and last seen. Unlike ``dropDuplicates``,
     such an aggregation collapses a flood of copies before the shuffle.
     """
+    values = messages.select("msg_value")
+    if lateness is not None:
+        values = forget_after(message_events(values).select("msg_value", "event_time"), lateness)
+    # In a stream this is the time of the batch, and the same again if the batch is replayed.
+    sightings = values.withColumn("at", F.current_timestamp()).groupBy(values.columns)
+    seen = sightings.agg((F.min("at") == F.max("at")).alias("is_new"))
+    return seen.where("is_new").select("msg_value")
+
+
+class Deduplicator:
+    """Passes on each distinct message value once, however far apart its copies arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta | None = None):
         self._clean = FolderTable(spark, folder, CLEAN_EVENT).create()
@@ -39,14 +50,7 @@ class Deduplicator:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append the valid events of a stream of topic messages when they are first seen."""
-        values = messages.select("msg_value")
-        if self._lateness is not None:
-            timed = message_events(values).select("msg_value", "event_time")
-            values = forget_after(timed, self._lateness)
-        # In a stream this is the time of the batch, and the same again if the batch is replayed.
-        sightings = values.withColumn("at", F.current_timestamp()).groupBy(values.columns)
-        seen = sightings.agg((F.min("at") == F.max("at")).alias("is_new"))
-        events = message_events(seen.where("is_new").select("msg_value"))
+        events = message_events(first_sightings(messages, self._lateness))
         return for_each_batch(events.select(CLEAN_EVENT.names), self._append).outputMode("update")
 
     def read(self) -> DataFrame:
@@ -55,8 +59,7 @@ class Deduplicator:
 
     def _append(self, events: DataFrame, batch: Batch, staging: str) -> None:
         if self._clean.has_applied(batch):
-            # A replayed batch must be computed too, or the state store would miss it.
-            materialize(events, staging)
+            catch_state_up(events)
         else:
             self._clean.append(events, batch)
 

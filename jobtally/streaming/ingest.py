@@ -14,7 +14,8 @@ from jobtally.sources.fact_tables import FactFolder, FactTable
 from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import Batch, Table
 from jobtally.sources.topics import FolderTopic, Topic
-from jobtally.streaming.runner import drain, for_each_batch
+from jobtally.streaming.cleaning import first_sightings
+from jobtally.streaming.runner import catch_state_up, drain, for_each_batch
 
 
 def publish_stream(
@@ -24,17 +25,25 @@ def publish_stream(
     return topic.send_stream(encode_events(publishable(tracking), message_format))
 
 
-def load_stream(messages: DataFrame, facts: FactTable, jobs: Table) -> DataStreamWriter:
-    """Append the partial hourly facts of every batch, with the companies of that moment."""
+def load_stream(
+    messages: DataFrame, facts: FactTable, jobs: Table, once_per_key: bool = False
+) -> DataStreamWriter:
+    """Append the partial hourly facts of every batch, with the companies of that moment.
+
+    ``once_per_key`` is for a topic whose messages all carry their event's key: equal messages are
+    then copies, and count once however far apart they arrive.
+    """
 
     def append(arrived: DataFrame, batch: Batch, staging: str) -> None:
         if facts.has_applied(batch):
+            catch_state_up(arrived)
             return
         staged = stage_facts(message_events(arrived), jobs.read(), staging)
         if staged.size:
             facts.append(staged.rows, batch)
 
-    return for_each_batch(messages.select("msg_value"), append)
+    values = first_sightings(messages) if once_per_key else messages.select("msg_value")
+    return for_each_batch(values, append).outputMode("update")
 
 
 def stream_publish_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(on_batch)
 
 
+def catch_state_up(replayed: DataFrame) -> None:
+    """Compute a batch whose output is already stored, or the state store would miss it."""
+    replayed.write.save(format="noop", mode="append")
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since ``checkpoint`` was last used, then stop."""
     query = _start(writer.trigger(availableNow=True), checkpoint)

@@ -23,10 +23,13 @@ from jobtally.sources.locations import Locations
 from jobtally.sources.schemas import TOPIC_MESSAGE, TRACKING
 from jobtally.sources.tables import CassandraTable
 from jobtally.sources.topics import KafkaTopic
+from jobtally.streaming.runner import drain
 from tests.compare import assert_rows
 
 KAFKA_RECORD = """key binary, value binary, topic string, partition int, offset bigint,
     timestamp timestamp, timestampType int"""
+ARRIVAL = datetime(2024, 3, 1, 10, tzinfo=timezone.utc)
+RECORD = (b"5", "é".encode(), "events", 3, 2**40, ARRIVAL, 0)
 CONNECTIONS = {
     "kafka": {"kafka.security.protocol": "SSL"},
     "cassandra": {"spark.cassandra.auth.username": "reader"},
@@ -73,12 +76,10 @@ def stand_in(spark, columns, rows, read_options, outbox):
 
 
 def test_from_the_event_store_to_the_broker_and_back(spark, tmp_path, monkeypatch):
-    arrival = datetime(2024, 3, 1, 10, tzinfo=timezone.utc)
-    record = (b"5", "é".encode(), "events", 3, 2**40, arrival, 0)
     broker = {"kafka.bootstrap.servers": "a:9092,b:9092", **CONNECTIONS["kafka"]}
     from_start = {**broker, "subscribe": "events", "startingOffsets": "earliest"}
     monkeypatch.setattr(
-        KafkaTopic, "FORMAT", stand_in(spark, KAFKA_RECORD, [record], from_start, tmp_path)
+        KafkaTopic, "FORMAT", stand_in(spark, KAFKA_RECORD, [RECORD], from_start, tmp_path)
     )
     row = tuple(map({"ts": "2024-03-01 10:00:00", "job_id": 5}.get, TRACKING.names))
     store = {"spark.cassandra.connection.host": "c:9042", "keyspace": "ads", "table": "raw"}
@@ -90,7 +91,7 @@ def test_from_the_event_store_to_the_broker_and_back(spark, tmp_path, monkeypatc
     topic = at.topic("kafka://a:9092,b:9092/events")
     tracking = at.table("cassandra://c:9042/ads/raw", "tracking").read()
     assert tracking.schema == TRACKING and topic.read().schema == TOPIC_MESSAGE
-    assert_rows(topic.read(), [(2**40, 3, arrival.replace(tzinfo=None), "5", "é")])
+    assert_rows(topic.read(), [(2**40, 3, ARRIVAL.replace(tzinfo=None), "5", "é")])
 
     assert publish(tracking, topic).messages == 1
     (sent,) = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
@@ -98,6 +99,18 @@ def test_from_the_event_store_to_the_broker_and_back(spark, tmp_path, monkeypatc
     assert sent == {**broker, "topic": "events", "key": "5"}
 
 
+def test_a_stream_from_one_topic_to_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "FORMAT", "parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.schemaInference", "true")
+    session.createDataFrame([RECORD], KAFKA_RECORD).write.parquet(f"{tmp_path}/in")
+    source, target = (
+        KafkaTopic(session, "a:9092", name, {"path": f"{tmp_path}/{name}"}) for name in ("in", "to")
+    )
+    drain(target.send_stream(source.read_stream()), f"{tmp_path}/checkpoint")
+    assert_rows(session.read.parquet(f"{tmp_path}/to").select("key", "value"), [("5", "é")])
+
+
 @pytest.mark.parametrize(
     "location", ["jdbc:mysql://host/db?password=secret", "cassandra://host/raw", "kafka://a/b"]
 )

@@ -7,7 +7,7 @@ from contextlib import closing
 
 import pytest
 
-from jobtally.errors import MissingTableError
+from jobtally.errors import ConcurrentWriteError, MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.plans.load import load
 from jobtally.plans.warehouse import database_warehouse, fill_warehouse
@@ -60,6 +60,13 @@ def test_a_load_resumes_from_the_mark_in_the_database(spark, facts, jobs):
     assert_rows(stored, [(1, 7, 2.0), (2, 0, 3.0)])
 
 
+def test_a_load_that_was_overtaken_appends_nothing(spark, facts, jobs):
+    load(messages(spark, 2), facts, jobs)
+    with pytest.raises(ConcurrentWriteError):
+        facts.append_load(facts.read().drop("id"), FIRST_MARK, utc(TEN))
+    assert facts.read().count() == 1
+
+
 def test_a_load_continues_a_fact_table_that_set_up_made_and_filled(spark, url, jobs):
     earlier = fact("2024-02-01", id=40, updated_at=utc("2024-02-01 10:00:00.000001"))
     inputs = {"hourly_facts": frame(spark, "hourly_facts", [earlier])}

@@ -75,6 +75,13 @@ def test_of_two_overlapping_writers_the_second_fails_whole(open_table):
     assert_rows(second.read(), [*FIRST_ROWS, ("2024-03-01", 3, 30)])
 
 
+def test_a_reader_follows_the_writer(open_table):
+    writer = open_table()
+    reader = FolderTable.find(writer.spark, writer.path)
+    writer.replace(rows(writer, ("2024-03-05", 5, 50)))
+    assert_rows(reader.read(), [("2024-03-05", 5, 50)])
+
+
 def test_other_layouts_and_stray_rows_are_refused(open_table):
     table = open_table()
     with pytest.raises(SchemaMismatchError):

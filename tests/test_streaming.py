@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from jobtally.streaming.cleaning import Deduplicator, RejectMonitor
 from jobtally.streaming.closing import HourCloser
 from jobtally.streaming.ingest import load_stream, publish_stream
 from jobtally.streaming.pairs import ClickConversionMatcher
-from jobtally.streaming.runner import keep_running
+from jobtally.streaming.runner import drain, keep_running
 from jobtally.streaming.windows import JobHours, PublisherTraffic
 from tests.compare import assert_rows, assert_same, run_sql, select
 from tests.faults import crash_at_commit
@@ -88,6 +89,20 @@ def test_the_streaming_loader_loses_and_doubles_nothing(spark, odd_dir, tmp_path
     assert_as_in_one_batch(facts, "stream_load_hourly_facts", odd_dir)
 
 
+def test_the_streaming_loader_counts_a_key_once_across_a_replay(spark, empty_dir, tmp_path):
+    facts, jobs = FactFolder(spark, f"{tmp_path}/facts"), dataset_table(spark, empty_dir, "jobs")
+    feed = Feed(spark, tmp_path, "topic_messages")
+
+    def send_and_load(keys):
+        feed.add([message("2024-03-01 10:00:00", create_time=key) for key in keys])
+        feed.drain(lambda messages: load_stream(messages, facts, jobs, once_per_key=True))
+
+    with crash_at_commit(1, after=True), pytest.raises(StreamingQueryException):
+        send_and_load("aab")
+    send_and_load("abc")
+    assert_rows(facts.read().select("clicks"), [(2,), (1,)])
+
+
 def test_the_streaming_publisher_sends_each_row_once(spark, odd_dir, tmp_path):
     feed, topic = Feed(spark, tmp_path, "tracking"), FolderTopic(spark, str(tmp_path / "topic"))
     for part in [*parts_of(odd_dir, "tracking", 2), []]:
@@ -96,6 +111,16 @@ def test_the_streaming_publisher_sends_each_row_once(spark, odd_dir, tmp_path):
     assert_as_in_one_batch(read_back(topic, KEYED), "stream_publish_tracking", odd_dir)
 
 
+def test_files_of_an_unfinished_send_are_not_loaded(spark, empty_dir, tmp_path):
+    feed, topic = Feed(spark, tmp_path, "tracking"), FolderTopic(spark, str(tmp_path / "topic"))
+    feed.add([event("2024-03-01 10:00:00")]).drain(lambda rows: publish_stream(rows, topic))
+    (sent,) = (tmp_path / "topic").glob("*.parquet")
+    shutil.copyfile(sent, sent.with_name("part-of-a-lost-task.parquet"))
+    facts, jobs = FactFolder(spark, f"{tmp_path}/facts"), dataset_table(spark, empty_dir, "jobs")
+    drain(load_stream(topic.read_stream(), facts, jobs), f"{tmp_path}/loaded")
+    assert_rows(facts.read().select("clicks"), [(1,)])
+
+
 def test_matches_are_found_across_batches_and_replays(spark, odd_dir, tmp_path):
     feed, job = Feed(spark, tmp_path, "tracking"), ClickConversionMatcher(spark, f"{tmp_path}/out")
     for part in parts_of(odd_dir, "tracking", 2):
