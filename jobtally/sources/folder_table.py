@@ -196,16 +196,15 @@ class FolderTable:
         A change that is being written right now is among them, and so is what a reader that
         started earlier may still need: remove only what two lists, some hours apart, both name.
         """
-        files, data = Files(self.spark, self.path), f"{self.path}/data"
-        written = [f"data/{name}" for name in files.names(data)] if files.exists(data) else []
+        written = list(filter(_is_change, self._entries("data")))
         if self.partition_by:
             written = [folder for change in written for folder in self._partitions_in(change)]
         return sorted(map(self._locate, set(written) - set(self._folders())))
 
     def _require_own_folder(self) -> None:
         """A new table among other files would hide them, and its loader would start all over."""
-        files = Files(self.spark, self.path)
-        if files.exists(self.path) and set(files.names(self.path)) - {"data", "_journal"}:
+        others = set(self._entries(".")) - {"./data", "./_journal"}
+        if others or not all(map(_is_change, self._entries("data"))):
             raise UsageError(f"{self.path} holds other files; a new table needs its own folder")
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -217,8 +216,11 @@ class FolderTable:
         return reader.parquet(*map(self._locate, folders)).select(self.schema.names)
 
     def _partitions_in(self, folder: str) -> list[str]:
-        names = Files(self.spark, self.path).names(self._locate(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        return [entry for entry in self._entries(folder) if f"/{self.partition_by}=" in entry]
+
+    def _entries(self, folder: str) -> list[str]:
+        files, path = Files(self.spark, self.path), f"{self.path}/{folder}"
+        return [f"{folder}/{name}" for name in files.names(path)] if files.exists(path) else []
 
     def _partition(self) -> Column:
         return F.col(self.partition_by) if self._partition_value is None else self._partition_value
@@ -266,5 +268,9 @@ def _gather(rows: DataFrame, day: str) -> DataFrame:
     return rows.repartition(tasks, day) if tasks else rows.hint("rebalance", day)
 
 
+def _is_change(folder: str) -> bool:
+    return folder.startswith((_APPENDED, _WRITTEN))
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from jobtally.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from jobtally.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError, UsageError
 from jobtally.sources import folder_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.journal import Journal
@@ -99,6 +99,15 @@ def test_a_table_that_was_never_created_is_missing_and_not_empty(spark, tmp_path
     assert_rows(FolderTable(spark, str(tmp_path), ROW).create().read(), [])
 
 
+def test_foreign_files_are_neither_built_over_nor_listed_as_unused(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "table"), ROW).create()
+    for parent in ("table", "project"):
+        (tmp_path / parent / "data" / "precious").mkdir(parents=True)
+    assert table.unused_folders() == []
+    with pytest.raises(UsageError, match="other files"):
+        FolderTable(spark, str(tmp_path / "project"), ROW)
+
+
 def test_a_journal_of_any_length_is_opened_at_its_last_entry(spark, tmp_path):
     writer = Journal(spark, str(tmp_path))
     for number in range(1, 19):
