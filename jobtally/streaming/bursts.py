@@ -28,13 +28,14 @@ CLICK_RUN = declare("uid, started timestamp, ended timestamp, clicks bigint, spe
 class BurstDetector:
     """Keeps a table of bursts, which late clicks may create, extend or join.
 
-    Runs of any length are stored cut at midnight, so a batch rewrites only its own days, and a task
-    sees at most one row per ten seconds of one visitor's day. The few runs that are long or lie
-    next to midnight are kept apart as candidates; bursts are put together from those.
+    Clicks are appended as pieces of runs, split by day. A batch joins the pieces of the visitors
+    and days that it touches, so a task sees about one row per ten seconds of one visitor's day. The
+    few runs that are long or lie next to midnight are kept as candidates; bursts are put together
+    from those. Spark's session windows would not do: they never reopen a session once written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._runs = FolderTable(spark, f"{folder}/runs", CLICK_RUN, "day", _day()).create()
+        self._pieces = FolderTable(spark, f"{folder}/pieces", CLICK_RUN, "day", _day()).create()
         self._candidates = FolderTable(spark, f"{folder}/candidates", CLICK_RUN).create()
         self._bursts = FolderTable(spark, f"{folder}/bursts", CLICK_RUN).create()
 
@@ -48,13 +49,21 @@ class BurstDetector:
         return self._bursts.read()
 
     def _add_clicks(self, clicks: DataFrame, batch: Batch, staging: str) -> None:
-        pieces, days = self._runs.stage(_shortest_runs(clicks), staging)
-        if not self._runs.has_applied(batch):
-            by_day = self._runs.read(days).unionByName(pieces).withColumn("day", _day())
-            self._runs.replace(join_runs(by_day, "uid", "day"), days, batch)
-        # The other two tables follow from the runs, so writing them twice does no harm.
-        untouched = self._candidates.read().where(~_day().cast("string").isin(days))
-        self._candidates.replace(untouched.unionByName(self._runs.read(days).where(_may_burst())))
+        new, days = self._pieces.stage(_shortest_runs(clicks), staging)
+        is_replay, is_first = self._pieces.has_applied(batch), self._pieces.is_empty()
+        if not is_replay:
+            self._pieces.append(new, batch)
+        new = new.withColumn("day", _day())
+        touched = new.select("uid", "day").distinct()
+
+        def join_touched(rows: DataFrame, how: str) -> DataFrame:
+            return rows.withColumn("day", _day()).join(touched, ["uid", "day"], how)
+
+        pieces = new if is_first else join_touched(self._pieces.read(days), "left_semi")
+        runs = join_runs(pieces, "uid", "day")
+        untouched = join_touched(self._candidates.read(), "left_anti").drop("day")
+        # The other two tables follow from the pieces, so writing them twice does no harm.
+        self._candidates.replace(untouched.unionByName(runs.where(_may_burst())))
         whole_runs = join_runs(self._candidates.read(), "uid")
         self._bursts.replace(whole_runs.where(F.col("clicks") >= BURST_CLICKS))
 

@@ -23,9 +23,9 @@ from jobtally.operators.messages import message_events
 from jobtally.sources.datasets import stream_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
-from jobtally.sources.scratch import materialize, work_folder
+from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import Batch
-from jobtally.streaming.runner import drain, for_each_batch, forget_after
+from jobtally.streaming.runner import catch_state_up, drain, for_each_batch, forget_after
 
 JOB_HOUR = declare(
     """job_id bigint, window_start timestamp, window_end timestamp, clicks bigint,
@@ -112,9 +112,9 @@ class PublisherTraffic:
         return self._windows.read()
 
     def _store(self, changed: DataFrame, batch: Batch, staging: str) -> None:
-        # A replayed batch must be computed too, or the state store would miss it.
-        changed = materialize(changed, staging)
-        if not self._windows.has_applied(batch):
+        if self._windows.has_applied(batch):
+            catch_state_up(changed)
+        else:
             self._windows.upsert(changed, ["publisher_id", "window_start"], batch)
 
 
