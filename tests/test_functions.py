@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobtally.functions.text import email_key, phone_key, read_amount, read_id, web_host
+from jobtally.functions.text import email_key, folded, phone_key, read_amount, read_id, web_host
 from jobtally.functions.times import loose_time, real_day, strict_time
 from jobtally.operators.messages import with_payload
 from tests.compare import rows_of
@@ -69,6 +69,11 @@ def test_readers(spark, reader):
     assert read_all(spark, reader, expected) == expected
 
 
+def test_lower_casing_follows_all_of_unicode_and_only_spaces_are_trimmed(spark):
+    expected = {text: text.strip(" ").lower() for text in (" İZMİR ", "ΟΔΟΣ", "STRAẞE", "\tÉTÉ")}
+    assert read_all(spark, folded, expected) == expected
+
+
 def test_every_near_miss_of_a_time_is_judged_like_python_does(spark):
     def parse(text):
         if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,3})?", text, re.ASCII):
