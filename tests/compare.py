@@ -9,18 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from jobtally.sources.schemas import TABLES
 from jobtally.specs import complete_sql
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a self-contained statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
