@@ -50,7 +50,9 @@ class Vocabulary(NamedTuple):
     pattern: str = WORD_PATTERN
 
 
-def read_vocabulary(name: str, folder: str | None = None, pattern: str = WORD_PATTERN) -> Vocabulary:
+def read_vocabulary(
+    name: str, folder: str | None = None, pattern: str = WORD_PATTERN
+) -> Vocabulary:
     """A file of base64 tokens and their ranks, from ``folder`` or else from ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -85,12 +87,13 @@ def encode_documents(
 
     # A mark keeps the row from being empty once its text is gone.
     rows = packed(docs.withColumn("token_ids", F.lit(0)), whole_text().alias("text"))
-    outlined = with_batch_function(rows, "outline", "binary", partial(_outlines, splitter, listed), "text")
+    outline, assemble = partial(_outlines, splitter, listed), partial(_assemble, listed)
+    outlined = with_batch_function(rows, "outline", "binary", outline, "text")
     slim = outlined.select(
         F.col("row").dropFields("text").alias("row"), digest(F.col("text")).alias("key"), "outline"
     )
     joined = salted_join(slim, rare_ids, "key", "left")
-    whole = with_batch_function(joined, "ids", "array<int>", partial(_assemble, listed), "outline", "rare")
+    whole = with_batch_function(joined, "ids", "array<int>", assemble, "outline", "rare")
     return unpacked(whole, token_ids=F.col("ids"))
 
 
@@ -120,10 +123,12 @@ def encode_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     size, rank_of = len(word), ranks.get
-    # Pieces are known by their first byte. One that was absorbed, or lies beyond the word, ends at 0.
+    # A piece is known by its first byte. One that was absorbed, or lies beyond the word, ends at 0.
     end_of, before = [*range(1, size + 1), 0], list(range(-1, size))
     merges = [
-        (rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None
+        (rank, at, at + 2)
+        for at in range(size - 1)
+        if (rank := rank_of(word[at : at + 2])) is not None
     ]
     heapify(merges)
     while merges:
@@ -169,7 +174,7 @@ def _frequent_words(sample: DataFrame, splitter: regex.Pattern, most: int) -> Da
 def _encode_rare_words(
     docs: DataFrame, vocabulary: Vocabulary, splitter: regex.Pattern, listed: Broadcast, folder: str
 ) -> DataFrame:
-    """For the ``key`` of each distinct text, the ids of its unlisted words in order, as ``rare``."""
+    """For each distinct text's ``key``, the ids of its unlisted words in order, as ``rare``."""
 
     def unlisted(texts: pa.Array) -> pa.Array:
         words = _split(splitter, texts)

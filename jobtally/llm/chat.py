@@ -22,7 +22,9 @@ _BEFORE_ESCAPE = "|".join(rf"{first}(?=\\*{rest})" for first, rest in _HALVES)
 _ESCAPE = "|".join(rf"\\(?<={first}\\)(?=\\*{rest})" for first, rest in _HALVES)
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 512) -> DataFrame:
+def format_chats(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 512
+) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` and ``loss_spans``.
 
     The spans cover the texts of ``trained_role`` and no marker, in code points from 0 with the end
@@ -56,7 +58,8 @@ def read_turns(text: Column) -> Column:
         return F.transform(texts, lambda each: record(role=role, text=_unescaped(each)))
 
     messages = F.array_remove(F.split(text, re.escape(END)), "")
-    return F.flatten(F.transform(messages, lambda each: let(F.split(each, re.escape(BODY)), turns_of)))
+    split = F.transform(messages, lambda message: F.split(message, re.escape(BODY)))
+    return F.flatten(F.transform(split, turns_of))
 
 
 def texts_under_loss(text: Column, loss_spans: Column) -> Column:
@@ -86,7 +89,8 @@ def _merged(turns: Column) -> Column:
         message = record(role=turn["role"], texts=F.concat(earlier, F.array(turn["text"])))
         return F.concat(done, F.array(message))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    none = F.array().cast("array<struct<role: string, texts: array<string>>>")
+    return F.aggregate(turns, none, add)
 
 
 def _pieces(message: Column, trained_role: str) -> Column:
@@ -113,4 +117,5 @@ def _concatenated(pieces: Column) -> Column:
 
     nothing = record(length=0, spans=F.array().cast("array<struct<start: int, end: int>>"))
     texts = F.transform(pieces, lambda each: F.concat(each["before"], each["text"], each["after"]))
-    return record(text=F.array_join(texts, ""), loss_spans=F.aggregate(pieces, nothing, measure)["spans"])
+    measured = F.aggregate(pieces, nothing, measure)
+    return record(text=F.array_join(texts, ""), loss_spans=measured["spans"])

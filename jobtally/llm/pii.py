@@ -72,7 +72,7 @@ def _recognizer(kind: str, pattern: str, valid: Callable, score: float, cues: st
     return Recognizer(kind, regex.compile(pattern), valid, score, frozenset(cues.split()))
 
 
-# (*SKIP) changes no match. It keeps a long run that fails from being tried from each of its letters.
+# (*SKIP) changes no match. It keeps a long run that fails from being tried again at each letter.
 RECOGNIZERS = (
     _recognizer(
         "email",
@@ -113,10 +113,11 @@ RECOGNIZERS = (
 _DOUBTS = frozenset("dummy example invoice isbn order sample serial test version".split())
 _CUE_GAIN = 0.3
 _DOUBT_LOSS = 0.2
-_CONTEXT_LETTERS = 40
+_CONTEXT = 40
 _WORD = regex.compile(r"\p{L}+")
 _DIGIT_OR_AT_SIGN = regex.compile(r"[0-9@]")
-_FOUND = "struct<masked: string, spans: array<struct<kind: string, start: int, end: int, score: double>>>"
+_SPAN = "struct<kind: string, start: int, end: int, score: double>"
+_FOUND = f"struct<masked: string, spans: array<{_SPAN}>>"
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -149,8 +150,8 @@ def _examine(min_score: float, text: str) -> dict:
 
 
 def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:
-    around = f"{text[max(0, start - _CONTEXT_LETTERS) : start]} {text[end : end + _CONTEXT_LETTERS]}"
-    words = set(_WORD.findall(around.lower()))
+    before, after = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
+    words = set(_WORD.findall(f"{before} {after}".lower()))
     change = _CUE_GAIN * bool(words & recognizer.cues) - _DOUBT_LOSS * bool(words & _DOUBTS)
     return round(min(1.0, recognizer.score + change), 2)
 

@@ -35,7 +35,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight contiguous shards of nearly equal bytes.
 
-    ``law`` names what is balanced. With one more shard all cuts move, so no ``grown_shard`` is given.
+    ``law`` names what is balanced. One more shard would move all cuts, so ``grown_shard`` is null.
     """
     return assign_shards(_documents(spark, data_dir), shards=8).select(
         "doc_id",
@@ -117,7 +117,8 @@ def tokens_with_digests(docs: DataFrame) -> DataFrame:
         return hashlib.sha256(ids.astype("<u4")).hexdigest()
 
     vocabulary = read_vocabulary(VOCABULARY_FILE)
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
+    decoded = decode_documents(encoded, vocabulary)
     return with_value_function(decoded, "ids_sha256", "string", sha256, "token_ids").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

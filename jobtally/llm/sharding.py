@@ -35,7 +35,8 @@ def assign_shards(docs: DataFrame, shards: int, order_by: Sequence[str] = ("doc_
     rows = packed(docs, size.alias("size"), order.alias("order"))
     ordered = rows.repartitionByRange("order").sortWithinPartitions("order").drop("order")
     schema = f"{ordered.schema.toDDL()}, bytes_before bigint, rows_before bigint"
-    summed = store(map_batches(ordered, _running_sums, schema).withColumn("part", F.spark_partition_id()))
+    summed = map_batches(ordered, _running_sums, schema)
+    summed = store(summed.withColumn("part", F.spark_partition_id()))
 
     starts, total = _part_starts(summed)
     twice_middle = "CAST(2 * (part_bytes + bytes_before) + size AS DECIMAL(20))"

@@ -83,16 +83,18 @@ def hamming_links(
 
     parts = F.ceil(F.col("copies") / tile_size)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     cells = (
         salted_join(entries, crowded, "bucket", "left", spread_by=["fingerprint"])
         .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), parts - 1), own)))
-        .select("fingerprint", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("cell"))
+        .select("fingerprint", cell.alias("cell"))
         .repartition("cell")
         .groupBy("cell")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
-    return map_batches(cells.select("members"), partial(_link_cells, max_distance), "a bigint, b bigint")
+    link = partial(_link_cells, max_distance)
+    return map_batches(cells.select("members"), link, "a bigint, b bigint")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -119,7 +121,8 @@ def _fingerprints_and_groups(
         raise UsageError("shingles and tiles must not be empty, and max_distance must be 0 to 63")
     keyed = docs.select("doc_id", "text", document_key().alias("document"))
     text = whole_text().cast("binary")
-    hashed = with_value_function(keyed, "fingerprint", "bigint", partial(fingerprint, shingle_words), text)
+    simhash = partial(fingerprint, shingle_words)
+    hashed = with_value_function(keyed, "fingerprint", "bigint", simhash, text)
     prints = store(hashed.drop("text"))
     with staging_folder(docs.sparkSession) as folder:
         measures = F.min(corpus_order("document")).alias("place"), F.count("*").alias("copies")
@@ -128,7 +131,8 @@ def _fingerprints_and_groups(
         nodes = distinct.withColumnRenamed("fingerprint", "node")
         members = store(nodes.join(connected_components(nodes, links), "node"), folder)
         totals = F.min("place").alias("first"), F.sum("copies").alias("component_size")
-        components = store(members.groupBy("component").agg(*totals, F.count("*").alias("copies")), folder)
+        components = members.groupBy("component").agg(*totals, F.count("*").alias("copies"))
+        components = store(components, folder)
         groups = salted_join(
             members, components.drop("copies"), "component", counts=components, spread_by=["node"]
         ).select(
@@ -142,7 +146,7 @@ def _fingerprints_and_groups(
 
 
 def _link_cells(max_distance: int, batches: Batches) -> Batches:
-    """Compare the members of each cell, and tie each fingerprint to the root of those it reaches."""
+    """Compare the members of each cell, and tie each fingerprint to the least that it reaches."""
     for batch in batches:
         members = values_of(batch["members"].flatten()).view(np.uint64)
         sizes = values_of(batch["members"].value_lengths())
@@ -153,7 +157,8 @@ def _link_cells(max_distance: int, batches: Batches) -> Batches:
             active = active[active + gap < cell_end[active]]
             if not len(active):
                 break
-            close = active[np.bitwise_count(members[active] ^ members[active + gap]) <= max_distance]
+            distances = np.bitwise_count(members[active] ^ members[active + gap])
+            close = active[distances <= max_distance]
             root = _united(root, node_of[close], node_of[close + gap])
         tied = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"a": nodes[tied], "b": nodes[root[tied]]})

@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Words end at ASCII white space and are compared unchanged, through 128-bit hashes of windows.
     All occurrences go, the first too, and the other may be in the same text or in a repeated row.
-    ``text`` keeps its remaining white space. ``n_words`` and ``n_removed`` count words of the input,
+    ``text`` keeps its remaining white space. ``n_words`` and ``n_removed`` count the given words,
     and ``removed_spans`` gives the maximal repeats by word number, from 0 with the end excluded.
 
     Every row is returned. Null texts stay null, and texts shorter than a window stay as they are.
@@ -78,16 +78,16 @@ def _block_length(window: int) -> int:
 
 
 def _hit_blocks(texts: DataFrame, block: int, folder: str) -> DataFrame:
-    """Each distinct text with blocks that occur again: a ``number``, its ``copies`` and ``hits``."""
+    """Each distinct text with blocks that recur: a ``number``, its ``copies`` and ``hits``."""
     hashed = with_batch_function(texts, "blocks", "array<bigint>", partial(_blocks, block), "text")
     measures = F.first("blocks").alias("blocks"), F.count("*").alias("copies")
     distinct = store(hashed.groupBy("key").agg(*measures), folder)
     blocks = distinct.select("key", "copies", F.posexplode("blocks").alias("at", "hash"))
 
-    tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(blocks.count() / _BLOCKS_PER_TASK))
-    parcels = map_batches(
-        texts.select("text"), partial(_parcels, block, tasks), "task int, probes boolean, hashes binary"
-    )
+    needed = math.ceil(blocks.count() / _BLOCKS_PER_TASK)
+    tasks = max(shuffle_partitions(texts.sparkSession), needed)
+    schema = "task int, probes boolean, hashes binary"
+    parcels = map_batches(texts.select("text"), partial(_parcels, block, tasks), schema)
     delivered = parcels.repartitionById(tasks, "task").sortWithinPartitions("probes")
     anchors = store(map_batches(delivered, _probe_index, "hash bigint"), folder)
 
@@ -101,7 +101,7 @@ def _hit_blocks(texts: DataFrame, block: int, folder: str) -> DataFrame:
 
 
 def _rolling_hashes(words: Words, length: int) -> np.ndarray:
-    """A polynomial hash of the ``length`` words from each position, across the ends of texts too."""
+    """A polynomial hash of the ``length`` words from each position, even across two texts."""
     count = len(words.hashes)
     powers = np.cumprod(np.full(count, _HASH_BASE, np.uint64))
     sums = np.cumulative_sum(words.hashes * powers, include_initial=True)
@@ -115,12 +115,14 @@ def _runs(texts: pa.Array, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     owners = words.owners()
     starts = np.flatnonzero(np.arange(len(owners)) + block <= words.offsets[1:][owners])
     owners = owners[starts]
-    return _rolling_hashes(words, block)[starts], owners, (starts - words.offsets[owners]) % block == 0
+    aligned = (starts - words.offsets[owners]) % block == 0
+    return _rolling_hashes(words, block)[starts], owners, aligned
 
 
 def _blocks(block: int, texts: pa.Array) -> pa.Array:
     hashes, owners, aligned = _runs(texts, block)
-    return lists_of(hashes[aligned].view(np.int64), np.bincount(owners[aligned], minlength=len(texts)))
+    counts = np.bincount(owners[aligned], minlength=len(texts))
+    return lists_of(hashes[aligned].view(np.int64), counts)
 
 
 def _parcels(block: int, tasks: int, batches: Batches) -> Batches:
@@ -194,7 +196,11 @@ def _unrepeated_extensions(texts: DataFrame, hits: DataFrame, window: int) -> Da
     return (
         map_batches(anchored, extend, schema)
         .groupBy("head", "tail")
-        .agg(*[F.min(name).alias(name) for name in ("number", "start")], F.sum("copies").alias("places"))
+        .agg(
+            F.min("number").alias("number"),
+            F.min("start").alias("start"),
+            F.sum("copies").alias("places"),
+        )
         .where(F.col("places") == 1)
         .repartition("number")
         .groupBy("number")
@@ -210,7 +216,8 @@ def _cut(window: int, text: bytes, hits: np.ndarray | None, misses: np.ndarray |
     n_words = len(word_starts)
     repeated = ()
     if hits is not None:
-        repeated = np.setdiff1d(_extensions(hits, n_words, window), [] if misses is None else misses)
+        extensions = _extensions(hits, n_words, window)
+        repeated = np.setdiff1d(extensions, [] if misses is None else misses)
     if not len(repeated):
         return {"text": None, "n_words": n_words, "spans": []}
     gaps = np.diff(repeated) > window

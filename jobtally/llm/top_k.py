@@ -137,13 +137,15 @@ class Block(NamedTuple):
 
 
 def _search_cell(pivots: np.ndarray, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    vectors, asked = (_matrix(t["vector"].combine_chunks(), pivots.shape[1]) for t in (rows, queries))
+    vectors = _matrix(rows["vector"].combine_chunks(), pivots.shape[1])
+    asked = _matrix(queries["vector"].combine_chunks(), pivots.shape[1])
     distances = values_of(rows["distances"].combine_chunks().flatten()).reshape(-1, len(pivots))
     squares = np.square(vectors, dtype=float).sum(axis=1)
     block = Block(rows["id"].to_numpy(), vectors, squares, distances.T.copy())
     own_ids, numbers = queries["id"].to_numpy(), queries["query"].to_numpy()
     found = [np.empty((4, 0), np.int64)]
-    for own_id, number, query, to_pivots in zip(own_ids, numbers, asked, pivot_distances(asked, pivots).T):
+    asked_distances = pivot_distances(asked, pivots).T
+    for own_id, number, query, to_pivots in zip(own_ids, numbers, asked, asked_distances):
         ids, scores, _ = block.search(own_id, query, to_pivots, k)
         found.append(np.broadcast_arrays(own_id, number, ids, scores))
     return pa.table(list(np.hstack(found)), names=["query_id", "query", "id", "score"])
@@ -151,7 +153,7 @@ def _search_cell(pivots: np.ndarray, k: int, rows: pa.Table, queries: pa.Table)
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return rows.where(F.isnotnull("id") & (squared_length < _SQUARED_LENGTH_LIMIT))
 
 
