@@ -93,14 +93,11 @@ def train_quality_model(
         counts = measured.groupBy("doc_id").agg(F.count("*").alias("copies"))
         judged = store(salted_join(measured, verdicts, "doc_id", "left", counts=counts), folder)
         ranker = fit_ranker(*_preference_pairs(judged, max_pairs))
-        scores, below, errors = _score_distribution(judged, ranker)
-    total = max(1, below[-1])
+        thresholds, shares, errors = _possible_cuts(judged, ranker)
     if reject_share is None:
-        reject_share = below[np.argmin(errors)] / total if ranker.weights.any() else 0.0
-    cut = np.searchsorted(below / total, reject_share, "right") - 1
-    padded = np.r_[scores[:1] - 2, scores, scores[-1:] + 2]
-    threshold = padded[cut : cut + 2].mean() if len(scores) else -1
-    return QualityModel(ranker, float(threshold), float(below[cut] / total))
+        reject_share = shares[_safest_cut(thresholds, errors)] if ranker.weights.any() else 0.0
+    cut = np.searchsorted(shares, reject_share, "right") - 1
+    return QualityModel(ranker, float(thresholds[cut]), float(shares[cut]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -177,8 +174,8 @@ def _preference_pairs(judged: DataFrame, max_pairs: int) -> list[np.ndarray]:
     return [np.resize(side, (pairs, _MEASURES)) for side in (good, bad)]
 
 
-def _score_distribution(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray, ...]:
-    """The distinct scores; for a cut before each and after all, the rows below and the errors."""
+def _possible_cuts(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray, ...]:
+    """Thresholds around and between all scores, with the share below and the labels misjudged."""
 
     def score(measures: pa.Array) -> pa.Array:
         return pa.array(ranker.scores(_matrix(measures)))
@@ -191,4 +188,12 @@ def _score_distribution(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray,
         .sort_by("score")
     )
     rows, good, bad = (offsets_of(column.to_numpy()) for column in steps.columns[1:])
-    return steps["score"].to_numpy(), rows, good + bad[-1] - bad
+    scores = steps["score"].to_numpy()
+    padded = np.r_[scores.min(initial=0) - 2, scores, scores.max(initial=0) + 2]
+    return (padded[:-1] + padded[1:]) / 2, rows / max(1, rows[-1]), good + bad[-1] - bad
+
+
+def _safest_cut(thresholds: np.ndarray, errors: np.ndarray) -> int:
+    """Of the cuts with the fewest errors, the one that leaves the most room on both sides."""
+    best = np.flatnonzero(errors == errors.min())
+    return best[np.abs(thresholds[best] - thresholds[best[[0, -1]]].mean()).argmin()]
