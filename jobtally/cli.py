@@ -81,9 +81,6 @@ _OPTIONS = {
     "first_day": {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
     "last_day": {"type": date.fromisoformat, "help": "last day, included"},
     "tables": {"nargs": "+", "choices": list(TABLES), "metavar": "TABLE", "help": "table names"},
-    "start": {"type": utc_time, "help": "the events fall within a day of this time"},
-    "events_per_job": {"type": int, "help": "average number of events per job"},
-    "seed": {"type": int, "help": "the same seed gives the same events"},
     "table": {"choices": LIVE_TABLES, "help": "which live table to keep"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the command queries"},
     "output_format": {"choices": ["parquet", "csv", "json"], "help": "format of the output"},

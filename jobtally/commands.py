@@ -13,7 +13,7 @@ from jobtally.catalog import all_queries
 from jobtally.errors import MissingTableError, UsageError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import MessageFormat
-from jobtally.plans import imports, repair, synthetic, topic_care, warehouse
+from jobtally.plans import imports, repair, topic_care, warehouse
 from jobtally.plans import compact as compacting
 from jobtally.plans import load as loading
 from jobtally.plans import publish as publishing
@@ -261,21 +261,6 @@ def build_job_dimension(at: Locations, data_dir: str, into: str) -> None:
     rebuild_job_dimension(at.spark, data_dir, folder_only(into))
 
 
-def generate(
-    at: Locations,
-    jobs: str,
-    publishers: str,
-    tracking: str,
-    start: datetime,
-    events_per_job: int = 30,
-    seed: int = 0,
-) -> None:
-    """Append a day of made-up traffic on real ids to the tracking table, for a load test."""
-    job_rows, boards = at.table(jobs, "jobs").read(), at.table(publishers, "publishers").read()
-    events = synthetic.synthetic_events(job_rows, boards, events_per_job, start, seed=seed)
-    at.table(tracking, "tracking").append(events)
-
-
 def unused_folders(at: Locations, folder: str) -> None:
     """Print the subfolders that a table no longer uses; nothing here ever removes them."""
     table = FolderTable.find(at.spark, folder_only(folder))
@@ -319,7 +304,6 @@ COMMANDS = (
     import_tracking,
     import_facts,
     build_job_dimension,
-    generate,
     unused_folders,
     query,
 )

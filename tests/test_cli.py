@@ -63,12 +63,11 @@ def test_from_raw_events_through_repairs_to_a_report(spark, run, table, tmp_path
     assert_rows(report.select("clicks", "spend"), [(5, 0.0), (1, 2.0), (1, 3.0)])
 
 
-def test_made_up_traffic_through_both_streams(run, table):
-    run("generate --jobs {jobs} --publishers {publishers} --tracking ~/raw --start 2024-05-01")
-    run("stream-publish --tracking ~/raw --topic ~/topic --checkpoint ~/published")
+def test_raw_events_through_both_streams(run, table):
+    run("stream-publish --tracking {tracking} --topic ~/topic --checkpoint ~/sent --normalize-times")
     run("stream-load --topic ~/topic --facts ~/facts --jobs {jobs} --checkpoint ~/loaded")
-    events = "sum(clicks + conversion + qualified_application + disqualified_application)"
-    assert_rows(table("facts").selectExpr(events, "max(dates)"), [(30, "2024-05-01")])
+    expected = [("2024-03-01", 1, 2.0), ("2024-03-02", 1, 3.0)]
+    assert_rows(table("facts").select("dates", "clicks", "spend_hour"), expected)
 
 
 def test_publishing_from_a_given_time_and_loading_without_jobs(run, table, capsys):

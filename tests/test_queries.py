@@ -51,7 +51,7 @@ def test_query_matches_its_sql_without_pairing_all_rows(request, started, name,
 
 
 @pytest.mark.parametrize(("session", "dataset"), RUNS[-2:])
-@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "synth_events"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_usable_input_gives_no_rows(request, started, name, session, dataset):
     rows, _ = started[request.node.nodeid].result()
     assert rows.num_rows == 0
