@@ -12,6 +12,7 @@ from jobtally.functions.text import read_amount
 from jobtally.functions.times import loose_time
 from jobtally.operators.events import (
     EVENT_ORDER,
+    content_digest,
     event_day,
     has_visitor,
     price,
@@ -21,6 +22,7 @@ from jobtally.operators.events import (
 from jobtally.operators.skew import lookup
 from jobtally.operators.spacing import keep_spaced
 from jobtally.sources.datasets import read_table, read_tables
+from jobtally.sources.scratch import materialize
 
 
 def off_range_bids(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def off_schedule_spend(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
         time > F.col("ends_at"), "after_end"
     )
     return (
-        lookup(clicks, schedule, ["job_id"])
+        lookup(clicks, schedule, ["job_id"], like=tracking)
         .withColumn("timing", timing)
         .where(F.col("timing").isNotNull())
         .groupBy("job_id", "publisher_id", "timing")
@@ -86,6 +88,7 @@ def repeat_charges(tracking: DataFrame, free_for: timedelta = timedelta(minutes=
     clicks do not extend that time. Clicks without a visitor are always billable.
     """
     clicks = valid_clicks(tracking).select("uid", "job_id", *EVENT_ORDER, "campaign_id", "bid")
+    clicks = materialize(clicks)
     billed = keep_spaced(clicks.where(has_visitor()), ["uid", "job_id"], EVENT_ORDER, free_for)
     # Every click enters once as seen, and a visitor's billable click a second time as billed.
     entries = clicks.withColumns({"seen": F.lit(True), "billed": ~has_visitor()}).unionByName(
@@ -100,17 +103,11 @@ def repeat_charges(tracking: DataFrame, free_for: timedelta = timedelta(minutes=
 
 
 def retry_charges(tracking: DataFrame) -> DataFrame:
-    """Per campaign and day, the clicks that were stored again under a new key, and their price.
-
-    Rows are compared by their time, job, campaign and bid, and by a hash of all other columns, so
-    the long texts are never shuffled. The hash skips nulls, so it is also told where they stand.
-    """
-    others = tracking.drop("create_time").columns
-    content = F.xxhash64(*others, *map(F.isnull, others))
+    """Per campaign and day, the clicks that were stored again under a new key, and their price."""
     retries = F.col("count") - 1
     return (
         valid_clicks(tracking)
-        .groupBy("event_time", "job_id", "campaign_id", "bid", content)
+        .groupBy("event_time", "job_id", "campaign_id", "bid", content_digest(tracking))
         .count()
         .groupBy(or_zero("campaign_id"), event_day())
         .agg(

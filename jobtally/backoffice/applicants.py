@@ -64,7 +64,8 @@ def people(applications: DataFrame) -> DataFrame:
         .where(F.col("uses") > 1)
         .drop("uses")
     )
-    links = lookup(details, store_sized(shared), ["sort", "detail"]).select("id", "first_id")
+    sharing = lookup(details, store_sized(shared), ["sort", "detail"], like=details)
+    links = sharing.select("id", "first_id")
     components = connected_components(applications.select("id").toDF("node"), links.toDF("a", "b"))
     return components.select(
         F.col("node").alias("application_id"),

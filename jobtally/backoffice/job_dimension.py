@@ -11,7 +11,7 @@ from jobtally.operators.skew import lookup
 from jobtally.sources.datasets import read_tables
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
-from jobtally.sources.scratch import work_folder
+from jobtally.sources.scratch import materialize, work_folder
 
 JOB_DIMENSION = declare(
     """job_id bigint, title, active boolean, company_id bigint, company_name, campaign_id bigint,
@@ -24,7 +24,7 @@ def flatten_jobs(
     jobs: DataFrame, companies: DataFrame, campaigns: DataFrame, groups: DataFrame
 ) -> DataFrame:
     """Every job once. Unreadable values and the names of missing parents are null."""
-    flat = jobs.select(
+    typed = jobs.select(
         F.col("id").alias("job_id"),
         "title",
         read_flag("is_active").alias("active"),
@@ -39,8 +39,10 @@ def flatten_jobs(
         "group": groups.select("id", "name"),
     }
     # Jobs without a group are many, and one agency may own most of the rest: both are heavy keys.
+    flat = stored = materialize(typed)
     for parent, rows in names.items():
-        flat = lookup(flat, rows.toDF(f"{parent}_id", f"{parent}_name"), [f"{parent}_id"], "left")
+        key = f"{parent}_id"
+        flat = lookup(flat, rows.toDF(key, f"{parent}_name"), [key], "left", like=stored)
     return flat.select(JOB_DIMENSION.names)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero
 from jobtally.functions.times import millis
-from jobtally.journeys.funnel import JOURNEY, JOURNEY_ORDER, journey_events
-from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, price, valid_events
+from jobtally.journeys.funnel import JOURNEY, JOURNEY_ORDER, stored_steps
+from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, price
 from jobtally.operators.timeline import Timeline, along_timelines
 from jobtally.sources.datasets import read_table
 
@@ -26,17 +26,16 @@ _OPENS, _CLICK, _CLOSES = -1, 0, 1
 
 def last_clicks(tracking: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Every conversion, with the visitor's last click on that job within ``lookback``, if any."""
-    events = valid_events(tracking)
+    events = stored_steps(tracking, (CLICK, CONVERSION), "publisher_id")
 
     def with_last_click(line: Timeline) -> DataFrame:
         click = F.struct("create_time", "event_time", or_zero("publisher_id"))
         return line.previous("click", F.when(is_kind(CLICK), click)).rows.where(is_kind(CONVERSION))
 
-    steps = journey_events(events, (CLICK, CONVERSION), "publisher_id")
-    anonymous = events.where(is_kind(CONVERSION) & ~has_visitor()).select(steps.columns)
-    conversions = along_timelines(steps, JOURNEY, JOURNEY_ORDER, with_last_click).unionByName(
-        anonymous, allowMissingColumns=True
-    )
+    steps = events.where(has_visitor())
+    anonymous = events.where(is_kind(CONVERSION) & ~has_visitor())
+    credited = along_timelines(steps, JOURNEY, JOURNEY_ORDER, with_last_click, stored=True)
+    conversions = credited.unionByName(anonymous, allowMissingColumns=True)
     lag = F.unix_millis("event_time") - F.unix_millis("click.event_time")
     in_time = lag <= millis(lookback)
     return conversions.select(
@@ -54,17 +53,18 @@ def linear_credit(tracking: DataFrame, lookback: timedelta = LOOKBACK) -> DataFr
 
     Each conversion becomes two marks, where its lookback window opens and closes.
     """
-    events = valid_events(tracking)
     roles = F.when(is_kind(CLICK), F.lit([_CLICK])).otherwise(F.lit([_OPENS, _CLOSES]))
     shift = F.when(F.col("role") == _OPENS, millis(lookback)).otherwise(0)
     click_columns = ("campaign_id", "publisher_id", "bid")
+    events = stored_steps(tracking, (CLICK, CONVERSION), *click_columns)
     marks = (
-        journey_events(events, (CLICK, CONVERSION), *click_columns)
+        events.where(has_visitor())
         .withColumn("role", F.explode(roles))
         .withColumn("at", F.unix_millis("event_time") - shift)
         .drop("event_time", "custom_track")
     )
-    credited = along_timelines(marks, JOURNEY, ["at", "role", "create_time"], _credit_clicks)
+    order = ["at", "role", "create_time"]
+    credited = along_timelines(marks, JOURNEY, order, _credit_clicks, stored=True)
     anonymous = events.where(is_kind(CLICK) & ~has_visitor()).select(*click_columns)
     return (
         credited.unionByName(anonymous, allowMissingColumns=True)

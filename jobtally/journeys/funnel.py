@@ -31,6 +31,12 @@ def journey_events(events: DataFrame, kinds: tuple[str, ...], *columns: str) ->
     return events.where(has_visitor() & is_kind(*kinds)).select(*JOURNEY, *JOURNEY_ORDER, *columns)
 
 
+def stored_steps(tracking: DataFrame, kinds: tuple[str, ...], *columns: str) -> DataFrame:
+    """Like :func:`journey_events`, but with those of no visitor, and from one scan however used."""
+    events = valid_events(tracking).where(is_kind(*kinds))
+    return materialize(events.select(*JOURNEY, *JOURNEY_ORDER, *columns))
+
+
 def _journeys(line: Timeline) -> DataFrame:
     time = F.unix_millis("event_time")
     line = line.previous("earlier_click", F.when(is_kind(CLICK), time))

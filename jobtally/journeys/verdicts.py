@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.functions.times import millis
-from jobtally.journeys.funnel import JOURNEY, JOURNEY_ORDER, journey_events
-from jobtally.operators.events import CONVERSION, QUALIFIED, UNQUALIFIED, is_kind, valid_events
+from jobtally.journeys.funnel import JOURNEY, JOURNEY_ORDER, stored_steps
+from jobtally.operators.events import CONVERSION, QUALIFIED, UNQUALIFIED, has_visitor, is_kind
 from jobtally.operators.median import median_of_counts
 from jobtally.operators.timeline import Timeline, along_timelines
 from jobtally.sources.datasets import read_table
@@ -22,20 +22,28 @@ def turnaround(tracking: DataFrame) -> DataFrame:
 
     An application's answer is the first verdict for the same visitor and job from its time on.
     The median is over answered ones only, so read it beside the number still waiting.
+    Applications ``without_visitor`` cannot be matched to a verdict, and are counted apart.
     """
-    kinds = (CONVERSION, QUALIFIED, UNQUALIFIED)
-    events = journey_events(valid_events(tracking), kinds, "campaign_id")
+    events = stored_steps(tracking, (CONVERSION, QUALIFIED, UNQUALIFIED), "campaign_id")
+    anonymous = events.where(is_kind(CONVERSION) & ~has_visitor()).select(
+        or_zero("campaign_id"), F.lit(True).alias("anonymous")
+    )
     by_wait = materialize(
-        along_timelines(events, JOURNEY, JOURNEY_ORDER, _waits)
+        along_timelines(events.where(has_visitor()), JOURNEY, JOURNEY_ORDER, _waits, stored=True)
+        .unionByName(anonymous, allowMissingColumns=True)
         .groupBy("campaign_id", "wait_ms")
-        .agg(F.count("*").alias("applications"), F.count("wait_ms").alias("answered"))
+        .agg(
+            F.count_if(F.isnull("anonymous")).alias("applications"),
+            F.count("wait_ms").alias("answered"),
+            F.count("anonymous").alias("without_visitor"),
+        )
     )
     answered = by_wait.where(F.col("wait_ms").isNotNull())
     medians = median_of_counts(answered, ["campaign_id"], "wait_ms", "answered")
     hour = millis(timedelta(hours=1))
     return (
         by_wait.groupBy("campaign_id")
-        .agg(*sums("applications", "answered"), F.max("wait_ms").alias("longest"))
+        .agg(*sums("applications", "answered", "without_visitor"), F.max("wait_ms").alias("most"))
         .join(medians, "campaign_id", "left")
         .select(
             "campaign_id",
@@ -43,7 +51,8 @@ def turnaround(tracking: DataFrame) -> DataFrame:
             "answered",
             (F.col("applications") - F.col("answered")).alias("waiting"),
             (F.col("median") / hour).alias("median_hours"),
-            (F.col("longest") / hour).alias("longest_hours"),
+            (F.col("most") / hour).alias("longest_hours"),
+            "without_visitor",
         )
     )
 

@@ -28,7 +28,7 @@ from jobtally.operators.events import (
 )
 from jobtally.operators.skew import lookup
 from jobtally.sources.datasets import read_table
-from jobtally.sources.scratch import materialize_measured
+from jobtally.sources.scratch import materialize, materialize_measured
 from jobtally.sources.sizes import Sized, store_sized
 
 HURRIED_CLICKS_PER_MINUTE = 6
@@ -46,12 +46,18 @@ def traffic_scores(tracking: DataFrame) -> DataFrame:
     """One row per clicking visitor and per publisher, with the spend to dispute.
 
     A publisher's signs are its visitors', averaged over clicks, and its score is the share of its
-    visitors' clicks that came from flagged ones. Clicks without a visitor cannot be judged.
+    visitors' clicks that came from flagged ones. Clicks without a visitor cannot be judged, and
+    are counted apart as the publisher's ``unjudged_clicks``.
     """
-    events = valid_events(tracking).where(has_visitor() & is_kind(CLICK, CONVERSION))
-    device = F.when(null_if_empty("ua").isNotNull(), F.xxhash64("ua", "sr"))
+    device = F.when(null_if_empty("ua").isNotNull(), F.xxhash64("ua", "sr")).alias("device")
+    stored = materialize(
+        valid_events(tracking)
+        .where(is_kind(CLICK, CONVERSION))
+        .select("uid", or_zero("publisher_id"), device, "custom_track", "event_time", "bid")
+    )
+    events = stored.where(has_visitor())
     activity, seen = materialize_measured(
-        events.groupBy("uid", or_zero("publisher_id"), device.alias("device")).agg(
+        events.groupBy("uid", "publisher_id", "device").agg(
             count_kind(CLICK).alias("clicks"),
             count_kind(CONVERSION).alias("conversions"),
             click_spend().alias("spend"),
@@ -59,8 +65,15 @@ def traffic_scores(tracking: DataFrame) -> DataFrame:
         rate=or_zero(F.try_divide(F.sum("conversions"), F.sum("clicks"))),
     )
     visitors = store_sized(_score_visitors(activity, _hurried_clicks(events), seen["rate"]))
-    publishers = _score_publishers(activity, visitors)
-    return _labelled(visitors.rows, "visitor", "uid").unionByName(
+    anonymous = stored.where(is_kind(CLICK) & ~has_visitor()).groupBy("publisher_id")
+    publishers = (
+        _score_publishers(activity, visitors)
+        .join(anonymous.agg(F.count("*").alias("unjudged_clicks")), "publisher_id", "full")
+        .fillna(0)
+        .fillna(False)
+    )
+    all_judged = visitors.rows.withColumn("unjudged_clicks", F.lit(0))
+    return _labelled(all_judged, "visitor", "uid").unionByName(
         _labelled(publishers, "publisher", "publisher_id")
     )
 
@@ -114,7 +127,7 @@ def _score_publishers(activity: DataFrame, visitors: Sized) -> DataFrame:
     flagged = F.col("flagged").cast("int")
     verdicts = visitors.select("uid", "flagged", *SIGN_WEIGHTS)
     return (
-        lookup(activity.where(F.col("clicks") > 0), verdicts, ["uid"])
+        lookup(activity.where(F.col("clicks") > 0), verdicts, ["uid"], like=activity)
         .groupBy("publisher_id")
         .agg(
             *sums("clicks", "conversions", "spend"),
@@ -137,6 +150,7 @@ def _labelled(scores: DataFrame, entity: str, key: str) -> DataFrame:
         "score",
         "flagged",
         "disputed_spend",
+        "unjudged_clicks",
     )
 
 

@@ -53,14 +53,15 @@ def click_examples(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
         )
 
     events = journey_events(valid_events(tracking), (CLICK, CONVERSION), *_CLICK_FEATURES)
-    clicks = along_timelines(events, JOURNEY, JOURNEY_ORDER, label)
+    events = materialize(events)
+    clicks = along_timelines(events, JOURNEY, JOURNEY_ORDER, label, stored=True)
     adverts = jobs.select(
         F.col("id").alias("job_id"),
         F.lit(True).alias("known_job"),
         read_id("minor_id").alias("occupation"),
         folded("work_schedule").alias("work_schedule"),
     )
-    examples = lookup(clicks, adverts, ["job_id"], "left")
+    examples = lookup(clicks, adverts, ["job_id"], "left", like=events)
     return examples.withColumn("utm_medium", folded("utm_medium"))
 
 

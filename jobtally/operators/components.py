@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtally.operators.skew import heavy_rows, lookup
-from jobtally.sources.scratch import materialize_measured
+from jobtally.sources.scratch import materialize, materialize_measured
 from jobtally.sources.sizes import Sized, store_sized
 
 
@@ -37,19 +37,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not seen["edges"]:
             break
         merges.append(store_sized(_choose_leaders(edges, seen["edges"], number)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges = _relabel(edges, merges[-1], "a", "b")
 
     # Later merges are smaller, so they are composed first and the nodes are joined only once.
     while len(merges) > 1:
         later = merges.pop()
-        merges[-1] = store_sized(_relabel(merges[-1].rows, "leader", later))
+        merges[-1] = store_sized(_relabel(merges[-1].rows, later, "leader"))
     labelled = nodes.select("node", F.col("node").alias("label"))
     if merges:
-        labelled = _relabel(labelled, "label", merges[0])
+        labelled = materialize(_relabel(labelled, merges[0], "label"))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labelled, store_sized(components), ["label"]).drop("label")
+    return lookup(labelled, store_sized(components), ["label"], like=labelled).drop("label")
 
 
 def _choose_leaders(edges: DataFrame, edge_count: int, pass_number: int) -> DataFrame:
@@ -91,7 +91,10 @@ def _choose_leaders(edges: DataFrame, edge_count: int, pass_number: int) -> Data
     )
 
 
-def _relabel(rows: DataFrame, column: str, leaders: Sized) -> DataFrame:
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("new"))
-    joined = lookup(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _relabel(stored: DataFrame, leaders: Sized, *columns: str) -> DataFrame:
+    rows = stored
+    for column in columns:
+        renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("new"))
+        joined = lookup(rows, renamed, [column], "left", like=stored)
+        rows = joined.withColumn(column, F.coalesce("new", column)).drop("new")
+    return rows

@@ -60,6 +60,11 @@ def price() -> Column:
     return or_zero(F.col("bid").cast("double"))
 
 
+def content_digest(tracking: DataFrame) -> Column:
+    """A SHA-256 that rows share if they are equal but for their key, as those of a retry are."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*tracking.drop("create_time").columns)), 256))
+
+
 def count_kind(kind: str) -> Column:
     """Aggregate: the number of events of ``kind``."""
     return F.count_if(is_kind(kind))

@@ -25,6 +25,7 @@ from jobtally.operators.events import (
     is_kind,
     price,
 )
+from jobtally.operators.skew import lookup
 from jobtally.sources.scratch import materialize_measured
 
 PLACEMENT = ("publisher_id", "campaign_id", "group_id")
@@ -92,21 +93,23 @@ def job_companies(jobs: DataFrame) -> DataFrame:
     return companies.where(F.col("company_id").isNotNull())
 
 
-def with_company(rollup: DataFrame, jobs: DataFrame) -> DataFrame:
+def with_company(rollup: DataFrame, jobs: DataFrame, stored: bool = False) -> DataFrame:
     """Add the job's ``company_id``, or 0. The campaign and group stay those of the events.
 
-    The job table grows with the business, so there is no broadcast hint: Spark broadcasts it
-    while it is small. Beyond that it shuffles the rollup, never the events, and its adaptive
-    execution splits the partition of a busy job.
+    The companies are broadcast while they are measured to be few. Beyond that the rollup is
+    shuffled, never the events, with the rows of a busy job dealt out to many tasks. To find such
+    jobs it is stored first, unless the caller has ``stored`` it.
     """
     others = [name for name in rollup.columns if name not in GRAIN]
-    joined = rollup.join(job_companies(jobs), "job_id", "left")
+    joined = lookup(rollup, job_companies(jobs), ["job_id"], "left", rollup if stored else None)
     return joined.select(*GRAIN, or_zero("company_id"), *others)
 
 
-def as_facts(rollup: DataFrame, jobs: DataFrame, updated_at: datetime | None) -> DataFrame:
+def as_facts(
+    rollup: DataFrame, jobs: DataFrame, updated_at: datetime | None, stored: bool = False
+) -> DataFrame:
     """A rollup in the layout of the fact table."""
-    return with_company(rollup, jobs).withColumns(
+    return with_company(rollup, jobs, stored).withColumns(
         {"sources": F.lit(FACT_SOURCE), "updated_at": F.lit(updated_at).cast("timestamp")}
     )
 
@@ -142,7 +145,7 @@ def stage_facts(
         latest=F.max(F.unix_micros("last_event")),
     )
     latest = from_micros(seen["latest"])
-    rows = as_facts(hours.where(counted).drop("last_event"), jobs, latest)
+    rows = as_facts(hours.where(counted).drop("last_event"), jobs, latest, stored=True)
     return FactBatch(rows, seen["size"], latest)
 
 

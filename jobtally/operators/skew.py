@@ -1,9 +1,9 @@
 """Heavy keys: finding them, and joining on them without sending their rows to one task.
 
 One job or one robot visitor can own a third of all rows. Sums and counts do not mind, because
-they are added up before the shuffle; joins and ordered passes do. Those first split their input
-into the rows of ordinary keys, which take the plain route, and the rows of heavy keys. Both routes
-are exact, so the split decides only how fast a job is, never what it returns.
+they are added up before the shuffle; joins and ordered passes do. Those first look for heavy
+keys in the key columns of stored rows, and then spread the rows of these over many tasks. That
+decides only how fast a job is, never what it returns.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.sources.sizes import Sized, sized, store_sized
+from jobtally.sources.scratch import materialize
+from jobtally.sources.sizes import Sized, sized
 
 HEAVY_ROWS_SETTING = "spark.jobtally.heavyKeyRows"
 
 _DEFAULT_HEAVY_ROWS = 100_000
 _PROBES_PER_HEAVY_KEY = 100
 _MOST_LISTED_KEYS = 4096
+_SALT = "lookup_salt"
+_SALTS_PER_TASK = 16
+_MOST_SALTS = 4096
 
 # A key is heavy from this share of an average shuffle task's rows on.
 _SHARE_OF_TASK = 0.25
@@ -36,7 +40,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], in_memory: bool = False) -> Column | None:
-    """The condition that a row's key is heavy, from a thin probe of the keys; None if none is.
+    """The condition that a row's key is heavy, from a scan of stored ``rows``; None if none is.
 
     A heavy key has more than ``heavy_rows`` and would also hold its task up noticeably, which only
     a bounded number of keys can. Where a key's rows are to be held ``in_memory``, the first is
@@ -57,20 +61,31 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], in_memory: bool = Fals
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame | Sized, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame | Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of many ``rows`` to a ``dimension`` that has one row per key.
 
-    A small dimension is broadcast whole. Of a large one, only the entries of heavy keys are, so
-    their rows stay where they are while the rest is shuffled evenly. The dimension is read more
-    than once: pass it through ``store_sized`` if it is costly to compute.
+    A small dimension is broadcast. A large one takes one shuffle, in which the rows of heavy
+    keys are dealt out to many tasks. ``rows`` are computed once: the heavy keys are sought in
+    ``like``, a stored frame with much the same keys, or else ``rows`` are stored first. The
+    dimension is read to measure it, so pass it through ``store_sized`` if it is costly to compute.
     """
-    keys = list(keys)
     if isinstance(dimension, DataFrame):
         dimension = sized(dimension)
-    heavy = None if dimension.small else find_heavy_keys(rows, keys)
+    if dimension.small:
+        return rows.join(dimension.for_join(), list(keys), how)
+    if like is None:
+        rows = like = materialize(rows)
+    heavy = find_heavy_keys(like, keys)
     if heavy is None:
-        return rows.join(dimension.for_join(), keys, how)
-    heavy_entries = store_sized(dimension.rows.where(heavy)).for_join()
-    ordinary = rows.where(~heavy).join(dimension.rows, keys, how)
-    return ordinary.unionByName(rows.where(heavy).join(heavy_entries, keys, how))
+        return rows.join(dimension.rows, list(keys), how)
+    salts = min(_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    ways = F.when(heavy, salts).otherwise(1)
+    # Unlike a random salt, this one is the same when a lost task runs again.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
+    copied = dimension.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -23,7 +23,10 @@ from jobtally.sources.scratch import materialize, materialize_measured
 def keep_spaced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    """The ``rows`` that are kept. ``order`` starts with a time in whole milliseconds."""
+    """The ``rows`` that are kept. ``order`` starts with a time in whole milliseconds.
+
+    ``rows`` are read more than once, so store them first.
+    """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     packed = rows.select(
         *keys, F.unix_millis(order[0]).alias("at"), F.struct(*order, *others).alias("row")
@@ -101,7 +104,7 @@ def _link_instants(instants: DataFrame, keys: Sequence[str], gap: int) -> DataFr
         first = F.col("earlier").isNull()
         return line.rows.where(~is_instant).select(*keys, "at", "target", first.alias("kept"))
 
-    return along_timelines(marks, keys, ["position", "is_instant"], link)
+    return along_timelines(marks, keys, ["position", "is_instant"], link, stored=True)
 
 
 def _jump(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:

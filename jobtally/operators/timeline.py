@@ -91,12 +91,15 @@ def along_timelines(
     keys: Sequence[str],
     order: Sequence[str],
     passes: Callable[[Timeline], DataFrame],
+    stored: bool = False,
 ) -> DataFrame:
     """Run ``passes`` over the timeline of every key.
 
     It is called once for the ordinary keys and once for any heavy ones, so it may aggregate
-    within a key but not across keys.
+    within a key but not across keys. ``rows`` are read more than once, so they are computed and
+    stored first, unless the caller has ``stored`` them.
     """
+    rows = rows if stored else materialize(rows)
     heavy = find_heavy_keys(rows, keys)
     if heavy is None:
         return passes(Timeline(rows, keys, order))

@@ -66,11 +66,13 @@ def restate_companies(facts: FactFolder, jobs: DataFrame) -> DataFrame:
     Facts of unknown jobs, or of jobs whose company is unreadable, stay as they are.
     """
     companies = job_companies(jobs).withColumnRenamed("company_id", "current_company_id")
-    stale = lookup(facts.read(), companies, ["job_id"]).where(_is_stale())
+    stored = facts.read()
+    stale = lookup(stored, companies, ["job_id"], like=stored).where(_is_stale())
     stale, days = facts.stage(stale)
     if days:
         company = F.when(_is_stale(), F.col("current_company_id")).otherwise(F.col("company_id"))
-        rows = lookup(facts.read(days), companies, ["job_id"], "left")
+        of_days = facts.read(days)
+        rows = lookup(of_days, companies, ["job_id"], "left", like=of_days)
         facts.replace(rows.withColumn("company_id", company).drop("current_company_id"), days)
     return stale.select(
         "id",

@@ -115,7 +115,7 @@ def spend_by_city(facts: DataFrame, locations: DataFrame) -> DataFrame:
         {"city_id": F.lit(0), "cities": F.lit(1)}
     )
     return (
-        lookup(cities, shares, ["job_id"])
+        lookup(cities, shares, ["job_id"], like=cities)
         .unionByName(nowhere)
         .groupBy("city_id")
         .agg(

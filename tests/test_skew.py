@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobtally.operators import skew
 from jobtally.operators.components import connected_components
 from jobtally.operators.median import median_of_counts
+from jobtally.operators.rollup import GRAIN, with_company
 from jobtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, lookup
 from jobtally.operators.spacing import keep_spaced
 from jobtally.operators.timeline import along_timelines
@@ -111,6 +112,15 @@ def test_lookup_in_a_large_dimension_does_not_gather_the_heavy_key(unmerged_spar
     assert largest_task_share(joined) < 1 / 4
 
 
+def test_the_busy_jobs_facts_get_their_company_in_many_tasks(unmerged_spark):
+    job = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rollup = unmerged_spark.range(40_000).withColumns(dict.fromkeys(GRAIN, F.col("id")))
+    jobs = unmerged_spark.range(40_000).withColumn("company_id", F.lit("7"))
+    facts = with_company(rollup.withColumn("job_id", job), jobs)
+    placed = facts.withColumn("task", F.spark_partition_id()).where("company_id = 7")
+    assert largest_task_share(placed) < 1 / 4
+
+
 def test_a_key_is_heavy_only_if_it_is_large_and_stands_out(unmerged_spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 100).alias("key")
     rows = unmerged_spark.range(400_000).select(key)
