@@ -21,7 +21,7 @@ from jobtally.operators.events import (
     is_kind,
     valid_events,
 )
-from jobtally.operators.facts import dated_facts
+from jobtally.operators.facts import dated_facts, typed_facts
 from jobtally.operators.rollup import MEASURES, PLACEMENT
 from jobtally.operators.skew import lookup
 from jobtally.sources.datasets import read_table, read_tables
@@ -114,7 +114,7 @@ def _double_loads(facts: DataFrame) -> DataFrame:
         .drop("copies")
     )
     return (
-        lookup(rows, store_sized(repeated), ["content"])
+        lookup(rows, store_sized(repeated), ["content"], like=rows)
         .where(F.col("id") > F.col("first_id"))
         .select("id", F.lit("double_load").alias("rule_name"), "content.job_id")
     )
@@ -123,11 +123,12 @@ def _double_loads(facts: DataFrame) -> DataFrame:
 def past_loads(facts: DataFrame) -> DataFrame:
     """What each load wrote, going by its stamp.
 
-    A sound load has no hour that starts after its stamp: the next one would take it again.
+    Every row counts, ``undated_rows`` too. A sound load has none of those, and no hour that starts
+    after its stamp: the next load would take it again.
     """
     hour = F.col("hour_start")
     return (
-        dated_facts(facts)
+        typed_facts(facts)
         .groupBy("updated_at")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -135,18 +136,24 @@ def past_loads(facts: DataFrame) -> DataFrame:
             F.max(hour).alias("last_hour"),
             *sums("clicks", "conversions", "spend"),
             F.count_if(hour > F.col("updated_at")).alias("rows_after_stamp"),
+            F.count_if(hour.isNull()).alias("undated_rows"),
         )
     )
 
 
 def fragmentation(facts: DataFrame) -> DataFrame:
-    """Per day, the stored rows against the grains that folding them would leave."""
+    """Per real day, the stored rows against the rows that folding them would leave.
+
+    A row without a usable hour is never folded, so it counts on both sides.
+    """
+    folded = F.count_distinct("job_id", "hour_start", *PLACEMENT)
     return (
-        dated_facts(facts)
+        typed_facts(facts)
+        .where(F.isnotnull("event_day"))
         .groupBy("event_day")
         .agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("job_id", "hour_start", *PLACEMENT).alias("grains"),
+            (folded + F.count_if(F.isnull("hour_start"))).alias("grains"),
         )
         .withColumn("rows_per_grain", F.col("fact_rows") / F.col("grains"))
     )

@@ -29,26 +29,30 @@ def _is_dated() -> Column:
     return F.col("event_day").isNotNull() & hours.isNotNull() & hours.between(0, 23)
 
 
-def dated_facts(facts: DataFrame) -> DataFrame:
-    """The facts with a real day and hour, with nulls as 0, under the names that reports use."""
+def typed_facts(facts: DataFrame) -> DataFrame:
+    """All facts, with nulls as 0, under the names that reports use.
+
+    ``event_day`` is null without a real day, and ``hour_start`` also without a real hour.
+    """
     hour_number = F.unix_date("event_day").cast("bigint") * 24 + F.col("hours")
-    return (
-        _with_day(facts)
-        .where(_is_dated())
-        .select(
-            *map(or_zero, FACT_IDS),
-            "event_day",
-            F.timestamp_seconds(hour_number * 3600).alias("hour_start"),
-            or_zero(F.col("clicks")).cast("bigint").alias("clicks"),
-            or_zero(F.col("conversion")).cast("bigint").alias("conversions"),
-            or_zero(F.col("qualified_application")).cast("bigint").alias("qualified"),
-            or_zero(F.col("disqualified_application")).cast("bigint").alias("disqualified"),
-            or_zero(F.col("spend_hour")).alias("spend"),
-            "updated_at",
-        )
+    return _with_day(facts).select(
+        *map(or_zero, FACT_IDS),
+        "event_day",
+        F.when(_is_dated(), F.timestamp_seconds(hour_number * 3600)).alias("hour_start"),
+        or_zero(F.col("clicks")).cast("bigint").alias("clicks"),
+        or_zero(F.col("conversion")).cast("bigint").alias("conversions"),
+        or_zero(F.col("qualified_application")).cast("bigint").alias("qualified"),
+        or_zero(F.col("disqualified_application")).cast("bigint").alias("disqualified"),
+        or_zero(F.col("spend_hour")).alias("spend"),
+        "updated_at",
     )
 
 
+def dated_facts(facts: DataFrame) -> DataFrame:
+    """The :func:`typed_facts` that have a real day and hour."""
+    return typed_facts(facts.where(F.col("hours").between(0, 23))).where(F.isnotnull("event_day"))
+
+
 def undated_facts(facts: DataFrame) -> DataFrame:
     """The facts that :func:`dated_facts` leaves out, unchanged."""
     return _with_day(facts).where(~_is_dated()).drop("event_day")

@@ -39,7 +39,7 @@ def events_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the sound events that the next load skips because they are not after the mark."""
+    """Show the events, of any kind or age, that the next load skips as not after the mark."""
     messages, facts = read_tables(spark, data_dir, "topic_messages", "hourly_facts")
     late = with_reason(messages, mark_of(facts)).where(F.col("reason") == "late")
     return late.select(DECODED_EVENT.names)
