@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtally.functions.numbers import or_zero, sums
@@ -17,38 +17,35 @@ from jobtally.operators.facts import dated_facts
 from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize
 
-HISTORY_WEEKS = 26
-
 # A week counts this much compared with the one after it.
 WEEKLY_DECAY = 0.85
 
+_WEEKS_FOR_A_TREND = 4
+
 
 def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
-    """Seven days from ``first_day`` per publisher, learned from the days before it only."""
+    """Seven days from ``first_day`` per publisher, learned from all days before it and no other."""
     offset = F.col("offset")
     daily = materialize(
         dated_facts(facts)
         .groupBy("publisher_id", F.datediff("event_day", F.lit(first_day)).alias("offset"))
         .agg(*sums("clicks"))
     )
-    days = 7 * HISTORY_WEEKS
-    in_history = offset.between(-days, -1)
-    network = np.zeros(days)
-    for day, clicks in daily.where(in_history).groupBy("offset").sum("clicks").collect():
-        network[day] = clicks
+    past = daily.where(offset < 0)
+    network = past.groupBy("offset").agg(*sums("clicks"))
 
     # A publisher's share is taken over the days since it first appeared.
-    weights = WEEKLY_DECAY ** (np.arange(days, 0, -1) / 7)
-    network_since = np.cumsum((weights * network)[::-1])
-    own = F.sum(F.when(in_history, F.col("clicks") * F.pow(WEEKLY_DECAY, -offset / 7)))
-    age = F.least(-F.col("first_offset"), F.lit(days))
-    share = or_zero(F.try_divide("own", F.element_at(F.lit(network_since), age)))
+    weighted = F.sum(F.col("clicks") * F.pow(WEEKLY_DECAY, -offset / 7))
+    since = network.select("offset", weighted.over(Window.orderBy(offset.desc())).alias("all"))
     forecasts = (
-        daily.where(offset < 0)
-        .groupBy("publisher_id")
-        .agg(own.alias("own"), F.min(offset).alias("first_offset"))
-        .select("*", F.posexplode(F.lit(_next_week(network))).alias("offset", "network"))
-        .select("publisher_id", "offset", (share * F.col("network")).alias("forecast"))
+        past.groupBy("publisher_id")
+        .agg(weighted.alias("own"), F.min(offset).alias("offset"))
+        .join(since, "offset")
+        .select(
+            "publisher_id",
+            or_zero(F.try_divide("own", "all")).alias("share"),
+            F.posexplode(F.lit(_next_week(network))).alias("offset", "network"),
+        )
     )
     key = ["publisher_id", "offset"]
     week_before = daily.withColumn("offset", offset + 7).toDF(*key, "last_week_clicks")
@@ -60,26 +57,47 @@ def forecast_week(facts: DataFrame, first_day: date) -> DataFrame:
             F.date_add(F.lit(first_day), offset).alias("forecast_day"),
             or_zero("actual_clicks"),
             or_zero("last_week_clicks"),
-            F.greatest("forecast", F.lit(0.0)).alias("forecast_clicks"),
+            F.greatest(F.col("share") * F.col("network"), F.lit(0.0)).alias("forecast_clicks"),
         )
     )
 
 
-def _next_week(daily: np.ndarray) -> np.ndarray:
-    """The seven days after ``daily``: a weighted line through its weeks, split by weekday."""
-    busy_days = np.flatnonzero(daily > 0)
-    if not len(busy_days):
+def _weekday_sums(network: DataFrame) -> np.ndarray:
+    """A column for each weekday: its weeks, and the weighted sums that a line through them needs.
+
+    A week without any click was not recorded. In the others, a day without clicks counts as 0.
+    """
+    offset, week, clicks = F.col("offset"), F.col("week"), F.col("clicks")
+    busy = network.where(clicks > 0)
+    by_weekday = [or_zero(F.sum(F.when(F.pmod(offset, F.lit(7)) == n, clicks))) for n in range(7)]
+    terms = (1, week, week**2, clicks, clicks * week)
+    weighted = [F.pow(WEEKLY_DECAY, -week) * term for term in terms]
+    totals = (
+        busy.groupBy(F.floor(offset / 7).alias("week"))
+        .agg(F.array(by_weekday).alias("days"))
+        .select("week", F.posexplode("days").alias("weekday", "clicks"))
+        .where(7 * week + F.col("weekday") >= busy.agg(F.min(offset)).scalar())
+        .groupBy("weekday")
+        .agg(F.count("*"), *map(F.sum, weighted))
+    )
+    table = np.zeros((7, 1 + len(weighted)))
+    for weekday, *values in totals.collect():
+        table[weekday] = values
+    return table.T
+
+
+def _next_week(network: DataFrame) -> np.ndarray:
+    """The network's next seven days: a weighted line through its weeks, split by weekday."""
+    weeks, weight, time, time_squared, clicks, timed_clicks = _weekday_sums(network)
+    if not clicks.any():
         return np.zeros(7)
-    whole_weeks = (len(daily) - busy_days[0]) // 7
-    if not whole_weeks:
-        return np.full(7, daily[busy_days[0] :].mean())
-    weeks = daily[-7 * whole_weeks :].reshape(-1, 7).clip(min=0)
-    weights = WEEKLY_DECAY ** np.arange(whole_weeks, 0, -1)
-    typical = np.average(weeks, axis=0, weights=weights)
-    if whole_weeks < 4 or not typical.sum():
+    average = np.full(7, clicks.sum() / weight.sum())
+    typical = np.divide(clicks, weight, out=average, where=weight > 0)
+    normal_matrix = np.array([[weight, time], [time, time_squared]]) @ typical
+    if weeks.min() < _WEEKS_FOR_A_TREND or np.linalg.matrix_rank(normal_matrix) < 2:
         return typical
-    _, total = np.polyfit(np.arange(-whole_weeks, 0), weeks.sum(axis=1), 1, w=np.sqrt(weights))
-    return typical / typical.sum() * max(total, 0.0)
+    level, _ = np.linalg.solve(normal_matrix, [clicks.sum(), timed_clicks.sum()])
+    return typical * max(level, 0.0)
 
 
 def publisher_click_forecast(

@@ -16,9 +16,6 @@ from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.sizes import spread_small
 
-# Jobs with the same advert still differ, so no job counts for more than this many clicks.
-MOST_CLICKS_PER_JOB = 100
-
 _SHRINKAGE = 100.0
 
 
@@ -41,10 +38,14 @@ def advert_tokens(jobs: DataFrame) -> DataFrame:
     return spread_small(jobs).select(F.col("id").alias("job_id"), tokens)
 
 
-def train(jobs: DataFrame, results: DataFrame, model_path: str) -> None:
-    """Learn from the adverts of ``jobs`` and their ``results``, and save the model."""
+def train(jobs: DataFrame, results: DataFrame, model_path: str, saturation: float = 100) -> None:
+    """Learn from the adverts of ``jobs`` and their ``results``, and save the model.
+
+    A job's rate comes from all its clicks. But jobs with one advert still differ, so the weight
+    of that rate levels off towards ``saturation`` clicks.
+    """
     clicks = F.col("clicks")
-    trials = clicks * MOST_CLICKS_PER_JOB / (clicks + MOST_CLICKS_PER_JOB)
+    trials = clicks * saturation / (clicks + saturation)
     rate = F.least(F.col("conversions") / clicks, F.lit(1.0))
     examples = (
         advert_tokens(jobs)

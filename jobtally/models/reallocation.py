@@ -24,7 +24,12 @@ from jobtally.sources.datasets import read_tables
 from jobtally.sources.scratch import materialize
 from jobtally.sources.sizes import store_sized
 
-RECENT_WEEKS = 4
+# A week counts this much compared with the one after it.
+WEEKLY_DECAY = 0.75
+_DAILY_DECAY = WEEKLY_DECAY ** (1 / 7)
+
+# A campaign without an end spreads what is left of its budget over this many weeks.
+OPEN_ENDED_WEEKS = 4
 
 # A fitted elasticity is trusted within these limits; without a fit, the default applies.
 ELASTICITY_LIMITS = (0.1, 1.0)
@@ -40,42 +45,66 @@ _BISECTIONS = 30
 
 
 def plan_week(
-    facts: DataFrame, campaigns: DataFrame, publishers: DataFrame, first_day: date | None = None
+    facts: DataFrame, campaigns: DataFrame, publishers: DataFrame, first_day: date
 ) -> DataFrame:
-    """One proposal per running campaign with money left and active publisher it recently used.
+    """Proposals for the week from ``first_day``, for every running campaign with money left.
 
-    The week starts on ``first_day``, by default the day after the latest fact. A
+    All facts before that day count, the older the less. The ``basis`` of a campaign's proposals is
+    its ``own_history`` with active publishers or, lacking that, ``publisher_averages``. If there
+    are none of those either, it gets one row that says ``no_usable_publisher``. A
     ``proposed_budget`` of 0 means to pause that publisher.
     """
-    dated = dated_facts(facts)
-    if first_day is None:
-        first_day = dated.agg(F.date_add(F.max("event_day"), 1)).first()[0] or date.today()
-    recent = F.col("event_day") >= first_day - timedelta(weeks=RECENT_WEEKS)
+    age = F.datediff(F.lit(first_day), "event_day")
+    weight = F.pow(_DAILY_DECAY, age - 1)
     history = materialize(
-        dated.where(F.col("event_day") < first_day)
+        dated_facts(facts)
+        .where(age > 0)
         .groupBy("campaign_id", "publisher_id")
         .agg(
             F.sum("spend").alias("spent"),
-            *[F.sum(F.when(recent, F.col(m))).alias(m) for m in ("clicks", "qualified", "spend")],
+            *[F.sum(weight * F.col(name)).alias(name) for name in ("clicks", "qualified", "spend")],
+            _weighted_weeks(F.greatest(F.max(age), F.lit(7))).alias("weeks"),
         )
     )
+    budgets = materialize(_weekly_budgets(history, campaigns, first_day))
+    used = history.where((F.col("clicks") > 0) & (F.col("spend") > 0))
     response = bid_response(facts.where(F.col("dates") < str(first_day)))
-    proposals = allocate(
-        _offers(history, response, publishers), _weekly_budgets(history, campaigns, first_day)
+    terms = store_sized(_publisher_terms(used, response, publishers))
+
+    own_terms = terms.select("publisher_id", "publisher_rate", "elasticity", "min_bid", "max_bid")
+    own = materialize(_offers(lookup(used, own_terms, ["publisher_id"], like=used)))
+    without_history = budgets.join(own, "campaign_id", "left_anti").select("campaign_id")
+    averages = _offers(terms.rows).agg(F.collect_list("offer")).scalar()
+    borrowed = without_history.withColumn("offers", averages).select(
+        "campaign_id", F.inline("offers")
+    )
+    proposals = allocate(own.select("campaign_id", "offer.*").unionByName(borrowed), budgets)
+    basis = (
+        F.when(F.isnull("publisher_id"), "no_usable_publisher")
+        .when(F.col("borrowed"), "publisher_averages")
+        .otherwise("own_history")
+    )
+    return (
+        budgets.join(proposals.drop("weekly_budget"), "campaign_id", "left")
+        .join(without_history.withColumn("borrowed", F.lit(True)), "campaign_id", "left")
+        .select(F.lit(first_day).alias("week_start"), *proposals.columns, basis.alias("basis"))
     )
-    return proposals.select(F.lit(first_day).alias("week_start"), "*")
+
+
+def _weighted_weeks(days: Column) -> Column:
+    """The summed weights of the last ``days``, in weeks: what turns a weighted sum into a rate."""
+    return (1 - F.pow(_DAILY_DECAY, days)) / (1 - _DAILY_DECAY) / 7
 
 
 def _weekly_budgets(history: DataFrame, campaigns: DataFrame, first_day: date) -> DataFrame:
-    """What is left of each budget, paced evenly; a campaign without an end is given four weeks."""
+    """What is left of each budget, paced evenly over the days that the campaign still runs."""
     start = F.greatest("first_day", F.lit(first_day))
-    end = F.coalesce("last_day", F.date_add(start, 7 * RECENT_WEEKS - 1))
+    end = F.coalesce("last_day", F.date_add(start, 7 * OPEN_ENDED_WEEKS - 1))
     days_in_week = F.datediff(F.least(end, F.lit(first_day + timedelta(days=6))), start) + 1
     left = F.col("budget") - F.greatest("spent", F.lit(0.0))
     return (
-        history.groupBy("campaign_id")
-        .agg(*sums("spent"))
-        .join(campaign_terms(campaigns), "campaign_id")
+        campaign_terms(campaigns)
+        .join(history.groupBy("campaign_id").agg(*sums("spent")), "campaign_id", "left")
         .where(F.col("active") & (left > 0) & (days_in_week > 0))
         .select(
             "campaign_id",
@@ -84,43 +113,44 @@ def _weekly_budgets(history: DataFrame, campaigns: DataFrame, first_day: date) -
     )
 
 
-def _offers(history: DataFrame, response: DataFrame, publishers: DataFrame) -> DataFrame:
-    """What each campaign can expect from each publisher, in the columns of :func:`allocate`."""
+def _pulled_towards(wider_rate: Column) -> Column:
+    qualified = F.greatest("qualified", F.lit(0))
+    return (qualified + PRIOR_CLICKS * wider_rate) / (F.col("clicks") + PRIOR_CLICKS)
 
-    def pulled_towards(wider_rate: Column) -> Column:
-        qualified = F.greatest("qualified", F.lit(0))
-        return (qualified + PRIOR_CLICKS * wider_rate) / (F.col("clicks") + PRIOR_CLICKS)
 
-    used = history.where((F.col("clicks") > 0) & (F.col("spend") > 0))
-    overall_rate = used.agg((F.abs(F.sum("qualified")) + 1) / F.sum("clicks")).scalar()
+def _publisher_terms(used: DataFrame, response: DataFrame, publishers: DataFrame) -> DataFrame:
+    """The totals, rate, elasticity and limits of each active publisher that accepts some bid."""
+    overall_rate = used.agg((F.abs(F.sum("qualified")) + 1) / (F.sum("clicks") + 1)).scalar()
     limits = publishers.where(read_flag("is_active")).select(
         F.col("id").alias("publisher_id"),
         read_amount("min_bid").alias("min_bid"),
         read_amount("max_bid").alias("max_bid"),
     )
-    elasticity = clamp(F.coalesce("elasticity", F.lit(DEFAULT_ELASTICITY)), *ELASTICITY_LIMITS)
-    terms = (
+    highest = F.col("max_bid")
+    return (
         used.groupBy("publisher_id")
-        .agg(*sums("clicks", "qualified"))
-        .select("publisher_id", pulled_towards(overall_rate).alias("publisher_rate"))
+        .agg(*sums("clicks", "qualified", "spend", "weeks"))
+        .withColumn("publisher_rate", _pulled_towards(overall_rate))
         .join(response.select("publisher_id", "elasticity"), "publisher_id", "left")
         .join(limits, "publisher_id")
+        .where(highest.isNull() | ((highest > 0) & (highest >= or_zero(F.col("min_bid")))))
     )
+
+
+def _offers(totals: DataFrame) -> DataFrame:
+    """Add the ``offer`` that totals and a publisher's terms promise, for :func:`allocate`."""
     bid, lowest, highest = F.col("spend") / F.col("clicks"), F.col("min_bid"), F.col("max_bid")
-    return (
-        lookup(used, store_sized(terms), ["publisher_id"])
-        .where(highest.isNull() | ((highest > 0) & (highest >= or_zero(lowest))))
-        .select(
-            "campaign_id",
-            "publisher_id",
-            bid.alias("current_bid"),
-            (F.col("spend") / RECENT_WEEKS).alias("current_spend"),
-            pulled_towards(F.col("publisher_rate")).alias("rate"),
-            elasticity.alias("elasticity"),
-            clamp(bid / MAX_BID_CHANGE, lowest, highest).alias("lowest_bid"),
-            clamp(bid * MAX_BID_CHANGE, lowest, highest).alias("highest_bid"),
-        )
+    elasticity = clamp(F.coalesce("elasticity", F.lit(DEFAULT_ELASTICITY)), *ELASTICITY_LIMITS)
+    offer = F.struct(
+        "publisher_id",
+        bid.alias("current_bid"),
+        (F.col("spend") / F.col("weeks")).alias("current_spend"),
+        _pulled_towards(F.col("publisher_rate")).alias("rate"),
+        elasticity.alias("elasticity"),
+        clamp(bid / MAX_BID_CHANGE, lowest, highest).alias("lowest_bid"),
+        clamp(bid * MAX_BID_CHANGE, lowest, highest).alias("highest_bid"),
     )
+    return totals.withColumn("offer", offer)
 
 
 def allocate(offers: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -189,6 +219,9 @@ def _spend(offer: Column, price: Column) -> Column:
     return F.when(worthwhile, offer["current_spend"] * growth).otherwise(0.0)
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose next week's bids and each campaign's budget split across its publishers."""
-    return plan_week(*read_tables(spark, data_dir, "hourly_facts", "campaigns", "publishers"))
+def budget_reallocation(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 5)
+) -> DataFrame:
+    """Propose a week's bids and each campaign's budget split across publishers."""
+    tables = read_tables(spark, data_dir, "hourly_facts", "campaigns", "publishers")
+    return plan_week(*tables, first_day)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from jobtally.models.reallocation import allocate, budget_reallocation, plan_week
-from tests.compare import assert_rows, select
+from tests.compare import assert_rows, assert_same, select
 from tests.rows import fact, frame
 
 
@@ -84,6 +84,43 @@ def test_only_running_campaigns_with_money_left_are_planned(huge_spark):
         frame(huge_spark, "hourly_facts", facts),
         frame(huge_spark, "campaigns", campaigns),
         frame(huge_spark, "publishers", [{"id": 1, "is_active": "1", "max_bid": "n/a"}]),
+        date(2024, 3, 2),
     )
     proposals = plan.select("week_start", "campaign_id", "weekly_budget", "proposed_budget")
     assert_rows(proposals, [(date(2024, 3, 2), 1, 10.0, 10.0)])
+
+
+def plan_of_three_campaigns(spark, facts, publisher_is_active="1"):
+    campaigns = [{"id": key, "is_active": "1", "budget_total": "460"} for key in (1, 2, 3)]
+    return plan_week(
+        frame(spark, "hourly_facts", facts),
+        frame(spark, "campaigns", campaigns),
+        frame(spark, "publishers", [{"id": 1, "is_active": publisher_is_active}]),
+        date(2024, 3, 2),
+    )
+
+
+HISTORY = [
+    fact("2024-03-01", campaign_id=1, publisher_id=1, clicks=30, spend_hour=60.0),
+    fact("2023-08-01", campaign_id=2, publisher_id=1, clicks=10, spend_hour=20.0),
+]
+
+
+def test_old_history_counts_and_a_new_campaign_starts_from_averages(spark):
+    plan = plan_of_three_campaigns(spark, HISTORY)
+    assert_rows(
+        plan.select("campaign_id", "weekly_budget", "current_bid", "basis"),
+        [
+            (1, 100.0, 2.0, "own_history"),
+            (2, 110.0, 2.0, "own_history"),
+            (3, 115.0, 2.0, "publisher_averages"),
+        ],
+    )
+    stray = fact("2030-01-01", campaign_id=1, publisher_id=1, clicks=1, spend_hour=9.0)
+    assert_same(plan_of_three_campaigns(spark, [*HISTORY, stray]), plan)
+
+
+def test_a_campaign_that_cannot_be_planned_gets_the_reason(spark):
+    plan = plan_of_three_campaigns(spark, HISTORY, publisher_is_active="0")
+    expected = [(campaign, None, "no_usable_publisher") for campaign in (1, 2, 3)]
+    assert_rows(plan.select("campaign_id", "publisher_id", "basis"), expected)
