@@ -1,19 +1,19 @@
 """Recommend jobs to visitors from what similar visitors clicked.
 
-Visitors fall into a few circles of interest. The most visited jobs found the circles, each job
-leans towards the circles of its visitors, and each visitor joins the circle that best explains
-their clicks. A visitor is then offered the best jobs of that circle that they have not clicked.
-No visitor is compared with another and no job with another, so the work is linear in the clicks,
-and every job remains a candidate for everyone.
+Two jobs are alike if the same visitors turned to them within a few steps of each other. A visitor
+is offered the jobs that are most like those they clicked, and where these run out, the most visited
+of all others. Every click teaches the model and every job remains a candidate for everyone, yet the
+work is linear in the clicks: no visitor is scored against all jobs.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtally.functions.numbers import sums
 from jobtally.operators.events import has_visitor, valid_clicks
 from jobtally.operators.skew import lookup
 from jobtally.operators.timeline import Timeline, along_timelines, with_row_number
@@ -21,94 +21,105 @@ from jobtally.sources.datasets import read_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.sizes import Sized, store_sized
+from jobtally.sources.sizes import store_sized
 
-CIRCLES = 16
 RECOMMENDATION = declare("uid, place int, job_id bigint")
 
-_REFINEMENTS = 2
+# A job with few visitors says little, as if this many more steps from it had led nowhere.
+_SHRINKAGE = 50
 
-# The share of a job's visitors that every circle is credited with in advance.
-_SMOOTHING = 0.003
 
+def recommend(
+    tracking: DataFrame, until: datetime, places: int = 5, reach: int = 3, neighbours: int = 20
+) -> DataFrame:
+    """For every visitor with a click before ``until``, the best jobs they have not clicked.
 
-def recommend(tracking: DataFrame, until: datetime, places: int = 5) -> DataFrame:
-    """For every visitor with a click before ``until``, the best jobs they have not clicked."""
+    The model is each job's closest ``neighbours`` among those up to ``reach`` steps from it.
+    """
     visits = materialize(
         valid_clicks(tracking)
         .where(has_visitor() & (F.col("event_time") < F.lit(until)))
-        .select("uid", "job_id")
-        .distinct()
+        .groupBy("uid", "job_id")
+        .agg(F.min("event_time").alias("first_click"))
     )
-    members = _founding_members(visits)
-    for _ in range(_REFINEMENTS):
-        members = _best_circles(visits, _job_audiences(visits, members))
-    ranking = _rank_jobs(_job_audiences(visits, members))
-    clicked = lookup(lookup(visits, members, ["uid"]), ranking, ["circle", "job_id"])
-    list_heads = members.rows.withColumn("rank", F.lit(0))
-    taken = clicked.select("uid", "circle", "rank").unionByName(list_heads)
-    free = _first_free_ranks(materialize(taken), places)
-    return lookup(materialize(free), ranking, ["circle", "rank"]).select(RECOMMENDATION.names)
-
-
-def _founding_members(visits: DataFrame) -> Sized:
-    """The visitors of the most visited jobs; of several, the least common one decides."""
-    top = visits.groupBy("job_id").count().orderBy(F.desc("count"), "job_id").take(CIRCLES)
-    founders = F.lit([row.job_id for row in top]).cast("array<bigint>")
-    return store_sized(
-        visits.select("uid", (F.array_position(founders, F.col("job_id")) - 1).alias("circle"))
-        .where(F.col("circle") >= 0)
-        .groupBy("uid")
-        .agg(F.max("circle").alias("circle"))
+    similar = store_sized(similar_jobs(visits, reach, neighbours))
+    votes = lookup(visits, similar, ["job_id"], like=visits).select("uid", F.inline("similar"))
+    scores = (
+        votes.unionByName(visits, allowMissingColumns=True)
+        .groupBy("uid", "job_id")
+        .agg(*sums("likeness"), F.count("first_click").alias("clicked"))
+        .where(F.col("clicked") == 0)
     )
+    best = materialize(_most_alike(scores, "uid", places).select(RECOMMENDATION.names))
+    return best.unionByName(_popular_for_the_rest(visits, best, places))
 
 
-def _job_audiences(visits: DataFrame, members: Sized) -> DataFrame:
-    """Each job's ``visitors``, and how many of them belong to each circle (``by_circle``)."""
-    by_circle = F.array(*[F.count_if(F.col("circle") == n) for n in range(CIRCLES)])
-    return materialize(
-        lookup(visits, members, ["uid"], "left")
-        .groupBy("job_id")
-        .agg(F.count("*").alias("visitors"), by_circle.alias("by_circle"))
-    )
+def similar_jobs(visits: DataFrame, reach: int, neighbours: int) -> DataFrame:
+    """For each job of the stored ``visits``, the ``similar`` ones with their ``likeness``."""
 
+    def steps(line: Timeline) -> DataFrame:
+        earlier = [f"earlier_{n}" for n in range(reach)]
+        for name, of in zip(earlier, ["job_id", *earlier]):
+            line = line.previous(name, F.col(of))
+        near = F.explode(F.array_compact(F.array(earlier)))
+        return line.rows.select("job_id", near.alias("near"))
 
-def _best_circles(visits: DataFrame, audiences: DataFrame) -> Sized:
-    """Put each visitor in the circle in which their jobs are the most likely ones."""
-    weights = [F.col("by_circle")[n] + _SMOOTHING * F.col("visitors") for n in range(CIRCLES)]
-    totals = audiences.agg(*map(F.sum, weights)).first()
-    chances = F.array(*[F.log(weight / F.lit(total)) for weight, total in zip(weights, totals)])
-    fits = F.array(*[F.sum(F.col("log_chance")[n]) for n in range(CIRCLES)])
-    return store_sized(
-        lookup(visits, audiences.select("job_id", chances.alias("log_chance")), ["job_id"])
-        .groupBy("uid")
-        .agg(fits.alias("fits"))
-        .select("uid", (F.array_position("fits", F.array_max("fits")) - 1).alias("circle"))
+    def link(source: str, target: str) -> Column:
+        return F.struct(F.col(source).alias("source"), F.col(target).alias("job_id"))
+
+    links = materialize(
+        along_timelines(visits, ["uid"], ["first_click", "job_id"], steps, stored=True)
+        .select(F.inline(F.array(link("job_id", "near"), link("near", "job_id"))))
+        .groupBy("source", "job_id")
+        .agg(F.count("*").alias("likeness"))
+    )
+    totals = links.groupBy("source").agg((F.sum("likeness") + _SHRINKAGE).alias("total"))
+    # Decimals add up alike in any order, so ties between jobs are settled the same in every run.
+    share = (F.col("likeness") / F.col("total")).cast("decimal(8, 7)").alias("likeness")
+    return (
+        _most_alike(links, "source", neighbours)
+        .join(totals, "source")
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("job_id", share)))
+        .toDF("job_id", "similar")
     )
 
 
-def _rank_jobs(audiences: DataFrame) -> Sized:
-    """Rank all jobs within each circle: by its members' visits, then by everyone's."""
-    entries = audiences.select(
-        "job_id", "visitors", F.posexplode("by_circle").alias("circle", "members")
-    ).withColumns({"members": -F.col("members"), "visitors": -F.col("visitors")})
-    ranked = with_row_number(entries, "rank", ["circle"], ["members", "visitors", "job_id"])
-    return store_sized(ranked.select(F.col("circle").cast("bigint"), "job_id", "rank"))
+def _most_alike(rows: DataFrame, per: str, count: int) -> DataFrame:
+    """Spark cuts each task's rows down before the shuffle, so a heavy key does not matter here."""
+    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("likeness"), "job_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _popular_for_the_rest(visits: DataFrame, offered: DataFrame, places: int) -> DataFrame:
+    """Fill short lists with the most visited jobs that are neither clicked nor ``offered``."""
+    audiences = visits.groupBy("job_id").agg((-F.count("*")).alias("order"), F.lit(0).alias("all"))
+    ranked = with_row_number(audiences, "rank", ["all"], ["order", "job_id"])
+    ranking = store_sized(ranked.select("job_id", "rank"))
+
+    known = visits.unionByName(offered, allowMissingColumns=True)
+    lists = known.groupBy("uid").agg(F.count("place").alias("filled"))
+    short = store_sized(lists.where(F.col("filled") < places))
+    of_short = lookup(known.select("uid", "job_id"), short, ["uid"], like=visits)
+    taken = lookup(of_short, ranking, ["job_id"], like=visits).select("uid", "filled", "rank")
+    free = _first_free_ranks(taken.unionByName(short.rows.withColumn("rank", F.lit(0))), places)
+    return lookup(free, ranking, ["rank"]).select(RECOMMENDATION.names)
 
 
 def _first_free_ranks(taken: DataFrame, places: int) -> DataFrame:
     """Each visitor's lowest ranks that are not ``taken``, found in the gaps after taken ones."""
 
     def fill_gaps(line: Timeline) -> DataFrame:
-        rank, clicked = F.col("rank"), F.col("clicked")
-        line = line.running_total("clicked", (rank > 0).cast("int")).following("next_rank", rank)
-        first = rank - clicked + 1
-        last = F.least(F.col("next_rank") - clicked - 1, F.lit(places))
+        rank = F.col("rank")
+        line = line.running_total("passed", (rank > 0).cast("int")).following("next_rank", rank)
+        rank_over_place = F.col("passed") - F.col("filled")
+        first = rank - rank_over_place + 1
+        last = F.least(F.col("next_rank") - rank_over_place - 1, F.lit(places))
         return (
             line.rows.where(first <= last)
             .withColumn("place", F.explode(F.sequence(first, last)))
-            .withColumn("rank", F.col("place") + clicked)
-            .select("uid", "circle", F.col("place").cast("int"), "rank")
+            .withColumn("rank", F.col("place") + rank_over_place)
+            .select("uid", F.col("place").cast("int"), "rank")
         )
 
     return along_timelines(taken, ["uid"], ["rank"], fill_gaps)

@@ -14,7 +14,7 @@ from jobtally.models import propensity
 from jobtally.models.forecast import forecast_week, publisher_click_forecast
 from jobtally.models.invalid_traffic import invalid_traffic_scores, traffic_scores
 from jobtally.models.new_jobs import new_job_conversion_estimate
-from jobtally.models.recommend import job_recommendations
+from jobtally.models.recommend import job_recommendations, recommend
 from jobtally.models.segments import SHARES, job_traffic_segments, traffic_segments
 from jobtally.sources.datasets import read_tables
 from tests.compare import assert_rows, assert_same, rows_of, select
@@ -90,6 +90,20 @@ def test_the_forecast_continues_a_weekly_rhythm_and_ignores_its_own_week(spark):
     assert list(week.forecast_clicks) == pytest.approx(rhythm)
 
 
+def test_a_fact_thirty_weeks_old_still_counts(spark):
+    monday = date(2024, 2, 26)
+    rows = [
+        fact(str(monday - timedelta(weeks=30)), clicks=1000, publisher_id=1),
+        fact(str(monday - timedelta(weeks=1)), clicks=10, publisher_id=2),
+    ]
+    week = forecast_week(frame(spark, "hourly_facts", rows), monday)
+    old_weight = 0.85**29 / (1 + 0.85**29)
+    assert_rows(
+        week.where("forecast_clicks > 0").select("publisher_id", "forecast_day", "forecast_clicks"),
+        [(1, monday, 1000 * old_weight), (2, monday, 10 + 990 * old_weight)],
+    )
+
+
 def test_every_publisher_with_history_gets_seven_forecasts(spark, odd_dir):
     expected = """SELECT publisher_id, DATE '2024-02-26' + n::INT AS day,
             coalesce(sum(clicks) FILTER (event_day = DATE '2024-02-26' + n::INT), 0)::BIGINT AS a,
@@ -130,6 +144,14 @@ def test_recommendations_beat_the_most_popular_jobs(spark, large_sample_dir):
         return sum(not later[uid].isdisjoint(jobs) for uid, jobs in offers.items())
 
     assert hits(lists) > hits(plain)
+    assert len(set().union(*lists.values())) > len(visitors) / 4
+
+
+def test_a_small_circle_is_offered_its_own_jobs_before_the_popular_ones(spark):
+    paths = {f"fan {n}": range(100, 130) for n in range(5)} | {"a": [1, 2], "b": [1]}
+    rows = [event("2024-03-01 10:00:00", uid=uid, job_id=n) for uid in paths for n in paths[uid]]
+    offers = recommend(frame(spark, "tracking", rows), utc(CUT)).where("uid = 'b'")
+    assert_rows(offers.drop("uid"), [(1, 2), (2, 100), (3, 101), (4, 102), (5, 103)])
 
 
 def test_visitors_who_clicked_nearly_everything_get_what_is_left(huge_spark, odd_dir):
