@@ -3,11 +3,14 @@
 Visitors' click paths define a Markov chain over publishers that ends in success or failure. With
 ``N`` the expected number of visits from state to state, the chance to meet publisher ``k`` is
 ``N[start, k] / N[k, k]``, and the chance to succeed from there is ``N[k, success]``. Their product
-is the success that removing ``k`` costs, so one matrix serves all publishers.
+is the success that removing ``k`` costs. ``N`` is never formed: each publisher's column of it is
+one sparse solve over the observed steps, and the publishers are shared out among tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.journeys.funnel import JOURNEY_ORDER
 from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, valid_events
+from jobtally.operators.skew import shuffle_partitions
 from jobtally.operators.timeline import Timeline, along_timelines
 from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize, materialize_measured
@@ -23,14 +27,12 @@ from jobtally.sources.scratch import materialize, materialize_measured
 # Publishers are states under their id as text, beside these three.
 START, SUCCESS, FAILURE = "start", "success", "failure"
 
-# Within both limits, the chain is a matrix of about 128 MB that is inverted in one piece.
-SMALL_CHAIN_PUBLISHERS = 4_000
-SMALL_CHAIN_STEPS = 1_000_000
-
-_NEGLIGIBLE = 1e-13
+_STATES_PER_TASK = 16
+_FIRST_KRYLOV_SIZE = 64
+_TOLERANCE = 1e-14
 
 
-def removal_effects(tracking: DataFrame, small_chain: int = SMALL_CHAIN_PUBLISHERS) -> DataFrame:
+def removal_effects(tracking: DataFrame) -> DataFrame:
     """Per publisher: its paths, its removal effect, and its share of the successful paths."""
     events = (
         valid_events(tracking)
@@ -43,12 +45,10 @@ def removal_effects(tracking: DataFrame, small_chain: int = SMALL_CHAIN_PUBLISHE
         .groupBy("source", "target")
         .agg(*sums("tally")),
         publishers=F.count_if(counts_paths),
-        steps=F.count("source"),
         successes=or_zero(F.sum(F.when(F.col("target") == SUCCESS, F.col("tally")))),
     )
-    small = seen["publishers"] <= small_chain and seen["steps"] <= SMALL_CHAIN_STEPS
-    solve = _success_through_by_inverse if small else _success_through_by_squaring
-    through = solve(_step_shares(tallies.where(~counts_paths)))
+    shares = _step_shares(tallies.where(~counts_paths))
+    through = materialize(_success_through(shares, seen["publishers"]))
     publishers = tallies.where(counts_paths).join(through, "target", "left")
     overall = through.where(F.col("target") == START).agg(F.max("success")).scalar()
     together = through.where(~F.col("target").isin(START, SUCCESS)).agg(F.sum("success")).scalar()
@@ -94,46 +94,49 @@ def _step_shares(steps: DataFrame) -> DataFrame:
     )
 
 
-def _success_through_by_inverse(shares: DataFrame) -> DataFrame:
+def _success_through(shares: DataFrame, publishers: int) -> DataFrame:
     """Per state (``target``), the chance that a path meets it and ends in ``success``."""
-    cells = shares.collect()
-    states = sorted({START, SUCCESS, *(cell.target for cell in cells)})
-    index = {state: position for position, state in enumerate(states)}
-    matrix = np.eye(len(states))
-    for source, target, share in cells:
-        matrix[index[source], index[target]] -= share
-    visits = np.linalg.inv(matrix)
-    success = visits[index[START]] / visits.diagonal() * visits[:, index[SUCCESS]]
-    return shares.sparkSession.createDataFrame(pa.table({"target": states, "success": success}))
-
-
-def _success_through_by_squaring(shares: DataFrame) -> DataFrame:
-    """The same for a chain of any size: each pass of joins doubles the path lengths summed up."""
-
-    def products(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-        return joined.select("source", "target", (F.col("a") * F.col("b")).alias("value"))
-
-    def add_up(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("source", "target").agg(*sums("value"))
-
-    states = shares.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    visits = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("value"))
-    power = shares
-    while True:
-        power, seen = materialize_measured(power, unfinished=or_zero(F.sum("value")))
-        if seen["unfinished"] < _NEGLIGIBLE:
-            break
-        visits = materialize(add_up(visits.unionByName(products(visits, power))))
-        power = add_up(products(power, power))
-
-    source, target, value = F.col("source"), F.col("target"), F.col("value")
-    arrivals = visits.where(source == START).select("target", value.alias("arrivals"))
-    stays = visits.where(source == target).select("target", value.alias("stays"))
-    onward = visits.where(target == SUCCESS).select(source.alias("target"), value.alias("onward"))
-    success = F.col("arrivals") / F.col("stays") * F.col("onward")
-    joined = arrivals.join(stays, "target").join(onward, "target")
-    return joined.select("target", success.alias("success"))
+    tasks = min(1 + publishers // _STATES_PER_TASK, shuffle_partitions(shares.sparkSession))
+
+    # Nested functions travel to the executors whole, so these need no installed package there.
+    def krylov_correction(apply: Callable, residual: np.ndarray, size: int) -> np.ndarray:
+        """GMRES: the best correction among ``size`` repeated applications to the residual."""
+        basis, images = np.array([residual / np.linalg.norm(residual)]), []
+        while True:
+            images.append(new := apply(basis[-1]))
+            for _ in range(2):
+                new = new - basis.T @ (basis @ new)
+            if len(basis) == size or np.linalg.norm(new) < _TOLERANCE:
+                return basis.T @ np.linalg.lstsq(np.transpose(images), residual)[0]
+            basis = np.vstack([basis, new / np.linalg.norm(new)])
+
+    def solve_share(steps: pa.Table) -> pa.Table:
+        named = np.r_[[START, SUCCESS], steps["source"].to_numpy(), steps["target"].to_numpy()]
+        states, numbers = np.unique(named, return_inverse=True)
+        (start, success), (source, target) = numbers[:2], numbers[2:].reshape(2, -1)
+        share, count = steps["value"].to_numpy(), len(states)
+
+        def apply(values: np.ndarray) -> np.ndarray:
+            return values - np.bincount(source, share * values[target], count)
+
+        def visits_to(state: int) -> np.ndarray:
+            # Plain iteration would take as many steps as the longest robot's path.
+            wanted, visits = (np.arange(count) == state) * 1.0, np.zeros(count)
+            for attempt in range(count.bit_length() + 2):
+                residual = wanted - apply(visits)
+                if np.abs(residual).max() <= _TOLERANCE * visits.max():
+                    break
+                size = min(count, _FIRST_KRYLOV_SIZE << attempt)
+                visits += krylov_correction(apply, residual, size)
+            return visits
+
+        own, onward = range(steps["task"][0].as_py(), count, tasks), visits_to(success)
+        met = [visits[start] / visits[state] for state, visits in zip(own, map(visits_to, own))]
+        return pa.table({"target": states[own], "success": np.clip(met * onward[own], 0, 1)})
+
+    dealt = shares.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    per_task = dealt.repartition(tasks, "task").groupBy("task")
+    return per_task.applyInArrow(solve_share, "target string, success double")
 
 
 def markov_publisher_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

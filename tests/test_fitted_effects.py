@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from jobtally.journeys.markov import markov_publisher_attribution, removal_effec
 from jobtally.models.publisher_effects import publisher_lift_by_job_mix
 from jobtally.sources.datasets import read_table
 from tests.compare import assert_rows, select
-from tests.rows import event, frame
+from tests.rows import event, frame, write_dataset
 
 
 def click_paths(data_dir):
@@ -41,7 +43,8 @@ def chance_of_success(paths, without=None):
 def expected_effects(data_dir):
     paths = list(click_paths(data_dir))
     met = Counter(publisher for path in paths for publisher in set(path[1:-1]))
-    effects = {p: 1 - chance_of_success(paths, p) / chance_of_success(paths) for p in met}
+    overall = chance_of_success(paths)
+    effects = {p: 1 - chance_of_success(paths, p) / overall for p in met}
     per_effect = sum(path[-1] == "success" for path in paths) / sum(effects.values())
     return [(p, met[p], effect, effect * per_effect) for p, effect in effects.items()]
 
@@ -52,11 +55,25 @@ def test_removal_effects(spark, request, dataset):
     assert_rows(markov_publisher_attribution(spark, data_dir), expected_effects(data_dir))
 
 
-def test_removal_effects_of_a_chain_too_large_for_one_machine(huge_spark, odd_dir):
-    effects = removal_effects(read_table(huge_spark, odd_dir, "tracking"), small_chain=0)
+def test_removal_effects_with_heavy_visitors(huge_spark, odd_dir):
+    effects = removal_effects(read_table(huge_spark, odd_dir, "tracking"))
     assert_rows(effects, expected_effects(odd_dir))
 
 
+def test_removal_effects_of_many_publishers_and_a_robot_that_goes_round(spark, tmp_path):
+    pick, start = random.Random(7), datetime(2024, 3, 1)
+    paths = [[pick.randrange(150) for _ in range(pick.randint(1, 5))] for _ in range(200)]
+    paths += [list(range(150)), [1, 2, 3] * 300]
+    rows = [
+        event(start + timedelta(seconds=at), uid=str(visitor), publisher_id=publisher)
+        for visitor, path in enumerate(paths)
+        for at, publisher in enumerate(path)
+    ]
+    rows += [event("2024-03-02 00:00:00", "conversion", uid=str(n)) for n in range(0, 202, 3)]
+    data_dir = write_dataset(tmp_path, tracking=rows)
+    assert_rows(markov_publisher_attribution(spark, data_dir), expected_effects(data_dir))
+
+
 def test_without_applications_no_publisher_has_an_effect(spark):
     clicks = frame(spark, "tracking", [event("2024-03-01 10:00:00", uid="a", publisher_id=3)])
     assert_rows(removal_effects(clicks), [(3, 1, 0.0, 0.0)])
