@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -17,7 +18,7 @@ from jobtally.operators.once import with_computed_once
 from jobtally.operators.profile import as_cells, profile_cells
 from jobtally.operators.rollup import MEASURES
 from jobtally.plans.side_by_side import for_each_table
-from jobtally.sources.extracts import group_by_header, read_extract, read_extracts
+from jobtally.sources.extracts import extract_paths, group_by_header, read_extract, read_extracts
 from jobtally.sources.fact_tables import STORED_FACT
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TABLES, TRACKING, declare
@@ -71,13 +72,38 @@ def import_tracking(
 ) -> FolderTable:
     """Append tracking extracts to an archive that is split by event day, and return it.
 
-    Rows without a readable time are appended to the table in ``set_aside_path`` instead.
+    Rows without a readable time go to the table in ``set_aside_path`` instead. Both tables
+    record the files that they have taken, by path, so the import can be run again after a crash or
+    as further files arrive.
     """
     archive = FolderTable(spark, archive_path, ARCHIVED_TRACKING, partition_by="event_day")
     set_aside = FolderTable(spark, set_aside_path, TRACKING)
-    rows = with_computed_once(read_extracts(spark, extracts, TRACKING), event_time=loose_time("ts"))
-    archive.append_or_set_aside(rows.select("*", event_day()), set_aside)
-    return archive
+    paths = {_file_key(path): path for path in extract_paths(spark, extracts)}
+
+    def taken(table: FolderTable) -> set[str]:
+        return set(table.note("imported_files", []))
+
+    def import_files(keys: set[str]) -> None:
+        def keep_strays(strays: DataFrame) -> None:
+            if not keys <= taken(set_aside):
+                done = sorted(keys | taken(set_aside))
+                set_aside.append(strays.select(TRACKING.names), imported_files=done)
+
+        rows = read_extracts(spark, extracts, TRACKING, sorted(map(paths.get, keys)))
+        dated = with_computed_once(rows, event_time=loose_time("ts")).select("*", event_day())
+        archived = sorted(keys | taken(archive))
+        archive.append_or_set_aside(dated, keep_strays, imported_files=archived)
+
+    pending = set(paths) - taken(archive)
+    half_done, new = pending & taken(set_aside), pending - taken(set_aside)
+    for keys in filter(None, (half_done, new)):
+        import_files(keys)
+    set_aside.create()
+    return archive.create()
+
+
+def _file_key(path: str) -> str:
+    return hashlib.blake2b(path.encode(), digest_size=12).hexdigest()
 
 
 def import_facts(spark: SparkSession, extracts: str, target_path: str) -> FolderTable:

@@ -30,7 +30,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_BYTES = 4096
 
 
 class ExtractFiles(NamedTuple):
@@ -47,13 +46,20 @@ def write_extract(rows: DataFrame, folder: str, mode: str = "append") -> None:
     writer.csv(folder, mode, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
-def group_by_header(spark: SparkSession, folder: str) -> list[ExtractFiles]:
-    """Sort the files of ``folder`` by their header, without a pass over their rows."""
-    paths = sorted(map(unquote, spark.read.text(folder).inputFiles()))
+def extract_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of the files of ``folder``."""
+    return sorted(map(unquote, spark.read.text(folder).inputFiles()))
+
+
+def group_by_header(
+    spark: SparkSession, folder: str, paths: Sequence[str] | None = None
+) -> list[ExtractFiles]:
+    """Sort the files of ``folder``, or those ``paths`` in it, by header; no row is read."""
+    paths = extract_paths(spark, folder) if paths is None else paths
     groups: dict[str, list[str]] = {}
-    for path, start in zip(paths, Files(spark, folder).first_bytes(paths, _HEADER_BYTES)):
-        if start:
-            header = start.partition(b"\n")[0].decode("utf-8-sig", "replace")
+    for path, line in zip(paths, Files(spark, folder).first_lines(paths)):
+        if line is not None:
+            header = line.decode("utf-8-sig", "replace")
             groups.setdefault(header, []).append(_as_literal_path(path))
     return [
         ExtractFiles(next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n", files)
@@ -90,7 +96,9 @@ def read_extract(
     return no_rows(spark, schema).unionByName(known, allowMissingColumns=True)
 
 
-def read_extracts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All files of ``folder``, each of which must have exactly the columns of ``schema``."""
-    parts = [read_extract(spark, files, schema) for files in group_by_header(spark, folder)]
+def read_extracts(
+    spark: SparkSession, folder: str, schema: StructType, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The files of ``folder``, or those ``paths`` in it, each with the columns of ``schema``."""
+    parts = [read_extract(spark, files, schema) for files in group_by_header(spark, folder, paths)]
     return reduce(DataFrame.unionByName, parts, no_rows(spark, schema))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _REQUESTS_AT_ONCE = 32
+_FIRST_READ = 512
 
 
 class Files:
@@ -42,18 +43,25 @@ class Files:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def first_bytes(self, paths: Sequence[str], length: int) -> list[bytes]:
-        """The start of each file, decompressed as its name says; many are fetched at a time."""
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def first_lines(self, paths: Sequence[str]) -> Iterator[bytes | None]:
+        """The first line of each file, decompressed as its name says; None for an empty file."""
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
 
-        def fetch(name: str) -> bytes:
-            path = self._path(name)
+        def fetch(name: str) -> bytes | None:
+            path, start = self._path(name), b""
             codec, stored = codecs.getCodec(path), self._fs.open(path)
             with closing(codec.createInputStream(stored) if codec else stored) as stream:
-                return bytes(stream.readNBytes(length))
+                while b"\n" not in start and (more := stream.readNBytes(len(start) + _FIRST_READ)):
+                    start += more
+            return start.partition(b"\n")[0] if start else None
 
         with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-            return list(pool.map(fetch, paths))
+            for done in range(0, len(paths), _REQUESTS_AT_ONCE):
+                yield from pool.map(fetch, paths[done : done + _REQUESTS_AT_ONCE])
 
     def write_once(self, folder: str, name: str, text: str) -> bool:
         """Make a small file appear whole or not at all; false if the name is already taken."""
@@ -74,6 +82,9 @@ class Files:
     def remove_temporaries(self) -> None:
         """Remove, ahead of time, the folders that this object made with :meth:`make_temporary`."""
         while self._made:
-            folder = self._path(self._made.pop())
-            self._fs.delete(folder, True)
-            self._fs.cancelDeleteOnExit(folder)
+            self.remove(self._made.pop())
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder. Only for those that the caller itself made in this run."""
+        self._fs.delete(self._path(folder), True)
+        self._fs.cancelDeleteOnExit(self._path(folder))

@@ -3,14 +3,16 @@
 Spark's own append and overwrite can stop halfway and leave part of their output in the table.
 Here each change is first written to a folder of its own, and then a journal entry names the
 folders that make up the table. Until that entry exists, readers see the earlier table. No file
-is ever changed or removed.
+is ever changed, and none of an earlier run is removed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,8 @@ from jobtally.sources.scratch import materialize_measured, staging_folder
 from jobtally.sources.sizes import tasks_for_small
 from jobtally.sources.tables import Batch, no_rows
 
-APPENDS_PER_PACK = 100
-
-_APPENDED, _WRITTEN = "data/change=appended-", "data/change=written-"
+_CHANGE = "data/change="
+_SMALL_FOLDER_BYTES = 128 * 1024**2
 
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -59,6 +60,7 @@ class FolderTable:
         self.partition_by = partition_by
         self._partition_value = partition_value
         self._optional = optional
+        self._written: set[str] = set()
         self._journal = Journal(spark, f"{self.path}/_journal")
         self._layout = {"schema": schema.jsonValue(), "partition_by": partition_by}
         if self._journal.state.get("layout", self._layout) != self._layout:
@@ -105,23 +107,49 @@ class FolderTable:
         self._journal.refresh()
         return self._journal.state.get("batches", {}).get(batch.stream, -1) >= batch.number
 
+    def version(self) -> int:
+        """A number that grows with every change."""
+        return self._journal.number
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """The value that the latest change with such ``notes`` recorded."""
+        return self._journal.state.get("notes", {}).get(name, default)
+
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, mark: datetime | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        mark: datetime | None = None,
+        **notes: Any,
     ) -> None:
-        """Add ``rows``. Now and then, the small folders of many appends are rewritten as one."""
-        folders = self._folders() + self.write_hidden(rows, _APPENDED)
-        loose = [folder for folder in folders if folder.startswith(_APPENDED)]
-        if len({folder.split("/")[1] for folder in loose}) >= APPENDS_PER_PACK:
-            packed = self.write_hidden(self._read_folders(loose))
-            folders = [folder for folder in folders if not folder.startswith(_APPENDED)] + packed
-        self._commit(folders, batch, mark)
-
-    def append_or_set_aside(self, rows: DataFrame, set_aside: FolderTable) -> None:
-        """Add the ``rows`` that have a partition, and the others to ``set_aside``, in one pass."""
+        """Add ``rows`` without touching earlier ones, and record ``notes`` in the same step."""
+        self._commit(self._folders() + self.write_hidden(rows), batch, mark, **notes)
+
+    def append_or_set_aside(
+        self, rows: DataFrame, set_aside: Callable[[DataFrame], None], **notes: Any
+    ) -> None:
+        """Add the ``rows`` that have a partition, after handing the others to ``set_aside``."""
         written = self.write_hidden(rows)
         strays = [folder for folder in written if _partition_of(folder) == _NULL_PARTITION]
-        set_aside.append(self._read_folders(strays).select(set_aside.schema.names))
-        self._commit(self._folders() + [folder for folder in written if folder not in strays])
+        set_aside(self._read_folders(strays))
+        placed = [folder for folder in written if folder not in strays]
+        self._commit(self._folders() + placed, **notes)
+
+    def pack(self, small_bytes: int = _SMALL_FOLDER_BYTES) -> None:
+        """Rewrite each partition's small folders as one. Rows, marks and large folders stay."""
+        files, small = Files(self.spark, self.path), defaultdict(list)
+        for folder in filter(_is_change, self._folders()):
+            if files.size(self._locate(folder)) < small_bytes:
+                small[tuple(folder.split("/")[2:])].append(folder)
+        change, packed = _CHANGE + uuid.uuid4().hex, {}
+        for partition, folders in small.items():
+            if len(folders) > 1:
+                target = "/".join([change, *partition])
+                self._read_folders(folders).hint("rebalance").write.parquet(self._locate(target))
+                packed |= dict.fromkeys(folders, target)
+        if packed:
+            folders = list(dict.fromkeys(packed.get(folder, folder) for folder in self._folders()))
+            self._commit(folders, mark=None if self.changed_since_mark() else self.saved_mark())
 
     def link(self, parquet_path: str) -> None:
         """Add the rows of existing Parquet files, which must stay in place, without copying."""
@@ -135,6 +163,7 @@ class FolderTable:
         partitions: Collection[str] | None = None,
         batch: Batch | None = None,
         mark: datetime | None = None,
+        **notes: Any,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given partitions."""
         replaced = set(self._folders(partitions))
@@ -142,7 +171,7 @@ class FolderTable:
         if partitions is not None and not set(map(_partition_of, written)) <= set(partitions):
             raise ValueError("some rows lie outside the partitions that they should replace")
         kept = [folder for folder in self._folders() if folder not in replaced]
-        self._commit(kept + written, batch, mark)
+        self._commit(kept + written, batch, mark, **notes)
 
     def merge(
         self,
@@ -178,9 +207,10 @@ class FolderTable:
         staged, seen = materialize_measured(rows, folder, partitions=days)
         return staged, list(seen["partitions"])
 
-    def write_hidden(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
+    def write_hidden(self, rows: DataFrame) -> list[str]:
         """First half of every change: write ``rows`` to new folders that no reader knows yet."""
-        folder = prefix + uuid.uuid4().hex
+        folder = _CHANGE + uuid.uuid4().hex
+        self._written.add(folder)
         target = f"{self.path}/{folder}"
         rows = conform(rows, self.schema, self._optional)
         if not self.partition_by:
@@ -201,6 +231,13 @@ class FolderTable:
             written = [folder for change in written for folder in self._partitions_in(change)]
         return sorted(map(self._locate, set(written) - set(self._folders())))
 
+    def remove_own_unused(self) -> None:
+        """Remove those of the :meth:`unused_folders` that this very handle wrote, and no other."""
+        own = tuple(map(self._locate, self._written))
+        for folder in self.unused_folders():
+            if folder.startswith(own):
+                Files(self.spark, self.path).remove(folder)
+
     def _require_own_folder(self) -> None:
         """A new table among other files would hide them, and its loader would start all over."""
         others = set(self._entries(".")) - {"./data", "./_journal"}
@@ -238,7 +275,11 @@ class FolderTable:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def _commit(
-        self, folders: list[str], batch: Batch | None = None, mark: datetime | None = None
+        self,
+        folders: list[str],
+        batch: Batch | None = None,
+        mark: datetime | None = None,
+        **notes: Any,
     ) -> None:
         changes = {"layout": self._layout, "folders": folders, "marked": mark is not None}
         if batch:
@@ -248,6 +289,8 @@ class FolderTable:
             }
         if mark:
             changes["mark"] = mark.isoformat()
+        if notes:
+            changes["notes"] = {**self._journal.state.get("notes", {}), **notes}
         self._journal.save(**changes)
 
 
@@ -269,7 +312,7 @@ def _gather(rows: DataFrame, day: str) -> DataFrame:
 
 
 def _is_change(folder: str) -> bool:
-    return folder.startswith((_APPENDED, _WRITTEN))
+    return folder.startswith(_CHANGE)
 
 
 def _partition_of(folder: str) -> str:

@@ -16,8 +16,9 @@ from jobtally.sources.extracts import read_extracts, write_extract
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TRACKING, declare
 from tests.compare import assert_rows, assert_same
+from tests.faults import Crash, crash_at_commit
 from tests.odd_data import TEXTS
-from tests.rows import fact, frame, utc
+from tests.rows import event, fact, frame, utc
 
 NOTE = declare("id bigint, text, more")
 NOTES = [(number, text or None, text or None) for number, text in enumerate(TEXTS)]
@@ -73,6 +74,26 @@ def test_every_tracking_row_is_archived_by_day_or_set_aside(spark, odd_dir, tmp_
     assert all("/event_day=" in path for path in archive.inputFiles())
 
 
+@pytest.mark.parametrize("dies_at_commit", [1, 2])
+def test_an_import_takes_each_file_once_whatever_happens(spark, tmp_path, dies_at_commit):
+    paths = [str(tmp_path / name) for name in ("in", "out", "aside")]
+    rows = frame(spark, "tracking", [event("2024-03-01 10:00:00"), event("no time")])
+    write_extract(rows, paths[0])
+    with crash_at_commit(dies_at_commit), pytest.raises(Crash):
+        import_tracking(spark, *paths)
+    write_extract(rows, paths[0])
+    for _ in range(2):
+        import_tracking(spark, *paths)
+    assert [FolderTable.find(spark, path).read().count() for path in paths[1:]] == [2, 2]
+
+
+def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path):
+    names = [f"column_{n}_{'x' * 200}" for n in range(30)]
+    write_csv(tmp_path / "wide.csv", [names, range(30)])
+    rows = read_extracts(spark, str(tmp_path), declare(", ".join(names)))
+    assert_rows(rows, [tuple(map(str, range(30)))])
+
+
 def test_fact_extracts_of_both_layouts_make_one_table(spark, tmp_path):
     stamp = utc("2024-03-01 10:00:00.000001")
     rows = frame(spark, "hourly_facts", [fact("2024-03-01", None, clicks=2, updated_at=stamp)])

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtally.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError, UsageError
-from jobtally.sources import folder_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.journal import Journal
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, shared_folder, staging_folder
 from jobtally.sources.tables import Batch
 from tests.compare import assert_rows
+from tests.rows import utc
 
 ROW = declare("day, key int, value int")
 FIRST_ROWS = [("2024-03-01", 1, 10), ("2024-03-02", 2, 20)]
@@ -45,15 +45,20 @@ def test_an_upsert_rewrites_only_its_own_days(open_table):
     assert unused.endswith("day=2024-03-02") and Path(unused).exists()
 
 
-def test_many_appends_are_packed_and_packed_rows_are_left_alone(open_table, monkeypatch):
-    monkeypatch.setattr(folder_table, "APPENDS_PER_PACK", 3)
-    table, added = open_table(), [("2024-03-01", key, 0) for key in range(3, 8)]
-    file_counts = []
-    for row in added:
-        table.append(rows(table, row))
-        file_counts.append(len(table.read(["2024-03-01"]).inputFiles()))
-    assert file_counts == [2, 1, 2, 3, 2]
-    assert_rows(open_table().read(), FIRST_ROWS + added)
+def test_appends_rewrite_nothing_and_packing_leaves_large_folders_alone(open_table):
+    table, small = open_table(), [("2024-03-01", key, 0) for key in range(3, 7)]
+    large = [("2024-03-01", key, key**2) for key in range(5_000)]
+    table.append(rows(table, *large))
+    untouched = {*table.read(["2024-03-02"]).inputFiles()}
+    untouched |= {max(table.read().inputFiles(), key=lambda path: Path(path[5:]).stat().st_size)}
+    for row in small:
+        table.append(rows(table, row), mark=utc("2024-03-01"))
+    assert table.unused_folders() == []
+    FolderTable.find(table.spark, table.path).pack(small_bytes=10_000)
+    packed = open_table()
+    assert untouched < set(packed.read().inputFiles()) and len(packed.unused_folders()) == 5
+    assert packed.saved_mark() == utc("2024-03-01") and not packed.changed_since_mark()
+    assert_rows(packed.read(), FIRST_ROWS + small + large)
 
 
 def test_a_write_that_fails_leaves_the_earlier_table(open_table):
