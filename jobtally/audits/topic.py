@@ -11,6 +11,7 @@ from jobtally.functions.numbers import or_zero, sums
 from jobtally.functions.times import period_start
 from jobtally.operators.events import CLICK, event_day, is_kind, spend_where
 from jobtally.operators.messages import message_events
+from jobtally.operators.positions import requiring_positions
 from jobtally.operators.skew import lookup
 from jobtally.sources.datasets import read_table
 from jobtally.sources.scratch import materialize
@@ -32,7 +33,7 @@ def late_losses(
     time, mark = F.col("event_time"), F.col("mark")
     lost = time <= mark
     return (
-        lookup(events, store_sized(_marks_by_run(events)), ["run"])
+        lookup(events, store_sized(_marks_by_run(events)), ["run"], like=events)
         .groupBy(event_day())
         .agg(
             F.count("*").alias("events"),
@@ -61,7 +62,7 @@ def _marks_by_run(events: DataFrame) -> DataFrame:
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition: its messages, redeliveries, holes in the offsets, and busiest key."""
     return (
-        _offset_coverage(messages)
+        _offset_coverage(requiring_positions(messages))
         .join(_top_keys(messages), "msg_partition", "left")
         .withColumn("top_key_messages", or_zero("top_key_messages"))
     )

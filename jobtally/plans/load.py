@@ -143,7 +143,7 @@ def tracking_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = _work_facts(spark)
     publish_and_load(
         read_table(spark, data_dir, "tracking"),
-        FolderTopic(spark, f"{work_folder(spark)}/topic"),
+        FolderTopic(spark, f"{work_folder(spark)}/topic", partitions=None),
         facts,
         dataset_table(spark, data_dir, "jobs"),
     )

@@ -111,7 +111,7 @@ def sent_per_job(messages: DataFrame, *also_by: str) -> DataFrame:
 def _publish_dataset(
     spark: SparkSession, data_dir: str, message_format: MessageFormat
 ) -> DataFrame:
-    topic = FolderTopic(spark, f"{work_folder(spark)}/topic")
+    topic = FolderTopic(spark, f"{work_folder(spark)}/topic", partitions=None)
     publish(read_table(spark, data_dir, "tracking"), topic, FIRST_MARK, message_format)
     return read_back(topic, message_format)
 

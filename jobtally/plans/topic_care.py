@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.operators.messages import ACCEPTED, decode_messages, message_outcome
+from jobtally.operators.positions import requiring_positions
 from jobtally.sources.datasets import read_table, read_tables
 from jobtally.sources.fact_tables import mark_of
 from jobtally.sources.folder_table import FolderTable
@@ -51,7 +52,7 @@ def quarantine(
     clean = FolderTable(messages.sparkSession, clean_path, DECODED_EVENT)
     rejected = FolderTable(messages.sparkSession, rejected_path, QUARANTINED_MESSAGE)
     accepted = F.col("reason") == ACCEPTED
-    sorted_out = with_reason(messages, mark).select(
+    sorted_out = with_reason(requiring_positions(messages), mark).select(
         *DECODED_EVENT.names,
         "reason",
         *[F.when(~accepted, F.col(name)).alias(name) for name in ("msg_key", "msg_value")],

@@ -5,6 +5,7 @@ Both are read in the layout ``TOPIC_MESSAGE`` and written from ``msg_key`` and `
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -12,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobtally.operators.positions import with_positions
 from jobtally.session import use_utc
 from jobtally.sources.schemas import TOPIC_MESSAGE
+from jobtally.sources.scratch import staging_folder
 from jobtally.sources.tables import ParquetTable, no_rows
 
+log = logging.getLogger(__name__)
+
+# How many partitions a topic has, unless a job is told otherwise.
+PARTITIONS = 8
+
 
 class Topic(Protocol):
     """A log of keyed text messages."""
@@ -36,14 +44,17 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A folder of Parquet files. Messages sent to it get an arrival time but no offset.
+    """A folder of Parquet files.
 
-    Feed one folder either by :meth:`send` or by one stream: a stream keeps a list of its files,
-    and readers then see only those.
+    :meth:`send` gives each message a lasting position in one of ``partitions``, which must be the
+    same for the life of the folder. With None it saves that work, for a topic that is only loaded.
+    Feed one folder either by :meth:`send` or by one stream: a stream keeps a list of its files, and
+    readers then see only those. A stream's messages have no position.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitions: int | None = PARTITIONS):
         self._table = ParquetTable(spark, path, TOPIC_MESSAGE)
+        self._partitions = partitions
         self.spark = spark
         self.path = self._table.path
 
@@ -58,8 +69,19 @@ class FolderTopic:
         return self._table.read_stream(**options)
 
     def send(self, messages: DataFrame) -> None:
-        """Append ``messages`` as new files."""
-        _with_arrival_time(messages).write.parquet(self.path, mode="append")
+        """Append ``messages`` as new files, after the positions that are stored."""
+        if not self._partitions:
+            self._table.append(_with_arrival_time(messages))
+            return
+        with staging_folder(self.spark) as staging:
+            numbered = with_positions(_with_arrival_time(messages), self.end_offsets(), staging)
+            self._table.append(numbered)
+        log.info("the partitions of %s now end at %s", self.path, self.end_offsets())
+
+    def end_offsets(self) -> list[int]:
+        """For each partition, the offset that its next message gets."""
+        last = dict(self.read().groupBy("msg_partition").max("msg_offset").collect())
+        return [last.get(partition, -1) + 1 for partition in range(self._partitions or 0)]
 
     def send_stream(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message exactly once, also across restarts."""
