@@ -69,3 +69,8 @@ def millis(span: timedelta) -> int:
 def from_micros(micros: int | None) -> datetime | None:
     """UTC time of an epoch value. Collecting a timestamp would give the machine's local time."""
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+
+def to_micros(time: datetime) -> int:
+    """The epoch value of a time with a zone."""
+    return (time - _EPOCH) // timedelta(microseconds=1)

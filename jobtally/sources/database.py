@@ -30,9 +30,20 @@ class _Dialect(NamedTuple):
     numbering: str = "GENERATED BY DEFAULT AS IDENTITY"
     numbering_skips_given_ids: bool = False
     without_rows: str = "WHERE 1 = 0"
-
-
-_MYSQL = _Dialect("LONGTEXT", "DATETIME(6)", "AUTO_INCREMENT", numbering_skips_given_ids=True)
+    in_utc: Mapping[str, str] = {}
+
+
+_MYSQL = _Dialect(
+    "LONGTEXT",
+    "DATETIME(6)",
+    "AUTO_INCREMENT",
+    numbering_skips_given_ids=True,
+    in_utc={
+        "connectionTimeZone": "+00:00",
+        "forceConnectionTimeZoneToSession": "true",
+        "preserveInstants": "true",
+    },
+)
 _DIALECTS = {
     "mysql": _MYSQL,
     "mariadb": _MYSQL,
@@ -43,8 +54,9 @@ _DIALECTS = {
 class DatabaseTable:
     """The table ``name``, with a numeric primary key ``id``, in the database at ``url``.
 
-    ``options`` are Spark's JDBC options, credentials included. At most ``connections`` tasks talk
-    to the database at a time. A ``numbered`` table gives appended rows their id itself.
+    ``options`` are Spark's JDBC options, such as credentials and the ``driver`` class. At most
+    ``connections`` tasks talk to the database at a time.
+    A ``numbered`` table gives appended rows their id itself.
     """
 
     def __init__(
@@ -66,6 +78,7 @@ class DatabaseTable:
             "fetchsize": "10000",
             "batchsize": "10000",
             "numPartitions": str(connections),
+            **self._dialect.in_utc,
             **(options or {}),
             "url": url,
         }
@@ -92,24 +105,30 @@ class DatabaseTable:
             self._execute(f"CREATE TABLE {self._table} ({', '.join(self._column_definitions())})")
         return self
 
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether ``batch`` is in the table, going by ``NAME_batches``, which is made if absent."""
+    def fraction_digits(self, column: str) -> int:
+        """The digits after the point that the database keeps of ``column``; 0 if unknown."""
+        return self._load(self._table).schema[column].metadata.get("scale", 0)
+
+    def ledger_entry(self, name: str) -> int | None:
+        """The number recorded under ``name`` in ``NAME_batches``, which is made if absent."""
         try:
-            ledger = self._load(self._ledger).toDF("stream", "number")
+            ledger = self._load(self._ledger).toDF("name", "number")
         except MissingTableError:
             self._execute(f"CREATE TABLE {self._ledger} (stream_id VARCHAR(64), last_batch BIGINT)")
-            return False
-        same_stream = ledger.where(F.col("stream") == batch.stream)
-        return not same_stream.where(F.col("number") >= batch.number).isEmpty()
+            return None
+        return ledger.where(F.col("name") == name).agg(F.max("number")).first()[0]
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether ``batch`` is in the table, going by the ledger."""
+        last = self.ledger_entry(batch.stream)
+        return last is not None and last >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, all or none, and record ``batch`` in the same transaction."""
         optional = ["id"] if self._numbered else []
         with self._moving_in(conform(rows, self.schema, optional)) as (statement, _):
             if batch:
-                stream = "'" + batch.stream.replace("'", "''") + "'"
-                statement.execute(f"DELETE FROM {self._ledger} WHERE stream_id = {stream}")
-                statement.execute(f"INSERT INTO {self._ledger} VALUES ({stream}, {batch.number:d})")
+                self._record(statement, *batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the ``rows`` with new ``keys``, and let the others replace their stored row."""
@@ -151,6 +170,11 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _record(self, statement: Any, name: str, number: int) -> None:
+        quoted = "'" + name.replace("'", "''") + "'"
+        statement.execute(f"DELETE FROM {self._ledger} WHERE stream_id = {quoted}")
+        statement.execute(f"INSERT INTO {self._ledger} VALUES ({quoted}, {number:d})")
+
     def _column_definitions(self) -> Iterator[str]:
         dialect = self._dialect
         types = {"string": dialect.text, "timestamp": dialect.time, "double": "DOUBLE PRECISION"}

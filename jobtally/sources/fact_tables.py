@@ -2,24 +2,31 @@
 
 Every load stamps its rows with the latest event time it took (``updated_at``). The greatest stamp
 is the *mark*: the next load takes only events after it, so the table is the loader's only state.
+
+A column that keeps whole seconds would move the mark, and events would be doubled or skipped. Such
+a table gets rounded stamps, and the exact mark is committed together with its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtally.errors import ConcurrentWriteError
-from jobtally.functions.times import FIRST_MARK, from_micros, real_day
+from jobtally.functions.times import FIRST_MARK, from_micros, period_start, real_day, to_micros
 from jobtally.sources.database import DatabaseTable
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import FACT, conform, declare
 
 STORED_FACT = declare("id bigint", FACT)
 
+_SECOND = timedelta(seconds=1)
+_EVENT_TIME_DIGITS = 3
+_EXACT_MARK = "exact mark"
+
 
 def greatest_time(rows: DataFrame, column: str) -> datetime | None:
     """The greatest value of a timestamp column, or None if it has none."""
@@ -31,37 +38,59 @@ def mark_of(facts: DataFrame) -> datetime:
     return greatest_time(facts, "updated_at") or FIRST_MARK
 
 
+def _with_rounded_stamps(facts: DataFrame) -> DataFrame:
+    halves_up = F.col("updated_at") + F.lit(_SECOND / 2)
+    return facts.withColumn("updated_at", period_start(halves_up, _SECOND))
+
+
+def _rounds_to(exact: datetime | None, stamp: datetime | None) -> bool:
+    return exact is not None and (exact + _SECOND / 2).replace(microsecond=0) == stamp
+
+
 class FactFolder(FolderTable):
     """The fact table as Parquet, created if absent.
 
     ``by_day`` splits it by day, which repairs need; rows without a real day go to ``undated``.
-    Without it, a load saves a shuffle and writes one folder.
+    Without it, a load saves a shuffle and writes one folder. A table that is created with
+    ``whole_seconds`` rounds its stamps from then on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_day: bool = True):
+    def __init__(
+        self, spark: SparkSession, path: str, by_day: bool = True, whole_seconds: bool = False
+    ):
         day = F.coalesce(real_day("dates").cast("string"), F.lit("undated"))
         super().__init__(spark, path, STORED_FACT, "day" if by_day else None, day, optional=["id"])
-        self.create()
+        if not self.version():
+            self._commit([], whole_seconds=whole_seconds)
+
+    def write_hidden(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` with stamps as precise as the table keeps them."""
+        return super().write_hidden(_with_rounded_stamps(rows) if self._rounds() else rows)
 
     def mark(self) -> datetime:
         """The greatest stamp, including one whose rows a repair has since replaced.
 
         A load records its stamp together with its rows, so the next one need not scan the table.
         """
-        stamps = [self.saved_mark()]
+        exact, stored = self.saved_mark(), None
         if self.changed_since_mark() and not self.is_empty():
-            stamps.append(greatest_time(self.read(), "updated_at"))
-        return max(filter(None, stamps), default=FIRST_MARK)
+            stored = greatest_time(self.read(), "updated_at")
+        if self._rounds() and _rounds_to(exact, stored):
+            return exact
+        return max(filter(None, (exact, stored)), default=FIRST_MARK)
 
     def append_load(self, rows: DataFrame, mark: datetime, stamp: datetime) -> None:
         """Add the ``rows`` of a load from ``mark`` to ``stamp``, unless another load came first."""
         self.append(rows, mark=max(mark, stamp))
 
+    def _rounds(self) -> bool:
+        return self.note("whole_seconds", False)
+
 
 class FactDatabase(DatabaseTable):
     """The fact table in the warehouse database, which numbers new rows itself.
 
-    ``updated_at`` must keep fractions of a second there; a column that drops them moves the mark.
+    If ``updated_at`` drops milliseconds there, the exact mark is kept in the table's ledger.
     """
 
     def __init__(
@@ -70,17 +99,25 @@ class FactDatabase(DatabaseTable):
         super().__init__(spark, url, name, STORED_FACT, options, numbered=True)
 
     def mark(self) -> datetime:
-        """The greatest stamp."""
-        return mark_of(self.aggregate("updated_at", "MAX").toDF("updated_at"))
+        """The greatest stamp, as it was before any rounding."""
+        stored = mark_of(self.aggregate("updated_at", "MAX").toDF("updated_at"))
+        exact = from_micros(self.ledger_entry(_EXACT_MARK)) if self._rounds() else None
+        return exact if _rounds_to(exact, stored) else stored
 
     def append_load(self, rows: DataFrame, mark: datetime, stamp: datetime) -> None:
         """Add the ``rows`` of a load from ``mark`` to ``stamp``, unless another load came first.
 
         The check takes no lock, so it misses a load that is committing at the same time.
         """
-        with self._moving_in(conform(rows, FACT)):
+        rounds, facts = self._rounds(), conform(rows, FACT)
+        with self._moving_in(_with_rounded_stamps(facts) if rounds else facts) as (statement, _):
             if self.mark() != mark:
                 raise ConcurrentWriteError(f"{self.name} was loaded past {mark} in the meantime")
+            if rounds:
+                self._record(statement, _EXACT_MARK, to_micros(stamp))
+
+    def _rounds(self) -> bool:
+        return self.fraction_digits("updated_at") < _EVENT_TIME_DIGITS
 
 
 FactTable = FactFolder | FactDatabase

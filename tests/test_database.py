@@ -11,6 +11,7 @@ from jobtally.errors import ConcurrentWriteError, MissingTableError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.plans.load import load
 from jobtally.plans.warehouse import database_warehouse, fill_warehouse
+from jobtally.sources.fact_tables import FactDatabase, FactFolder
 from jobtally.sources.locations import Locations
 from jobtally.sources.tables import Batch
 from jobtally.streaming.ingest import load_stream
@@ -60,6 +61,27 @@ def test_a_load_resumes_from_the_mark_in_the_database(spark, facts, jobs):
     assert_rows(stored, [(1, 7, 2.0), (2, 0, 3.0)])
 
 
+@pytest.mark.parametrize(("first", "stored"), [("00.400", 0), ("00.500", 1)])
+@pytest.mark.parametrize("target", ["database", "folder"])
+def test_a_table_of_whole_seconds_neither_doubles_nor_skips_events(
+    spark, url, jobs, tmp_path, monkeypatch, target, first, stored
+):
+    # Derby has no time type without fractions, so its answer about the column is replaced.
+    monkeypatch.setattr(FactDatabase, "fraction_digits", lambda *_: 0)
+    FactFolder(spark, f"{tmp_path}/facts", whole_seconds=True)
+    location = f"{url}#facts" if target == "database" else f"{tmp_path}/facts"
+    rows = [message(f"2024-03-01 10:00:{first}"), message("2024-03-01 10:00:00.700")]
+    for seen in (rows[:1], rows[:1], rows, rows):
+        load(frame(spark, "topic_messages", seen), Locations(spark).facts(location), jobs)
+    facts = Locations(spark).facts(location)
+    assert_rows(facts.read().selectExpr("clicks", "second(updated_at)"), [(1, stored), (1, 1)])
+    assert facts.mark() == utc("2024-03-01 10:00:00.700")
+
+
+def test_the_precision_of_the_stamp_is_asked_of_the_database(facts):
+    assert facts.fraction_digits("updated_at") == 9
+
+
 def test_a_load_that_was_overtaken_appends_nothing(spark, facts, jobs):
     load(messages(spark, 2), facts, jobs)
     with pytest.raises(ConcurrentWriteError):
