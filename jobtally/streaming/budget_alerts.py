@@ -14,6 +14,7 @@ from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch, Table
+from jobtally.streaming.changes import ChangeTable, latest_by
 from jobtally.streaming.runner import drain, for_each_batch
 
 THRESHOLDS_PCT = (50, 80, 100)
@@ -29,7 +30,8 @@ class BudgetAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, campaigns: Table):
-        self._spend = FolderTable(spark, f"{folder}/spend", CAMPAIGN_SPEND).create()
+        latest = latest_by(["campaign_id"])
+        self.table = ChangeTable(spark, f"{folder}/spend", CAMPAIGN_SPEND, latest)
         self._alerts = FolderTable(spark, f"{folder}/alerts", ALERT).create()
         self._campaigns = campaigns
 
@@ -47,15 +49,15 @@ class BudgetAlerts:
         """All alerts so far, each with its campaign's present spend."""
         return (
             self._alerts.read()
-            .join(self._spend.read().withColumnRenamed("spend", "final_spend"), "campaign_id")
+            .join(self.table.read().withColumnRenamed("spend", "final_spend"), "campaign_id")
             .select("campaign_id", "threshold_pct", "budget", "final_spend", "spend_at_alert")
         )
 
     def _raise_alerts(self, changed: DataFrame, batch: Batch, staging: str) -> None:
         # A replayed batch must be computed too, or the state store would miss it.
         changed = materialize(changed, staging)
-        if not self._spend.has_applied(batch):
-            self._spend.upsert(changed, ["campaign_id"], batch)
+        if not self.table.has_applied(batch):
+            self.table.upsert(changed, batch)
         if self._alerts.has_applied(batch):
             return
         budgets = campaign_terms(self._campaigns.read()).where(F.col("budget") > 0)

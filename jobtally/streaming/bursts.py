@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,8 +14,9 @@ from jobtally.operators.events import has_visitor, price, valid_clicks
 from jobtally.sources.datasets import stream_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
-from jobtally.sources.scratch import work_folder
+from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
+from jobtally.streaming.changes import ChangeTable, latest_by
 from jobtally.streaming.runner import drain, for_each_batch
 
 # A burst is at least this many clicks, each at most this long after the one before.
@@ -24,20 +25,26 @@ BURST_GAP = timedelta(seconds=10)
 
 CLICK_RUN = declare("uid, started timestamp, ended timestamp, clicks bigint, spend double")
 
+# A run that is no burst is shorter than this, so a click can only join runs within this reach.
+_REACH = BURST_CLICKS * BURST_GAP
+
+# Where a run comes from. Of those that start together, a stored burst sorts first.
+_BURST, _EARLIER, _NEW = range(3)
+
 
 class BurstDetector:
-    """Keeps a table of bursts, which late clicks may create, extend or join.
+    """Keeps a ``table`` of bursts, which late clicks may create, extend or join.
 
-    Clicks are appended as pieces of runs, split by day. A batch joins the pieces of the visitors
-    and days that it touches, so a task sees about one row per ten seconds of one visitor's day. The
-    few runs that are long or lie next to midnight are kept as candidates; bursts are put together
-    from those. Spark's session windows would not do: they never reopen a session once written.
+    Clicks are appended as pieces of runs. A batch joins its own pieces with the stored pieces and
+    bursts that lie next to them, and writes only the bursts that change. So a task sorts one row
+    for every ten seconds in which a visitor clicked in that batch, and a few around them. Spark's
+    session windows would not do: they never reopen a session once it is written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._pieces = FolderTable(spark, f"{folder}/pieces", CLICK_RUN, "day", _day()).create()
-        self._candidates = FolderTable(spark, f"{folder}/candidates", CLICK_RUN).create()
-        self._bursts = FolderTable(spark, f"{folder}/bursts", CLICK_RUN).create()
+        day = F.to_date("started")
+        self._pieces = FolderTable(spark, f"{folder}/pieces", CLICK_RUN, "day", day).create()
+        self.table = ChangeTable(spark, f"{folder}/bursts", CLICK_RUN, _current_bursts)
 
     def writer(self, tracking: DataFrame) -> DataStreamWriter:
         """Watch a stream of tracking rows."""
@@ -46,36 +53,42 @@ class BurstDetector:
 
     def read(self) -> DataFrame:
         """All bursts so far, those still going on included."""
-        return self._bursts.read()
+        return self.table.read()
 
     def _add_clicks(self, clicks: DataFrame, batch: Batch, staging: str) -> None:
-        new, days = self._pieces.stage(_shortest_runs(clicks), staging)
-        is_replay, is_first = self._pieces.has_applied(batch), self._pieces.is_empty()
-        if not is_replay:
-            self._pieces.append(new, batch)
-        new = new.withColumn("day", _day())
-        touched = new.select("uid", "day").distinct()
-
-        def join_touched(rows: DataFrame, how: str) -> DataFrame:
-            return rows.withColumn("day", _day()).join(touched, ["uid", "day"], how)
-
-        pieces = new if is_first else join_touched(self._pieces.read(days), "left_semi")
-        runs = join_runs(pieces, "uid", "day")
-        untouched = join_touched(self._candidates.read(), "left_anti").drop("day")
-        # The other two tables follow from the pieces, so writing them twice does no harm.
-        self._candidates.replace(untouched.unionByName(runs.where(_may_burst())))
-        whole_runs = join_runs(self._candidates.read(), "uid")
-        self._bursts.replace(whole_runs.where(F.col("clicks") >= BURST_CLICKS))
-
-
-def _day() -> Column:
-    return F.to_date("started")
-
-
-def _may_burst() -> Column:
-    gap = F.lit(BURST_GAP)
-    near_midnight = F.to_date(F.col("started") - gap) != F.to_date(F.col("ended") + gap)
-    return (F.col("clicks") >= BURST_CLICKS) | near_midnight
+        # The pieces change last, so a replay finds the neighbours that the first try saw.
+        if self._pieces.has_applied(batch):
+            return
+        new = materialize(_shortest_runs(clicks), staging)
+        if not self.table.has_applied(batch):
+            runs = new.withColumn("origin", F.lit(_NEW))
+            if not self._pieces.is_empty():
+                runs = runs.union(self._pieces_near(new).withColumn("origin", F.lit(_EARLIER)))
+                runs = runs.union(self._bursts_near(new).withColumn("origin", F.lit(_BURST)))
+            self.table.upsert(_changed_bursts(runs), batch)
+        self._pieces.append(new, batch)
+
+    def _pieces_near(self, new: DataFrame) -> DataFrame:
+        """Only the span of each day that the batch touches is read, and what is in reach kept."""
+        cell, reach = period_start("started", _REACH), F.lit(_REACH)
+        near = new.select("uid", F.explode(F.array(cell - reach, cell, cell + reach)).alias("cell"))
+        edges = F.min("cell").cast("string"), (F.max("cell") + reach).cast("string")
+        spans = near.groupBy(F.to_date("cell").cast("string")).agg(*edges).collect()
+        ranges = "".join(f" OR started BETWEEN '{low}' AND '{high}'" for _, low, high in spans)
+        stored = self._pieces.read([day for day, *_ in spans]).where(f"false{ranges}")
+        found = stored.withColumn("cell", cell).join(near.distinct(), ["uid", "cell"], "left_semi")
+        return found.select(CLICK_RUN.names)
+
+    def _bursts_near(self, new: DataFrame) -> DataFrame:
+        spans = new.groupBy("uid").agg(F.min("started").alias("low"), F.max("ended").alias("high"))
+        gap = F.lit(BURST_GAP)
+        meets = (F.col("ended") + gap >= F.col("low")) & (F.col("started") - gap <= F.col("high"))
+        return self.table.read().join(spans, "uid").where(meets).select(CLICK_RUN.names)
+
+
+def _current_bursts(changes: DataFrame) -> DataFrame:
+    """A burst that has become part of an earlier one is marked by a change without clicks."""
+    return latest_by(["uid", "started"])(changes).where(F.col("clicks") > 0)
 
 
 def _shortest_runs(clicks: DataFrame) -> DataFrame:
@@ -92,18 +105,28 @@ def _shortest_runs(clicks: DataFrame) -> DataFrame:
     )
 
 
-def join_runs(runs: DataFrame, *keys: str) -> DataFrame:
-    """Join the runs of each key that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy(*keys).orderBy("started")
-    reached = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started") <= reached + F.lit(BURST_GAP)
-    return (
-        runs.withColumn("opening", F.when(continues, None).otherwise(F.col("started")))
-        .withColumn("started", F.max("opening").over(in_order))
-        .groupBy(*keys, "started")
-        .agg(F.max("ended").alias("ended"), *sums("clicks", "spend"))
-        .select(CLICK_RUN.names)
+def _changed_bursts(runs: DataFrame) -> DataFrame:
+    """Join runs within the gap of each other; give the bursts that grew, and those absorbed."""
+    origin, started, ended = F.col("origin"), F.col("started"), F.col("ended")
+    in_order = Window.partitionBy("uid").orderBy("started", "origin")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    continues = started <= F.max(ended).over(before) + F.lit(BURST_GAP)
+    burst_end = F.max(F.when(origin == _BURST, ended)).over(before)
+    counted_already = ((origin == _EARLIER) & (ended <= burst_end)).eqNullSafe(True)
+    opening = F.when(F.col("continues"), None).otherwise(started)
+    joined = (
+        runs.withColumns({"continues": continues, "counted_already": counted_already})
+        .withColumn("opening", F.max(opening).over(in_order))
+        .where(~F.col("counted_already"))
+    )
+    grown = (
+        joined.groupBy("uid", F.col("opening").alias("started"))
+        .agg(F.max(ended).alias("ended"), *sums("clicks", "spend"), F.max(origin).alias("origin"))
+        .where((origin == _NEW) & (F.col("clicks") >= BURST_CLICKS))
     )
+    absorbed = joined.where((origin == _BURST) & (started > F.col("opening")))
+    emptied = absorbed.withColumns({"clicks": F.lit(0), "spend": F.lit(0.0)})
+    return grown.select(CLICK_RUN.names).union(emptied.select(CLICK_RUN.names))
 
 
 def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
+from jobtally.streaming.changes import ChangeTable
 from jobtally.streaming.runner import catch_state_up, drain, for_each_batch, forget_after
 
 CLEAN_EVENT = declare(
@@ -26,23 +27,11 @@ DEAD_LETTER = declare(TOPIC_MESSAGE, "outcome")
 OUTCOME_COUNT = declare("arrival_hour timestamp, outcome, messages bigint")
 
 
-def first_sightings(messages: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """Each distinct ``msg_value`` of a stream, in the batch that first brings it; for update mode.
+class Deduplicator:
+    """Passes on each distinct message value once, however far apart its copies arrive.
 
-    The state store remembers when each value was first and last seen. Unlike ``dropDuplicates``,
-    such an aggregation collapses a flood of copies before the shuffle.
+    The state store holds one SHA-256 digest for each valid event, and nothing of other messages.
     """
-    values = messages.select("msg_value")
-    if lateness is not None:
-        values = forget_after(message_events(values).select("msg_value", "event_time"), lateness)
-    # In a stream this is the time of the batch, and the same again if the batch is replayed.
-    sightings = values.withColumn("at", F.current_timestamp()).groupBy(values.columns)
-    seen = sightings.agg((F.min("at") == F.max("at")).alias("is_new"))
-    return seen.where("is_new").select("msg_value")
-
-
-class Deduplicator:
-    """Passes on each distinct message value once, however far apart its copies arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta | None = None):
         self._clean = FolderTable(spark, folder, CLEAN_EVENT).create()
@@ -50,8 +39,13 @@ class Deduplicator:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append the valid events of a stream of topic messages when they are first seen."""
-        events = message_events(first_sightings(messages, self._lateness))
-        return for_each_batch(events.select(CLEAN_EVENT.names), self._append).outputMode("update")
+        events = message_events(messages.select("msg_value")).select(
+            *CLEAN_EVENT.names, F.unhex(F.sha2("msg_value", 256)).alias("digest")
+        )
+        # State can be dropped by time only if the time is part of its key.
+        key = ["digest"] if self._lateness is None else ["digest", "event_time"]
+        unseen = forget_after(events, self._lateness).dropDuplicates(key)
+        return for_each_batch(unseen.drop("digest"), self._append)
 
     def read(self) -> DataFrame:
         """The clean events."""
@@ -69,7 +63,7 @@ class RejectMonitor:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.dead_letters = FolderTable(spark, f"{folder}/dead_letters", DEAD_LETTER).create()
-        self._counts = FolderTable(spark, f"{folder}/counts", OUTCOME_COUNT).create()
+        self.table = ChangeTable(spark, f"{folder}/counts", OUTCOME_COUNT, _add_counts)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Watch a stream of topic messages."""
@@ -78,16 +72,16 @@ class RejectMonitor:
     def read(self) -> DataFrame:
         """The messages per hour and outcome, and their share of that hour."""
         in_hour = F.sum("messages").over(Window.partitionBy("arrival_hour"))
-        return self._counts.read().withColumn("hour_share", F.col("messages") / in_hour)
+        return self.table.read().withColumn("hour_share", F.col("messages") / in_hour)
 
     def _record(self, messages: DataFrame, batch: Batch, staging: str) -> None:
         outcomes = materialize(_outcomes(messages), staging)
         if not self.dead_letters.has_applied(batch):
             rejected = outcomes.where(F.col("outcome") != ACCEPTED)
             self.dead_letters.append(rejected.select("rejected.*", "outcome"), batch)
-        if not self._counts.has_applied(batch):
+        if not self.table.has_applied(batch):
             counts = outcomes.groupBy("arrival_hour", "outcome").agg(F.count("*").alias("messages"))
-            self._counts.merge(counts, _add_counts, batch)
+            self.table.upsert(counts, batch)
 
 
 def _outcomes(messages: DataFrame) -> DataFrame:
@@ -100,15 +94,16 @@ def _outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("arrival_hour", "outcome").agg(*sums("messages"))
+def _add_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("arrival_hour", "outcome").agg(*sums("messages"))
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a clean output that holds each re-sent event once."""
     folder = work_folder(spark)
     job = Deduplicator(spark, f"{folder}/clean")
-    drain(job.writer(stream_table(spark, data_dir, "topic_messages")), f"{folder}/checkpoint")
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    drain(job.writer(messages), f"{folder}/checkpoint")
     return job.read()
 
 

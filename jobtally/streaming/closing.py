@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobtally.functions.times import FIRST_MARK, from_micros, hour_start
+from jobtally.functions.times import FIRST_MARK, from_micros, hour_start, to_micros
 from jobtally.operators.events import KNOWN_KINDS, is_kind
 from jobtally.operators.messages import message_events
 from jobtally.operators.rollup import (
@@ -20,12 +21,13 @@ from jobtally.operators.rollup import (
     measure_hours,
     with_company,
 )
-from jobtally.sources.datasets import dataset_table, stream_table
+from jobtally.sources.datasets import dataset_table, read_table, stream_table
 from jobtally.sources.fact_tables import FactFolder
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import FACT
-from jobtally.sources.scratch import materialize_measured, work_folder
+from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch, Table
+from jobtally.sources.topics import PARTITIONS
 from jobtally.streaming.runner import drain, for_each_batch
 
 
@@ -36,6 +38,10 @@ class HourCloser:
     hour. An event that arrives after its hour has closed, or more than ``lateness`` before it
     begins, goes to ``corrections``. So ``open`` holds a few hours at most, and the three tables
     always add up to all events.
+
+    An hour closes only when the slowest partition has passed it, so reading one of them late
+    changes nothing. The topic's ``partitions`` are waited for from the start, and others from their
+    first message. One that brings nothing for ``idle_batches`` batches in a row is not waited for.
     """
 
     def __init__(
@@ -44,16 +50,21 @@ class HourCloser:
         folder: str,
         jobs: Table,
         lateness: timedelta = timedelta(hours=2),
+        partitions: Collection[int] = range(PARTITIONS),
+        idle_batches: int = 60,
     ):
         self.open = FolderTable(spark, f"{folder}/open", FACT).create()
         self.final = FactFolder(spark, f"{folder}/final", by_day=False)
         self.corrections = FactFolder(spark, f"{folder}/corrections", by_day=False)
         self._jobs = jobs
         self._lateness = lateness
+        self._partitions = partitions
+        self._idle_batches = idle_batches
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Feed the three tables from a stream of topic messages."""
-        return for_each_batch(messages.select("msg_time", "msg_value"), self._advance)
+        needed = messages.select("msg_partition", "msg_time", "msg_value")
+        return for_each_batch(needed, self._advance)
 
     def read(self) -> DataFrame:
         """The facts of all three tables, with the table as ``status``."""
@@ -76,23 +87,33 @@ class HourCloser:
             return
         counted = message_events(messages).where(is_kind(*KNOWN_KINDS))
         events = counted.withColumn("on_time", self._on_time())
-        hours = measure_hours(
-            events, also_by=["on_time"], updated_at=F.max("event_time"), arrival=F.max("msg_time")
-        )
-        new, seen = materialize_measured(
-            with_company(hours, self._jobs.read()).withColumn("sources", F.lit(FACT_SOURCE)),
-            staging,
-            cut=F.unix_micros(hour_start(F.max("arrival") - F.lit(self._lateness))),
-        )
+        hours = measure_hours(events, also_by=["on_time"], updated_at=F.max("event_time"))
+        new = with_company(materialize(hours, staging), self._jobs.read(), stored=True)
+        new = new.withColumn("sources", F.lit(FACT_SOURCE))
+        progress = self._progress(messages)
+        awaited = [latest for latest, silent in progress.values() if silent < self._idle_batches]
+        passed = from_micros(min(awaited, default=0)) - self._lateness
         old_cut = self.open.saved_mark() or FIRST_MARK
-        new_cut = max(old_cut, from_micros(seen["cut"]) or old_cut)
+        new_cut = max(old_cut, passed.replace(minute=0, second=0, microsecond=0))
         accepted = F.col("on_time") & ~_starts_before(old_cut)
         pending = _fold(self.open.read().unionByName(new.where(accepted).select(FACT.names)))
         if not self.corrections.has_applied(batch):
             self.corrections.append(new.where(~accepted).select(FACT.names), batch)
         if not self.final.has_applied(batch) and new_cut > old_cut:
             self.final.append(pending.where(_starts_before(new_cut)), batch)
-        self.open.replace(pending.where(~_starts_before(new_cut)), batch=batch, mark=new_cut)
+        still_open = pending.where(~_starts_before(new_cut))
+        self.open.replace(still_open, batch=batch, mark=new_cut, progress=progress)
+
+    def _progress(self, messages: DataFrame) -> dict[str, tuple[int, int]]:
+        """For each partition, its latest arrival and the batches since it last brought anything."""
+        unseen = (to_micros(FIRST_MARK), 0)
+        known = dict.fromkeys(map(str, self._partitions), unseen) | self.open.note("progress", {})
+        progress = {name: (latest, silent + 1) for name, (latest, silent) in known.items()}
+        timed = messages.where(F.isnotnull("msg_time"))
+        arrivals = timed.groupBy("msg_partition").agg(F.max(F.unix_micros("msg_time")))
+        for partition, latest in arrivals.collect():
+            progress[str(partition)] = (max(latest, known.get(str(partition), unseen)[0]), 0)
+        return progress
 
 
 def _starts_before(cut: datetime) -> Column:
@@ -108,6 +129,8 @@ def _fold(facts: DataFrame) -> DataFrame:
 def stream_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into final hourly facts, still open hours, and late corrections."""
     folder = work_folder(spark)
-    job = HourCloser(spark, f"{folder}/hours", dataset_table(spark, data_dir, "jobs"))
+    in_use = read_table(spark, data_dir, "topic_messages").agg(F.collect_set("msg_partition"))
+    jobs = dataset_table(spark, data_dir, "jobs")
+    job = HourCloser(spark, f"{folder}/hours", jobs, partitions=in_use.first()[0])
     drain(job.writer(stream_table(spark, data_dir, "topic_messages")), f"{folder}/checkpoint")
     return job.read()

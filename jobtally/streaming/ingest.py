@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobtally.operators.facts import compact_facts
 from jobtally.operators.messages import KEYED, MessageFormat, encode_events, message_events
-from jobtally.operators.rollup import GRAIN, MEASURES, stage_facts
+from jobtally.operators.rollup import GRAIN, MEASURES, ROLLUP_INPUT, stage_facts
 from jobtally.plans.publish import publishable, read_back
 from jobtally.sources.datasets import dataset_table, stream_table
 from jobtally.sources.fact_tables import FactFolder, FactTable
 from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import Batch, Table
 from jobtally.sources.topics import FolderTopic, Topic
-from jobtally.streaming.cleaning import first_sightings
 from jobtally.streaming.runner import catch_state_up, drain, for_each_batch
 
 
@@ -30,20 +30,28 @@ def load_stream(
 ) -> DataStreamWriter:
     """Append the partial hourly facts of every batch, with the companies of that moment.
 
-    ``once_per_key`` is for a topic whose messages all carry their event's key: equal messages are
-    then copies, and count once however far apart they arrive.
+    With ``once_per_key``, valid events that carry the same key count once, however they are written
+    and however far apart they arrive. Events without a key all count.
     """
 
     def append(arrived: DataFrame, batch: Batch, staging: str) -> None:
         if facts.has_applied(batch):
             catch_state_up(arrived)
             return
-        staged = stage_facts(message_events(arrived), jobs.read(), staging)
+        events = arrived if once_per_key else message_events(arrived)
+        staged = stage_facts(events, jobs.read(), staging)
         if staged.size:
             facts.append(staged.rows, batch)
 
-    values = first_sightings(messages) if once_per_key else messages.select("msg_value")
-    return for_each_batch(values, append).outputMode("update")
+    values = messages.select("msg_value")
+    return for_each_batch(_unseen_events(values) if once_per_key else values, append)
+
+
+def _unseen_events(messages: DataFrame) -> DataFrame:
+    """Decoding comes first, so the state holds only keys and a broken copy blocks no sound one."""
+    events = message_events(messages, payload=KEYED.payload).select("create_time", *ROLLUP_INPUT)
+    keyless = F.isnull("create_time")
+    return events.where(~keyless).dropDuplicates(["create_time"]).unionByName(events.where(keyless))
 
 
 def stream_publish_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

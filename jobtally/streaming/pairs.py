@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobtally.functions.numbers import or_zero
 from jobtally.functions.times import millis
-from jobtally.operators.events import CLICK, CONVERSION, has_visitor, is_kind, valid_events
-from jobtally.sources.datasets import stream_table
+from jobtally.operators.events import (
+    CLICK,
+    CONVERSION,
+    has_visitor,
+    is_kind,
+    valid_clicks,
+    valid_events,
+)
+from jobtally.operators.skew import heavy_rows, shuffle_partitions
+from jobtally.sources.datasets import read_table, stream_table
+from jobtally.sources.journal import Journal
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import ParquetTable
@@ -19,6 +28,9 @@ from jobtally.streaming.runner import drain, forget_after
 
 MATCH_WITHIN = timedelta(hours=1)
 
+# Beyond the heaviest so many, a visitor has too small a part of the clicks to hold a task up.
+_MOST_HEAVY_VISITORS = 1024
+
 PAIR = declare("click_key, conversion_key, uid, job_id bigint, publisher_id bigint, lag_ms bigint")
 
 
@@ -26,20 +38,39 @@ class ClickConversionMatcher:
     """Appends each match once, in the batch that brings its second event.
 
     The two streams are joined by visitor, job and hour, so an event meets only those of two hours
-    and not a visitor's whole history. Within that, clicks are dealt into ``shares`` and the rarer
-    applications are copied to each share, so that a robot's hour is not one task's work. The number
-    of shares must stay the same for the life of a checkpoint.
+    and not a visitor's whole history. The clicks of a visitor who is known to be heavy are dealt
+    into shares, and only such a visitor's applications are copied to each share.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lateness: timedelta | None = None, shares: int = 4
-    ):
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta | None = None):
         self._pairs = ParquetTable(spark, folder, PAIR)
         self._lateness = lateness
-        self._shares = shares
+        self._plan = Journal(spark, f"{self._pairs.path}/_shares")
+
+    def plan_shares(self, history: DataFrame) -> dict[str, int]:
+        """Give visitors as many shares as their busiest hour in ``history`` needs, and return them.
+
+        The state is laid out by these shares, so they are fixed once the stream has been set up.
+        """
+        if not self._plan.number:
+            spark = history.sparkSession
+            needed = F.ceil(F.max("count") / heavy_rows(spark))
+            heavy = (
+                valid_clicks(history)
+                .where(has_visitor())
+                .groupBy("uid", "job_id", _slot())
+                .count()
+                .groupBy("uid")
+                .agg(F.least(needed, F.lit(shuffle_partitions(spark))).alias("shares"))
+                .where(F.col("shares") > 1)
+            )
+            self._plan.save(shares=dict(heavy.orderBy(F.desc("shares")).take(_MOST_HEAVY_VISITORS)))
+        return self._plan.state["shares"]
 
     def writer(self, tracking: DataFrame) -> DataStreamWriter:
         """Match within a stream of tracking rows."""
+        if not self._plan.number:
+            self._plan.save(shares={})
         events = forget_after(valid_events(tracking).where(has_visitor()), self._lateness)
         return self._match(events).writeStream.format("parquet").option("path", self._pairs.path)
 
@@ -48,12 +79,15 @@ class ClickConversionMatcher:
         return self._pairs.read()
 
     def _match(self, events: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_millis("event_time") / millis(MATCH_WITHIN))
+        slot, shares, heavy = _slot(), F.lit(1), self._plan.state["shares"]
+        if heavy:
+            listed = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))
+            shares = F.when(F.col("uid").isin(*heavy), listed[F.col("uid")]).otherwise(1)
         clicks = events.where(is_kind(CLICK)).select(
             "uid",
             "job_id",
             slot.alias("slot"),
-            F.pmod(F.hash("create_time"), F.lit(self._shares)).alias("share"),
+            F.pmod(F.hash("create_time"), shares).alias("share"),
             F.col("create_time").alias("click_key"),
             F.col("event_time").alias("clicked"),
             or_zero("publisher_id"),
@@ -62,7 +96,7 @@ class ClickConversionMatcher:
             "uid",
             "job_id",
             F.explode(F.array(slot - 1, slot)).alias("slot"),
-            F.explode(F.lit(list(range(self._shares)))).alias("share"),
+            F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
             F.col("create_time").alias("conversion_key"),
             F.col("event_time").alias("converted"),
         )
@@ -75,9 +109,14 @@ class ClickConversionMatcher:
         )
 
 
+def _slot() -> Column:
+    return F.floor(F.unix_millis("event_time") / millis(MATCH_WITHIN))
+
+
 def stream_click_conversion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream tracking rows, and match applications to the clicks of the hour before."""
     folder = work_folder(spark)
     job = ClickConversionMatcher(spark, f"{folder}/matches")
+    job.plan_shares(read_table(spark, data_dir, "tracking"))
     drain(job.writer(stream_table(spark, data_dir, "tracking")), f"{folder}/checkpoint")
     return job.read()

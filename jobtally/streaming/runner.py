@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -13,8 +14,12 @@ from jobtally.session import default_settings
 from jobtally.sources.scratch import staging_folder
 from jobtally.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Batch, str], None]
 
+_REPORT_SECONDS = 10
+
 # State outgrows the executors' memory, so it is kept on their disks and checkpointed as changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,13 +58,25 @@ def catch_state_up(replayed: DataFrame) -> None:
     replayed.write.save(format="noop", mode="append")
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since ``checkpoint`` was last used, then stop."""
-    query = _start(writer.trigger(availableNow=True), checkpoint)
+def drain(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Process all that has arrived since ``checkpoint`` was last used, and :func:`follow` that."""
+    return follow(_start(writer.trigger(availableNow=True), checkpoint))
+
+
+def follow(query: StreamingQuery) -> int:
+    """Wait for ``query`` to end. Log and return how many rows a lateness limit made it drop."""
+    dropped, reported, ended = 0, -1, False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+                if late and progress.batchId > reported:
+                    log.warning("batch %d dropped %d rows as too late", progress.batchId, late)
+                    dropped, reported = dropped + late, progress.batchId
     finally:
         query.stop()
+    return dropped
 
 
 def keep_running(writer: DataStreamWriter, checkpoint: str, every: timedelta) -> StreamingQuery:

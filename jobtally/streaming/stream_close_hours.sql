@@ -1,6 +1,9 @@
--- Holds for any batching that follows the order of arrival.
+-- Holds for any batching that follows each partition's order of arrival.
 WITH counted AS (
-    SELECT *, date_trunc('hour', event_time) AS begins, max(msg_time) OVER () AS clock
+    SELECT *, date_trunc('hour', event_time) AS begins,
+        (SELECT min(latest) FROM (
+            SELECT max(msg_time) AS latest FROM decoded_messages GROUP BY msg_partition
+        )) AS clock
     FROM message_events
     WHERE custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
 )

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.events import (
@@ -21,10 +20,10 @@ from jobtally.operators.events import (
 )
 from jobtally.operators.messages import message_events
 from jobtally.sources.datasets import stream_table
-from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import Batch
+from jobtally.streaming.changes import ChangeTable, latest_by
 from jobtally.streaming.runner import catch_state_up, drain, for_each_batch, forget_after
 
 JOB_HOUR = declare(
@@ -37,10 +36,6 @@ PUBLISHER_WINDOW = declare(
 )
 
 
-def _window_table(spark: SparkSession, path: str, schema: StructType) -> FolderTable:
-    return FolderTable(spark, path, schema, "day", F.to_date("window_start")).create()
-
-
 def _with_bounds(windowed: DataFrame) -> DataFrame:
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     return windowed.withColumns(bounds).drop("window")
@@ -49,12 +44,12 @@ def _with_bounds(windowed: DataFrame) -> DataFrame:
 class JobHours:
     """Each job's results per clock hour.
 
-    The table is the only state. A batch is added to it by rewriting the days that it touches, so
-    run it less often where late events touch many days.
+    The ``table`` is the only state. A batch writes what it adds to each hour, however late, and
+    reading adds that up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hours = _window_table(spark, folder, JOB_HOUR)
+        self.table = ChangeTable(spark, folder, JOB_HOUR, _add_by_job_and_hour)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Keep the table up to date from a stream of topic messages."""
@@ -62,10 +57,10 @@ class JobHours:
 
     def read(self) -> DataFrame:
         """One row per job and hour, the unfinished hour included."""
-        return self._hours.read()
+        return self.table.read()
 
     def _add(self, messages: DataFrame, batch: Batch, staging: str) -> None:
-        if self._hours.has_applied(batch):
+        if self.table.has_applied(batch):
             return
         events = message_events(messages).where(is_kind(*KNOWN_KINDS))
         changes = events.groupBy("job_id", F.window("event_time", "1 hour")).agg(
@@ -73,14 +68,12 @@ class JobHours:
             click_spend().alias("spend"),
             F.max("event_time").alias("last_event"),
         )
-        self._hours.merge(_with_bounds(changes), _add_by_job_and_hour, batch)
+        self.table.upsert(_with_bounds(changes), batch)
 
 
-def _add_by_job_and_hour(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(changes)
-        .groupBy("job_id", "window_start", "window_end")
-        .agg(*sums(*METRIC_NAMES.values(), "spend"), F.max("last_event").alias("last_event"))
+def _add_by_job_and_hour(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("job_id", "window_start", "window_end").agg(
+        *sums(*METRIC_NAMES.values(), "spend"), F.max("last_event").alias("last_event")
     )
 
 
@@ -92,7 +85,8 @@ class PublisherTraffic:
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta | None = None):
-        self._windows = _window_table(spark, folder, PUBLISHER_WINDOW)
+        latest = latest_by(["publisher_id", "window_start"])
+        self.table = ChangeTable(spark, folder, PUBLISHER_WINDOW, latest)
         self._lateness = lateness
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -109,13 +103,13 @@ class PublisherTraffic:
 
     def read(self) -> DataFrame:
         """The current values of every window, unfinished ones included."""
-        return self._windows.read()
+        return self.table.read()
 
     def _store(self, changed: DataFrame, batch: Batch, staging: str) -> None:
-        if self._windows.has_applied(batch):
+        if self.table.has_applied(batch):
             catch_state_up(changed)
         else:
-            self._windows.upsert(changed, ["publisher_id", "window_start"], batch)
+            self.table.upsert(changed, batch)
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:

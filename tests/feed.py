@@ -40,5 +40,5 @@ class Feed:
     def stream(self) -> DataFrame:
         return self._table.read_stream()
 
-    def drain(self, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
-        drain(writer(self.stream()), self.checkpoint)
+    def drain(self, writer: Callable[[DataFrame], DataStreamWriter]) -> int:
+        return drain(writer(self.stream()), self.checkpoint)

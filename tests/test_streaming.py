@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import shutil
 from datetime import datetime, timedelta
 
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from jobtally.catalog import all_queries
 from jobtally.operators.facts import compact_facts
 from jobtally.operators.messages import KEYED
+from jobtally.plans.load import load
 from jobtally.plans.publish import read_back
 from jobtally.sources.datasets import dataset_table, table_path
 from jobtally.sources.fact_tables import FactFolder
@@ -28,7 +31,7 @@ from jobtally.streaming.windows import JobHours, PublisherTraffic
 from tests.compare import assert_rows, assert_same, run_sql, select
 from tests.faults import crash_at_commit
 from tests.feed import Feed
-from tests.rows import event, message, raw_message, write_dataset
+from tests.rows import event, frame, message, raw_message, write_dataset
 
 
 def assert_as_in_one_batch(result, query_name, data_dir):
@@ -63,16 +66,16 @@ def feed_with_crashes(feed, data_dir, start, commits):
         (Deduplicator, "topic_messages", 1, "stream_dedup_messages"),
         (RejectMonitor, "topic_messages", 2, "stream_reject_monitor"),
         (HourCloser, "topic_messages", 3, "stream_close_hours"),
-        (BurstDetector, "tracking", 3, "stream_click_bursts"),
+        (BurstDetector, "tracking", 2, "stream_click_bursts"),
     ],
 )
 def test_batches_and_crashes_do_not_change_a_live_table(
     spark, odd_dir, tmp_path, job, source, commits, query_name
 ):
-    lookups = [dataset_table(spark, odd_dir, "jobs")] if job is HourCloser else []
+    options = {"jobs": dataset_table(spark, odd_dir, "jobs"), "partitions": ()}
 
     def opened():
-        return job(spark, str(tmp_path / "live"), *lookups)
+        return job(spark, str(tmp_path / "live"), **(options if job is HourCloser else {}))
 
     feed_with_crashes(Feed(spark, tmp_path, source), odd_dir, lambda: opened().writer, commits)
     assert_as_in_one_batch(opened().read(), query_name, odd_dir)
@@ -141,8 +144,9 @@ def test_with_a_lateness_only_recent_events_are_matched(spark, tmp_path):
 def test_with_a_lateness_only_recent_events_are_passed_on(spark, tmp_path):
     feed = Feed(spark, tmp_path, "topic_messages")
     job = Deduplicator(spark, str(tmp_path / "out"), lateness=timedelta(days=2))
-    for days in ([9], [1, 8, 9]):
-        feed.add([message(f"2024-03-0{n} 10:00:00", job_id=n) for n in days]).drain(job.writer)
+    for days, too_late in [([9], 0), ([1, 8, 9], 1)]:
+        feed.add([message(f"2024-03-0{n} 10:00:00", job_id=n) for n in days])
+        assert feed.drain(job.writer) == too_late
     assert_rows(job.read().select("job_id"), [(8,), (9,)])
 
 
@@ -188,7 +192,8 @@ def test_a_late_click_joins_two_runs_across_midnight(spark, tmp_path):
 
 def test_a_closed_hour_never_changes_and_a_wrong_date_closes_nothing(spark, empty_dir, tmp_path):
     feed = Feed(spark, tmp_path, "topic_messages")
-    job = HourCloser(spark, str(tmp_path / "hours"), dataset_table(spark, empty_dir, "jobs"))
+    jobs = dataset_table(spark, empty_dir, "jobs")
+    job = HourCloser(spark, str(tmp_path / "hours"), jobs, partitions=[0])
     ten, from_the_future = "2024-03-01 10:00:00", "2030-01-01 05:00:00"
     feed.add([message(ten), message(from_the_future, arrival=ten)]).drain(job.writer)
     assert_rows(job.final.read(), [])
@@ -211,3 +216,111 @@ def test_a_running_stream_keeps_dead_letters_unchanged(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.dead_letters.read().select("msg_value", "outcome"), [(broken, "bad_json")])
+
+
+def test_both_loaders_count_a_rewritten_resend_once_and_keyless_events_all(
+    spark, empty_dir, tmp_path
+):
+    ten, jobs = "2024-03-01 10:00:00", dataset_table(spark, empty_dir, "jobs")
+    unreadable = message("2024-03-01T10:00:00", create_time="b")
+    first = [message(ten, create_time="a"), unreadable, message(ten), message(ten)]
+    second = [*[message(f"{ten}.000", create_time=key) for key in "ab"], message(ten)]
+    feed, streamed = Feed(spark, tmp_path, "topic_messages"), FactFolder(spark, f"{tmp_path}/live")
+    for send in (first, second):
+        feed.add(send).drain(lambda rows: load_stream(rows, streamed, jobs, once_per_key=True))
+    at_once = FactFolder(spark, f"{tmp_path}/batch")
+    load(frame(spark, "topic_messages", first + second), at_once, jobs, once_per_key=True)
+    for facts in (streamed, at_once):
+        assert_rows(compact_facts(facts.read()).select("clicks"), [(5,)])
+
+
+def files_of(table):
+    return set(table.changes.read().inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("job", "changed_keys"), [(JobHours, 1), (PublisherTraffic, 4), (RejectMonitor, 1)]
+)
+def test_a_late_message_writes_only_its_own_keys(spark, tmp_path, job, changed_keys):
+    feed, live = Feed(spark, tmp_path, "topic_messages"), job(spark, f"{tmp_path}/live")
+    history = [message(f"2024-03-01 {hour:02}:00:00") for hour in range(24)]
+    feed.add(history).drain(live.writer)
+    before = files_of(live.table)
+    feed.add([message("2024-03-01 03:10:00")]).drain(live.writer)
+    assert before < files_of(live.table)
+    assert spark.read.parquet(*files_of(live.table) - before).count() == changed_keys
+    resolved = live.read().toArrow()
+    live.table.compact()
+    assert_same(live.read(), resolved)
+    assert live.table.changes.read().count() == len(resolved)
+
+
+def test_a_click_that_joins_two_bursts_writes_only_those(spark, tmp_path):
+    times = [datetime(2024, 3, 1) + timedelta(seconds=10 * n) for n in range(61)]
+    rows = [event(time, uid=uid, bid=1) for uid in "abc" for time in times if time != times[30]]
+    feed, job = Feed(spark, tmp_path, "tracking"), BurstDetector(spark, f"{tmp_path}/live")
+    feed.add(rows).drain(job.writer)
+    before = files_of(job.table)
+    feed.add([event(times[30], uid="a", bid=1)]).drain(job.writer)
+    written = spark.read.parquet(*files_of(job.table) - before).select("uid", "started", "clicks")
+    assert_rows(written, [("a", times[0], 61), ("a", times[31], 0)])
+    assert_rows(job.read().select("uid", "clicks"), [("a", 61), *[("b", 30), ("c", 30)] * 2])
+
+
+def test_bursts_from_clicks_that_arrive_in_any_order(spark, tmp_path):
+    pick, start = random.Random(8), datetime(2024, 3, 1, 23, 45)
+    rows = [
+        event(start + timedelta(seconds=pick.randrange(1800)), uid=uid, bid=pick.randrange(3))
+        for uid, clicks in {"a": 250, "b": 400, "c": 900}.items()
+        for _ in range(clicks)
+    ]
+    feed, job = Feed(spark, tmp_path, "tracking"), BurstDetector(spark, f"{tmp_path}/live")
+    pick.shuffle(rows)
+    for part in (rows[:700], [], rows[700:1500], rows[1500:1540], rows[1540:]):
+        feed.add(part).drain(job.writer)
+    data_dir = write_dataset(tmp_path / "all", tracking=rows)
+    assert_as_in_one_batch(job.read(), "stream_click_bursts", data_dir)
+
+
+@pytest.mark.parametrize(
+    ("idle_batches", "ten_o_clock"),
+    [(5, [("final", 2)]), (1, [("final", 1), ("correction", 1)])],
+)
+def test_an_hour_waits_for_a_lagging_partition_until_it_is_idle(
+    spark, empty_dir, tmp_path, idle_batches, ten_o_clock
+):
+    feed, jobs = Feed(spark, tmp_path, "topic_messages"), dataset_table(spark, empty_dir, "jobs")
+    for partition in (0, 1):
+        job = HourCloser(
+            spark, f"{tmp_path}/live", jobs, partitions=[0, 1], idle_batches=idle_batches
+        )
+        sent = [message("2024-03-01 10:00:00"), message("2024-03-01 15:00:00", "view")]
+        feed.add([{**row, "msg_partition": partition} for row in sent]).drain(job.writer)
+    assert_rows(job.read().select("status", "clicks"), ten_o_clock)
+
+
+def state_of(spark, feed, **options):
+    return spark.read.load(feed.checkpoint, "statestore", **options)
+
+
+def test_the_deduplicator_remembers_only_digests_of_valid_events(spark, tmp_path):
+    valid, feed = message("2024-03-01 10:00:00"), Feed(spark, tmp_path, "topic_messages")
+    feed.add([valid, valid, raw_message("no event")])
+    feed.drain(Deduplicator(spark, f"{tmp_path}/live").writer)
+    (state,) = state_of(spark, feed).collect()
+    assert tuple(state.key) == (hashlib.sha256(valid["msg_value"].encode()).digest(),)
+    assert not any(state.value)
+
+
+def test_only_a_heavy_visitors_applications_are_copied_to_shares(huge_spark, tmp_path):
+    visitors = [*["robot"] * 36, "reader"]
+    clicks = [event("2024-03-01 10:00:00", uid=uid) for uid in visitors]
+    applied = [event("2024-03-01 10:30:00", "conversion", uid=uid) for uid in set(visitors)]
+    job = ClickConversionMatcher(huge_spark, f"{tmp_path}/live")
+    assert job.plan_shares(frame(huge_spark, "tracking", clicks)) == {"robot": 3}
+    feed = Feed(huge_spark, tmp_path, "tracking")
+    for part in (clicks, applied):
+        feed.add(part).drain(ClickConversionMatcher(huge_spark, f"{tmp_path}/live").writer)
+    assert_rows(job.read().select("uid"), list(zip(visitors)))
+    kept = state_of(huge_spark, feed, joinSide="right").groupBy("value.uid").count()
+    assert_rows(kept, [("reader", 2), ("robot", 6)])
