@@ -62,7 +62,6 @@ _OPTIONS = {
     "facts": {"help": "location of the hourly fact table"},
     "jobs": {"help": "location of the job table"},
     "campaigns": {"help": "location of the campaign table"},
-    "publishers": {"help": "location of the publisher table"},
     "source": {"help": "location of the table"},
     "layout": {"choices": list(TABLES), "metavar": "TABLE", "help": "which declared table it is"},
     "data_dir": {"help": "folder of tables, each in NAME.parquet or NAME"},
@@ -78,6 +77,8 @@ _OPTIONS = {
     "checkpoint": {"help": "folder in which the stream keeps its position"},
     "every": {"type": float, "help": "seconds between batches; without it, drain and stop"},
     "lateness": {"type": hours, "help": "hours to wait for late events; this bounds the state"},
+    "partitions": {"type": int, "help": "how many partitions the topic has; all are waited for"},
+    "cutoff": {"type": utc_time, "help": "people without any activity from this time on expire"},
     "first_day": {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
     "last_day": {"type": date.fromisoformat, "help": "last day, included"},
     "tables": {"nargs": "+", "choices": list(TABLES), "metavar": "TABLE", "help": "table names"},
@@ -97,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", type=setting, action="append", default=[], help="Spark setting")
     parser.add_argument("--connections", type=connections_file, help="TOML file of credentials")
+    parser.add_argument("--jdbc-driver", help="class that connects to the database")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
     for command in COMMANDS:
@@ -124,8 +126,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("jobtally").setLevel(logging.INFO)
     app_name = f"jobtally {command.__name__}"
     spark = build_session(app_name, options.pop("master"), dict(options.pop("conf")))
+    connections = options.pop("connections") or {}
+    if jdbc_driver := options.pop("jdbc_driver"):
+        connections.setdefault("jdbc", {})["driver"] = jdbc_driver
     try:
-        command(Locations(spark, options.pop("connections")), **options)
+        command(Locations(spark, connections), **options)
     except JobError as error:
         print(f"jobtally: {type(error).__name__}: {error}", file=sys.stderr)
         return 1

@@ -8,12 +8,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobtally.backoffice import retention
 from jobtally.backoffice.job_dimension import rebuild_job_dimension
 from jobtally.catalog import all_queries
 from jobtally.errors import MissingTableError, UsageError
 from jobtally.functions.times import FIRST_MARK
 from jobtally.operators.messages import MessageFormat
-from jobtally.plans import imports, repair, topic_care, warehouse
+from jobtally.plans import imports, invoices, repair, topic_care, warehouse
 from jobtally.plans import compact as compacting
 from jobtally.plans import load as loading
 from jobtally.plans import publish as publishing
@@ -29,7 +30,7 @@ from jobtally.streaming.bursts import BurstDetector
 from jobtally.streaming.cleaning import Deduplicator, RejectMonitor
 from jobtally.streaming.closing import HourCloser
 from jobtally.streaming.pairs import ClickConversionMatcher
-from jobtally.streaming.runner import drain, keep_running
+from jobtally.streaming.runner import drain, follow, keep_running
 from jobtally.streaming.windows import JobHours, PublisherTraffic
 
 # Each live table's job, the stream that feeds it, and any table that it looks things up in.
@@ -107,7 +108,7 @@ def _run(writer: DataStreamWriter, checkpoint: str, every: float | None) -> None
     if every is None:
         drain(writer, checkpoint)
     else:
-        keep_running(writer, checkpoint, timedelta(seconds=every)).awaitTermination()
+        follow(keep_running(writer, checkpoint, timedelta(seconds=every)))
 
 
 def _tracking_files(at: Locations, tracking: str) -> ParquetTable:
@@ -156,6 +157,7 @@ def keep_live(
     jobs: str | None = None,
     campaigns: str | None = None,
     lateness: timedelta | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Keep one of the live tables up to date from the topic or from tracking files."""
     job, source, *dimensions = LIVE_TABLES[table]
@@ -163,15 +165,26 @@ def keep_live(
     missing = [f"--{name}" for name in (source, *dimensions) if not given[name]]
     if missing:
         raise UsageError(f"{table} needs {' and '.join(missing)}")
-    limits = {} if lateness is None else {"lateness": lateness}
-    if limits and "lateness" not in inspect.signature(job).parameters:
-        raise UsageError(f"{table} takes no --lateness")
+    options = {"lateness": lateness, "partitions": range(partitions) if partitions else None}
+    limits = {name: value for name, value in options.items() if value is not None}
+    if unknown := sorted(set(limits) - set(inspect.signature(job).parameters)):
+        raise UsageError(f"{table} takes no --{unknown[0]}")
     feed = at.topic(topic) if source == "topic" else _tracking_files(at, tracking)
     lookups = [at.table(given[name], name) for name in dimensions]
     live = job(at.spark, folder_only(into), *lookups, **limits)
+    if isinstance(live, ClickConversionMatcher):
+        live.plan_shares(feed.read())
     _run(live.writer(feed.read_stream()), checkpoint, every)
 
 
+def compact_live(at: Locations, table: str, folder: str) -> None:
+    """Fold the changes that keep-live has written into one row per key."""
+    job, _, *dimensions = LIVE_TABLES[table]
+    if job in (HourCloser, Deduplicator, ClickConversionMatcher):
+        raise UsageError(f"{table} has no changes to fold")
+    job(at.spark, folder_only(folder), **dict.fromkeys(dimensions)).table.compact()
+
+
 def copy_facts(at: Locations, facts: str, into: str) -> None:
     """Start a fact table in a folder, split by day, from an existing one."""
     repair.copy_facts(at.table(facts, "hourly_facts").read(), folder_only(into))
@@ -261,13 +274,35 @@ def build_job_dimension(at: Locations, data_dir: str, into: str) -> None:
     rebuild_job_dimension(at.spark, data_dir, folder_only(into))
 
 
+def bill(at: Locations, data_dir: str, into: str) -> None:
+    """Replace the click ledger and the monthly invoices by those of a dataset."""
+    invoices.bill_dataset(at.spark, data_dir, folder_only(into))
+
+
+def expire(at: Locations, data_dir: str, cutoff: datetime) -> None:
+    """Erase inactive people from tables that set-up made, and print the folders left to remove."""
+    tables = {name: _kept_table(at, f"{data_dir}/{name}") for name in retention.PERSONAL_COLUMNS}
+    for erasure in retention.erase_expired(tables, cutoff).values():
+        for path in erasure.folders_to_remove:
+            print(path)
+
+
+def pack(at: Locations, folder: str) -> None:
+    """Rewrite the small files that frequent appends have left in a table as larger ones."""
+    _kept_table(at, folder).pack()
+
+
 def unused_folders(at: Locations, folder: str) -> None:
     """Print the subfolders that a table no longer uses; nothing here ever removes them."""
+    for path in _kept_table(at, folder).unused_folders():
+        print(path)
+
+
+def _kept_table(at: Locations, folder: str) -> FolderTable:
     table = FolderTable.find(at.spark, folder_only(folder))
     if table is None:
         raise MissingTableError(folder)
-    for path in table.unused_folders():
-        print(path)
+    return table
 
 
 def query(
@@ -290,6 +325,7 @@ COMMANDS = (
     stream_publish,
     stream_load,
     keep_live,
+    compact_live,
     copy_facts,
     backfill,
     fold_days,
@@ -304,6 +340,9 @@ COMMANDS = (
     import_tracking,
     import_facts,
     build_job_dimension,
+    bill,
+    expire,
+    pack,
     unused_folders,
     query,
 )

@@ -64,7 +64,7 @@ def test_from_raw_events_through_repairs_to_a_report(spark, run, table, tmp_path
 
 
 def test_raw_events_through_both_streams(run, table):
-    run("stream-publish --tracking {tracking} --topic ~/topic --checkpoint ~/sent --normalize-times")
+    run("stream-publish --tracking {tracking} --topic ~/topic --checkpoint ~/at --normalize-times")
     run("stream-load --topic ~/topic --facts ~/facts --jobs {jobs} --checkpoint ~/loaded")
     expected = [("2024-03-01", 1, 2.0), ("2024-03-02", 1, 3.0)]
     assert_rows(table("facts").select("dates", "clicks", "spend_hour"), expected)
@@ -113,6 +113,25 @@ def test_set_up_and_the_job_dimension(run, table):
     assert_rows(table("dimension").select("job_id", "campaign_name"), [(1, "Spring")])
 
 
+def test_billing_and_erasing_in_a_warehouse(run, table, capsys):
+    run("bill --data-dir ~/data --into ~/bills")
+    assert_rows(table("bills/invoices").select("clicks", "billed"), [(1, 2.0)])
+    run("export --source {tracking} --layout tracking --into ~/csv/tracking")
+    run("import-dimensions --extracts ~/csv --into ~/warehouse --tables tracking")
+    run("set-up --into ~/warehouse --tables applications chat_threads")
+    capsys.readouterr()
+    run("expire --data-dir ~/warehouse --cutoff 2024-03-04")
+    assert "/warehouse/tracking/data/" in capsys.readouterr().out
+    assert table("warehouse/tracking").count() == 3
+
+
+def test_a_live_table_is_compacted_and_packed(run, table):
+    run("keep-live --table job-hours --topic {topic_messages} --into ~/live --checkpoint ~/state")
+    run("compact-live --table job-hours --folder ~/live")
+    run("pack --folder ~/live")
+    assert_rows(table("live").select("job_id", "clicks"), [(1, 2)])
+
+
 def test_exports_are_imported_again(run, table):
     for name in ("jobs", "tracking", "hourly_facts"):
         run(f"export --source {{{name}}} --layout {name} --into ~/csv/{name}")
