@@ -127,24 +127,34 @@ def _fingerprints_and_groups(
     with staging_folder(docs.sparkSession) as folder:
         measures = F.min(corpus_order("document")).alias("place"), F.count("*").alias("copies")
         distinct = store(prints.groupBy("fingerprint").agg(*measures), folder)
-        links = hamming_links(distinct, max_distance, tile_size, folder)
-        nodes = distinct.withColumnRenamed("fingerprint", "node")
-        members = store(nodes.join(connected_components(nodes, links), "node"), folder)
-        totals = F.min("place").alias("first"), F.sum("copies").alias("component_size")
-        components = members.groupBy("component").agg(*totals, F.count("*").alias("copies"))
-        components = store(components, folder)
-        groups = salted_join(
-            members, components.drop("copies"), "component", counts=components, spread_by=["node"]
-        ).select(
-            F.col("node").alias("fingerprint"),
+        links = store(hamming_links(distinct, max_distance, tile_size, folder), folder)
+        first = F.coalesce("first", "place")
+        linked = _linked_groups(distinct, links, folder)
+        groups = distinct.join(linked, "fingerprint", "left").select(
+            "fingerprint",
             "copies",
-            "first",
-            "component_size",
-            (F.col("place") == F.col("first")).alias("holds_first"),
+            first.alias("first"),
+            F.coalesce("component_size", "copies").alias("component_size"),
+            (F.col("place") == first).alias("holds_first"),
         )
         return prints, store(groups)
 
 
+def _linked_groups(distinct: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The ``first`` place and size of the component, for the few fingerprints that have a link."""
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = connected_components(nodes, links).withColumnRenamed("node", "fingerprint")
+    members = store(distinct.join(labelled, "fingerprint"), folder)
+    totals = members.groupBy("component").agg(
+        F.min("place").alias("first"),
+        F.sum("copies").alias("component_size"),
+        F.count("*").alias("copies"),
+    )
+    named = members.select("fingerprint", "component")
+    joined = salted_join(named, store(totals, folder), "component", spread_by=["fingerprint"])
+    return joined.select("fingerprint", "first", "component_size")
+
+
 def _link_cells(max_distance: int, batches: Batches) -> Batches:
     """Compare the members of each cell, and tie each fingerprint to the least that it reaches."""
     for batch in batches:
