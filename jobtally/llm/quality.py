@@ -74,7 +74,8 @@ def train_quality_model(
 
     The ranker is fitted on at most ``max_pairs`` pairs, chosen by a hash. The threshold is the
     ``reject_share`` quantile of the scores of all ``docs``; documents tied there are kept. By
-    default it is the quantile that misjudges the fewest labelled documents.
+    default it is the quantile that misjudges the fewest labelled documents, and of several such
+    the one in the widest gap between scores.
 
     Null labels, labels without an id and ids with both labels are ignored. Without documents of
     both kinds there is nothing to prefer, and nothing is rejected.
@@ -93,11 +94,12 @@ def train_quality_model(
         counts = measured.groupBy("doc_id").agg(F.count("*").alias("copies"))
         judged = store(salted_join(measured, verdicts, "doc_id", "left", counts=counts), folder)
         ranker = fit_ranker(*_preference_pairs(judged, max_pairs))
-        thresholds, shares, errors = _possible_cuts(judged, ranker)
+        scores, shares, errors = _possible_cuts(judged, ranker)
     if reject_share is None:
-        reject_share = shares[_safest_cut(thresholds, errors)] if ranker.weights.any() else 0.0
+        safest = np.lexsort((-np.diff(scores), errors))[0]
+        reject_share = shares[safest] if ranker.weights.any() else 0.0
     cut = np.searchsorted(shares, reject_share, "right") - 1
-    return QualityModel(ranker, float(thresholds[cut]), float(shares[cut]))
+    return QualityModel(ranker, float(scores[cut : cut + 2].mean()), float(shares[cut]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -175,7 +177,10 @@ def _preference_pairs(judged: DataFrame, max_pairs: int) -> list[np.ndarray]:
 
 
 def _possible_cuts(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray, ...]:
-    """Thresholds around and between all scores, with the share below and the labels misjudged."""
+    """The distinct scores, with one more at each end, and what a cut between each two would do.
+
+    That is the share of the rows that it rejects, and the number of labelled ones it misjudges.
+    """
 
     def score(measures: pa.Array) -> pa.Array:
         return pa.array(ranker.scores(_matrix(measures)))
@@ -190,10 +195,4 @@ def _possible_cuts(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray, ...]:
     rows, good, bad = (offsets_of(column.to_numpy()) for column in steps.columns[1:])
     scores = steps["score"].to_numpy()
     padded = np.r_[scores.min(initial=0) - 2, scores, scores.max(initial=0) + 2]
-    return (padded[:-1] + padded[1:]) / 2, rows / max(1, rows[-1]), good + bad[-1] - bad
-
-
-def _safest_cut(thresholds: np.ndarray, errors: np.ndarray) -> int:
-    """Of the cuts with the fewest errors, the one that leaves the most room on both sides."""
-    best = np.flatnonzero(errors == errors.min())
-    return best[np.abs(thresholds[best] - thresholds[best[[0, -1]]].mean()).argmin()]
+    return padded, rows / max(1, rows[-1]), good + bad[-1] - bad
