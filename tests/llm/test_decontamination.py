@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from functools import cache
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobtally.llm.decontamination import common_subsequence_length, find_leaks
+from jobtally.llm.decontamination import LeakRule, common_subsequence_length, find_leaks
 from jobtally.llm.latent import cut_passages, fit_latent_space, inverse_document_frequencies
 from jobtally.llm.queries import benchmark_leaks
 from jobtally.llm.words import split_words
@@ -47,7 +48,7 @@ def test_the_distributed_svd_agrees_with_a_direct_one(spark):
     rows = numbered(spark, texts).repartition(3).select("text", F.lit(1.0).alias("weight"))
     idf, passages = inverse_document_frequencies(rows), cut_passages(split_words(pa.array(texts)))
     terms = np.unique(passages.strides)
-    matrix = (passages.terms()[:, :, None] == terms).sum(axis=1) * idf[terms]
+    matrix = (passages.terms()[:, :, None] == terms).any(axis=1) * idf[terms]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     projected = fit_latent_space(rows, idf, terms, dimensions=6).project(passages)
     assert np.linalg.norm(projected, axis=0) == pytest.approx(np.linalg.svd(matrix).S[:6], rel=0.02)
@@ -85,6 +86,38 @@ def test_a_loose_paraphrase_leaks_only_together_with_the_answer(spark):
     assert_rows(found.drop("text"), [(0, True, [leak]), (1, False, [])])
 
 
+def test_an_excerpt_leaks_from_thirteen_words_on(spark):
+    item = [f"word{n}" for n in range(80)]
+    docs = numbered(spark, [" ".join(["before", *item[20:end], "after"]) for end in (32, 33)])
+    found = find_leaks(docs, benchmark(spark, [(7, " ".join(item))]))
+    assert leaked_items(found) == {0: [], 1: [7]}
+
+
+def test_a_short_item_is_not_drowned_out_by_a_repeated_word(spark):
+    prose = Prose(19)
+    item = prose.text(12)
+    texts = [f"{'spam ' * (40 + n)}{item}{' spam' * 40}" for n in range(16)]
+    docs = numbered(spark, [*texts, *[prose.text(500) for _ in range(300)]])
+    found = find_leaks(docs, benchmark(spark, [(7, item)]))
+    assert leaked_items(found.where("contaminated")) == dict.fromkeys(range(16), [7])
+
+
+def test_retrieval_recalls_what_checking_every_pair_of_passages_finds(spark, sample_dir):
+    pick, items = random.Random(9), stored_rows(sample_dir, "benchmark", "item_id", "text")
+    texts = [text for (text,) in stored_rows(sample_dir, "documents", "text")]
+    for number, (_, item) in enumerate(items * 5):
+        reworded = " ".join(word if pick.random() < 0.75 else "other" for word in item.split())
+        texts[number] = f"{texts[number]} {reworded} {texts[-1 - number]}"
+    docs, questions = numbered(spark, texts), benchmark(spark, items)
+
+    def leaks(rule):
+        found = leaked_items(find_leaks(docs, questions, rule, dimensions=48))
+        return {(doc_id, item_id) for doc_id in found for item_id in found[doc_id]}
+
+    retrieved, exhaustive = leaks(LeakRule()), leaks(LeakRule(min_cosine=-np.inf))
+    assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) > 100
+
+
 def test_odd_items_many_copies_and_the_end_of_a_very_long_text(huge_spark):
     prose = Prose(9)
     item, nameless = prose.text(20), prose.text(20)
