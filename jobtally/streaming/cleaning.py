@@ -17,7 +17,7 @@ from jobtally.sources.schemas import TOPIC_MESSAGE, declare
 from jobtally.sources.scratch import materialize, work_folder
 from jobtally.sources.tables import Batch
 from jobtally.streaming.changes import ChangeTable
-from jobtally.streaming.runner import catch_state_up, drain, for_each_batch, forget_after
+from jobtally.streaming.runner import catch_state_up, drain, first_of_each, for_each_batch
 
 CLEAN_EVENT = declare(
     """msg_value, event_time timestamp, job_id bigint, custom_track, bid double,
@@ -42,9 +42,7 @@ class Deduplicator:
         events = message_events(messages.select("msg_value")).select(
             *CLEAN_EVENT.names, F.unhex(F.sha2("msg_value", 256)).alias("digest")
         )
-        # State can be dropped by time only if the time is part of its key.
-        key = ["digest"] if self._lateness is None else ["digest", "event_time"]
-        unseen = forget_after(events, self._lateness).dropDuplicates(key)
+        unseen = first_of_each(events, "digest", self._lateness)
         return for_each_batch(unseen.drop("digest"), self._append)
 
     def read(self) -> DataFrame:

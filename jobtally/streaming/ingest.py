@@ -15,7 +15,7 @@ from jobtally.sources.fact_tables import FactFolder, FactTable
 from jobtally.sources.scratch import work_folder
 from jobtally.sources.tables import Batch, Table
 from jobtally.sources.topics import FolderTopic, Topic
-from jobtally.streaming.runner import catch_state_up, drain, for_each_batch
+from jobtally.streaming.runner import catch_state_up, drain, first_of_each, for_each_batch
 
 
 def publish_stream(
@@ -51,7 +51,7 @@ def _unseen_events(messages: DataFrame) -> DataFrame:
     """Decoding comes first, so the state holds only keys and a broken copy blocks no sound one."""
     events = message_events(messages, payload=KEYED.payload).select("create_time", *ROLLUP_INPUT)
     keyless = F.isnull("create_time")
-    return events.where(~keyless).dropDuplicates(["create_time"]).unionByName(events.where(keyless))
+    return first_of_each(events.where(~keyless), "create_time").unionByName(events.where(keyless))
 
 
 def stream_publish_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

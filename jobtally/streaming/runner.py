@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +39,21 @@ def forget_after(events: DataFrame, lateness: timedelta | None) -> DataFrame:
     return events.withWatermark("event_time", f"{millis(lateness)} milliseconds")
 
 
+def first_of_each(stream: DataFrame, key: str, lateness: timedelta | None = None) -> DataFrame:
+    """The first row of a stream with each value of ``key``, which is all that the state holds.
+
+    Each task first thins out its own rows, so a flood of copies does not meet in one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    # State can be dropped by time only if the time is part of its key.
+    keys = [key] if lateness is None else [key, "event_time"]
+    return forget_after(stream.mapInArrow(thinned, stream.schema), lateness).dropDuplicates(keys)
+
+
 def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """A writer that calls ``handle(rows, batch, staging folder)`` for every micro-batch.
 
