@@ -19,16 +19,24 @@ _BATCH_BYTES = "4m"
 
 
 def with_batch_function(
-    rows: DataFrame, name: str, returns: str, function: Callable[..., pa.Array], *of: Column | str
+    rows: DataFrame,
+    name: str,
+    returns: str,
+    function: Callable[..., pa.Array],
+    *of: Column | str,
+    fusable: bool = False,
 ) -> DataFrame:
-    """Add the column ``name``, which ``function`` computes from Arrow arrays of the columns."""
+    """Add the column ``name``, which ``function`` computes from Arrow arrays of the columns.
+
+    A ``fusable`` step may share its worker with the next, but may also be repeated for each use.
+    """
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        return _after_releasing_memory(function(*arrays))
 
-    # Otherwise the optimizer calls the function anew for each filter or function that uses it.
-    once = F.arrow_udf(on_batch, returns).asNondeterministic()
-    return _in_small_batches(rows).withColumn(name, once(*of))
+    step = F.arrow_udf(on_batch, returns)
+    step = step if fusable else step.asNondeterministic()
+    return _in_small_batches(rows).withColumn(name, step(*of))
 
 
 def with_value_function(
@@ -45,7 +53,11 @@ def with_value_function(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``function`` makes of the batches of each task."""
-    return _in_small_batches(rows).mapInArrow(function, schema)
+
+    def on_batches(batches: Batches) -> Batches:
+        return map(_after_releasing_memory, function(map(_after_releasing_memory, batches)))
+
+    return _in_small_batches(rows).mapInArrow(on_batches, schema)
 
 
 def values_of(array: pa.Array) -> np.ndarray:
@@ -63,6 +75,12 @@ def lists_of(values: Any, lengths: Any) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def _after_releasing_memory(batch: Any) -> Any:
+    """Workers outlive their tasks, and Arrow would hold on to the most that any batch needed."""
+    pa.default_memory_pool().release_unused()
+    return batch
+
+
 def _in_small_batches(rows: DataFrame) -> DataFrame:
     """Steps need many times a batch's size as working memory; a size that was chosen stays."""
     settings = rows.sparkSession.conf

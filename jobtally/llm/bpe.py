@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -93,15 +93,25 @@ def encode_documents(
         F.col("row").dropFields("text").alias("row"), digest(F.col("text")).alias("key"), "outline"
     )
     joined = salted_join(slim, rare_ids, "key", "left")
-    whole = with_batch_function(joined, "ids", "array<int>", assemble, "outline", "rare")
+    parts = ("outline", "rare")
+    whole = with_batch_function(joined, "ids", "array<int>", assemble, *parts, fusable=True)
     return unpacked(whole, token_ids=F.col("ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with the ``decoded`` bytes of its ``token_ids``.
 
-    The table of token bytes has a fixed size, so each task joins it to its ids and their order is
-    never lost. A null list, or one with a null or unknown id, decodes to null.
+    A null list, or one with a null or unknown id, decodes to null.
+    """
+    rows = packed(encoded, "token_ids")
+    rows = with_batch_function(rows, "bytes", "binary", decoder(vocabulary), "token_ids")
+    return unpacked(rows, decoded=F.col("bytes"))
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """The step of :func:`decode_documents`, which joins a batch of id lists to the tokens' bytes.
+
+    That table has a fixed size, so every task holds it and the order of the ids is never lost.
     """
     known = pa.array(vocabulary.ranks.values(), pa.int64())
     token_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
@@ -111,8 +121,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         lengths = values_of(ids.value_lengths().fill_null(0))
         return pc.if_else(ids.is_valid(), pc.binary_join(lists_of(tokens, lengths), b""), None)
 
-    rows = with_batch_function(packed(encoded, "token_ids"), "bytes", "binary", decode, "token_ids")
-    return unpacked(rows, decoded=F.col("bytes"))
+    return decode
 
 
 def encode_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtally.llm.batches import with_value_function
-from jobtally.llm.bpe import decode_documents, encode_documents, read_vocabulary
+from jobtally.llm.batches import values_of, with_batch_function
+from jobtally.llm.bpe import decoder, encode_documents, read_vocabulary
 from jobtally.llm.chat import format_chats, read_turns, texts_under_loss
 from jobtally.llm.corpus import read_corpus_table, whole_text
 from jobtally.llm.decontamination import find_leaks
@@ -112,19 +112,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, their number, and digests of them and of their decoding."""
+    vocabulary = read_vocabulary(VOCABULARY_FILE)
+    decode = decoder(vocabulary)
 
-    def sha256(ids: np.ndarray) -> str:
-        return hashlib.sha256(ids.astype("<u4")).hexdigest()
+    # One step takes the ids for all three results, so it runs in the worker that assembles them.
+    def round_trip(ids: pa.Array) -> pa.Array:
+        digests = [hashlib.sha256(text.astype("<u4")).hexdigest() for text in values_of(ids)]
+        return pa.StructArray.from_arrays([ids, digests, decode(ids)], ["ids", "digest", "decoded"])
 
-    vocabulary = read_vocabulary(VOCABULARY_FILE)
     encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    decoded = decode_documents(encoded, vocabulary)
-    return with_value_function(decoded, "ids_sha256", "string", sha256, "token_ids").select(
+    returns = "struct<ids: array<int>, digest: string, decoded: binary>"
+    return with_batch_function(encoded, "trip", returns, round_trip, "token_ids").select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.col("trip.digest").alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.ids").alias("token_ids"),
     )
 
 
