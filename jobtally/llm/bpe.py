@@ -34,7 +34,7 @@ from jobtally.llm.batches import (
     with_value_function,
 )
 from jobtally.llm.corpus import digest, packed, sample_texts, unpacked, whole_text
-from jobtally.llm.exchange import salted_join, store
+from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.sources.scratch import staging_folder
 
 # The split pattern that the public byte-level vocabularies of about 50,000 tokens were made with.
@@ -200,15 +200,14 @@ def _encode_rare_words(
         folder,
     )
     places = distinct.select("number", F.posexplode("words").alias("at", "word"))
-    counts = places.groupBy("word").agg(F.count("*").alias("copies"))
-    encoded = store(_with_ids(counts, vocabulary), folder)
+    encoded = store(_with_ids(copies_of(places, "word"), vocabulary), folder)
     in_order = (
         salted_join(places, encoded, "word", spread_by=["number"])
         .repartition("number")
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("at", "ids")))["ids"].alias("rare"))
     )
-    return distinct.join(in_order, "number").select("key", "copies", "rare")
+    return distinct.join(in_order, "number", "left").select("key", "copies", "rare")
 
 
 def _outlines(splitter: regex.Pattern, listed: Broadcast, texts: pa.Array) -> pa.Array:

@@ -27,6 +27,11 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def copies_of(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` with the number of its rows as ``copies``."""
+    return rows.groupBy(key).agg(F.count("*").alias("copies"))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -39,9 +44,10 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key``, dealing the rows of a frequent key out to many tasks.
 
-    The column ``copies`` of ``counts``, or else of ``table``, says how many rows each key has, so
-    ``rows`` are read only once. They are dealt by the task that they come from and by the columns
-    ``spread_by``; a repeated task therefore deals them alike. ``where`` is a further condition.
+    The column ``copies`` of ``counts``, or else of ``table``, says how many rows each key has. It
+    must cover the frequent keys that find no partner too. Rows are dealt by the task that they come
+    from and by the columns ``spread_by``, so a repeated task deals them alike. ``where`` is a
+    further condition.
     """
     ways = _ways_to_split(table if counts is None else counts, key)
     matches = F.col(key) == F.col("table_key")

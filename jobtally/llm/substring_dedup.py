@@ -31,7 +31,7 @@ from jobtally.llm.batches import (
     with_value_function,
 )
 from jobtally.llm.corpus import digest, packed, unpacked, whole_text
-from jobtally.llm.exchange import salted_join, store
+from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.llm.words import Words, split_words
 from jobtally.operators.skew import shuffle_partitions
 from jobtally.sources.scratch import staging_folder
@@ -56,11 +56,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = packed(docs, whole_text().alias("text")).withColumn("key", digest(F.col("text")))
     texts = rows.select("key", "text")
     with staging_folder(docs.sparkSession) as folder:
-        hits = store(_hit_blocks(texts, _block_length(window), folder), folder)
+        distinct = store(_distinct_texts(texts, _block_length(window)), folder)
+        hits = store(_hit_blocks(texts, distinct, _block_length(window), folder), folder)
         misses = _unrepeated_extensions(texts, hits, window)
         repeats = store(hits.join(misses, "number", "left").drop("number"))
+        joined = salted_join(rows.drop("text"), repeats, "key", "left", counts=distinct)
 
-    joined = salted_join(rows.drop("text"), repeats, "key", "left")
     text = whole_text("row.text").cast("binary")
     cut = with_value_function(joined, "cut", _CUT, partial(_cut, window), text, "hits", "misses")
     lengths = F.transform("cut.spans", lambda span: span["end"] - span["start"])
@@ -77,11 +78,15 @@ def _block_length(window: int) -> int:
     return (window + 1) // 2
 
 
-def _hit_blocks(texts: DataFrame, block: int, folder: str) -> DataFrame:
-    """Each distinct text with blocks that recur: a ``number``, its ``copies`` and ``hits``."""
+def _distinct_texts(texts: DataFrame, block: int) -> DataFrame:
+    """The hashes of each distinct text's ``blocks``, and its number of ``copies``."""
     hashed = with_batch_function(texts, "blocks", "array<bigint>", partial(_blocks, block), "text")
     measures = F.first("blocks").alias("blocks"), F.count("*").alias("copies")
-    distinct = store(hashed.groupBy("key").agg(*measures), folder)
+    return hashed.groupBy("key").agg(*measures)
+
+
+def _hit_blocks(texts: DataFrame, distinct: DataFrame, block: int, folder: str) -> DataFrame:
+    """Each distinct text with blocks that recur: a ``number``, its ``copies`` and ``hits``."""
     blocks = distinct.select("key", "copies", F.posexplode("blocks").alias("at", "hash"))
 
     needed = math.ceil(blocks.count() / _BLOCKS_PER_TASK)
@@ -91,7 +96,7 @@ def _hit_blocks(texts: DataFrame, block: int, folder: str) -> DataFrame:
     delivered = parcels.repartitionById(tasks, "task").sortWithinPartitions("probes")
     anchors = store(map_batches(delivered, _probe_index, "hash bigint"), folder)
 
-    counts = blocks.groupBy("hash").agg(F.count("*").alias("copies"))
+    counts = copies_of(blocks, "hash")
     return (
         salted_join(blocks, anchors, "hash", "left_semi", counts=counts, spread_by=["key"])
         .groupBy("key", "copies")
@@ -137,12 +142,13 @@ def _parcels(block: int, tasks: int, batches: Batches) -> Batches:
             sent = np.r_[sent[:2], sent[2:][sent[2:] != sent[:-2]]]
             edges = np.r_[0, np.searchsorted(sent, bounds), len(sent)]
             filled = np.flatnonzero(np.diff(edges))
-            contents = [sent[edges[task] : edges[task + 1]].tobytes() for task in filled]
+            offsets = (np.unique(edges) * sent.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(sent)]
             yield pa.record_batch(
                 {
                     "task": pa.array(filled, pa.int32()),
                     "probes": np.full(len(filled), probes),
-                    "hashes": pa.array(contents, pa.binary()),
+                    "hashes": pa.Array.from_buffers(pa.binary(), len(filled), buffers),
                 }
             )
 

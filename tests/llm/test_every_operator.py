@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from jobtally.llm import queries
 from jobtally.llm.bpe import encode_documents, read_vocabulary
 from jobtally.llm.decontamination import find_leaks
-from jobtally.llm.exchange import salted_join
+from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.llm.line_dedup import dedup_lines
 from jobtally.llm.pii import find_personal_data
 from jobtally.llm.quality import score_quality, train_quality_model
@@ -28,6 +30,21 @@ WORKING_NAMES = """row key document salt table_key copies at line lines keys pla
 RESULT_NAMES = "repeated_lines SHARD n_words masked_text leaks accepted token_ids".split()
 
 
+@pytest.fixture
+def unaided_spark(spark):
+    """A session in which Spark neither broadcasts nor splits anything by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.minPartitionNum", "16")
+    return session
+
+
+def largest_task_share(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values()) / len(tasks)
+
+
 def scored(docs):
     labels = table(docs.sparkSession, [(0, 0), (1, 1)], doc_id=pa.int64(), quality=pa.int32())
     return score_quality(docs, train_quality_model(docs, labels))
@@ -79,6 +96,14 @@ def test_a_corpus_of_one_null_text_gives_one_row(spark, operator):
     assert len(operator(numbered(spark, [None])).toArrow()) == 1
 
 
+@pytest.mark.parametrize(
+    "operator", [dedup_lines, remove_repeated_passages, checked_for_leaks, encoded]
+)
+def test_a_flood_of_one_harmless_row_does_not_meet_in_one_task(unaided_spark, operator):
+    flood = unaided_spark.range(0, 12_000, 1, 16).selectExpr("7L AS doc_id", "'fine' AS text")
+    assert largest_task_share(operator(store(flood))) < 0.6
+
+
 @pytest.mark.parametrize(
     "query", [queries.balanced_shards, queries.repeated_passages, queries.best_inner_products]
 )
@@ -87,13 +112,9 @@ def test_query_matches_its_sql(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(9_000).withColumn("key", F.expr("if(id % 3 > 0, -1, id)"))
-    counts = rows.groupBy("key").agg(F.count("*").alias("copies")).where("key < 6000")
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(unaided_spark, how):
+    rows = unaided_spark.range(9_000).withColumn("key", F.expr("if(id % 3 > 0, -1, id)"))
+    counts = copies_of(rows, "key").where("key < 6000")
     joined = salted_join(rows, counts, "key", how, spread_by=["id"])
     assert_same(joined, rows.join(counts, "key", how).select(joined.columns))
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 2
+    assert largest_task_share(joined) < 1 / 2
