@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,14 @@ def sample_texts(docs: DataFrame, documents: int) -> DataFrame:
     return docs.sample(share, seed=1).select(whole_text().alias("text"))
 
 
+def distinct_sample(rows: DataFrame, most: int) -> pa.Table:
+    """At most so many distinct ``rows``, chosen by a hash, however they are partitioned."""
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    # Thinning first keeps every task from sending its own best rows to one place.
+    likely = rows.where(draw <= 2 * most / max(1, rows.count()))
+    return likely.distinct().orderBy(draw).limit(most).toArrow()
+
+
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` beside the whole input ``row``, so that working names cannot clash with any."""
     return docs.select(F.struct("*").alias("row"), *columns)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from jobtally.errors import UsageError
 from jobtally.llm.batches import offsets_of, values_of, with_batch_function, with_value_function
-from jobtally.llm.corpus import packed, unpacked, whole_text
-from jobtally.llm.exchange import salted_join, store
+from jobtally.llm.corpus import distinct_sample, packed, unpacked, whole_text
+from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.sources.scratch import staging_folder
 
 _BYTE_CLASSES = (
@@ -91,7 +91,7 @@ def train_quality_model(
     measured = with_value_function(texts, "measures", "array<double>", text_measures, "text")
     with staging_folder(docs.sparkSession) as folder:
         measured = store(measured.drop("text"), folder)
-        counts = measured.groupBy("doc_id").agg(F.count("*").alias("copies"))
+        counts = copies_of(measured, "doc_id")
         judged = store(salted_join(measured, verdicts, "doc_id", "left", counts=counts), folder)
         ranker = fit_ranker(*_preference_pairs(judged, max_pairs))
         scores, shares, errors = _possible_cuts(judged, ranker)
@@ -163,15 +163,8 @@ def _matrix(measures: pa.ListArray) -> np.ndarray:
 
 def _preference_pairs(judged: DataFrame, max_pairs: int) -> list[np.ndarray]:
     """Measures of good and of bad documents, row against row; the scarcer kind is used again."""
-    sides = [
-        judged.where(F.col("quality") == quality)
-        .select("measures")
-        .distinct()
-        .orderBy(F.xxhash64("measures"))
-        .limit(max_pairs)
-        for quality in (1, 0)
-    ]
-    good, bad = (_matrix(side.toArrow()["measures"].combine_chunks()) for side in sides)
+    sides = [judged.where(F.col("quality") == quality).select("measures") for quality in (1, 0)]
+    good, bad = (_matrix(distinct_sample(side, max_pairs)[0].combine_chunks()) for side in sides)
     pairs = max(len(good), len(bad)) if len(good) and len(bad) else 0
     return [np.resize(side, (pairs, _MEASURES)) for side in (good, bad)]
 

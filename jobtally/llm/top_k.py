@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobtally.errors import UsageError
 from jobtally.llm.batches import lists_of, values_of, with_batch_function
+from jobtally.llm.corpus import distinct_sample
 from jobtally.llm.exchange import store
 
 # Below this squared length, no inner product can overflow 64 bits.
@@ -57,7 +58,7 @@ def build_pivot_table(vectors: DataFrame, pivots: int = 32, pivot_sample: int =
     """
     usable = _usable(vectors)
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = usable.orderBy(F.xxhash64("id", "vector")).limit(pivot_sample).toArrow()
+    sample = distinct_sample(usable.select("vector"), pivot_sample)
     chosen = _far_apart(_matrix(sample["vector"].combine_chunks(), width or 0), pivots)
 
     def measure(column: pa.Array) -> pa.Array:
