@@ -9,7 +9,8 @@ bucket gives a spanning forest of its links instead of all its pairs.
 from __future__ import annotations
 
 import math
-from functools import partial
+import random
+from functools import partial, reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
@@ -72,33 +73,28 @@ def hamming_links(
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the distinct values of ``fingerprint`` as close pairs do.
 
-    A bucket of more than ``tile_size`` is dealt into parts of about that size, and every two parts
-    meet in a cell of their own, so no link is lost and no task gets a whole crowd.
+    Texts from one template crowd the same buckets. Such a bucket is divided again by other blocks,
+    for as long as that saves comparisons. What is then still too large is compared in tiles.
     """
-    masks = block_masks(prints.count(), max_distance)
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = prints.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("copies"))
-    crowded = store(sizes.where(F.col("copies") > tile_size), folder)
-
-    parts = F.ceil(F.col("copies") / tile_size)
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    cells = (
-        salted_join(entries, crowded, "bucket", "left", spread_by=["fingerprint"])
-        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), parts - 1), own)))
-        .select("fingerprint", cell.alias("cell"))
-        .repartition("cell")
-        .groupBy("cell")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-    )
-    link = partial(_link_cells, max_distance)
-    return map_batches(cells.select("members"), link, "a bigint, b bigint")
-
-
-def block_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """Signed masks, in one of which any two close fingerprints agree.
+    fan_out, size = max_distance + 1, F.col("copies")
+    everything = prints.withColumns({"bucket": F.lit(0), "copies": F.lit(math.inf)})
+    entries, links = _divided(everything, block_masks(prints.count(), max_distance)), []
+    for level in count(1):
+        worth_dividing = (size > fan_out * tile_size) & (size * fan_out**0.5 < F.col("came_from"))
+        sizes = entries.groupBy("bucket", "came_from").agg(F.count("*").alias("copies"))
+        judged = sizes.select("bucket", size, worth_dividing.alias("divide"))
+        crowded = store(judged.where(size > tile_size), folder)
+        placed = salted_join(entries, crowded, "bucket", "left", spread_by=["fingerprint"])
+        settled = placed.where(~F.col("divide").eqNullSafe(True))
+        links.append(store(_compared(settled, max_distance, tile_size), folder))
+        if crowded.where("divide").isEmpty():
+            return reduce(DataFrame.union, links)
+        crowds = store(placed.where("divide"), folder)
+        entries = _divided(crowds, block_masks(0, max_distance, seed=level))
+
+
+def block_masks(fingerprints: int, max_distance: int, seed: int = 0) -> list[int]:
+    """Signed masks, in one of which any two close fingerprints agree; ``seed`` deals out the bits.
 
     More blocks give more tables with longer keys; there are as few as keep usual buckets small.
     """
@@ -108,7 +104,8 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
         and math.comb(blocks + 1, max_distance) <= _MOST_TABLES
     ):
         blocks += 1
-    bits_of = [sum(1 << bit for bit in range(block, _BITS, blocks)) for block in range(blocks)]
+    dealt = random.Random(seed).sample(range(_BITS), _BITS)
+    bits_of = [sum(1 << bit for bit in dealt[block::blocks]) for block in range(blocks)]
     masks = [sum(chosen) for chosen in combinations(bits_of, blocks - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
@@ -127,7 +124,7 @@ def _fingerprints_and_groups(
     with staging_folder(docs.sparkSession) as folder:
         measures = F.min(corpus_order("document")).alias("place"), F.count("*").alias("copies")
         distinct = store(prints.groupBy("fingerprint").agg(*measures), folder)
-        links = store(hamming_links(distinct, max_distance, tile_size, folder), folder)
+        links = hamming_links(distinct, max_distance, tile_size, folder)
         first = F.coalesce("first", "place")
         linked = _linked_groups(distinct, links, folder)
         groups = distinct.join(linked, "fingerprint", "left").select(
@@ -155,6 +152,33 @@ def _linked_groups(distinct: DataFrame, links: DataFrame, folder: str) -> DataFr
     return joined.select("fingerprint", "first", "component_size")
 
 
+def _divided(entries: DataFrame, masks: list[int]) -> DataFrame:
+    """Each entry once for every mask, in a finer ``bucket``, with the size it ``came_from``."""
+    bits = F.col("fingerprint")
+    finer = [F.xxhash64("bucket", F.lit(mask), bits.bitwiseAND(mask)) for mask in masks]
+    return entries.select(
+        "fingerprint", F.explode(F.array(finer)).alias("bucket"), F.col("copies").alias("came_from")
+    )
+
+
+def _compared(entries: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """The links within each bucket. A crowded one is dealt into parts that meet two by two."""
+    parts = F.ceil(F.col("copies") / tile_size)
+    own = F.pmod(F.xxhash64("fingerprint"), parts)
+    others = F.array_remove(F.sequence(F.lit(0), parts - 1), own)
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    cells = (
+        entries.withColumn("other", F.explode_outer(others))
+        .select("fingerprint", cell.alias("cell"))
+        .repartition("cell")
+        .groupBy("cell")
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .where(F.size("members") > 1)
+    )
+    link = partial(_link_cells, max_distance)
+    return map_batches(cells.select("members"), link, "a bigint, b bigint")
+
+
 def _link_cells(max_distance: int, batches: Batches) -> Batches:
     """Compare the members of each cell, and tie each fingerprint to the least that it reaches."""
     for batch in batches:

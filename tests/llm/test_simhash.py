@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from jobtally.llm import simhash
 from jobtally.llm.queries import simhash_components
 from jobtally.llm.simhash import (
     block_masks,
@@ -61,10 +62,11 @@ def test_odd_long_and_often_copied_texts_with_other_parameters(huge_spark):
     assert_rows(near_duplicate_groups(numbered(huge_spark, texts), 3, 3, tile_size=8), expected)
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(0, 50), (3, 50), (4, 1024)])
+@pytest.mark.parametrize(("max_distance", "tile_size"), [(0, 50), (3, 4), (3, 50), (4, 1024)])
 def test_a_crowded_bucket_loses_no_link(huge_spark, max_distance, tile_size):
     pick = random.Random(12)
-    free_bits = [bit for bit in range(63, 0, -2) if bit % 5][: 18 + 2 * max_distance]
+    shared = block_masks(0, max(1, max_distance))[0]
+    free_bits = [bit for bit in range(63, 0, -1) if not shared >> bit & 1][: 18 + 2 * max_distance]
     prints = list({sum(pick.getrandbits(1) << bit for bit in free_bits) for _ in range(900)})
     names = signed(prints)
     rows = table(huge_spark, list(zip(names)), fingerprint=pa.int64())
@@ -72,6 +74,26 @@ def test_a_crowded_bucket_loses_no_link(huge_spark, max_distance, tile_size):
     assert_rows(found.drop("size"), list(zip(names, least_reachable(names, prints, max_distance))))
 
 
+def test_fingerprints_of_one_template_are_divided_again_and_lose_no_link(spark, monkeypatch):
+    pick, levels = random.Random(20), []
+    varying = ~block_masks(0, 4)[0] % 2**64
+    prints = [pick.getrandbits(64) & varying for _ in range(1200)]
+    for original in prints[:600]:
+        prints.append(original ^ sum(1 << bit for bit in pick.sample(range(64), 5)) & varying)
+    prints = list(set(prints))
+    names = signed(prints)
+
+    def noting_the_level(fingerprints, max_distance, seed=0):
+        levels.append(seed)
+        return block_masks(fingerprints, max_distance, seed)
+
+    monkeypatch.setattr(simhash, "block_masks", noting_the_level)
+    rows = table(spark, list(zip(names)), fingerprint=pa.int64())
+    found = connected_components(rows.toDF("node"), hamming_links(rows, 4, tile_size=16))
+    assert_rows(found.drop("size"), list(zip(names, least_reachable(names, prints, 4))))
+    assert levels == [0, 1]
+
+
 def test_a_clique_gives_a_few_edges_for_each_member_and_not_all_pairs(spark):
     prints = [(1 << a) | (1 << b) for a in range(40) for b in range(a)]
     links = hamming_links(table(spark, list(zip(prints)), fingerprint=pa.int64()), 4, 1024)
