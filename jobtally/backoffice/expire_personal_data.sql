@@ -1,7 +1,7 @@
 WITH applicants AS (
     SELECT *, coalesce(loose_time(created_date) >= '2024-03-04', false) AS recent,
         CASE WHEN contains(email, '@') THEN lower(trim(email, ' ')) END AS person,
-        list_sum(list_value(UNPACK((COLUMNS(*) IS NOT NULL)::INT))) AS filled,
+        list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled,
         list_count([first_name, last_name, phone_number, email, postal_code, cv_url, user_id,
             created_by, last_modified_by]) AS personal
     FROM applications
@@ -10,10 +10,10 @@ WITH applicants AS (
     FROM applicants
 ), visits AS (
     SELECT *, coalesce(loose_time(ts) >= '2024-03-04', false) AS recent,
-        list_sum(list_value(UNPACK((COLUMNS(*) IS NOT NULL)::INT))) AS filled
+        list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled
     FROM tracking
 ), chats AS (
-    SELECT *, list_sum(list_value(UNPACK((COLUMNS(*) IS NOT NULL)::INT))) AS filled FROM chat_threads
+    SELECT *, list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))) AS filled FROM chat_threads
 ), judged(table_name, row_key, kept, filled, personal) AS (
     SELECT 'applications', id::VARCHAR, kept, filled, personal FROM judged_applications
     UNION ALL
