@@ -41,6 +41,8 @@ _MEASURES = len(_BYTE_CLASSES) + 6
 _KNOT_QUANTILES = (0, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98, 1)
 _RIDGE = 1.0
 _MOST_NEWTON_STEPS = 50
+_REFITS = 2
+_HARD_EXAMPLES = 32
 
 # Quantiles are exact for scores rounded to this step, of which there is a bounded number.
 _SCORE_STEP = 1 / 256
@@ -68,14 +70,17 @@ class QualityModel(NamedTuple):
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_examples: int = 20_000,
 ) -> QualityModel:
     """Learn to prefer documents whose ``quality`` in ``labels`` is 1 to those where it is 0.
 
-    The ranker is fitted on at most ``max_pairs`` pairs, chosen by a hash. The threshold is the
-    ``reject_share`` quantile of the scores of all ``docs``; documents tied there are kept. By
-    default it is the quantile that misjudges the fewest labelled documents, and of several such
-    the one in the widest gap between scores.
+    The ranker is fitted on pairs from at most ``max_examples`` documents of each kind, chosen by a
+    hash. The threshold is the ``reject_share`` quantile of the scores of all ``docs``; documents
+    tied there are kept. By default it is the quantile that misjudges the fewest labelled documents,
+    and of several such the one in the widest gap between scores.
 
     Null labels, labels without an id and ids with both labels are ignored. Without documents of
     both kinds there is nothing to prefer, and nothing is rejected.
@@ -93,7 +98,7 @@ def train_quality_model(
         measured = store(measured.drop("text"), folder)
         counts = copies_of(measured, "doc_id")
         judged = store(salted_join(measured, verdicts, "doc_id", "left", counts=counts), folder)
-        ranker = fit_ranker(*_preference_pairs(judged, max_pairs))
+        ranker = rank_by_labels(*[_examples(judged, quality, max_examples) for quality in (1, 0)])
         scores, shares, errors = _possible_cuts(judged, ranker)
     if reject_share is None:
         safest = np.lexsort((-np.diff(scores), errors))[0]
@@ -151,6 +156,31 @@ def fit_ranker(preferred: np.ndarray, other: np.ndarray) -> Ranker:
     return Ranker(knots, weights)
 
 
+def rank_by_labels(good: np.ndarray, bad: np.ndarray) -> Ranker:
+    """Pair each example with one of the other kind, then add the pairs that come out closest.
+
+    Random pairs are mostly easy, and say little about the border. Where labels are noisy the close
+    pairs mislead instead, so a refit that puts more examples out of order is not taken.
+    """
+
+    def out_of_order(ranker: Ranker) -> int:
+        return np.searchsorted(np.sort(ranker.scores(good)), ranker.scores(bad), "right").sum()
+
+    pairs = max(len(good), len(bad)) if len(good) and len(bad) else 0
+    preferred, other = (np.resize(side, (pairs, _MEASURES)) for side in (good, bad))
+    best = fit_ranker(preferred, other)
+    for _ in range(_REFITS):
+        weakest = good[np.argsort(best.scores(good))[:_HARD_EXAMPLES]]
+        strongest = bad[np.argsort(-best.scores(bad))[:_HARD_EXAMPLES]]
+        preferred = np.vstack([preferred, np.repeat(weakest, len(strongest), axis=0)])
+        other = np.vstack([other, np.tile(strongest, (len(weakest), 1))])
+        refitted = fit_ranker(preferred, other)
+        if out_of_order(refitted) > out_of_order(best):
+            break
+        best = refitted
+    return best
+
+
 def _ramps(measures: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """How far, from 0 to 1, each measure has come between each two of its knots."""
     climbed = (measures[:, None, :] - knots[:-1]) / np.maximum(np.diff(knots, axis=0), 1e-2)
@@ -161,12 +191,9 @@ def _matrix(measures: pa.ListArray) -> np.ndarray:
     return values_of(measures.flatten()).reshape(-1, _MEASURES)
 
 
-def _preference_pairs(judged: DataFrame, max_pairs: int) -> list[np.ndarray]:
-    """Measures of good and of bad documents, row against row; the scarcer kind is used again."""
-    sides = [judged.where(F.col("quality") == quality).select("measures") for quality in (1, 0)]
-    good, bad = (_matrix(distinct_sample(side, max_pairs)[0].combine_chunks()) for side in sides)
-    pairs = max(len(good), len(bad)) if len(good) and len(bad) else 0
-    return [np.resize(side, (pairs, _MEASURES)) for side in (good, bad)]
+def _examples(judged: DataFrame, quality: int, most: int) -> np.ndarray:
+    labelled = judged.where(F.col("quality") == quality).select("measures")
+    return _matrix(distinct_sample(labelled, most)["measures"].combine_chunks())
 
 
 def _possible_cuts(judged: DataFrame, ranker: Ranker) -> tuple[np.ndarray, ...]:

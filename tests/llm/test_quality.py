@@ -8,7 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtally.llm.quality import fit_ranker, score_quality, text_measures, train_quality_model
+from jobtally.llm.quality import (
+    fit_ranker,
+    rank_by_labels,
+    score_quality,
+    text_measures,
+    train_quality_model,
+)
 from jobtally.llm.queries import quality_scores, training_labels
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, numbered, stored_rows, table
@@ -45,6 +51,14 @@ def test_noisy_preferences_give_back_the_scores_behind_them():
     assert np.std(ranker.scores(left) - strengths[0]) < 0.2
 
 
+def test_wrong_labels_do_not_take_over_the_close_pairs():
+    measures = np.random.default_rng(2).random((600, len(text_measures(b""))))
+    is_good = measures[:, 0] > 0.3
+    labelled_good = is_good ^ (np.arange(600) % 10 == 0)
+    scores = rank_by_labels(measures[labelled_good], measures[~labelled_good]).scores(measures)
+    assert (scores[is_good, None] > scores[~is_good]).mean() > 0.95
+
+
 @pytest.mark.parametrize(("share", "rejected"), [(None, 50), (0, 0), (0.1, 20), (1, 200)])
 def test_the_threshold_is_a_quantile_of_all_documents(spark, share, rejected):
     docs = numbered(spark, mixed_texts(200))
