@@ -44,7 +44,8 @@ def distinct_sample(rows: DataFrame, most: int) -> pa.Table:
     """At most so many distinct ``rows``, chosen by a hash, however they are partitioned."""
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     # Thinning first keeps every task from sending its own best rows to one place.
-    likely = rows.where(draw <= 2 * most / max(1, rows.count()))
+    distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    likely = rows.where(draw <= 2 * most / max(1, distinct))
     return likely.distinct().orderBy(draw).limit(most).toArrow()
 
 
