@@ -154,7 +154,18 @@ def encode_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
 
 
 def _split(splitter: regex.Pattern, texts: pa.Array) -> pa.ListArray:
-    return pa.array([splitter.findall(text) for text in values_of(texts)], pa.list_(pa.string()))
+    # By default the matcher would hand the interpreter lock over for every word.
+    words = [splitter.findall(text, concurrent=False) for text in values_of(texts)]
+    return pa.array(words, pa.list_(pa.string()))
+
+
+def _list_numbers(words: pa.ListArray, listed: Broadcast) -> np.ndarray:
+    """Each word's number in the list, from 1, or 0. The smaller side of this join is hashed."""
+    coded = words.flatten().dictionary_encode()
+    codes = values_of(pc.index_in(listed.value["word"], value_set=coded.dictionary).fill_null(-1))
+    numbers, present = np.zeros(len(coded.dictionary), np.int32), np.flatnonzero(codes >= 0)
+    numbers[codes[present]] = present + 1
+    return numbers[values_of(coded.indices)]
 
 
 def _with_ids(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -187,7 +198,7 @@ def _encode_rare_words(
 
     def unlisted(texts: pa.Array) -> pa.Array:
         words = _split(splitter, texts)
-        rare = pc.invert(pc.is_in(words.flatten(), value_set=listed.value["word"]))
+        rare = pa.array(_list_numbers(words, listed) == 0)
         owners = values_of(words.value_parent_indices().filter(rare))
         return lists_of(words.flatten().filter(rare), np.bincount(owners, minlength=len(texts)))
 
@@ -211,13 +222,12 @@ def _encode_rare_words(
 
 
 def _outlines(splitter: regex.Pattern, listed: Broadcast, texts: pa.Array) -> pa.Array:
-    """Each text as the numbers of its words in the list, from 1, with 0 for an unlisted word.
+    """Each text as the numbers of its words in the list.
 
     Frequent words have small numbers, so laid out byte by byte these pack to a third of the text.
     """
     words, packer = _split(splitter, texts), zstandard.ZstdCompressor(1)
-    numbers = pc.index_in(words.flatten(), value_set=listed.value["word"]).fill_null(-1)
-    digits = (values_of(numbers) + 1).view(np.uint8).reshape(-1, 4)
+    digits = _list_numbers(words, listed).view(np.uint8).reshape(-1, 4)
     per_text = np.split(digits, values_of(words.offsets)[1:-1])
     return pa.array([packer.compress(text.T.tobytes()) for text in per_text], pa.binary())
 
