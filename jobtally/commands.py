@@ -21,6 +21,7 @@ from jobtally.plans import publish as publishing
 from jobtally.sources.datasets import read_table
 from jobtally.sources.extracts import write_extract
 from jobtally.sources.fact_tables import mark_of
+from jobtally.sources.files import Files
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.locations import Locations, folder_only
 from jobtally.sources.tables import ParquetTable
@@ -182,7 +183,9 @@ def compact_live(at: Locations, table: str, folder: str) -> None:
     job, _, *dimensions = LIVE_TABLES[table]
     if job in (HourCloser, Deduplicator, ClickConversionMatcher):
         raise UsageError(f"{table} has no changes to fold")
-    job(at.spark, folder_only(folder), **dict.fromkeys(dimensions)).table.compact()
+    if not Files(at.spark, folder_only(folder)).exists(folder):
+        raise MissingTableError(folder)
+    job(at.spark, folder, **dict.fromkeys(dimensions)).table.compact()
 
 
 def copy_facts(at: Locations, facts: str, into: str) -> None:

@@ -74,20 +74,25 @@ class FolderTopic:
             self._table.append(_with_arrival_time(messages))
             return
         with staging_folder(self.spark) as staging:
-            numbered = with_positions(_with_arrival_time(messages), self.end_offsets(), staging)
+            before = self.end_offsets()
+            numbered = with_positions(_with_arrival_time(messages), before, staging)
             self._table.append(numbered)
-        log.info("the partitions of %s now end at %s", self.path, self.end_offsets())
+            log.info("the partitions of %s now end at %s", self.path, _ends(numbered, before))
 
     def end_offsets(self) -> list[int]:
         """For each partition, the offset that its next message gets."""
-        last = dict(self.read().groupBy("msg_partition").max("msg_offset").collect())
-        return [last.get(partition, -1) + 1 for partition in range(self._partitions or 0)]
+        return _ends(self.read(), [0] * (self._partitions or 0))
 
     def send_stream(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message exactly once, also across restarts."""
         return _with_arrival_time(messages).writeStream.format("parquet").option("path", self.path)
 
 
+def _ends(messages: DataFrame, otherwise: list[int]) -> list[int]:
+    ends = dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+    return [ends.get(partition, end) for partition, end in enumerate(otherwise)]
+
+
 def _with_arrival_time(messages: DataFrame) -> DataFrame:
     return messages.select(F.current_timestamp().alias("msg_time"), "msg_key", "msg_value")
 

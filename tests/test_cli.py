@@ -85,6 +85,7 @@ def test_publishing_from_a_given_time_and_loading_without_jobs(run, table, capsy
         ("load --topic {topic_messages} --facts ~/data --jobs {jobs}", "holds other files"),
         ("load --topic {topic_messages} --facts {hourly_facts} --jobs {jobs}", "holds other files"),
         (f"fold-days --facts ~/mistyped {DAY}", "holds no fact table"),
+        ("compact-live --table job-hours --folder ~/mistyped", "mistyped"),
         ("keep-live --table bursts --tracking ~ --into ~ --checkpoint ~ --lateness 1", "takes no"),
     ],
 )
