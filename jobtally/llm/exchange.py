@@ -55,6 +55,9 @@ def salted_join(
         rows = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), ways))
         table = table.withColumn("table_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         matches &= F.col("salt") == F.col("table_salt")
+    # Spark would judge a broadcast by the size of the files, which is no bound for packed lists.
+    if any(data_type.startswith("array") for _, data_type in table.dtypes):
+        table = table.hint("merge")
     if where is not None:
         matches &= where
     joined = rows.join(table.withColumnRenamed(key, "table_key"), matches, how)
