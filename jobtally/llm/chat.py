@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtally.errors import UsageError
+from jobtally.llm.corpus import digest
+from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.llm.expressions import let, record
 
 START, BODY, MORE, END = MARKERS = "<s>", "[TEXT]", "[MORE]", "</s>"
@@ -28,19 +30,20 @@ def format_chats(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` and ``loss_spans``.
 
     The spans cover the texts of ``trained_role`` and no marker, in code points from 0 with the end
-    excluded. A conversation has one row for each ``part`` of ``turns_per_part`` turn numbers, so
-    however long it is, it is shared between tasks and no row grows without bound.
+    excluded. A conversation has one row for each ``part`` of ``turns_per_part`` turns, from 0, so
+    however long it is and however its turns are numbered, no row grows without bound.
 
     A null role or text is empty, and rows without a ``conv_id`` are one conversation. Null turns
-    open part 0, equal turns are ordered by role and text, and repeated rows are all kept. Other
-    columns are ignored.
+    come first, equal turns are ordered by role and within a part by text, and repeated rows are all
+    kept. Other columns are ignored.
     """
     if turns_per_part < 1:
         raise UsageError("a part must hold at least one turn")
-    part = F.expr(f"coalesce(turn, 0) DIV {turns_per_part}")
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     turn = record(turn=F.col("turn"), role=_escaped("role"), text=_escaped("text"))
     parts = (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _in_parts(turns.select("conv_id", "turn", *filled), turns_per_part)
+        .select("conv_id", "part", turn.alias("turn"))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
@@ -70,8 +73,45 @@ def texts_under_loss(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part``. Only conversations too long for one have to be numbered."""
+    # Inside a struct, a null id joins like any other.
+    keyed, first_part = turns.withColumn("chat", F.struct("conv_id")), F.lit(0).cast("bigint")
+    long = store(copies_of(keyed, "chat").where(F.col("copies") > turns_per_part))
+    if long.isEmpty():
+        return keyed.withColumn("part", first_part)
+    of_short, of_long = (
+        salted_join(keyed, long, "chat", how, spread_by=["turn"])
+        for how in ("left_anti", "left_semi")
+    )
+    part = F.expr(f"number DIV {turns_per_part}").alias("part")
+    divided = _numbered(of_long).select(*keyed.columns, part)
+    return of_short.withColumn("part", first_part).unionByName(divided)
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn with its ``number`` in its ``chat``; of each task, only a count is passed on."""
+    order = ["chat", "turn", "role", "tie"]
+    # The task of origin lets even a run of identical turns be divided between tasks.
+    placed = store(
+        turns.withColumn("tie", record(text=digest(F.col("text")), origin=F.spark_partition_id()))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .drop("tie")
+    )
+    before = F.sum("length").over(Window.partitionBy("chat").orderBy("task")) - F.col("length")
+    shifts = (
+        placed.groupBy("chat", "task")
+        .agg(F.count("*").alias("length"), F.min("serial").alias("first"))
+        .select("chat", "task", (before - F.col("first")).alias("shift"))
+    )
+    number = F.col("serial") + F.col("shift")
+    return placed.join(shifts, ["chat", "task"]).withColumn("number", number)
+
+
 def _escaped(column: str) -> Column:
-    return F.regexp_replace(F.coalesce(column, F.lit("")), _BEFORE_ESCAPE, r"$0\\")
+    return F.regexp_replace(column, _BEFORE_ESCAPE, r"$0\\")
 
 
 def _unescaped(text: Column) -> Column:

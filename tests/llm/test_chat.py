@@ -6,11 +6,13 @@ import hashlib
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from jobtally.llm.chat import MARKERS, format_chats
+from jobtally.llm.chat import MARKERS, format_chats, read_turns
 from jobtally.llm.queries import chat_digests
 from tests.compare import assert_rows, plan_of
+from tests.faults import with_lost_tasks
 from tests.llm.corpora import ODD_TEXTS, table
 
 
@@ -61,6 +63,33 @@ def test_a_very_long_conversation_is_formatted_in_parts_and_read_back_whole(spar
     assert_rows(parts.select("part"), [(n,) for n in range(6)])
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, 10**12, "user", "c"), (1, -(10**6), "user", "b"), (1, None, "user", "a")]
+    assert_rows(format_chats(turns(spark, rows)), [(1, 0, "<s>user[TEXT]a[MORE]b[MORE]c</s>", [])])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_floods_of_equal_and_null_turns_are_cut_into_full_parts(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    chats = {
+        None: [(None, "same")] * 205,
+        1: [(0, "first"), *[(1, "again")] * 300, (2, "last")],
+        2: [(at, f"turn {at}") for at in range(101)],
+        3: [(at, "fits") for at in range(50)],
+    }
+    rows = [(n, at, "user", text) for n, chat in chats.items() for at, text in chat]
+    random.Random(3).shuffle(rows)
+    formatted = format_chats(with_lost_tasks(turns(session, rows).coalesce(4)), turns_per_part=50)
+    expected = [
+        (n, start // 50, [text for _, text in chat[start : start + 50]])
+        for n, chat in chats.items()
+        for start in range(0, len(chat), 50)
+    ]
+    assert_rows(formatted.select("conv_id", "part", read_turns(F.col("text"))["text"]), expected)
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
     given = turns(spark, [*rows, (None, None, None, None)])
