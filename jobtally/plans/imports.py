@@ -84,15 +84,17 @@ def import_tracking(
         return set(table.note("imported_files", []))
 
     def import_files(keys: set[str]) -> None:
+        def extended(table: FolderTable) -> list[str]:
+            return table.note("imported_files", []) + sorted(keys - taken(table))
+
         def keep_strays(strays: DataFrame) -> None:
             if not keys <= taken(set_aside):
-                done = sorted(keys | taken(set_aside))
+                done = extended(set_aside)
                 set_aside.append(strays.select(TRACKING.names), imported_files=done)
 
         rows = read_extracts(spark, extracts, TRACKING, sorted(map(paths.get, keys)))
         dated = with_computed_once(rows, event_time=loose_time("ts")).select("*", event_day())
-        archived = sorted(keys | taken(archive))
-        archive.append_or_set_aside(dated, keep_strays, imported_files=archived)
+        archive.append_or_set_aside(dated, keep_strays, imported_files=extended(archive))
 
     pending = set(paths) - taken(archive)
     half_done, new = pending & taken(set_aside), pending - taken(set_aside)

@@ -1,4 +1,8 @@
-"""Durable job state as a folder of numbered JSON files, of which the highest is current."""
+"""Durable job state as a folder of numbered JSON files, of which the highest is current.
+
+An entry holds only what differs from its base: the entry whose number lacks the lowest set bit. So
+adding to a long list usually writes just the addition, and any state is a few entries away.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ class Journal:
         self._folder = folder
         self.number = 0
         self.state: dict[str, Any] = {}
+        self._known: dict[int, dict[str, Any]] = {0: {}}
         self.refresh()
 
     def refresh(self) -> None:
@@ -29,20 +34,55 @@ class Journal:
             step *= 2
         newer = range(self.number + 1, self.number + step)
         if newer:
-            self.number += bisect_left(newer, True, key=lambda number: not self._has(number))
-            self.state = json.loads(self._files.read_text(f"{self._folder}/{_name(self.number)}"))
+            steps = bisect_left(newer, True, key=lambda number: not self._has(number))
+            self._move_to(self.number + steps)
 
     def save(self, **changes: Any) -> None:
         """Add an entry: the current state with ``changes``."""
-        state = {**self.state, **changes}
-        if not self._files.write_once(self._folder, _name(self.number + 1), json.dumps(state)):
+        number, state = self.number + 1, {**self.state, **changes}
+        entry = _difference(self._state_at(_base(number)), state)
+        if not self._files.write_once(self._folder, _name(number), json.dumps(entry)):
             raise ConcurrentWriteError(f"{self._folder} has moved past entry {self.number}")
-        self.number += 1
-        self.state = state
+        self._known[number] = state
+        self._move_to(number)
+
+    def _move_to(self, number: int) -> None:
+        """Keep in memory only the states that later entries can be based on."""
+        self.state, self.number = self._state_at(number), number
+        bases = {number >> bits << bits for bits in range(number.bit_length() + 1)}
+        self._known = {base: self._known[base] for base in bases & self._known.keys()}
+
+    def _state_at(self, number: int) -> dict[str, Any]:
+        if number not in self._known:
+            entry = json.loads(self._files.read_text(f"{self._folder}/{_name(number)}"))
+            # Earlier versions wrote the whole state, as an object, into every entry.
+            whole = isinstance(entry, dict)
+            self._known[number] = entry if whole else _applied(self._state_at(_base(number)), entry)
+        return self._known[number]
 
     def _has(self, number: int) -> bool:
         return self._files.exists(f"{self._folder}/{_name(number)}")
 
 
+def _difference(old: Any, new: Any) -> list[Any]:
+    if isinstance(old, dict) and isinstance(new, dict) and old.keys() <= new.keys():
+        changed = [name for name in new if name not in old or old[name] != new[name]]
+        return ["update", {name: _difference(old.get(name), new[name]) for name in changed}]
+    if isinstance(old, list) and isinstance(new, list) and new[: len(old)] == old:
+        return ["extend", new[len(old) :]]
+    return ["set", new]
+
+
+def _applied(old: Any, difference: list[Any]) -> Any:
+    kind, value = difference
+    if kind == "update":
+        return old | {name: _applied(old.get(name), inner) for name, inner in value.items()}
+    return old + value if kind == "extend" else value
+
+
+def _base(number: int) -> int:
+    return number & (number - 1)
+
+
 def _name(number: int) -> str:
     return f"{number:010d}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -120,6 +121,24 @@ def test_a_journal_of_any_length_is_opened_at_its_last_entry(spark, tmp_path):
         assert Journal(spark, str(tmp_path)).state == {"count": number}
 
 
+def test_adding_to_a_long_list_writes_little_more_than_the_addition(spark, tmp_path):
+    writer, names = Journal(spark, str(tmp_path)), [f"{n:0100d}" for n in range(100)]
+    for count in range(1, 101):
+        writer.save(folders=names[:count], notes={"count": count})
+    assert sum(entry.stat().st_size for entry in tmp_path.glob("*.json")) < 50_000
+    assert Journal(spark, str(tmp_path)).state == {"folders": names, "notes": {"count": 100}}
+
+
+def test_any_change_is_read_back_also_after_entries_of_whole_states(spark, tmp_path):
+    for number in range(1, 4):
+        (tmp_path / f"{number:010d}.json").write_text(json.dumps({"value": [number], "fixed": 0}))
+    reader = Journal(spark, str(tmp_path))
+    for value in ([3, 4], [4], [], None, {"a": [1]}, {"a": [1, 2], "b": None}, {"b": 1}, {}, "end"):
+        Journal(spark, str(tmp_path)).save(value=value)
+        reader.refresh()
+        assert reader.state == Journal(spark, str(tmp_path)).state == {"value": value, "fixed": 0}
+
+
 def test_staging_removes_only_its_own_folder(spark):
     kept = materialize(spark.range(3))
     with staging_folder(spark) as staging:
