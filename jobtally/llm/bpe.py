@@ -35,11 +35,9 @@ from jobtally.llm.batches import (
 )
 from jobtally.llm.corpus import digest, packed, sample_texts, unpacked, whole_text
 from jobtally.llm.exchange import copies_of, salted_join, store
+from jobtally.llm.pretokens import WORD_PATTERN, split_texts
 from jobtally.sources.scratch import staging_folder
 
-# The split pattern that the public byte-level vocabularies of about 50,000 tokens were made with.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _LONGEST_LISTED_WORD = 32
 
 
@@ -153,12 +151,6 @@ def encode_word(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
-def _split(splitter: regex.Pattern, texts: pa.Array) -> pa.ListArray:
-    # By default the matcher would hand the interpreter lock over for every word.
-    words = [splitter.findall(text, concurrent=False) for text in values_of(texts)]
-    return pa.array(words, pa.list_(pa.string()))
-
-
 def _list_numbers(words: pa.ListArray, listed: Broadcast) -> np.ndarray:
     """Each word's number in the list, from 1, or 0. The smaller side of this join is hashed."""
     coded = words.flatten().dictionary_encode()
@@ -178,7 +170,8 @@ def _with_ids(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _frequent_words(sample: DataFrame, splitter: regex.Pattern, most: int) -> DataFrame:
-    split = with_batch_function(sample, "words", "array<string>", partial(_split, splitter), "text")
+    into_words = partial(split_texts, splitter)
+    split = with_batch_function(sample, "words", "array<string>", into_words, "text")
     return (
         split.select(F.explode_outer("words").alias("word"))
         .where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
@@ -197,7 +190,7 @@ def _encode_rare_words(
     """For each distinct text's ``key``, the ids of its unlisted words in order, as ``rare``."""
 
     def unlisted(texts: pa.Array) -> pa.Array:
-        words = _split(splitter, texts)
+        words = split_texts(splitter, texts)
         rare = pa.array(_list_numbers(words, listed) == 0)
         owners = values_of(words.value_parent_indices().filter(rare))
         return lists_of(words.flatten().filter(rare), np.bincount(owners, minlength=len(texts)))
@@ -226,7 +219,7 @@ def _outlines(splitter: regex.Pattern, listed: Broadcast, texts: pa.Array) -> pa
 
     Frequent words have small numbers, so laid out byte by byte these pack to a third of the text.
     """
-    words, packer = _split(splitter, texts), zstandard.ZstdCompressor(1)
+    words, packer = split_texts(splitter, texts), zstandard.ZstdCompressor(1)
     digits = _list_numbers(words, listed).view(np.uint8).reshape(-1, 4)
     per_text = np.split(digits, values_of(words.offsets)[1:-1])
     return pa.array([packer.compress(text.T.tobytes()) for text in per_text], pa.binary())

@@ -10,6 +10,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,10 +23,13 @@ from jobtally.llm.bpe import (
     encode_word,
     read_vocabulary,
 )
+from jobtally.llm.pretokens import WORD_PATTERN, split_texts
 from jobtally.llm.queries import VOCABULARY_FILE, token_round_trip
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, numbered, stored_rows, table
 
+PIECES = [*"' \n\t\xa0\u3000\x1c\x00strevmldSé字😀7²!", "'s", "'re", "'l", "'ll", "  "]
+
 
 @cache
 def vocabulary():
@@ -51,6 +55,15 @@ def test_merges_follow_the_ranks(word):
     assert encode_word(vocabulary().ranks, word.encode()) == library(".+").encode_ordinary(word)
 
 
+@pytest.mark.parametrize("pattern", [WORD_PATTERN, r"\S+|\n"])
+@settings(deadline=None, max_examples=1500)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), max_size=5))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(pattern, texts):
+    splitter = regex.compile(pattern)
+    batch = pa.array(["sliced off", *texts])[1:]
+    assert split_texts(splitter, batch).to_pylist() == list(map(splitter.findall, texts))
+
+
 @pytest.mark.parametrize("listed_words", [0, 20, 100_000])
 def test_broadcast_and_shuffled_words_give_the_same_ids(huge_spark, listed_words):
     prose = Prose(14)
