@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +15,10 @@ from jobtally.llm.corpus import packed, unpacked, whole_text
 
 
 class Recognizer(NamedTuple):
-    """A ``kind`` of data: a match that is ``valid`` has ``score``, and more near its ``cues``."""
+    """A ``kind`` of data: a match that is ``valid`` has ``score``, and more near its ``cues``.
+
+    A pattern may mark where else a match could end, by an empty group named ``end``.
+    """
 
     kind: str
     pattern: regex.Pattern
@@ -92,7 +95,8 @@ RECOGNIZERS = (
     ),
     _recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}(?P<end>)){2,7}(?: [A-Z0-9]{1,3})?)\b",
         _passes_mod_97,
         0.8,
         "account bank compte cuenta iban konto",
@@ -140,15 +144,27 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _examine(min_score: float, text: str) -> dict:
     proposed = (
-        Span(recognizer.kind, *match.span(), _score(recognizer, text, *match.span()))
+        Span(recognizer.kind, start, end, _score(recognizer, text, start, end))
         for recognizer in (RECOGNIZERS if _DIGIT_OR_AT_SIGN.search(text) else ())
-        for match in recognizer.pattern.finditer(text)
-        if recognizer.valid(match[0])
+        for start, end in _confirmed(recognizer, text)
     )
     spans = [span for span in proposed if span.score >= min_score]
     return {"masked": _masked(text, spans) if spans else None, "spans": spans}
 
 
+def _confirmed(recognizer: Recognizer, text: str) -> Iterator[tuple[int, int]]:
+    """Each match up to its last valid end, as "BIC" or "EUR" can pass for a group of an IBAN."""
+    done = 0
+    while match := recognizer.pattern.search(text, done):
+        start, done = match.span()
+        earlier = match.ends("end") if "end" in recognizer.pattern.groupindex else []
+        for end in (done, *reversed(earlier)):
+            if recognizer.valid(text[start:end]):
+                yield start, end
+                done = end
+                break
+
+
 def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:
     before, after = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
     words = set(_WORD.findall(f"{before} {after}".lower()))

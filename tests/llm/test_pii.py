@@ -72,6 +72,18 @@ def test_checksums_confirm_and_nearby_words_weigh_in(spark):
     assert spans_of(spark, list(cases)) == list(cases.values())
 
 
+def test_an_iban_ends_where_its_checksum_holds(spark):
+    first, second = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"
+    cases = {
+        f"{first} BIC ABCDBEBB": [("iban", 0, 19, 0.8)],
+        f"{second} 1250 EUR": [("iban", 0, 24, 0.8)],
+        f"{first} {second}": [("iban", 0, 19, 0.8), ("iban", 20, 44, 0.8)],
+        "BE69 5390 0754 7034 BIC": [],
+    }
+    found = [[s for s in spans if s[0] == "iban"] for spans in spans_of(spark, list(cases))]
+    assert found == list(cases.values())
+
+
 def test_overlapping_spans_are_masked_as_one(spark):
     texts = ["😀 me@10.0.0.1 or call +1 (202) 555-0143.", "nothing", None]
     assert_rows(
