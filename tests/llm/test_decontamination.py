@@ -56,8 +56,8 @@ def test_the_distributed_svd_agrees_with_a_direct_one(spark):
     assert idf[passages.strides[0, 0]] == pytest.approx(1 + np.log(61 / (1 + holders)))
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 19, 30_000])
-def test_copies_and_paraphrases_are_caught_and_other_texts_left_alone(spark, block_bytes):
+@pytest.mark.parametrize("blocks", [{}, {"block_bytes": 30_000, "blocks_per_pass": 2}])
+def test_copies_and_paraphrases_are_caught_and_other_texts_left_alone(spark, blocks):
     prose = Prose(8)
     items = [prose.words(prose.pick.randint(14, 90)) for _ in range(240)]
 
@@ -72,7 +72,7 @@ def test_copies_and_paraphrases_are_caught_and_other_texts_left_alone(spark, blo
     jumbled = [" ".join(sorted(words)) for words in items if len(words) > 30]
     texts = [*map(disguised, range(240)), *jumbled, *[prose.text(300) for _ in range(300)]]
     questions = benchmark(spark, list(enumerate(map(" ".join, items))))
-    found = find_leaks(numbered(spark, texts), questions, block_bytes=block_bytes)
+    found = find_leaks(numbered(spark, texts), questions, **blocks)
     assert leaked_items(found) == {n: [n] if n < 240 else [] for n in range(len(texts))}
 
 
