@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobtally.llm.corpus import packed, read_corpus_table, unpacked
 from jobtally.llm.decontamination import find_leaks
 from jobtally.llm.exchange import store
-from jobtally.llm.line_dedup import dedup_lines
+from jobtally.llm.line_dedup import PROSE_EDIT_PERCENT, dedup_lines
 from jobtally.llm.quality import score_quality, train_quality_model
 from jobtally.llm.queries import tokens_with_digests, training_labels
 from jobtally.llm.simhash import drop_near_duplicates
@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without repeated lines, and ``n_chars`` to match. A text that loses them all goes."""
-    cleaned = dedup_lines(packed(docs, "doc_id", "text"))
+    cleaned = dedup_lines(packed(docs, "doc_id", "text"), edit_percent=PROSE_EDIT_PERCENT)
     untouched = F.size("repeated_lines") + F.size("near_repeated_lines") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

@@ -14,7 +14,7 @@ from jobtally.llm.bpe import decoder, encode_documents, read_vocabulary
 from jobtally.llm.chat import format_chats, read_turns, texts_under_loss
 from jobtally.llm.corpus import read_corpus_table, whole_text
 from jobtally.llm.decontamination import find_leaks
-from jobtally.llm.line_dedup import dedup_lines
+from jobtally.llm.line_dedup import PROSE_EDIT_PERCENT, dedup_lines
 from jobtally.llm.pii import find_personal_data
 from jobtally.llm.quality import score_quality, train_quality_model
 from jobtally.llm.sharding import assign_shards
@@ -28,8 +28,8 @@ PASS_MARK = 0.3
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without lines that are within two edits of an earlier one, and their positions."""
-    return dedup_lines(_documents(spark, data_dir))
+    """Each text without lines within two edits or 5% of an earlier one, and their positions."""
+    return dedup_lines(_documents(spark, data_dir), edit_percent=PROSE_EDIT_PERCENT)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_lines
 from jobtally.errors import UsageError
+from jobtally.llm import similar_lines
 from jobtally.llm.edit_distance import edit_distance
 from jobtally.llm.line_dedup import dedup_lines
+from jobtally.llm.queries import deduplicated_lines
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, numbered, table
 
@@ -106,3 +109,37 @@ def test_very_long_lines_and_texts_are_compared_whole(spark):
 def test_lines_too_short_for_their_segments_are_refused(spark):
     with pytest.raises(UsageError, match="min_length"):
         dedup_lines(numbered(spark, []), max_edits=5, min_length=20)
+
+
+def test_the_query_and_the_stage_remove_lines_with_changed_words(spark, tmp_path):
+    # Made-up prose, with words replaced on purpose.
+    def reworded(words, every):
+        return " ".join("CHANGED" if at % every == 5 else word for at, word in enumerate(words))
+
+    short, long = Prose(2).words(40), Prose(3).words(900)
+    kept = [" ".join(short), " ".join(long), reworded(long, 7)]
+    docs = numbered(spark, [*kept, reworded(short, 40), reworded(long, 30)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text")
+    assert_rows(cleaned, list(enumerate([*kept, "", ""])))
+    assert_rows(remove_repeated_lines(spark, docs, str(tmp_path)), list(enumerate(kept)))
+
+
+def test_a_growing_budget_finds_every_close_line_and_no_other(huge_spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LETTERS_PER_PASS", 30_000)
+    pick, lines = random.Random(7), ["-" * length for length in (200, 190, 211, 222)]
+    for length in [*range(54, 84), *range(84, 480, 19)]:
+        line = "".join(pick.choices("abcé😀", k=length))
+        lines += [line, *[edited(pick, line, length // 20 + more) for more in range(4)]]
+        # Evenly spread edits leave the fewest segments whole.
+        for step, new, dropped in [(19, "#", 0), (20, "#", 1), (20, "", 1)]:
+            pieces = [line[at : at + step] for at in range(0, length, step)]
+            lines.append("".join(piece[:9] + new + piece[9 + dropped :] for piece in pieces))
+    pick.shuffle(lines)
+    docs = numbered(huge_spark, lines)
+    budget = "greatest(2, greatest(length(text), length(other)) DIV 20)"
+    close = f"""earlier < doc_id AND abs(length(text) - length(other)) <= {budget}
+        AND levenshtein(text, other) <= {budget}"""
+    expected = docs.join(docs.toDF("earlier", "other"), F.expr(close), "left_semi")
+    removed = dedup_lines(docs, edit_percent=5).where("text = ''")
+    assert set(by_id(removed)) == set(by_id(expected))
