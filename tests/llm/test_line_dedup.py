@@ -143,3 +143,15 @@ def test_a_growing_budget_finds_every_close_line_and_no_other(huge_spark, monkey
     expected = docs.join(docs.toDF("earlier", "other"), F.expr(close), "left_semi")
     removed = dedup_lines(docs, edit_percent=5).where("text = ''")
     assert set(by_id(removed)) == set(by_id(expected))
+
+
+def test_short_lines_are_compared_too_and_the_shortest_more_strictly(spark):
+    pick = random.Random(8)
+    originals = ["".join(pick.choices("abcdef", k=length)) for length in range(5, 44)]
+    lines = [edited(pick, line, pick.randint(0, 3)) for line in originals for _ in range(10)]
+    docs = numbered(spark, ["Share this page.", "Share this page!", *lines])
+    shorter = "least(length(text), length(other))"
+    budget = f"CASE WHEN {shorter} >= 14 THEN 2 WHEN {shorter} >= 8 THEN 1 ELSE 0 END"
+    close = F.expr(f"earlier < doc_id AND levenshtein(text, other) <= {budget}")
+    expected = set(by_id(docs.join(docs.toDF("earlier", "other"), close, "left_semi")))
+    assert 1 in expected and set(by_id(dedup_lines(docs).where("text = ''"))) == expected
