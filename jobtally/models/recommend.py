@@ -2,8 +2,8 @@
 
 Two jobs are alike if the same visitors turned to them within a few steps of each other. A visitor
 is offered the jobs that are most like those they clicked, and where these run out, the most visited
-of all others. Every click teaches the model and every job remains a candidate for everyone, yet the
-work is linear in the clicks: no visitor is scored against all jobs.
+of all others. Every click teaches the model and every link between jobs counts. A job goes unscored
+for a visitor only where it cannot reach their list.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtally.functions.numbers import sums
+from jobtally.functions.numbers import or_zero, sums
 from jobtally.operators.events import has_visitor, valid_clicks
 from jobtally.operators.skew import lookup
 from jobtally.operators.timeline import Timeline, along_timelines, with_row_number
@@ -21,20 +21,21 @@ from jobtally.sources.datasets import read_table
 from jobtally.sources.folder_table import FolderTable
 from jobtally.sources.schemas import declare
 from jobtally.sources.scratch import materialize, work_folder
-from jobtally.sources.sizes import store_sized
+from jobtally.sources.sizes import Sized, store_sized
 
 RECOMMENDATION = declare("uid, place int, job_id bigint")
 
 # A job with few visitors says little, as if this many more steps from it had led nowhere.
 _SHRINKAGE = 50
 
+# A job's links are kept in blocks of so many, best first, so that a busy job fills many rows.
+_LINKS_PER_BLOCK = 16
 
-def recommend(
-    tracking: DataFrame, until: datetime, places: int = 5, reach: int = 3, neighbours: int = 20
-) -> DataFrame:
+
+def recommend(tracking: DataFrame, until: datetime, places: int = 5, reach: int = 3) -> DataFrame:
     """For every visitor with a click before ``until``, the best jobs they have not clicked.
 
-    The model is each job's closest ``neighbours`` among those up to ``reach`` steps from it.
+    The model links each job to all those up to ``reach`` steps from it.
     """
     visits = materialize(
         valid_clicks(tracking)
@@ -42,20 +43,13 @@ def recommend(
         .groupBy("uid", "job_id")
         .agg(F.min("event_time").alias("first_click"))
     )
-    similar = store_sized(similar_jobs(visits, reach, neighbours))
-    votes = lookup(visits, similar, ["job_id"], like=visits).select("uid", F.inline("similar"))
-    scores = (
-        votes.unionByName(visits, allowMissingColumns=True)
-        .groupBy("uid", "job_id")
-        .agg(*sums("likeness"), F.count("first_click").alias("clicked"))
-        .where(F.col("clicked") == 0)
-    )
+    scores = _scores(visits, store_sized(similar_jobs(visits, reach)), places)
     best = materialize(_most_alike(scores, "uid", places).select(RECOMMENDATION.names))
     return best.unionByName(_popular_for_the_rest(visits, best, places))
 
 
-def similar_jobs(visits: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """For each job of the stored ``visits``, the ``similar`` ones with their ``likeness``."""
+def similar_jobs(visits: DataFrame, reach: int) -> DataFrame:
+    """The ``likeness`` of every link from ``source`` to ``job_id`` in the stored ``visits``."""
 
     def steps(line: Timeline) -> DataFrame:
         earlier = [f"earlier_{n}" for n in range(reach)]
@@ -74,17 +68,61 @@ def similar_jobs(visits: DataFrame, reach: int, neighbours: int) -> DataFrame:
         .agg(F.count("*").alias("likeness"))
     )
     totals = links.groupBy("source").agg((F.sum("likeness") + _SHRINKAGE).alias("total"))
+    totalled = lookup(links, store_sized(totals), ["source"], like=links)
     # Decimals add up alike in any order, so ties between jobs are settled the same in every run.
     share = (F.col("likeness") / F.col("total")).cast("decimal(8, 7)").alias("likeness")
+    return totalled.select("source", "job_id", share)
+
+
+def _scores(visits: DataFrame, links: Sized, places: int) -> DataFrame:
+    """The full ``likeness`` of every unclicked job that can be among a visitor's best ``places``.
+
+    A visitor's ``hub`` is their job with the most links. A job that only the hub links to is beaten
+    by all unclicked ones before it, so the hub proposes just enough to fill the list. Their other
+    jobs propose all links, and the hub's share is then looked up for everything proposed.
+    """
+    degrees = store_sized(links.rows.groupBy("source").agg(F.count("*").alias("degree")))
+    sources = visits.select("uid", F.col("job_id").alias("source"))
+    linked = lookup(sources, degrees, ["source"], like=sources)
+    hubs = linked.groupBy("uid").agg(
+        F.max(F.struct("degree", "source"))["source"].alias("hub"),
+        (F.count("*") + places).alias("enough"),
+    )
+    is_hub = F.col("source") == F.col("hub")
+    depth = F.least("degree", F.when(is_hub, F.col("enough")))
+    clicked = materialize(lookup(linked, store_sized(hubs), ["uid"], like=visits))
+    wanted = clicked.withColumn("block", F.explode(F.sequence(F.lit(0), _block_of(depth))))
+    votes = (
+        lookup(wanted, store_sized(_in_blocks(links.rows)), ["source", "block"], like=wanted)
+        .select("uid", "hub", "source", F.inline("similar"))
+        .select("uid", "hub", "job_id", F.when(~is_hub, F.col("likeness")).alias("likeness"))
+    )
+    known = clicked.select("uid", "hub", F.col("source").alias("job_id"), F.lit(1).alias("clicked"))
+    proposed = (
+        votes.unionByName(known, allowMissingColumns=True)
+        .groupBy("uid", "hub", "job_id")
+        .agg(*sums("likeness", "clicked"))
+        .where(F.isnull("clicked"))
+    )
+    of_hub = links.select(F.col("source").alias("hub"), "job_id", F.col("likeness").alias("share"))
+    total = (or_zero("likeness") + or_zero("share")).alias("likeness")
+    return lookup(proposed, of_hub, ["hub", "job_id"], "left").select("uid", "job_id", total)
+
+
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Per ``source`` and ``block``, the ``similar`` jobs with their ``likeness``."""
+    ordered = links.withColumn("order", -F.col("likeness"))
     return (
-        _most_alike(links, "source", neighbours)
-        .join(totals, "source")
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("job_id", share)))
-        .toDF("job_id", "similar")
+        with_row_number(ordered, "rank", ["source"], ["order", "job_id"])
+        .groupBy("source", _block_of(F.col("rank")).alias("block"))
+        .agg(F.collect_list(F.struct("job_id", "likeness")).alias("similar"))
     )
 
 
+def _block_of(rank: Column) -> Column:
+    return F.floor((rank - 1) / _LINKS_PER_BLOCK)
+
+
 def _most_alike(rows: DataFrame, per: str, count: int) -> DataFrame:
     """Spark cuts each task's rows down before the shuffle, so a heavy key does not matter here."""
     place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("likeness"), "job_id"))

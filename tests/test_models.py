@@ -154,6 +154,14 @@ def test_a_small_circle_is_offered_its_own_jobs_before_the_popular_ones(spark):
     assert_rows(offers.drop("uid"), [(1, 2), (2, 100), (3, 101), (4, 102), (5, 103)])
 
 
+def test_the_weakest_link_of_a_busy_job_still_counts(any_spark):
+    paths = {f"fan {n}": [1, n] for n in range(100, 140)}
+    paths |= {"a": [2, 50], "b": [2, 139], "both": [1, 2]}
+    rows = [event("2024-03-01 10:00:00", uid=uid, job_id=n) for uid in paths for n in paths[uid]]
+    offers = recommend(frame(any_spark, "tracking", rows), utc(CUT)).where("uid = 'both'")
+    assert_rows(offers.drop("uid"), [(1, 139), (2, 50), (3, 100), (4, 101), (5, 102)])
+
+
 def test_visitors_who_clicked_nearly_everything_get_what_is_left(huge_spark, odd_dir):
     _, lists = checked_recommendations(huge_spark, odd_dir)
     assert {0, 5} < set(map(len, lists.values()))
