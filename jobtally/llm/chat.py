@@ -31,7 +31,8 @@ def format_chats(
 
     The spans cover the texts of ``trained_role`` and no marker, in code points from 0 with the end
     excluded. A conversation has one row for each ``part`` of ``turns_per_part`` turns, from 0, so
-    however long it is and however its turns are numbered, no row grows without bound.
+    however long it is and however its turns are numbered, no row grows without bound. A message
+    goes on across parts, so in order they make up the text that one part would hold.
 
     A null role or text is empty, and rows without a ``conv_id`` are one conversation. Null turns
     come first, equal turns are ordered by role and within a part by text, and repeated rows are all
@@ -41,23 +42,27 @@ def format_chats(
         raise UsageError("a part must hold at least one turn")
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     turn = record(turn=F.col("turn"), role=_escaped("role"), text=_escaped("text"))
+    part = ["conv_id", "part", "role_before", "role_after"]
     parts = (
         _in_parts(turns.select("conv_id", "turn", *filled), turns_per_part)
-        .select("conv_id", "part", turn.alias("turn"))
-        .groupBy("conv_id", "part")
+        .select(*part, turn.alias("turn"))
+        .groupBy(*part)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    messages = _merged(F.col("turns"))
-    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
+    pieces = _pieces(F.col("turns"), trained_role)
     return parts.select("conv_id", "part", F.inline(F.array(let(pieces, _concatenated))))
 
 
 def read_turns(text: Column) -> Column:
-    """The turns of a formatted ``text`` as they were given: an array of ``role`` and ``text``."""
+    """The turns of a formatted ``text`` as they were given: an array of ``role`` and ``text``.
+
+    In a part read alone, the turns of a message that an earlier part began have a null role.
+    """
 
     def turns_of(halves: Column) -> Column:
-        role = _unescaped(F.substr(halves[0], F.lit(len(START) + 1)))
-        texts = F.split(halves[1], re.escape(MORE))
+        role = F.when(F.size(halves) > 1, _unescaped(F.substr(halves[0], F.lit(len(START) + 1))))
+        body = F.coalesce(F.get(halves, 1), F.substr(halves[0], F.lit(len(MORE) + 1)))
+        texts = F.split(body, re.escape(MORE))
         return F.transform(texts, lambda each: record(role=role, text=_unescaped(each)))
 
     messages = F.array_remove(F.split(text, re.escape(END)), "")
@@ -74,19 +79,39 @@ def texts_under_loss(text: Column, loss_spans: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each turn with its ``part``. Only conversations too long for one have to be numbered."""
+    """Each turn with its ``part``, and the ``role_before`` and ``role_after`` that part.
+
+    Only conversations too long for one part have to be numbered.
+    """
     # Inside a struct, a null id joins like any other.
-    keyed, first_part = turns.withColumn("chat", F.struct("conv_id")), F.lit(0).cast("bigint")
+    keyed, nobody = turns.withColumn("chat", F.struct("conv_id")), F.lit(None).cast("string")
+    only_part = {"part": F.lit(0).cast("bigint"), "role_before": nobody, "role_after": nobody}
     long = store(copies_of(keyed, "chat").where(F.col("copies") > turns_per_part))
     if long.isEmpty():
-        return keyed.withColumn("part", first_part)
+        return keyed.withColumns(only_part)
     of_short, of_long = (
         salted_join(keyed, long, "chat", how, spread_by=["turn"])
         for how in ("left_anti", "left_semi")
     )
     part = F.expr(f"number DIV {turns_per_part}").alias("part")
     divided = _numbered(of_long).select(*keyed.columns, part)
-    return of_short.withColumn("part", first_part).unionByName(divided)
+    bordered = divided.join(_neighbouring_roles(divided), ["chat", "part"])
+    return of_short.withColumns(only_part).unionByName(bordered)
+
+
+def _neighbouring_roles(turns: DataFrame) -> DataFrame:
+    """For each ``part`` of a ``chat`` of several, the roles of the turns next to it."""
+    turn, part = record(turn=F.col("turn"), role=_escaped("role")), F.col("part")
+    edges = turns.groupBy("chat", "part").agg(
+        F.max(turn)["role"].alias("last"), F.min(turn)["role"].alias("first")
+    )
+    nobody = F.lit(None).cast("string")
+    passed_on = F.array(
+        record(part=part + 1, role_before=F.col("last"), role_after=nobody),
+        record(part=part - 1, role_before=nobody, role_after=F.col("first")),
+    )
+    roles = [F.max(name).alias(name) for name in ("role_before", "role_after")]
+    return edges.select("chat", F.inline(passed_on)).groupBy("chat", "part").agg(*roles)
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
@@ -118,33 +143,21 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.contains("\\"), F.regexp_replace(text, _ESCAPE, "")).otherwise(text)
 
 
-def _merged(turns: Column) -> Column:
-    """Messages, each with a ``role`` and the ``texts`` of its turns in a row."""
-
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.get(messages, F.size(messages) - 1)
-        goes_on = last["role"] == turn["role"]
-        done = F.when(goes_on, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-        earlier = F.when(goes_on, last["texts"]).otherwise(F.array())
-        message = record(role=turn["role"], texts=F.concat(earlier, F.array(turn["text"])))
-        return F.concat(done, F.array(message))
+def _pieces(turns: Column, trained_role: str) -> Column:
+    """The texts of a part's ``turns``, each with the markers ``before`` and ``after`` it."""
 
-    none = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(turns, none, add)
+    def piece(turn: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get(turns, at - 1)["role"], "role_before")
+        following = F.coalesce(F.get(turns, at + 1)["role"], "role_after")
+        header = F.concat(F.lit(START), turn["role"], F.lit(BODY))
+        return record(
+            before=F.when(previous == turn["role"], MORE).otherwise(header),
+            text=turn["text"],
+            after=F.when(following == turn["role"], "").otherwise(END),
+            trained=turn["role"] == trained_role,
+        )
 
-
-def _pieces(message: Column, trained_role: str) -> Column:
-    """The texts of a message, each with the markers ``before`` and ``after`` it."""
-    header = F.concat(F.lit(START), message["role"], F.lit(BODY))
-    return F.transform(
-        message["texts"],
-        lambda text, at: record(
-            before=F.when(at == 0, header).otherwise(MORE),
-            text=text,
-            after=F.when(at == F.size(message["texts"]) - 1, END).otherwise(""),
-            trained=message["role"] == trained_role,
-        ),
-    )
+    return F.transform(turns, piece)
 
 
 def _concatenated(pieces: Column) -> Column:

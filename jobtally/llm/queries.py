@@ -137,15 +137,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def whole(field: str) -> Column:
-        return F.flatten(F.col("parts")[field])
-
     text = F.col("text")
-    part = F.struct(
-        "part",
-        F.transform(read_turns(text), as_lines).alias("turns"),
-        texts_under_loss(text, F.col("loss_spans")).alias("loss"),
-    )
+    part = F.struct("part", text, texts_under_loss(text, F.col("loss_spans")).alias("loss"))
     chats = (
         format_chats(turns)
         .groupBy("conv_id")
@@ -153,12 +146,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(part)).alias("parts"),
             F.sum(F.length(text)).alias("formatted_chars"),
         )
+        .withColumn("turns", F.transform(read_turns(F.array_join("parts.text", "")), as_lines))
     )
-    loss = F.array_join(whole("loss"), "")
+    loss = F.array_join(F.flatten("parts.loss"), "")
     return chats.select(
         "conv_id",
-        F.size(whole("turns")).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(whole("turns"), ""), 256).alias("turns_sha256"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("bigint").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
         "formatted_chars",

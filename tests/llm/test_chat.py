@@ -104,3 +104,18 @@ def test_no_turns_give_no_chats(spark):
 def test_formatting_takes_one_shuffle_and_no_python(spark):
     plan = plan_of(format_chats(turns(spark, [(1, 0, "user", "a"), (1, 1, "user", "b")])))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "InArrow" not in plan
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_a_run_of_one_role_is_one_message_across_parts(spark, turns_per_part):
+    roles = ["user", *["assistant"] * 8, "user", None, None, None, "<s>", "<s>", "<s>"]
+    rows = [(n, at, role, f"{at}[MORE]") for n in (1, None) for at, role in enumerate(roles)]
+    parts = format_chats(turns(spark, rows), turns_per_part=turns_per_part).sort("part").collect()
+
+    def under_loss(*chats):
+        return [chat.text[start:end] for chat in chats for start, end in chat.loss_spans]
+
+    for whole in format_chats(turns(spark, rows)).collect():
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert "".join(part.text for part in own) == whole.text
+        assert under_loss(*own) == under_loss(whole)
