@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -14,9 +16,10 @@ from jobtally.models import propensity
 from jobtally.models.forecast import forecast_week, publisher_click_forecast
 from jobtally.models.invalid_traffic import invalid_traffic_scores, traffic_scores
 from jobtally.models.new_jobs import new_job_conversion_estimate
-from jobtally.models.recommend import job_recommendations, recommend
+from jobtally.models.recommend import _scores, job_recommendations, recommend
 from jobtally.models.segments import SHARES, job_traffic_segments, traffic_segments
 from jobtally.sources.datasets import read_tables
+from jobtally.sources.sizes import store_sized
 from tests.compare import assert_rows, assert_same, rows_of, select
 from tests.rows import event, fact, frame, utc
 
@@ -162,6 +165,37 @@ def test_the_weakest_link_of_a_busy_job_still_counts(any_spark):
     assert_rows(offers.drop("uid"), [(1, 139), (2, 50), (3, 100), (4, 101), (5, 102)])
 
 
+def scored_jobs(spark, clicked, links):
+    """Per visitor, the scored jobs. The best five must be those of a full count."""
+    visits = [(uid, job) for uid, jobs in clicked.items() for job in jobs]
+    shares = [(*link, Decimal(count) / 10**5) for link, count in links.items()]
+    model = spark.createDataFrame(shares, "source bigint, job_id bigint, likeness decimal(8, 7)")
+    visited = spark.createDataFrame(visits, "uid string, job_id bigint")
+    found = defaultdict(list)
+    for uid, job, likeness in _scores(visited, store_sized(model), 5).collect():
+        found[uid].append((-likeness, job))
+    for uid, jobs in clicked.items():
+        full = Counter()
+        for source, job, share in shares:
+            if source in jobs and job not in jobs:
+                full[job] += share
+        assert sorted(found[uid])[:5] == sorted((-full[job], job) for job in full)[:5]
+    return found
+
+
+def test_long_tails_of_busy_jobs_go_unscored_and_change_no_list(any_spark):
+    pick = random.Random(1)
+    links = {(source, job): 1 for source in (1, 2) for job in range(100, 600)}
+    links |= {(source, 100 + 10 * source + n): 50 for source in (1, 2) for n in range(6)}
+    for source in range(3, 15):
+        jobs = pick.sample(range(15, 130), pick.choice([3, 16, 17, 60, 110]))
+        links |= {(source, job): int(pick.paretovariate(source / 4)) for job in jobs}
+    links |= {(job, source): count for (source, job), count in links.items()}
+    clicked = {f"fan {n}": {*pick.sample(range(1, 15), 1 + n % 5)} for n in range(150)}
+    clicked |= {"both": {1, 2}, "keen": set(range(1, 125))}
+    assert len(scored_jobs(any_spark, clicked, links)["both"]) <= 32
+
+
 def test_visitors_who_clicked_nearly_everything_get_what_is_left(huge_spark, odd_dir):
     _, lists = checked_recommendations(huge_spark, odd_dir)
     assert {0, 5} < set(map(len, lists.values()))
