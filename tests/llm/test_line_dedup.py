@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -155,3 +156,22 @@ def test_short_lines_are_compared_too_and_the_shortest_more_strictly(spark):
     close = F.expr(f"earlier < doc_id AND levenshtein(text, other) <= {budget}")
     expected = set(by_id(docs.join(docs.toDF("earlier", "other"), close, "left_semi")))
     assert 1 in expected and set(by_id(dedup_lines(docs).where("text = ''"))) == expected
+
+
+@pytest.mark.parametrize("length", [150, 2_500])
+def test_lines_that_only_share_a_phrase_are_not_paired(spark, monkeypatch, length):
+    # Made-up lines of random letters behind one opening, and a corrupted copy of the last.
+    pick, opening = random.Random(9), "As was said before, "
+    lines = [opening + "".join(pick.choices(ascii_lowercase, k=length)) for _ in range(60)]
+    store, pairs = similar_lines.store, []
+
+    def counting_pairs(rows, folder):
+        stored = store(rows, folder)
+        if "earlier" in stored.columns:
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_lines, "store", counting_pairs)
+    docs = numbered(spark, [*lines, edited(pick, lines[-1], 6)])
+    assert set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''"))) == {60}
+    assert sum(pairs) == 1
