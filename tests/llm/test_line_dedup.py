@@ -175,3 +175,13 @@ def test_lines_that_only_share_a_phrase_are_not_paired(spark, monkeypatch, lengt
     docs = numbered(spark, [*lines, edited(pick, lines[-1], 6)])
     assert set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''"))) == {60}
     assert sum(pairs) == 1
+
+
+def test_lines_of_one_length_are_dealt_over_all_passes(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LETTERS_PER_PASS", 10_000)
+    pick = random.Random(10)
+    lines = ["".join(pick.choices(ascii_lowercase, k=300)) for _ in range(100)]
+    texts = numbered(spark, lines).toDF("id", "line").withColumn("length", F.length("line"))
+    passes = similar_lines._passes({25: 30_000})
+    keys = [similar_lines._keys(texts, slots, 5, 3, indexed=False).count() for slots in passes]
+    assert sum(keys) == 100 * 96 and max(keys) < 0.4 * sum(keys)
