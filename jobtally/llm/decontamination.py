@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobtally.errors import UsageError
 from jobtally.llm.batches import Batches, map_batches
-from jobtally.llm.corpus import digest, packed, sample_texts, unpacked, whole_text
+from jobtally.llm.corpus import digest, packed, unpacked, whole_text
 from jobtally.llm.exchange import copies_of, salted_join, store
 from jobtally.llm.latent import (
     PASSAGE_WORDS,
@@ -39,7 +39,6 @@ from jobtally.sources.sizes import store_sized
 _CLOSING_WORDS = 4
 _SCORES_PER_TILE = 1 << 18
 _CANDIDATES_PER_TILE = 256
-_FIT_BYTES_PER_TASK = 1 << 19
 _LEAKS = "key binary, item_id bigint, overlap double, answer_found boolean"
 
 
@@ -92,7 +91,6 @@ def find_leaks(
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
     dimensions: int = 128,
-    fit_documents: int = 500,
     block_bytes: int = 1 << 19,
     blocks_per_pass: int = 8,
 ) -> DataFrame:
@@ -105,7 +103,7 @@ def find_leaks(
     Word weights are counted over all documents, and all are searched in full. The benchmark is
     indexed in blocks of ``block_bytes``, and a task holds ``blocks_per_pass`` of them during one
     pass over the corpus. A block's space of ``dimensions`` is fitted on all its passages and on
-    those of about ``fit_documents`` documents.
+    those of all documents.
 
     Every row is returned, and equal texts get equal results. Null and empty texts leak nothing, and
     an item with fewer words than the rule asks for cannot be leaked. Repeated items count once.
@@ -118,13 +116,12 @@ def find_leaks(
     items = benchmark.select(
         F.col("item_id").cast("bigint"), whole_text().alias("text"), answer.alias("answer")
     ).distinct()
-    idf = inverse_document_frequencies(texts)
+    idf, text_bytes = inverse_document_frequencies(texts), _bytes_of(texts, "text")
     with staging_folder(docs.sparkSession) as folder:
-        sample = store(sample_texts(docs, fit_documents), folder)
         blocks, found = _in_blocks(items, block_bytes), []
         for first in range(0, len(blocks), blocks_per_pass):
             held = blocks[first : first + blocks_per_pass]
-            indexes = [index_benchmark(block, sample, idf, dimensions) for block in held]
+            indexes = [index_benchmark(block, texts, text_bytes, idf, dimensions) for block in held]
             found.append(store(_search(texts, indexes, rule), folder))
         leaks = store_sized(_per_text(reduce(DataFrame.union, found)))
     if leaks.small:
@@ -136,15 +133,12 @@ def find_leaks(
 
 
 def index_benchmark(
-    items: DataFrame, sample: DataFrame, idf: np.ndarray, dimensions: int
+    items: DataFrame, corpus: DataFrame, corpus_bytes: int, idf: np.ndarray, dimensions: int
 ) -> BenchmarkIndex:
-    """Fit a space in which the ``sample`` of the corpus weighs at most as much as the ``items``."""
-    item_bytes, sample_bytes = _bytes_of(items, "text"), _bytes_of(sample, "text")
-    sample_weight = math.sqrt(min(1.0, item_bytes / max(1, sample_bytes)))
-    texts = (
-        items.select("text", F.lit(1.0).alias("weight"))
-        .union(sample.select("text", F.lit(sample_weight)))
-        .repartition(1 + (item_bytes + sample_bytes) // _FIT_BYTES_PER_TASK)
+    """Fit a space in which the whole ``corpus`` weighs at most as much as the ``items``."""
+    corpus_weight = math.sqrt(min(1.0, _bytes_of(items, "text") / max(1, corpus_bytes)))
+    texts = items.select("text", F.lit(1.0).alias("weight")).union(
+        corpus.select("text", F.lit(corpus_weight))
     )
     table = items.toArrow()
     words = split_words(table["text"].combine_chunks(), plain=True)

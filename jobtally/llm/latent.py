@@ -1,8 +1,8 @@
 """A latent semantic space for short passages: TF-IDF weights, reduced by a randomised SVD.
 
-The SVD is the subspace iteration of Halko, Martinsson and Tropp, "Finding structure with
-randomness" (SIAM Review 2011). The passages stay on the executors; only matrices of terms by
-dimensions reach the application, and hashing bounds the number of terms.
+The SVD is the Nyström form in Halko, Martinsson and Tropp, "Finding structure with randomness"
+(SIAM Review 2011), which reads the texts once. The passages stay on the executors; only matrices of
+terms by dimensions reach the application, and hashing bounds the number of terms.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ PASSAGE_WORDS = 2 * STRIDE
 # Words are hashed to terms from 1 on. Term 0 pads the end of a text, and weighs nothing.
 _TERMS = 1 << 18
 _OVERSAMPLING = 10
-_POWER_ITERATIONS = 1
+_ROUNDING = 1e-6
 _ROWS_PER_TILE = 256
 _PASSAGES_IN_CACHE = 64
+_PASSAGES_PER_PRODUCT = 1 << 15
+_TASKS_PER_SUM = 128
 
 
 class Passages(NamedTuple):
@@ -40,6 +42,10 @@ class Passages(NamedTuple):
     text: np.ndarray
     start: np.ndarray
 
+    def part(self, chosen: slice) -> Passages:
+        """Only the ``chosen`` passages."""
+        return Passages(self.strides, self.first[chosen], self.text[chosen], self.start[chosen])
+
     def terms(self) -> np.ndarray:
         """A row of terms for each passage."""
         return np.hstack([self.strides[self.first], self.strides[self.first + 1]])
@@ -68,7 +74,10 @@ class LatentSpace(NamedTuple):
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' TF-IDF vectors of unit length, projected into the space."""
-        terms, lengths = passages.vectors(self.idf)
+        return self.points(*passages.vectors(self.idf))
+
+    def points(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each row of ``terms``, the sum of their vectors over that row of ``lengths``."""
         points = np.empty((len(terms), self.vectors.shape[1]), np.float32)
         for top in range(0, len(terms), _PASSAGES_IN_CACHE):
             tile = slice(top, top + _PASSAGES_IN_CACHE)
@@ -120,11 +129,12 @@ def fit_latent_space(
     rows = np.zeros(_TERMS, np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
     shape = len(vocabulary), min(len(vocabulary), dimensions + _OVERSAMPLING)
-    basis = np.random.default_rng(1).standard_normal(shape, np.float32)
-    for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(_gram_product(texts, idf, rows, basis)).Q
-    rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, rows, basis)).eigenvectors
-    leading = basis @ rotation[:, ::-1][:, :dimensions]
+    probes = np.linalg.qr(np.random.default_rng(1).standard_normal(shape, np.float32)).Q
+    sketch = _gram_product(texts, idf, rows, probes).astype(np.float64)
+    basis, factor = np.linalg.qr(sketch)
+    gram = factor @ np.linalg.pinv(probes.T @ sketch, _ROUNDING, hermitian=True) @ factor.T
+    rotation = np.linalg.eigh(gram).eigenvectors
+    leading = (basis @ rotation[:, ::-1][:, :dimensions]).astype(np.float32)
     return LatentSpace(idf, rows, leading * idf[vocabulary, None])
 
 
@@ -132,23 +142,36 @@ def _terms_of(words: Words) -> np.ndarray:
     return (words.hashes % np.uint64(_TERMS - 1)).astype(np.int32) + 1
 
 
+def _add_product(
+    product: np.ndarray, space: LatentSpace, passages: Passages, weights: np.ndarray
+) -> None:
+    """Add each passage's weighted point to the rows of its terms; absent terms cost nothing."""
+    terms, lengths = passages.vectors(space.idf)
+    points = space.points(terms, lengths)
+    points *= np.square(weights[:, None], dtype=np.float32) / lengths
+    numbers = np.arange(len(terms))[:, None]
+    uses = np.sort((terms.astype(np.int64) << 32 | numbers)[space.rows[terms] > 0])
+    used, users = uses >> 32, uses & 0xFFFFFFFF
+    starts = np.flatnonzero(np.diff(used, prepend=0))
+    for term, holders in zip(used[starts].tolist(), np.split(users, starts[1:])):
+        product[space.rows[term]] += space.idf[term] * points.take(holders, axis=0).sum(axis=0)
+
+
 def _gram_product(
     texts: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray
 ) -> np.ndarray:
     """``A.T @ A @ basis`` for the passages ``A``: each task's share, added up tile by tile."""
+    vocabulary = np.r_[0, np.flatnonzero(rows)]
+    space = LatentSpace(idf, rows, basis * idf[vocabulary, None])
 
     def multiply(batches: Batches) -> Batches:
-        product = np.zeros_like(basis)
+        product = np.zeros_like(space.vectors)
         for batch in batches:
             passages = cut_passages(split_words(batch["text"], plain=True))
-            terms, lengths = passages.vectors(idf)
-            scale = values_of(batch["weight"])[passages.text, None] / lengths
-            weights = (idf[terms] * (rows[terms] > 0) * scale).astype(np.float32)
-            for top in range(0, len(terms), _ROWS_PER_TILE):
-                tile = slice(top, top + _ROWS_PER_TILE)
-                matrix = np.zeros((len(terms[tile]), len(basis)), np.float32)
-                np.put_along_axis(matrix, rows[terms[tile]], weights[tile], axis=1)
-                product += matrix.T @ (matrix @ basis)
+            weights = values_of(batch["weight"])[passages.text]
+            for top in range(0, len(weights), _PASSAGES_PER_PRODUCT):
+                some = slice(top, top + _PASSAGES_PER_PRODUCT)
+                _add_product(product, space, passages.part(some), weights[some])
         tops = np.arange(0, len(product), _ROWS_PER_TILE)
         tiles = [product[top : top + _ROWS_PER_TILE].tobytes() for top in tops]
         yield pa.record_batch({"top": tops, "values": tiles})
@@ -158,6 +181,10 @@ def _gram_product(
         return pa.table({"top": shares["top"][:1], "values": [total.tobytes()]})
 
     schema = "top bigint, values binary"
-    tiles = map_batches(texts, multiply, schema).groupBy("top").applyInArrow(add, schema).toArrow()
+    shares = map_batches(texts, multiply, schema)
+    # Adding in two steps keeps the shares of all tasks from meeting in one group.
+    teams = shares.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+    subtotals = teams.groupBy("top", "team").applyInArrow(add, schema)
+    tiles = subtotals.groupBy("top").applyInArrow(add, schema).toArrow()
     joined = b"".join(tiles.sort_by("top")["values"].to_pylist())
     return np.frombuffer(joined, np.float32).reshape(basis.shape)

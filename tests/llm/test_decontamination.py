@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobtally.llm import decontamination
 from jobtally.llm.decontamination import LeakRule, common_subsequence_length, find_leaks
 from jobtally.llm.latent import cut_passages, fit_latent_space, inverse_document_frequencies
 from jobtally.llm.queries import benchmark_leaks
@@ -147,3 +148,22 @@ def test_a_dataset_against_searching_each_text_for_each_item(spark, large_sample
         for words in [items[item_id].split() for item_id in found[doc_id]]:
             assert sum(word in text for word in words) >= len(words) / 2
     assert copies
+
+
+def assert_fitted_on_every_document(spark, monkeypatch, folder, search):
+    texts, item = [f"text number {n}" for n in range(2_000)], Prose(20).text(20)
+    numbered(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    benchmark(spark, [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    fitted = []
+
+    def watched_fit(rows, *settings):
+        fitted.extend(rows.toArrow()["text"].to_pylist())
+        return fit_latent_space(rows, *settings)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", watched_fit)
+    search(spark, str(folder))
+    assert sorted(fitted) == sorted([*texts, item])
+
+
+def test_the_space_is_fitted_on_every_document(spark, monkeypatch, tmp_path):
+    assert_fitted_on_every_document(spark, monkeypatch, tmp_path, benchmark_leaks)
