@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.corpora import Prose, by_id
+from tests.llm.test_decontamination import assert_fitted_on_every_document
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()},
@@ -70,3 +71,11 @@ def test_rows_of_nulls_come_through_as_one_empty_document(spark, tmp_path):
     nulls = {name: [(None,) * len(types)] * 2 for name, types in SCHEMAS.items()}
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, **nulls))
     assert_rows(tokens.select("doc_id", "token_ids"), [(None, [])])
+
+
+def test_the_decontamination_stage_learns_from_every_document(spark, monkeypatch, tmp_path):
+    def stage(session, folder):
+        docs = session.read.parquet(f"{folder}/documents.parquet")
+        return corpus_pipeline.drop_contaminated(session, docs, folder)
+
+    assert_fitted_on_every_document(spark, monkeypatch, tmp_path, stage)
