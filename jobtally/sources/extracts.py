@@ -23,6 +23,9 @@ from jobtally.sources.schemas import conform
 from jobtally.sources.sizes import spread_small
 from jobtally.sources.tables import no_rows
 
+# No file is split on reading, so its rows bound the task that reads it.
+_ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -40,9 +43,16 @@ class ExtractFiles(NamedTuple):
     paths: Sequence[str]
 
 
+def rows_per_file(spark: SparkSession) -> int:
+    """The most rows to put in one extract file: the session's limit, if it has set any."""
+    chosen = int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return chosen if chosen > 0 else _ROWS_PER_FILE
+
+
 def write_extract(rows: DataFrame, folder: str, mode: str = "append") -> None:
     """Add ``rows`` to ``folder`` as CSV files; times keep their microseconds."""
     writer = spread_small(rows).write.options(**_DIALECT, lineSep="\n", quoteAll=True)
+    writer = writer.option("maxRecordsPerFile", rows_per_file(rows.sparkSession))
     writer.csv(folder, mode, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 

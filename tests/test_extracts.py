@@ -41,6 +41,15 @@ def test_files_of_other_writers_are_read_cell_for_cell(spark, tmp_path):
     assert_rows(read_extracts(spark, str(tmp_path), NOTE), NOTES * 5)
 
 
+def test_a_large_task_writes_several_files_that_read_back_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    write_extract(session.range(250_000, numPartitions=1), str(tmp_path))
+    lines = [path.read_text().splitlines() for path in tmp_path.glob("*.csv")]
+    assert max(map(len, lines)) <= 100_001
+    assert_same(read_extracts(spark, str(tmp_path), declare("id bigint")), spark.range(250_000))
+
+
 @pytest.mark.parametrize("header", [["id", "text"], [*NOTE.names, "extra"], ["1", "no", "header"]])
 def test_other_headers_are_refused(spark, tmp_path, header):
     write_csv(tmp_path / "notes.csv", [header, NOTE.names])
