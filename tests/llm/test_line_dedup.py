@@ -185,3 +185,38 @@ def test_lines_of_one_length_are_dealt_over_all_passes(spark, monkeypatch):
     passes = similar_lines._passes({25: 30_000})
     keys = [similar_lines._keys(texts, slots, 5, 3, indexed=False).count() for slots in passes]
     assert sum(keys) == 100 * 96 and max(keys) < 0.4 * sum(keys)
+
+
+def similar_by_brute_force(docs):
+    budget = "greatest(length(text), length(other)) DIV 20"
+    close = F.expr(f"earlier < doc_id AND levenshtein(text, other, int({budget})) >= 0")
+    return set(by_id(docs.join(docs.toDF("earlier", "other"), close, "left_semi")))
+
+
+def test_a_crowd_of_near_copies_is_searched_without_listing_its_pairs(any_spark, monkeypatch):
+    # Made-up copies, corrupted just beyond the budget. A few have a close copy of their own.
+    pick = random.Random(11)
+    original = "".join(pick.choices(ascii_lowercase, k=200))
+    copies = [edited(pick, original, 15, ascii_lowercase) for _ in range(300)]
+    lines = [original, *copies, *[edited(pick, line, 6, ascii_lowercase) for line in copies[::10]]]
+    store, pairs = similar_lines.store, []
+
+    def counting_pairs(rows, folder):
+        stored = store(rows, folder)
+        if "earlier" in stored.columns:
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similar_lines, "store", counting_pairs)
+    docs = numbered(any_spark, lines)
+    removed = set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''")))
+    assert removed == similar_by_brute_force(docs) and removed >= set(range(301, 331))
+    assert sum(pairs) < 5 * len(lines)
+
+
+def test_a_crowd_may_hold_lines_too_long_to_have_their_letters_counted(spark):
+    # Made-up lines that drift away from the first, to either side of 2,048 letters.
+    original = "".join(random.Random(12).choices(ascii_lowercase, k=2_040))
+    drifted = "#" * 150 + original[130:]
+    docs = numbered(spark, [original, drifted, drifted[:-30]])
+    assert set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''"))) == {2}
