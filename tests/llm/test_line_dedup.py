@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from string import ascii_lowercase
 
 import duckdb
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import remove_repeated_lines
 from jobtally.errors import UsageError
 from jobtally.llm import similar_lines
-from jobtally.llm.edit_distance import edit_distance
+from jobtally.llm.edit_distance import edit_distance, within_edits
 from jobtally.llm.line_dedup import dedup_lines
 from jobtally.llm.queries import deduplicated_lines
 from tests.compare import assert_rows
@@ -67,6 +68,35 @@ def test_the_banded_distance_equals_the_full_one_within_its_band(spark, max_edit
     assert_rows(rows.where(edit_distance(F.col("a"), F.col("b"), max_edits) != expected), [])
 
 
+def test_a_budget_of_any_size_is_met_exactly_from_the_distance_on(spark):
+    pick, pairs = random.Random(13), [("", "ab"), ("ab", ""), ("a", "b" * 40), ("\0", "\0\0")]
+    for letters in ["a", "ab", "abé😀", ascii_lowercase] * 100:
+        text = "".join(pick.choices(letters, k=pick.choice([0, 1, 3, 9, 64, 300])))
+        pairs.append((text, edited(pick, text, pick.choice([0, 1, 2, 5, 40]), letters)))
+    distance = F.levenshtein("a", "b")
+    budgets = F.array(F.lit(0), F.abs(distance - 1), distance, distance + 1, 2 * distance + 7)
+    rows = table(spark, pairs, a=pa.string(), b=pa.string()).withColumn("most", F.explode(budgets))
+    found = within_edits(F.col("a"), F.col("b"), F.col("most"))
+    assert_rows(rows.where(~found.eqNullSafe(distance <= F.col("most"))), [])
+
+
+def test_bytes_that_are_no_utf8_are_told_apart(spark):
+    # Made-up texts, corrupted on purpose.
+    a, b = (F.lit(text).cast("string") for text in (b"one \x80\x80 two", b"one \x81\x81 two"))
+    found = [within_edits(a, b, F.lit(budget)).alias(f"in_{budget}") for budget in (1, 2)]
+    assert_rows(spark.range(1).select(found), [(False, True)])
+
+
+def test_a_long_near_copy_costs_its_edits_and_not_the_square_of_its_length(spark):
+    # A made-up line and a corrupted copy. Cell by cell, they take some 10 ** 11 steps.
+    pick = random.Random(14)
+    line = "".join(pick.choices(ascii_lowercase, k=500_000))
+    rows = table(spark, [(line, f"#{edited(pick, line, 50)}#")], a=pa.string(), b=pa.string())
+    began = time.monotonic()
+    assert_rows(rows.select(within_edits(F.col("a"), F.col("b"), F.lit(25_000))), [(True,)])
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_every_close_line_is_found_at_every_length(spark, max_edits):
     pick = random.Random(max_edits)
