@@ -25,8 +25,8 @@ _TERMS = 1 << 18
 _OVERSAMPLING = 10
 _ROUNDING = 1e-6
 _ROWS_PER_TILE = 256
-_PASSAGES_IN_CACHE = 64
-_PASSAGES_PER_PRODUCT = 1 << 15
+_ROWS_IN_CACHE = 768
+_PASSAGES_PER_PRODUCT = 1 << 13
 _TASKS_PER_SUM = 128
 
 
@@ -62,7 +62,7 @@ class Passages(NamedTuple):
         """
         terms = np.sort(self.terms())
         terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-        return terms, np.sqrt(np.square(idf)[terms].sum(axis=1, keepdims=True))
+        return terms, np.sqrt(np.square(idf.take(terms)).sum(axis=1, keepdims=True))
 
 
 class LatentSpace(NamedTuple):
@@ -78,10 +78,10 @@ class LatentSpace(NamedTuple):
 
     def points(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each row of ``terms``, the sum of their vectors over that row of ``lengths``."""
-        points = np.empty((len(terms), self.vectors.shape[1]), np.float32)
-        for top in range(0, len(terms), _PASSAGES_IN_CACHE):
-            tile = slice(top, top + _PASSAGES_IN_CACHE)
-            self.vectors.take(self.rows[terms[tile]].T, axis=0).sum(axis=0, out=points[tile])
+        rows = self.rows.take(terms)
+        known = np.flatnonzero(rows > 0)
+        counts = np.bincount(known // rows.shape[1], minlength=len(rows))
+        points = _sums_of_rows(self.vectors, rows.take(known), counts)
         return np.divide(points, lengths, out=points)
 
 
@@ -142,6 +142,23 @@ def _terms_of(words: Words) -> np.ndarray:
     return (words.hashes % np.uint64(_TERMS - 1)).astype(np.int32) + 1
 
 
+def _sums_of_rows(matrix: np.ndarray, chosen: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``chosen`` rows of ``matrix``, added up in runs whose lengths are the ``counts``.
+
+    Runs of one length are added together, in tiles that stay in the processor's cache.
+    """
+    sums, starts = np.zeros((len(counts), matrix.shape[1]), np.float32), offsets_of(counts)
+    for count in np.unique(counts[counts > 0]).tolist():
+        runs, ones = np.flatnonzero(counts == count), np.ones(count, np.float32)
+        rows = chosen.take(starts[runs] + np.arange(count)[:, None])
+        width = max(1, _ROWS_IN_CACHE // count)
+        for left in range(0, len(runs), width):
+            tile = slice(left, left + width)
+            gathered = matrix.take(rows[:, tile], axis=0)
+            sums[runs[tile]] = (ones @ gathered.reshape(count, -1)).reshape(gathered.shape[1:])
+    return sums
+
+
 def _add_product(
     product: np.ndarray, space: LatentSpace, passages: Passages, weights: np.ndarray
 ) -> None:
@@ -149,12 +166,12 @@ def _add_product(
     terms, lengths = passages.vectors(space.idf)
     points = space.points(terms, lengths)
     points *= np.square(weights[:, None], dtype=np.float32) / lengths
-    numbers = np.arange(len(terms))[:, None]
-    uses = np.sort((terms.astype(np.int64) << 32 | numbers)[space.rows[terms] > 0])
-    used, users = uses >> 32, uses & 0xFFFFFFFF
-    starts = np.flatnonzero(np.diff(used, prepend=0))
-    for term, holders in zip(used[starts].tolist(), np.split(users, starts[1:])):
-        product[space.rows[term]] += space.idf[term] * points.take(holders, axis=0).sum(axis=0)
+    known = np.flatnonzero(space.rows.take(terms) > 0)
+    uses = np.sort(terms.take(known).astype(np.int64) << 32 | known // PASSAGE_WORDS)
+    starts = np.flatnonzero(np.diff(uses >> 32, prepend=0) > 0)
+    sums = _sums_of_rows(points, uses & 0xFFFFFFFF, np.diff(starts, append=len(uses)))
+    used = uses[starts] >> 32
+    product[space.rows[used]] += space.idf[used, None] * sums
 
 
 def _gram_product(

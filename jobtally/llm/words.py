@@ -8,9 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from jobtally.llm.batches import offsets_of, values_of
+from jobtally.llm.hashing import hash_strings
 
 _PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—"
 
@@ -32,13 +32,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, plain: bool = False) -> Words:
     """Split at ASCII white space. ``plain`` words lose their case and surrounding punctuation."""
-    pieces = pc.ascii_split_whitespace(texts)
-    coded = pieces.flatten().dictionary_encode()
-    spellings, codes = coded.dictionary, values_of(coded.indices)
-    if plain:
-        spellings = pc.utf8_trim(pc.utf8_lower(spellings), _PUNCTUATION)
-    as_bytes = values_of(spellings.cast(pa.binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(as_bytes))
-    empty = np.flatnonzero(values_of(pc.equal(spellings, ""))[codes])
+    pieces = pc.ascii_split_whitespace(pc.utf8_lower(texts) if plain else texts)
+    words = pc.utf8_trim(pieces.flatten(), _PUNCTUATION) if plain else pieces.flatten()
+    empty = np.flatnonzero(values_of(pc.binary_length(words)) == 0)
     offsets = offsets_of(values_of(pieces.value_lengths()))
-    return Words(hashes[np.delete(codes, empty)], offsets - np.searchsorted(empty, offsets))
+    return Words(np.delete(hash_strings(words), empty), offsets - np.searchsorted(empty, offsets))
