@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from string import ascii_lowercase
 
@@ -250,3 +251,38 @@ def test_a_crowd_may_hold_lines_too_long_to_have_their_letters_counted(spark):
     drifted = "#" * 150 + original[130:]
     docs = numbered(spark, [original, drifted, drifted[:-30]])
     assert set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''"))) == {2}
+
+
+def test_lines_with_words_of_their_own_stay_out_of_the_segment_join(spark, monkeypatch):
+    # Made-up prose, a corrupted copy of its first line, and a line that repeats one word.
+    lines = [" ".join(Prose(seed).words(80)) for seed in range(100)]
+    shared, joined = similar_lines._shared, set()
+
+    def noting_lines(texts, *arguments):
+        joined.update(row.line for row in texts.collect())
+        return shared(texts, *arguments)
+
+    monkeypatch.setattr(similar_lines, "_shared", noting_lines)
+    copy = edited(random.Random(15), lines[0], 9)
+    docs = numbered(spark, [*lines, copy, "ha " * 20_000])
+    assert set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''"))) == {100}
+    assert joined == {lines[0], copy}
+
+
+def test_edits_aimed_at_words_and_spaces_hide_no_partner(spark, monkeypatch):
+    # Made-up words, corrupted at the start of one segment after another, up to the budget and past.
+    monkeypatch.setattr(similar_lines, "_LETTERS_PER_PASS", 15_000)
+    pick, lines = random.Random(16), ["ho " * 700, "ho " * 672, "hi " * 675, "hi " * 705]
+    for length in [57, 59, 60, 76, 80, 95, 100, 133, 190, 200, 380]:
+        for new in ["", "#", " 😀", "  "]:
+            for edits in range(length // 20, length // 19 + 2):
+                words = ("".join(pick.choices("abcé😀\r", k=pick.randint(1, 6))) for _ in range(200))
+                line = " ".join(words)[:length]
+                lines += [line, re.sub(" (.{12})", rf"{new}\1", line, count=edits)]
+    pick.shuffle(lines)
+    docs = numbered(spark, lines)
+    removed = set(by_id(dedup_lines(docs, edit_percent=5).where("text = ''")))
+    budget = "greatest(2, greatest(length(text), length(other)) DIV 20)"
+    close = F.expr(f"earlier < doc_id AND levenshtein(text, other, int({budget})) >= 0")
+    assert removed == set(by_id(docs.join(docs.toDF("earlier", "other"), close, "left_semi")))
+    assert 44 < len(removed) < len(lines) / 2
